@@ -121,9 +121,9 @@ def is_lone_number(node: Column, name: str, number: int) -> Column:
     return F.coalesce(is_lone, F.lit(False))
 
 
-def is_as_written(node: Column, marked: Column) -> Column:
-    """Whether it is certain that reading ``node`` from the text ``marked`` changed none of its numbers."""
-    return node.isNull() | is_string(node) | ((is_object(node) | is_array(node)) & marked.contains(node))
+def is_as_written(node: Column, text: Column) -> Column:
+    """Whether it is certain that reading ``node`` from the unmarked ``text`` changed none of its numbers."""
+    return node.isNull() | is_string(node) | ((is_object(node) | is_array(node)) & text.contains(_unmark(node)))
 
 
 def is_deeper_than(node: Column, levels: int) -> Column:

@@ -38,7 +38,7 @@ def read_objects(rows: DataFrame, text: str, *, exact_numbers: bool = False, **m
     if exact_numbers:
         rows = rows.withColumn("_read", read)
         found = [first_try["object"][nodes.name_node(name)] for name in members.values()]
-        settled = first_try["broken"].isNotNull() | reduce(and_, [nodes.is_as_written(node, marked) for node in found])
+        settled = first_try["broken"].isNotNull() | reduce(and_, [nodes.is_as_written(node, F.col(text)) for node in found])
         read = F.when(settled, first_try).otherwise(nodes.read_object(nodes.protect_numbers(marked), members.values()))
     sound = F.when(F.col("_broken").isNull(), F.col("_object"))
     columns = {column: sound[nodes.name_node(name)] for column, name in members.items()}

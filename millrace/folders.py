@@ -1,10 +1,11 @@
 """Folders on the cluster's shared file system, and the scratch space that jobs get there."""
 
+import posixpath
 import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, posixpath.dirname(self.path.rstrip("/")))
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -62,9 +67,3 @@ def shared_folder(spark: SparkSession) -> Folder:
 def workspace(spark: SparkSession, out_dir: str | None) -> Folder:
     """Where a job keeps its tables and checkpoints: ``out_dir``, or else a new folder in the shared folder."""
     return Folder(spark, out_dir) if out_dir else shared_folder(spark) / f"millrace-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

@@ -1,4 +1,4 @@
-"""JSON without a schema, read by Spark's own JSON reader.
+"""JSON values of unknown kind, read by Spark's own JSON reader.
 
 Asked for a string, that reader returns any JSON value, so one odd member never spoils its neighbours. The
 price is that ``"7"`` and ``7``, or an object and a string that holds one, come back alike. ``mark`` therefore
@@ -13,55 +13,56 @@ object, array          its compact, still marked text, which can be taken apart
 =====================  ===================================================================
 
 Other modules treat nodes as opaque and leave through ``as_text``, ``as_json``, ``as_double`` or ``as_whole``.
+Spark's variant type would keep the kinds apart too, but it sorts members and turns ``28.0`` into ``28``, and a
+loader has to store what was sent.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{STRING_TOKEN})*+)({_NUMBER_TOKEN})'
+# A number before a colon is left alone: in quotes it would pass for a name.
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{STRING_TOKEN})*+)({_NUMBER_TOKEN})(?!\s*+:)'
 _QUOTE_AS_CODE_POINT = r"(?<!\\)((?:\\\\)*+)\\u0022"
 _QUOTE_OR_OTHER_ESCAPE = r'"|\\(?!u005C|uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])'
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def mark(text: Column) -> Column:
-    """Prepare JSON text for ``read_object``. Valid text stays valid, and invalid text invalid."""
+    """Prepare JSON text for being read as nodes. Valid text stays valid, and invalid text invalid."""
     plain_quotes = F.when(text.contains("\\u0022"), F.regexp_replace(text, _QUOTE_AS_CODE_POINT, r'$1\\"'))
     return F.replace(plain_quotes.otherwise(text), F.lit('"'), F.lit('" '))
 
 
 def protect_numbers(marked: Column) -> Column:
-    """Wrap the numbers of valid marked text in strings, so that the reader can't respell or shorten them."""
+    """Wrap the numbers of marked text in strings, so that the reader can't respell or shorten them."""
     return F.regexp_replace(marked, _UP_TO_NEXT_NUMBER, '$1"#$2"')
 
 
-def name_node(name: str) -> str:
-    """How a member's name appears in ``members`` and ``member_names``."""
-    return " " + name
-
+def without_spaces(text: Column) -> Column:
+    """The form in which ``may_be_respelt`` compares texts, as it is the same whether they are marked or not."""
+    return F.replace(text, F.lit(" "))
 
-def _struct_of(names: Iterable[str]) -> str:
-    return "struct<{}>".format(", ".join(f"`{name_node(name)}`: string" for name in names))
 
-
-def read_object(marked: Column, names: Iterable[str]) -> Column:
-    """Read untrusted marked text as a struct: ``object`` has a node per name, unless ``broken`` is set.
-
-    The text is read inside a wrapper because the reader would otherwise ignore whatever follows the object.
-    """
-    wrapped = F.concat(F.lit('{"object":'), marked, F.lit("}"))
-    return F.from_json(wrapped, f"struct<object: {_struct_of(names)}, broken: string>", _STRICT)
+def may_be_respelt(node: Column, source: Column) -> Column:
+    """Whether reading may have changed a number in ``node``. ``source`` is the text read, ``without_spaces``."""
+    return F.when(is_container(node), ~source.contains(without_spaces(node))).when(
+        ~is_string(node), ~node.rlike(r"\A(?:-?[1-9]\d*|0|true|false)\z")
+    )
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is one JSON value of any kind."""
-    with_sentinel = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
-    return F.array_size(with_sentinel).eqNullSafe(2)
+def name_node(name: str) -> str:
+    """How a member's name appears among the keys of ``members``."""
+    return " " + name
 
 
 def is_object(node: Column) -> Column:
@@ -72,10 +73,19 @@ def is_array(node: Column) -> Column:
     return node.startswith("[")
 
 
+def is_container(node: Column) -> Column:
+    return is_object(node) | is_array(node)
+
+
 def is_string(node: Column) -> Column:
     return node.startswith(" ")
 
 
+def begins_with_member(node: Column, name: str) -> Column:
+    """Whether ``node`` is an object whose first member is ``name``. Reads nothing else of it."""
+    return node.startswith(f'{{"{name_node(name)}":')
+
+
 def kind(node: Column) -> Column:
     """``null``, ``string``, ``object``, ``array``, ``boolean`` or ``number``."""
     return (
@@ -88,61 +98,49 @@ def kind(node: Column) -> Column:
     )
 
 
-def fields(node: Column, names: Iterable[str]) -> Column:
-    """A struct with the nodes of the named members, or null if ``node`` is no object."""
-    return F.from_json(F.when(is_object(node), node), _struct_of(names), _STRICT)
+def has_repeated_names(read_members: Column) -> Column:
+    """Whether a map from Spark's JSON reader, which keeps every member it meets, has a key twice."""
+    names = F.map_keys(read_members)
+    return F.size(F.array_distinct(names)) < F.size(names)
 
 
-def field(node: Column, name: str) -> Column:
-    """The node of one member. Each call reads the object again; ``fields`` takes several at once."""
-    return fields(node, [name])[name_node(name)]
+def _last_of_each_name(read_members: Column) -> Column:
+    names = F.map_keys(read_members)
 
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - place
 
-def members(node: Column) -> Column:
-    """A map from name nodes to value nodes, repeated names included, or null if ``node`` is no object."""
-    return F.from_json(F.when(is_object(node), node), "map<string, string>", _STRICT)
+    last_ones = F.map_from_entries(F.filter(F.map_entries(read_members), is_last))
+    return F.when(has_repeated_names(read_members), last_ones).otherwise(read_members)
 
 
-def member_names(node: Column) -> Column:
-    """The distinct name nodes of an object, or null. Cheaper than ``members``, as values are skipped."""
-    return F.array_distinct(F.json_object_keys(F.when(is_object(node), node)))
+def members(node: Column) -> Column:
+    """A map from name nodes to nodes, or null if ``node`` is no object. Of a repeated name the last counts."""
+    return F.when(is_object(node), let(F.from_json(node, "map<string, string>", STRICT_JSON), _last_of_each_name))
 
 
 def elements(node: Column) -> Column:
     """An array of nodes, or null if ``node`` is no array."""
-    return F.from_json(F.when(is_array(node), node), "array<string>", _STRICT)
-
-
-def is_lone_number(node: Column, name: str, number: int) -> Column:
-    """Whether ``node`` is an object whose only member is ``name``, with a value equal to ``number``."""
-    opening = f'{{"{name_node(name)}":'
-    in_any_spelling = (F.array_size(member_names(node)) == 1) & (as_double(field(node, name)) == number)
-    is_lone = F.when(node == f"{opening}{number}}}", True).when(node.startswith(opening), in_any_spelling)
-    return F.coalesce(is_lone, F.lit(False))
-
-
-def is_as_written(node: Column, text: Column) -> Column:
-    """Whether it is certain that reading ``node`` from the unmarked ``text`` changed none of its numbers."""
-    return node.isNull() | is_string(node) | ((is_object(node) | is_array(node)) & text.contains(_unmark(node)))
-
-
-def is_deeper_than(node: Column, levels: int) -> Column:
-    """Whether objects and arrays are nested more than ``levels`` deep."""
-    inside = rf'(?:[^"\[\]{{}}]++|{STRING_TOKEN})*+'
-    for _ in range(levels):
-        inside = rf'(?:[^"\[\]{{}}]++|{STRING_TOKEN}|[\[{{]{inside}[\]}}])*+'
-    return (is_object(node) | is_array(node)) & ~node.rlike(rf"\A{inside}\z")
+    return F.when(is_array(node), F.from_json(node, "array<string>", STRICT_JSON))
 
 
 def _unmark(marked: Column) -> Column:
     return F.replace(marked, F.lit('" '), F.lit('"'))
 
 
+def _decode_string(quoted: Column) -> Column:
+    return F.get_json_object(quoted, "$")
+
+
 def _unescape_surrogates(text: Column) -> Column:
     """Undo the reader's escaping of characters above U+FFFF, by escaping all else once more and decoding."""
     backslashes_hidden = F.replace(text, F.lit("\\\\"), F.lit("\\u005C\\u005C"))
     escaped = F.regexp_replace(backslashes_hidden, _QUOTE_OR_OTHER_ESCAPE, r"\\$0")
-    return F.get(F.from_json(F.concat(F.lit('["'), escaped, F.lit('"]')), "array<string>"), 0)
+    return _decode_string(F.format_string('"%s"', escaped))
+
+
+def _digits(node: Column) -> Column:
+    return F.ltrim(node, F.lit("#"))
 
 
 def _written_form(node: Column) -> Column:
@@ -151,10 +149,6 @@ def _written_form(node: Column) -> Column:
     return F.when(node.contains('"#') | node.contains("\\uD"), restored).otherwise(_unmark(_digits(node)))
 
 
-def _digits(node: Column) -> Column:
-    return F.ltrim(node, F.lit("#"))
-
-
 def content(node: Column) -> Column:
     """The content of a string or name, or null for other kinds."""
     return F.when(is_string(node), _unmark(F.substr(node, F.lit(2))))
@@ -168,8 +162,7 @@ def quote(text: Column) -> Column:
 def unquote(text: Column) -> Column:
     """The content of plain JSON text that is a string, or null for any other text."""
     return F.when(text.rlike(r'\A"[^"\\\x00-\x1f]*+"\z'), F.btrim(text, F.lit('"'))).when(
-        text.rlike(rf"\A\s*{STRING_TOKEN}\s*\z"),
-        F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0),
+        text.rlike(rf"\A\s*{STRING_TOKEN}\s*\z"), _decode_string(text)
     )
 
 
@@ -192,9 +185,3 @@ def as_whole(node: Column, integer_type: str) -> Column:
     """The value of a JSON number that is whole and fits ``integer_type``, so ``17.0`` is 17; else null."""
     exact = _digits(node).try_cast("decimal(38,0)")
     return F.when(as_double(node) % 1 == 0, exact.try_cast(integer_type))
-
-
-def as_doubles(node: Column) -> Column:
-    """An array with null for each element that is no number, or null if ``node`` is no array."""
-    all_numbers = F.from_json(F.when(is_array(node), node), "array<double>", _STRICT)
-    return F.coalesce(all_numbers, F.transform(elements(node), as_double))

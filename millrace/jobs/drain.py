@@ -1,24 +1,20 @@
 """Drain spooled envelope lines into the target tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import cached, materialize, run_together
 from millrace.folders import Folder
 from millrace.operators.envelopes import open_envelopes, spooled_messages, unsound_lines
 from millrace.operators.messages import MESSAGE_KEY
-from millrace.operators.shapes import REJECTIONS, ROW_SCHEMA, rows_to_store, standard_format
-from millrace.routes import Route, topics_of
+from millrace.operators.shapes import ROW_KEY, ROW_SCHEMA, is_rejected, outcomes, rows_to_store, standard_format
+from millrace.routes import Route
 from millrace.sinks.quarantine import Quarantine
 from millrace.sinks.tables import AppendTable
-from millrace.sinks.targets import ROW_KEY, ParquetTarget
-from millrace.streaming.ledger import cached
-
-
-def unsound_line_table(folder: Folder) -> AppendTable:
-    """The quarantine of lines that are no sound envelopes."""
-    return AppendTable(folder / "unsound_lines.parquet", "line_no bigint, envelope string, reason string")
+from millrace.sinks.targets import ParquetTarget
 
 
 def drained_table(folder: Folder, name: str) -> AppendTable:
@@ -26,17 +22,19 @@ def drained_table(folder: Folder, name: str) -> AppendTable:
     return AppendTable(ParquetTarget(folder).table(name).folder, f"{ROW_SCHEMA}, line_no bigint")
 
 
+def _drain_route(opened: DataFrame, route: Route, folder: Folder) -> None:
+    messages = spooled_messages(opened.where(F.col("topic") == route.topic))
+    judged = materialize(outcomes(standard_format(messages, route), "line_no"))
+    rejected = judged.where(is_rejected()).withColumnRenamed("verdict", "reason")
+    run_together(
+        folder.spark,
+        lambda: drained_table(folder, route.target_table).append_missing(rows_to_store(judged), ROW_KEY),
+        lambda: Quarantine(folder).rejected.append_missing(rejected, MESSAGE_KEY),
+    )
+
+
 def drain_spool(lines: DataFrame, routes: Sequence[Route], folder: Folder) -> None:
     """Store or quarantine every line in the tables of ``folder``. What they already hold is not added again."""
-    with cached(open_envelopes(lines).withColumn("envelope", F.expr("if(flaw IS NULL, NULL, envelope)"))) as opened:
-        unsound_line_table(folder).append_missing(unsound_lines(opened), ["line_no"])
-        messages = spooled_messages(opened.where(F.col("topic").isin(topics_of(routes))))
-        outcome = ["verdict", "row_no", "mac", "value", "receivedtime"]
-        is_rejected = F.col("verdict").isin(*REJECTIONS)
-        formatted = standard_format(messages, routes).select(*messages.columns, *outcome)
-        with cached(formatted.withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))) as outcomes:
-            for route in routes:
-                rows = rows_to_store(outcomes.where(F.col("topic") == route.topic))
-                drained_table(folder, route.target_table).append_missing(rows, ROW_KEY)
-            rejected = outcomes.where(is_rejected).withColumnRenamed("verdict", "reason")
-            Quarantine(folder).rejected.append_missing(rejected, MESSAGE_KEY)
+    with cached(open_envelopes(lines)) as opened:
+        Quarantine(folder).unsound_lines.append_missing(unsound_lines(opened), ["line_no"])
+        run_together(folder.spark, *[partial(_drain_route, opened, route, folder) for route in routes])

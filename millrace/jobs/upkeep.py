@@ -35,7 +35,7 @@ def append_with_keys(table: AppendTable, rows: DataFrame, order: Sequence[str])
 def append_documents(table: AppendTable, messages: DataFrame, route: Route) -> None:
     """Append, in log order, the documents of those messages that the table has no row from."""
     unstored = each_once(messages).join(table.read(), ["msg_offset", "msg_partition"], "left_anti")
-    documents = rows_to_store(standard_format(unstored, [route])).select(*LOG_ORDER, "value", "receivedtime")
+    documents = rows_to_store(standard_format(unstored, route)).select(*LOG_ORDER, "value", "receivedtime")
     append_with_keys(table, documents, LOG_ORDER)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
+from millrace.execution import materialize
 from millrace.functions import sensors
 from millrace.operators.hot_keys import Lookup
 from millrace.operators.readings import READING_KEY

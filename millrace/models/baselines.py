@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
+from millrace.execution import materialize
 from millrace.operators.hot_keys import Lookup
 from millrace.operators.series import TOLERANCE
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import nodes, sensors
+from millrace.functions import sensors
+from millrace.functions.layouts import NUMBERS
 from millrace.functions.times import DAY, micros_between
-from millrace.operators.json_columns import compute_once, read_objects
+from millrace.operators.json_columns import compute_once, read_json
 from millrace.operators.stores import received_at
 
 _FLAT_BELOW = 1e-6
@@ -14,13 +15,12 @@ _FLAT_BELOW = 1e-6
 def stored_charges(device_store: DataFrame) -> DataFrame:
     """The distinct battery readings in stored device rows: ``address``, ``seen_at`` and ``charge``."""
     points = compute_once(
-        read_objects(device_store.where(sensors.is_address(F.col("mac"))), "value", payload="payload"),
+        read_json(device_store.where(sensors.is_address(F.col("mac"))), "value", "sensor", {"payload": NUMBERS}),
         address=F.upper("mac"),
         seen_at=received_at(),
-        payload=nodes.as_doubles(F.col("payload")),
+        charge=sensors.channel(F.col("sensor.payload"), sensors.BATTERY),
     )
-    charge = sensors.channel(F.col("payload"), sensors.BATTERY).alias("charge")
-    return points.select("address", "seen_at", charge).dropna().distinct()
+    return points.select("address", "seen_at", "charge").dropna().distinct()
 
 
 def forecast(charges: DataFrame, min_span: int = DAY) -> DataFrame:

@@ -22,10 +22,13 @@ _MAX_STEPS = 300
 
 def _with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add ``mode_no``, the place of the nearest centre or the first of equally near ones, and ``squared`` distance."""
-    distances = [" + ".join(f"pow({axis} - double('{at!r}'), 2)" for axis, at in zip(_AXES, centre)) for centre in centres]
-    measured = points.withColumn("distances", F.expr(f"array({', '.join(distances)})").cast("array<double>"))
-    nearest = {"squared": F.array_min("distances"), "mode_no": F.expr("int(array_position(distances, array_min(distances)) - 1)")}
-    return measured.withColumns(nearest)
+
+    def squared_distance(centre: Point) -> str:
+        return " + ".join(f"pow({axis} - double('{at!r}'), 2)" for axis, at in zip(_AXES, centre))
+
+    distances = F.expr(f"array({', '.join(map(squared_distance, centres))})").cast("array<double>")
+    measured = points.withColumn("distances", distances).withColumn("squared", F.array_min("distances"))
+    return measured.withColumn("mode_no", F.expr("int(array_position(distances, squared) - 1)"))
 
 
 def _clusters(assigned: DataFrame, *more) -> list[Row]:

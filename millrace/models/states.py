@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
+from millrace.execution import materialize
 from millrace.functions import sensors
 from millrace.operators.machines import STATES
 

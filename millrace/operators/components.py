@@ -7,7 +7,7 @@ logarithm of the longest chain, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
+from millrace.execution import materialize
 from millrace.operators.hot_keys import with_group_values
 
 

@@ -1,52 +1,70 @@
 """The device entries in hub messages, and the sensor objects that they usually hold."""
 
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes, sensors
+from millrace.functions.layouts import MEMBERS, NODE, NUMBERS, Layout
 from millrace.functions.times import valid_time
-from millrace.operators.json_columns import compute_once, explode_members, with_fields
+from millrace.operators.json_columns import compute_once, explode_members, read_node
 from millrace.operators.messages import parse
 
+# The member of a device map that holds the hub's own IP address instead of a device.
+HUB_IP_MEMBER = "ip"
+
 
-def _time(node: Column) -> Column:
-    return valid_time(nodes.content(node))
+class _SensorColumn(NamedTuple):
+    member: str
+    layout: Layout
+    convert: Callable[[Column], Column]
 
 
-# Column name: the member of a sensor object that it comes from, and how that is read.
 _SENSOR_COLUMNS = {
-    "mac": ("mac", nodes.as_text),
-    "msgid": ("msgId", lambda node: nodes.as_whole(node, "bigint")),
-    "rssi": ("rssi", lambda node: nodes.as_whole(node, "int")),
-    "payload": ("payload", nodes.as_doubles),
-    "time_text": ("time", nodes.as_text),
-    "reading_time": ("time", _time),
+    "mac": _SensorColumn("mac", NODE, nodes.as_text),
+    "msgid": _SensorColumn("msgId", NODE, lambda node: nodes.as_whole(node, "bigint")),
+    "rssi": _SensorColumn("rssi", NODE, lambda node: nodes.as_whole(node, "int")),
+    "payload": _SensorColumn("payload", NUMBERS, lambda numbers: numbers),
+    "level": _SensorColumn("payload", NUMBERS, sensors.level),
+    "time_text": _SensorColumn("time", NODE, nodes.as_text),
+    "reading_time": _SensorColumn("time", NODE, lambda node: valid_time(nodes.content(node))),
 }
 
 
-def with_sensor_columns(rows: DataFrame, node: str, *columns: str) -> DataFrame:
-    """Add typed columns from the sensor object in column ``node``. An unreadable member spoils no other."""
-    members = {f"_{_SENSOR_COLUMNS[name][0]}": _SENSOR_COLUMNS[name][0] for name in columns}
-    typed = {name: read(F.col(f"_{member}")) for name, (member, read) in _SENSOR_COLUMNS.items() if name in columns}
-    return compute_once(with_fields(rows, node, **members), **typed).drop(*members)
+def sensor_layout(columns: Iterable[str]) -> Layout:
+    """The parts of a sensor object that the named columns are made from."""
+    return {_SENSOR_COLUMNS[name].member: _SENSOR_COLUMNS[name].layout for name in columns}
+
+
+def sensor_columns(sensor: Column, columns: Iterable[str]) -> dict[str, Column]:
+    """Typed columns from a sensor object that was read with ``sensor_layout``."""
+    return {name: _SENSOR_COLUMNS[name].convert(sensor[_SENSOR_COLUMNS[name].member]) for name in columns}
+
+
+def with_sensor_columns(entries: DataFrame, *columns: str) -> DataFrame:
+    """Add typed columns from the sensor object in each entry's ``member``. An unreadable part spoils no other."""
+    member = F.col("member")
+    read = read_node(entries, F.when(nodes.is_object(member), member), "sensor", sensor_layout(columns))
+    return compute_once(read, **sensor_columns(F.col("sensor"), columns))
 
 
-def explode_devices(parsed: DataFrame, *, keep_all: bool = False) -> DataFrame:
+def explode_devices(parsed: DataFrame, *, outer: bool = False) -> DataFrame:
     """A row per member of each parsed message's data, with the ``address`` that its name stands for, if any."""
-    entries = explode_members(parsed, nodes.members(F.col("data")), keep_all=keep_all)
-    return compute_once(entries, address=sensors.address(F.col("member_name")))
+    return compute_once(explode_members(parsed, "data", outer=outer), address=sensors.address(F.col("member_name")))
 
 
-def sightings(hub_messages: DataFrame, *members: str, exact_numbers: bool = False) -> DataFrame:
+def sightings(hub_messages: DataFrame, *, exact_numbers: bool = False, **members: Layout) -> DataFrame:
     """The device entries whose name is an address: ``address``, ``member_name`` and the node ``member``.
 
     Heartbeats and the hub's ``ip`` have no such name. Redelivered messages are not removed here, since that is
     far cheaper once the caller has cut the rows down to the few columns it needs.
     """
-    return explode_devices(parse(hub_messages, *members, exact_numbers=exact_numbers)).where("address IS NOT NULL")
+    parsed = parse(hub_messages, data=MEMBERS, exact_numbers=exact_numbers, **members)
+    return explode_devices(parsed).where("address IS NOT NULL")
 
 
 def with_levels(entries: DataFrame) -> DataFrame:
     """The device entries that have a vibration ``level``."""
-    with_payload = with_sensor_columns(entries, "member", "payload")
-    return with_payload.withColumn("level", sensors.level(F.col("payload"))).where("level IS NOT NULL")
+    return with_sensor_columns(entries, "level").where("level IS NOT NULL")

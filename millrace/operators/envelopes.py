@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes
+from millrace.functions.layouts import NODE
 from millrace.functions.text import base64_bytes, utf8_text
 from millrace.functions.times import clock_time
-from millrace.operators.json_columns import compute_once, read_objects
+from millrace.operators.json_columns import compute_once, read_json
 from millrace.operators.messages import MESSAGE_KEY, decode
 
 # How an envelope is written: nulls are kept, and the timestamp is cut to seconds.
@@ -36,35 +37,35 @@ def with_message_key(lines: DataFrame) -> DataFrame:
 
 
 def open_envelopes(lines: DataFrame) -> DataFrame:
-    """Add the message columns to untrusted lines, and a ``flaw`` that is null if the envelope is sound.
+    """Turn untrusted lines into message columns, with a ``flaw`` that is null if the envelope is sound.
 
-    An unreadable key or timestamp is no flaw; it is null.
+    Only flawed lines keep their ``envelope``. An unreadable key or timestamp is no flaw; it is null.
     """
     names = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-    opened = read_objects(lines, "envelope", **{name: name for name in names})
     typed = compute_once(
-        opened,
-        topic=nodes.content(F.col("topic")),
-        msg_partition=nodes.as_whole(F.col("partition"), "int"),
-        msg_offset=nodes.as_whole(F.col("offset"), "bigint"),
+        read_json(lines, "envelope", "line", dict.fromkeys(names, NODE)),
+        topic=nodes.content(F.col("line.topic")),
+        msg_partition=nodes.as_whole(F.col("line.partition"), "int"),
+        msg_offset=nodes.as_whole(F.col("line.offset"), "bigint"),
     )
-    value = F.col("value")
+    value = F.col("line.value")
     has_value = F.when(value.isNull(), F.array_contains(F.json_object_keys("envelope"), "value"))
     flaw = (
-        F.when(~F.col("is_object"), "not_an_envelope")
+        F.when(F.col("line").isNull(), "not_an_envelope")
         .when(F.col("topic").isNull(), "bad_topic")
         .when(F.col("msg_partition").isNull(), "bad_partition")
         .when(F.col("msg_offset").isNull(), "bad_offset")
         .when(~has_value.otherwise(nodes.is_string(value)), "bad_value")
     )
-    return typed.select(
-        *lines.columns,
-        flaw.alias("flaw"),
+    return compute_once(typed, flaw=flaw).select(
+        "line_no",
+        "flaw",
+        F.when(F.col("flaw").isNotNull(), F.col("envelope")).alias("envelope"),
         *MESSAGE_KEY,
-        base64_bytes(nodes.content(F.col("key"))).alias("msg_key"),
+        base64_bytes(nodes.content(F.col("line.key"))).alias("msg_key"),
         nodes.content(value).cast("binary").alias("msg_value"),
-        clock_time(nodes.content(F.col("timestamp"))).alias("msg_timestamp"),
-        nodes.as_whole(F.col("timestampType"), "int").alias("msg_timestamp_type"),
+        clock_time(nodes.content(F.col("line.timestamp"))).alias("msg_timestamp"),
+        nodes.as_whole(F.col("line.timestampType"), "int").alias("msg_timestamp_type"),
     )
 
 

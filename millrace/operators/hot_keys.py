@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
+from millrace.execution import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 

@@ -1,74 +1,62 @@
-"""Turn JSON into columns and rows of nodes (see ``millrace.functions.nodes``), reading each text only once.
+"""Turn JSON text into columns and rows, reading nearly every text only once.
 
-The optimiser pushes a filter below a projection by copying the projection's expressions into it, which reads
-the same JSON again for every condition. It can't do that with the output of a generator, so each step here
-ends in one.
+A text that has the expected layout (see ``millrace.functions.layouts``) is read in a single pass. The odd ones
+are read again, one level at a time, so that a member of the wrong kind costs nothing but itself.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes
+from millrace.functions.layouts import NODE, Layout, is_doubtful, read_at_once, take_apart
+
 
+def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for expressions that are too costly to be repeated.
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, for expressions that are too costly to be repeated in later filters."""
+    The optimiser pushes a filter below a projection by copying the projection's expressions into it, which would
+    read the same JSON again for every condition. It can't do that with the output of a generator.
+    """
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
-def _unpack(rows: DataFrame, struct: Column, names: list[str]) -> DataFrame:
-    kept = [name for name in rows.columns if name not in names]
-    return rows.select(*kept, F.inline(F.array(struct)).alias(*names))
+def _read_marked(rows: DataFrame, into: str, layout: Layout, source: Column | None) -> DataFrame:
+    marked, first, second = F.col("_marked"), F.col("_first"), F.col("_second")
+    is_odd = first["broken"].isNotNull() | is_doubtful(first["value"], layout, source)
+    careful = read_at_once(marked if source is None else nodes.protect_numbers(marked), NODE)
+    attempts = rows.withColumn("_first", read_at_once(marked, layout)).withColumn("_second", F.when(is_odd, careful))
+    odd_json = F.when(second["broken"].isNull(), second["value"])
+    results = {
+        into: F.when(second.isNull(), first["value"]).otherwise(take_apart(odd_json, layout)),
+        "is_json": first.isNotNull() & second["broken"].isNull(),
+        "odd_json": odd_json,
+    }
+    return compute_once(attempts, **results).drop("_marked", "_source", "_first", "_second")
 
 
-def read_objects(rows: DataFrame, text: str, *, exact_numbers: bool = False, **members: str) -> DataFrame:
-    """Read the untrusted JSON in column ``text``, and add a node column for each ``column="member"``.
+def read_json(rows: DataFrame, text: str, into: str, layout: Layout, *, exact_numbers: bool = False) -> DataFrame:
+    """Read the untrusted JSON in column ``text`` as the column ``into``.
 
-    Also adds ``is_object``; where it is false all nodes are null. Spark's reader respells some numbers
-    (``0.0001`` as ``1.0E-4``) and cuts long ones. With ``exact_numbers``, the few texts that don't come back as
-    written are read a second time with their numbers protected.
+    Also adds ``is_json`` and, where the text had to be read again, all of it as the node ``odd_json``. Spark's
+    reader respells some numbers (``0.0001`` as ``1.0E-4``) and cuts long ones; ``exact_numbers`` prevents that.
     """
-    marked, first_try = F.col("_marked"), F.col("_read")
-    rows = rows.withColumn("_marked", nodes.mark(F.col(text)))
-    read = nodes.read_object(marked, members.values())
-    if exact_numbers:
-        rows = rows.withColumn("_read", read)
-        found = [first_try["object"][nodes.name_node(name)] for name in members.values()]
-        settled = first_try["broken"].isNotNull() | reduce(and_, [nodes.is_as_written(node, F.col(text)) for node in found])
-        read = F.when(settled, first_try).otherwise(nodes.read_object(nodes.protect_numbers(marked), members.values()))
-    sound = F.when(F.col("_broken").isNull(), F.col("_object"))
-    columns = {column: sound[nodes.name_node(name)] for column, name in members.items()}
-    return (
-        _unpack(rows, read, ["_object", "_broken"])
-        .withColumns({"is_object": sound.isNotNull(), **columns})
-        .drop("_marked", "_read", "_object", "_broken")
-    )
+    prepared = rows.withColumns({"_marked": nodes.mark(F.col(text)), "_source": nodes.without_spaces(F.col(text))})
+    return _read_marked(prepared, into, layout, F.col("_source") if exact_numbers else None)
 
 
-def with_fields(rows: DataFrame, node: str, /, **members: str) -> DataFrame:
-    """Add a node column for each ``column="member"`` of the object in column ``node``; nulls if it is none."""
-    return _unpack(rows, nodes.fields(F.col(node), members.values()), list(members))
+def read_node(rows: DataFrame, node: Column, into: str, layout: Layout) -> DataFrame:
+    """Read a node further, as the column ``into``."""
+    return _read_marked(rows.withColumn("_marked", node), into, layout, None)
 
 
-def explode_members(rows: DataFrame, members: Column, *, keep_all: bool = False) -> DataFrame:
-    """One row per member of a ``nodes.members`` map: ``member_no`` from 0, ``member_name`` and the node ``member``.
+def explode_members(rows: DataFrame, members: str, *, outer: bool = False) -> DataFrame:
+    """A row per member of the map in column ``members``: ``member_no`` from 0, ``member_name`` and the node ``member``.
 
-    Of a repeated name the last counts. With ``keep_all``, overridden members and objects without members stay
-    as rows with a null name, so that every input row has exactly one row with ``member_no`` 0.
+    With ``outer``, a row without members stays with a null name, so that each has one row with ``member_no`` 0.
     """
-    names = F.map_keys("_members")
-    backwards = F.when(F.size(F.array_distinct(names)) < F.size(names), F.reverse(names))
-    exploded = compute_once(compute_once(rows, _members=members), _backwards=backwards).select(
-        "*", F.posexplode_outer("_members").alias("member_no", "member_name", "member")
+    explode = F.posexplode_outer if outer else F.posexplode
+    exploded = rows.select("*", explode(members).alias("member_no", "member_name", "member"))
+    return exploded.withColumns(
+        {"member_no": F.zeroifnull("member_no"), "member_name": nodes.content(F.col("member_name"))}
     )
-    counts = F.expr("_backwards IS NULL OR member_no = size(_backwards) - array_position(_backwards, member_name)")
-    name = nodes.content(F.col("member_name"))
-    if keep_all:
-        named = exploded.withColumns({"member_no": F.zeroifnull("member_no"), "member_name": F.when(counts, name)})
-    else:
-        named = exploded.where(F.col("member_no").isNotNull() & counts).withColumn("member_name", name)
-    return named.drop("_members", "_backwards")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes, sensors
+from millrace.functions.layouts import NODE, Layout
 from millrace.functions.times import HOUR, MINUTE, floor_to, period_start, valid_time
-from millrace.operators.json_columns import compute_once, with_fields
-from millrace.operators.messages import LOG_ORDER, with_real_data
+from millrace.operators.json_columns import compute_once
+from millrace.operators.messages import LOG_ORDER, parse
 from millrace.operators.sequences import with_previous, with_previous_in_order
 from millrace.operators.trailing import TrailingWindow
 
@@ -25,10 +26,10 @@ def with_site(parsed: DataFrame) -> DataFrame:
     return compute_once(parsed, site=sensors.site(nodes.as_text(F.col("tag")))).where("site IS NOT NULL")
 
 
-def state_reports(controller_messages: DataFrame, *members: str) -> DataFrame:
+def state_reports(controller_messages: DataFrame, **members: Layout) -> DataFrame:
     """The documents that name one of ``STATES``, in any ASCII case. Redeliveries are still among them."""
-    documents = with_fields(with_real_data(controller_messages, *members), "data", state="state")
-    state = nodes.content(F.col("state"))
+    documents = parse(controller_messages, data={"state": NODE}, **members)
+    state = nodes.content(F.col("data.state"))
     return documents.where(state.rlike(rf"(?i)\A(?:{'|'.join(STATES)})\z")).withColumn("state", F.upper(state))
 
 
@@ -57,14 +58,14 @@ def hourly_output(controller_messages: DataFrame) -> DataFrame:
     """Per controller and hour: the pieces made, from a running counter that is reset now and then."""
     count, last_count = F.col("count"), F.col("last_count")
     order = ["received_at", *LOG_ORDER]
-    documents = with_real_data(controller_messages.where("msg_key IS NOT NULL"), "receivedtime")
     typed = compute_once(
-        with_fields(documents, "data", count="count"),
-        count=nodes.as_whole(count, "bigint"),
+        parse(controller_messages.where("msg_key IS NOT NULL"), data={"count": NODE}, receivedtime=NODE),
+        count=nodes.as_whole(F.col("data.count"), "bigint"),
         received_at=valid_time(nodes.content(F.col("receivedtime"))),
     )
     counters = typed.where(count.between(0, MAX_PIECE_COUNT) & F.col("received_at").isNotNull())
-    paired = with_previous_in_order(counters.select("sender", *order, count).distinct(), ["sender"], order, last_count=count)
+    counters = counters.select("sender", *order, count).distinct()
+    paired = with_previous_in_order(counters, ["sender"], order, last_count=count)
     is_reset = count < last_count
     return paired.groupBy("sender", period_start(F.col("msg_timestamp"), HOUR).alias("hour_start")).agg(
         F.count("*").alias("documents"),
@@ -82,7 +83,7 @@ def with_machine_state(readings: DataFrame, controller_messages: DataFrame) -> D
     """
     moment = F.col("moment")
     blocks = F.sequence(floor_to(moment, _TIME_BLOCK), moment + STATE_LIFETIME, F.lit(_TIME_BLOCK).cast("long"))
-    reports = _last_state_per_moment(with_site(state_reports(controller_messages, "tag")), "site").select(
+    reports = _last_state_per_moment(with_site(state_reports(controller_messages, tag=NODE)), "site").select(
         "site", "moment", F.explode(blocks).alias("block"), F.struct("moment", "state").alias("report")
     )
     probes = readings.withColumn("moment", F.unix_micros("reading_time")).withColumn(

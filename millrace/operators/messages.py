@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes
+from millrace.functions.layouts import NODE, Layout, take_apart
 from millrace.functions.text import utf8_text
 from millrace.functions.times import utc_date, valid_time
-from millrace.operators.json_columns import read_objects
+from millrace.operators.json_columns import read_json
 
 MESSAGE_KEY = ("topic", "msg_partition", "msg_offset")
 LOG_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
@@ -28,42 +29,59 @@ def decode(messages: DataFrame) -> DataFrame:
     return messages.withColumns({"sender": utf8_text(F.col("msg_key")), "message_text": utf8_text(F.col("msg_value"))})
 
 
-def parse(messages: DataFrame, *members: str, exact_numbers: bool = False) -> DataFrame:
-    """Decode messages, and add ``is_object`` and a node column for ``data`` and each of ``members``."""
-    wanted = {name: name for name in ("data", *members)}
-    return read_objects(decode(messages), "message_text", exact_numbers=exact_numbers, **wanted)
+def parse(messages: DataFrame, *, exact_numbers: bool = False, **members: Layout) -> DataFrame:
+    """Decode messages, and add ``is_object`` and a column for each top-level member that is given a layout."""
+    read = read_json(decode(messages), "message_text", "_json", members, exact_numbers=exact_numbers)
+    return read.selectExpr("* EXCEPT (_json)", "_json.*", "_json IS NOT NULL AS is_object")
 
 
-def is_heartbeat() -> Column:
-    """For parsed messages; never null."""
-    return nodes.is_lone_number(F.col("data"), HEARTBEAT_MEMBER, HEARTBEAT_VALUE)
+def has_member(name: str) -> Column:
+    """For parsed messages: whether a member is there and not JSON null, even if it didn't fit its layout."""
+    return F.col(name).isNotNull() | take_apart(F.col("odd_json"), {name: NODE})[name].isNotNull()
+
+
+def is_heartbeat(data_members: Column) -> Column:
+    """Whether data that was read as ``MEMBERS`` is a heartbeat; never null."""
+    value = nodes.as_double(data_members[nodes.name_node(HEARTBEAT_MEMBER)])
+    return F.size(data_members).eqNullSafe(1) & value.eqNullSafe(HEARTBEAT_VALUE)
+
+
+def is_heartbeat_node(data: Column) -> Column:
+    """Whether data that was read as a ``NODE`` is a heartbeat; never null."""
+    may_be = nodes.begins_with_member(data, HEARTBEAT_MEMBER)
+    return F.when(may_be, nodes.let(nodes.members(data), is_heartbeat)).otherwise(False)
 
 
 def unreadable() -> Column:
     """For parsed messages: ``null_value`` or ``bad_json``, as a case expression that callers continue."""
-    text = F.col("message_text")
-    return F.when(text.isNull(), "null_value").when(~F.col("is_object") & ~nodes.is_json(text), "bad_json")
+    return F.when(F.col("message_text").isNull(), "null_value").when(~F.col("is_json"), "bad_json")
 
 
-def with_real_data(messages: DataFrame, *members: str, exact_numbers: bool = False) -> DataFrame:
-    """The parsed messages that have data and are no heartbeats."""
-    return parse(messages, *members, exact_numbers=exact_numbers).where(F.col("data").isNotNull() & ~is_heartbeat())
+def documents(controller_messages: DataFrame, *, exact_numbers: bool = False) -> DataFrame:
+    """The messages that have data and are no heartbeats, with that ``data`` as a node."""
+    data = F.col("data")
+    parsed = parse(controller_messages, data=NODE, exact_numbers=exact_numbers)
+    return parsed.where(data.isNotNull() & ~is_heartbeat_node(data))
 
 
 def describe_messages(messages: DataFrame, hub_topics: Sequence[str]) -> DataFrame:
     """Each message once, with its layout and its top-level members as plain columns."""
-    parsed = parse(each_once(messages), "receivedtime", "tag", "body", "status", exact_numbers=True)
-    has_data = F.col("data").isNotNull()
-    is_response = F.col("topic").isin(*hub_topics) & F.coalesce("body", "status").isNotNull()
-    layout = unreadable().when(is_heartbeat(), "heartbeat").when(has_data, "data").when(is_response, "response")
-    receivedtime = nodes.as_text(F.col("receivedtime"))
-    return parsed.select(
+    members = dict.fromkeys(["data", "receivedtime", "tag", "body", "status"], NODE)
+    data, receivedtime = F.col("data"), F.col("receivedtime")
+    layout = (
+        unreadable()
+        .when(is_heartbeat_node(data), "heartbeat")
+        .when(data.isNotNull(), "data")
+        .when(F.col("topic").isin(*hub_topics) & F.coalesce("body", "status").isNotNull(), "response")
+        .otherwise("other")
+    )
+    return parse(each_once(messages), exact_numbers=True, **members).select(
         *MESSAGE_KEY,
         "sender",
         utc_date(F.col("msg_timestamp")).alias("msg_day"),
-        layout.otherwise("other").alias("layout"),
-        F.when(has_data, nodes.as_json(F.col("data"))).alias("data_json"),
-        receivedtime.alias("receivedtime"),
-        valid_time(receivedtime).alias("received_at"),
+        layout.alias("layout"),
+        F.when(data.isNotNull(), nodes.as_json(data)).alias("data_json"),
+        nodes.as_text(receivedtime).alias("receivedtime"),
+        valid_time(nodes.content(receivedtime)).alias("received_at"),
         nodes.as_text(F.col("tag")).alias("tag"),
     )

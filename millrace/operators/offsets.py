@@ -18,35 +18,37 @@ def saved_offsets(commits: DataFrame) -> DataFrame:
     )
 
 
-def _with_pending_flag(messages: DataFrame, saved: Lookup) -> DataFrame:
-    joined = saved.join_to(messages, "msg_offset", "left")
-    return joined.select(*messages.columns, F.expr("coalesce(msg_offset >= saved_offset, true)").alias("is_pending"))
-
-
-def pending_messages(messages: DataFrame, saved: DataFrame) -> DataFrame:
-    """The messages at or above their partition's saved offset, or all where there is none. Takes streams too."""
-    return _with_pending_flag(messages, Lookup(saved, PARTITION_KEY)).where("is_pending").drop("is_pending")
-
-
-def consumed_messages(messages: DataFrame, saved: DataFrame) -> DataFrame:
-    """The messages below their partition's saved offset."""
-    return _with_pending_flag(messages, Lookup(saved, PARTITION_KEY)).where("NOT is_pending").drop("is_pending")
-
-
-def partition_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per partition with messages or commits: how much lies beyond the saved offset, and since when."""
-    saved = Lookup(saved_offsets(commits), PARTITION_KEY)
-    sized = messages.select(*MESSAGE_KEY, "msg_timestamp", byte_length(F.col("msg_value")).alias("bytes")).distinct()
-    pending = F.col("is_pending")
-    ends = (
-        _with_pending_flag(sized, saved)
-        .groupBy(PARTITION_KEY)
-        .agg(
-            F.max("msg_offset").alias("last_offset"),
-            F.count_if(pending).alias("pending_messages"),
-            F.sum(F.when(pending, F.col("bytes"))).alias("pending_bytes"),
-            F.min(F.when(pending, F.col("msg_timestamp"))).alias("oldest_pending_at"),
+class SavedOffsets:
+    """Divides messages, of a table or a stream, at the result of ``saved_offsets``."""
+
+    def __init__(self, saved: DataFrame) -> None:
+        self._saved = Lookup(saved, PARTITION_KEY)
+
+    def _with_pending_flag(self, messages: DataFrame) -> DataFrame:
+        joined = self._saved.join_to(messages, "msg_offset", "left")
+        return joined.selectExpr(*messages.columns, "coalesce(msg_offset >= saved_offset, true) AS is_pending")
+
+    def pending(self, messages: DataFrame) -> DataFrame:
+        """The messages at or above their partition's saved offset, or all where there is none."""
+        return self._with_pending_flag(messages).where("is_pending").drop("is_pending")
+
+    def consumed(self, messages: DataFrame) -> DataFrame:
+        """The messages below their partition's saved offset."""
+        return self._with_pending_flag(messages).where("NOT is_pending").drop("is_pending")
+
+    def lag(self, messages: DataFrame) -> DataFrame:
+        """Per partition with messages or commits: how much lies beyond the saved offset, and since when."""
+        sized = messages.select(*MESSAGE_KEY, "msg_timestamp", byte_length(F.col("msg_value")).alias("bytes"))
+        pending = F.col("is_pending")
+        ends = (
+            self._with_pending_flag(sized.distinct())
+            .groupBy(PARTITION_KEY)
+            .agg(
+                F.max("msg_offset").alias("last_offset"),
+                F.count_if(pending).alias("pending_messages"),
+                F.sum(F.when(pending, F.col("bytes"))).alias("pending_bytes"),
+                F.min(F.when(pending, F.col("msg_timestamp"))).alias("oldest_pending_at"),
+            )
         )
-    )
-    both = saved.facts.join(ends, PARTITION_KEY, "full")
-    return both.fillna({"rewound": False, "pending_messages": 0, "pending_bytes": 0})
+        both = self._saved.facts.join(ends, PARTITION_KEY, "full")
+        return both.fillna({"rewound": False, "pending_messages": 0, "pending_bytes": 0})

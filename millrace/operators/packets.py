@@ -1,65 +1,61 @@
 """Hub responses: messages with a ``status`` and an array ``body.packets`` instead of data."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes, sensors
+from millrace.functions.layouts import NODE
 from millrace.functions.times import valid_time
-from millrace.operators.devices import with_sensor_columns
-from millrace.operators.json_columns import with_fields
-from millrace.operators.messages import MESSAGE_KEY, parse
+from millrace.operators.devices import sensor_columns, sensor_layout
+from millrace.operators.json_columns import compute_once
+from millrace.operators.messages import MESSAGE_KEY, has_member, parse
 
 # The status code of a response that succeeded.
 STATUS_OK = "0000"
 
 
-def responses(hub_messages: DataFrame) -> DataFrame:
-    """Each response once, with its status as text and the nodes ``counts`` and ``packets``."""
+def _responses(hub_messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Responses, redeliveries included, with ``status`` and as much of ``body`` as the sensor ``columns`` need."""
     text = F.col("msg_value").cast("string")
     # Most messages are no responses. One that is must spell out a member's name, or hide it in an escape.
     candidates = hub_messages.where(text.contains("body") | text.contains("status") | text.contains("\\u"))
-    parsed = parse(candidates.distinct(), "body", "status", exact_numbers=True)
-    found = parsed.where("data IS NULL AND coalesce(body, status) IS NOT NULL")
-    found = with_fields(found, "status", status_code="code", status_message="message")
-    return with_fields(found, "body", counts="counts", packets="packets").select(
-        *MESSAGE_KEY,
-        "msg_timestamp",
-        nodes.as_text(F.col("status_code")).alias("status_code"),
-        nodes.as_text(F.col("status_message")).alias("status_message"),
-        "counts",
-        "packets",
+    packet = {"data": sensor_layout(columns), "tag": NODE, "received.time": NODE}
+    parsed = parse(
+        candidates,
+        data=NODE,
+        body={"counts": NODE, "packets": [{"packet": packet}]},
+        status={"code": NODE, "message": NODE},
+        exact_numbers=True,
     )
+    return parsed.where(F.col("data").isNull() & (has_member("body") | has_member("status")))
 
 
-def _elements(hub_messages: DataFrame) -> DataFrame:
-    """A row per element of ``body.packets``, and one with a null ``packet_index`` for a response without any."""
-    listed = responses(hub_messages).select(
-        "*", F.posexplode_outer(nodes.elements(F.col("packets"))).alias("packet_index", "element")
+def packets(hub_messages: DataFrame, *columns: str) -> DataFrame:
+    """A row per packet, with its ``tag`` and the named columns of its sensor object. Each response counts once."""
+    responses = _responses(hub_messages, columns).select(*MESSAGE_KEY, "msg_timestamp", "status", "body.packets.packet")
+    listed = responses.dropDuplicates(list(reversed(MESSAGE_KEY))).selectExpr(
+        "* EXCEPT (packet)", "posexplode(packet) AS (packet_index, packet)"
     )
-    opened = with_fields(listed.drop("packets"), "element", packet="packet")
-    return with_fields(opened, "packet", sensor="data", tag="tag", received="received.time")
-
-
-def packets(hub_messages: DataFrame, *sensor_columns: str) -> DataFrame:
-    """A row per packet, with its ``tag`` and the named columns of its sensor object."""
-    found = _elements(hub_messages).where(nodes.is_object(F.col("sensor")))
-    return with_sensor_columns(found, "sensor", *sensor_columns).withColumn("tag", nodes.as_text(F.col("tag")))
+    typed = {**sensor_columns(F.col("packet.data"), columns), "tag": nodes.as_text(F.col("packet.tag"))}
+    return compute_once(listed.where("packet.data IS NOT NULL"), **typed)
 
 
 def typed_packets(hub_messages: DataFrame) -> DataFrame:
     """A row per packet with all of its fields typed, and the status of its response."""
-    received = nodes.as_text(F.col("received"))
-    sensor_columns = ("mac", "msgid", "rssi", "payload", "reading_time")
-    return packets(hub_messages, *sensor_columns).select(
+    received = F.col("packet.`received.time`")
+    columns = ("mac", "msgid", "rssi", "payload", "reading_time")
+    return packets(hub_messages, *columns).select(
         "msg_partition",
         "msg_offset",
         "packet_index",
-        *sensor_columns,
+        *columns,
         "tag",
-        received.alias("received_text"),
-        valid_time(received).alias("received_at"),
-        "status_code",
-        "status_message",
+        nodes.as_text(received).alias("received_text"),
+        valid_time(nodes.content(received)).alias("received_at"),
+        nodes.as_text(F.col("status.code")).alias("status_code"),
+        nodes.as_text(F.col("status.message")).alias("status_message"),
     )
 
 
@@ -77,18 +73,22 @@ def as_datalists(hub_messages: DataFrame) -> DataFrame:
 
 def faulty_responses(hub_messages: DataFrame) -> DataFrame:
     """The responses that failed, miscount their packets, or list packets without an address or a time."""
-    elements = with_sensor_columns(_elements(hub_messages), "sensor", "mac", "reading_time")
-    declared = nodes.as_whole(F.col("counts"), "bigint").alias("declared")
-    is_usable = sensors.is_address(F.col("mac")) & F.col("reading_time").isNotNull()
-    return (
-        elements.groupBy("msg_partition", "msg_offset", "status_code", declared)
-        .agg(F.count("packet_index").cast("int").alias("listed"), F.count_if(is_usable).cast("int").alias("usable"))
-        .withColumns(
-            {
-                "bad_status": ~F.col("status_code").eqNullSafe(STATUS_OK),
-                "bad_count": ~F.col("declared").eqNullSafe(F.col("listed")),
-                "bad_packets": F.col("usable") < F.col("listed"),
-            }
-        )
-        .where("bad_status OR bad_count OR bad_packets")
-    )
+    needed = ("mac", "reading_time")
+
+    def is_usable(element: Column) -> Column:
+        sensor = sensor_columns(element["packet"]["data"], needed)
+        return sensors.is_address(sensor["mac"]) & sensor["reading_time"].isNotNull()
+
+    figures = {
+        "status_code": nodes.as_text(F.col("status.code")),
+        "declared": nodes.as_whole(F.col("body.counts"), "bigint"),
+        "listed": F.coalesce(F.array_size("body.packets"), F.lit(0)),
+        "usable": F.coalesce(F.array_size(F.filter("body.packets", is_usable)), F.lit(0)),
+    }
+    flags = {
+        "bad_status": ~F.col("status_code").eqNullSafe(STATUS_OK),
+        "bad_count": ~F.col("declared").eqNullSafe(F.col("listed")),
+        "bad_packets": F.col("usable") < F.col("listed"),
+    }
+    checked = compute_once(_responses(hub_messages, needed), **figures).withColumns(flags)
+    return checked.where(" OR ".join(flags)).select("msg_partition", "msg_offset", *figures, *flags).distinct()

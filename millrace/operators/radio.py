@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
-from millrace.functions import nodes, sensors
+from millrace.execution import materialize
+from millrace.functions import nodes
+from millrace.functions.layouts import NODE
 from millrace.functions.times import DAY, HOUR, micros_between, period_start, utc_date
 from millrace.operators.components import lowest_connected
-from millrace.operators.devices import sightings, with_sensor_columns
+from millrace.operators.devices import HUB_IP_MEMBER, sightings, with_sensor_columns
 from millrace.operators.hot_keys import with_group_values
-from millrace.operators.json_columns import compute_once, with_fields
 from millrace.operators.messages import LOG_ORDER, parse
 from millrace.operators.sequences import runs_in_order
 from millrace.operators.series import QUANTILE_ACCURACY
-from millrace.operators.shapes import HUB_IP_MEMBER
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -23,18 +22,13 @@ def _from_known_hubs(hub_messages: DataFrame) -> DataFrame:
     return hub_messages.where("msg_key IS NOT NULL")
 
 
-def _heard_addresses(hub_messages: DataFrame) -> DataFrame:
-    """Like ``sightings``, without reading the entries' values."""
-    names = parse(hub_messages).withColumn("member_name", F.explode(nodes.member_names(F.col("data"))))
-    return compute_once(names, address=sensors.address(nodes.content(F.col("member_name")))).where("address IS NOT NULL")
-
-
 def ip_history(hub_messages: DataFrame) -> DataFrame:
     """A row per hub and stretch of messages with the same IP address; the current one has no ``valid_to``."""
-    with_ip = with_fields(parse(_from_known_hubs(hub_messages)), "data", ip=HUB_IP_MEMBER)
+    ip = F.col("data")[HUB_IP_MEMBER]
     reports = (
-        with_ip.where(nodes.is_string(F.col("ip")))
-        .select("sender", *LOG_ORDER, nodes.content(F.col("ip")).alias("ip"))
+        parse(_from_known_hubs(hub_messages), data={HUB_IP_MEMBER: NODE})
+        .where(nodes.is_string(ip))
+        .select("sender", *LOG_ORDER, nodes.content(ip).alias("ip"))
         .distinct()
         .withColumn("messages", F.lit(1))
     )
@@ -52,7 +46,7 @@ def strongest_hubs(hub_messages: DataFrame) -> DataFrame:
     """Per device and day: the hub with the highest mean signal strength, and its lead over the second."""
     device_day = ["address", "msg_day"]
     heard = (
-        with_sensor_columns(sightings(_from_known_hubs(hub_messages)), "member", "rssi")
+        with_sensor_columns(sightings(_from_known_hubs(hub_messages)), "rssi")
         .where("rssi IS NOT NULL")
         .select(*LOG_ORDER, "member_name", "address", "sender", "rssi")
         .distinct()
@@ -80,7 +74,7 @@ def strongest_hubs(hub_messages: DataFrame) -> DataFrame:
 
 def active_devices(hub_messages: DataFrame) -> DataFrame:
     """Exact sightings and estimated distinct devices per hour, per day and overall, from hourly HLL sketches."""
-    heard = _heard_addresses(hub_messages).select(*LOG_ORDER, "member_name", "address").distinct()
+    heard = sightings(hub_messages).select(*LOG_ORDER, "member_name", "address").distinct()
     hours = heard.groupBy(period_start(F.col("msg_timestamp"), HOUR).alias("hour")).agg(
         F.count("*").alias("sightings"), F.hll_sketch_agg("address", _SKETCH_BITS).alias("sketch")
     )
@@ -98,7 +92,7 @@ def active_devices(hub_messages: DataFrame) -> DataFrame:
 def delivery_delays(hub_messages: DataFrame) -> DataFrame:
     """Per hour: sketched percentiles, and the exact maximum, of the time from measurement to message."""
     timed = (
-        with_sensor_columns(sightings(hub_messages), "member", "reading_time")
+        with_sensor_columns(sightings(hub_messages), "reading_time")
         .where("reading_time IS NOT NULL")
         .select(*LOG_ORDER, "member_no", "reading_time")
         .distinct()
@@ -114,7 +108,7 @@ def delivery_delays(hub_messages: DataFrame) -> DataFrame:
 
 def zones(hub_messages: DataFrame) -> DataFrame:
     """Each hub with its zone: all hubs that a chain of shared devices leads to. The lowest hub names it."""
-    heard = materialize(_heard_addresses(_from_known_hubs(hub_messages)).select("address", "sender").distinct())
+    heard = materialize(sightings(_from_known_hubs(hub_messages)).select("address", "sender").distinct())
     # Linking each hub to a device's lowest hub connects the same hubs as linking all pairs would.
     linked = materialize(
         with_group_values(heard, ["address"], F.col("sender"), first_hub=F.min("sender"))

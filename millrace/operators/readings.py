@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from millrace.functions import sensors
 from millrace.functions.times import valid_time
 from millrace.operators.devices import sightings, with_sensor_columns
-from millrace.operators.hot_keys import with_group_values
 from millrace.operators.json_columns import compute_once
 from millrace.operators.messages import LOG_ORDER
 from millrace.operators.packets import packets
@@ -54,18 +53,18 @@ def channel_values(with_payload: DataFrame) -> DataFrame:
 
 
 def judged_elements(records: DataFrame) -> DataFrame:
-    """Every list element with a ``verdict``: ``bad_mac``, ``bad_time``, ``copy`` or ``ok``."""
-    place = F.struct("record_id", "list_index")
-    # Faulty elements each form a group of their own, so they neither pile up nor fall out of the join.
-    group = F.struct("reading_time", "address", F.when(~F.expr(_IS_READING), F.col("record_id")).alias("apart"))
-    elements = datalist_elements(records).withColumn("reading", group)
+    """Every list element with a ``verdict``: ``bad_mac``, ``bad_time``, ``copy`` or ``ok``.
+
+    First copies are joined back by their place, which is unique, so a much repeated reading is no hot key.
+    """
+    place = ["record_id", "list_index"]
+    firsts = readings(records, *place).select(*place, F.lit("ok").alias("if_first"))
     verdict = (
         F.when(F.col("address").isNull(), "bad_mac")
         .when(F.col("reading_time").isNull(), "bad_time")
-        .when(place > F.col("first_place"), "copy")
-        .otherwise("ok")
+        .otherwise(F.coalesce("if_first", F.lit("copy")))
     )
-    return with_group_values(elements, ["reading"], F.col("record_id"), first_place=F.min(place)).select(
+    return datalist_elements(records).join(firsts.hint("shuffle_merge"), place, "left").select(
         "record_id",
         "list_index",
         "topic",
@@ -90,7 +89,7 @@ def unify_readings(records: DataFrame, hub_messages: DataFrame) -> DataFrame:
         .select(*READING_KEY, *values, *LOG_ORDER, F.col("packet_index").alias("place"))
     )
     mapped = (
-        with_sensor_columns(sightings(hub_messages), "member", "reading_time", *values)
+        with_sensor_columns(sightings(hub_messages), "reading_time", *values)
         .select(*READING_KEY, *values, *LOG_ORDER, "member_name")
         .dropDuplicates(["msg_offset", "msg_partition", "member_name"])
     )

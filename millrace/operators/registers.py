@@ -1,91 +1,43 @@
 """The registers in controller documents, which have no declared schema and differ by controller and over time."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
+from millrace.execution import materialize
 from millrace.functions import nodes
+from millrace.functions.layouts import MEMBERS
+from millrace.functions.leaves import leaves
 from millrace.operators.hot_keys import with_group_values
 from millrace.operators.json_columns import explode_members
-from millrace.operators.messages import LOG_ORDER, with_real_data
+from millrace.operators.messages import LOG_ORDER, documents, each_once, is_heartbeat, parse
 from millrace.operators.sequences import with_previous_in_order
 
-# Documents are opened this many levels deep without a break. Deeper ones take further passes.
-LEVELS_PER_PASS = 4
-
-
-def _is_branch(open_arrays: bool) -> Column:
-    node = F.col("node")
-    is_container = nodes.is_object(node) | nodes.is_array(node) if open_arrays else nodes.is_object(node)
-    return F.coalesce(is_container & ~node.isin("{}", "[]"), F.lit(False))
-
-
-def _open_one_level(rows: DataFrame, open_arrays: bool) -> DataFrame:
-    """Replace each branch by its children. Leaves stay as they are."""
-    node = F.col("node")
-    is_branch = _is_branch(open_arrays)
-    opened = explode_members(rows, nodes.members(node), keep_all=True).select(
-        "*", F.posexplode_outer(F.when(is_branch, nodes.elements(node))).alias("index", "element")
-    )
-    step = F.expr("coalesce(replace(replace(member_name, '~', '~0'), '/', '~1'), string(index))")
-    children = {
-        "path": F.concat_ws("/", "path", step),
-        "node": F.when(is_branch, F.coalesce("member", "element")).otherwise(node),
-    }
-    counts = ~is_branch | F.expr("member_name IS NOT NULL OR index IS NOT NULL")
-    return opened.where(counts).withColumns(children).select(rows.columns)
-
-
-def leaves(documents: DataFrame, *, open_arrays: bool = True) -> DataFrame:
-    """Replace the node ``data`` by a row per leaf at any depth: its JSON Pointer ``path`` and its ``node``."""
-
-    def open_levels(rows: DataFrame) -> DataFrame:
-        for _ in range(LEVELS_PER_PASS):
-            rows = _open_one_level(rows, open_arrays)
-        return rows
-
-    is_branch = _is_branch(open_arrays)
-    pending = documents.withColumnRenamed("data", "node").withColumn("path", F.lit(""))
-    found = []
-    while not found or not pending.isEmpty():
-        found.append(open_levels(pending).where(~is_branch))
-        pending = materialize(pending.where(nodes.is_deeper_than(F.col("node"), LEVELS_PER_PASS)))
-        if not pending.isEmpty():
-            pending = materialize(open_levels(pending).where(is_branch))
-    return reduce(DataFrame.unionByName, found)
-
 
 def register_values(controller_messages: DataFrame) -> DataFrame:
-    """A typed row per leaf of every document."""
-    documents = with_real_data(controller_messages).select("msg_partition", "msg_offset", "data").distinct()
+    """A typed row per leaf of every document, addressed by its JSON Pointer ``path``."""
     node, kind = F.col("node"), F.col("kind")
     return (
-        leaves(documents)
+        documents(each_once(controller_messages))
+        .select("msg_partition", "msg_offset", F.inline(leaves(F.col("data"))))
         .withColumn("kind", nodes.kind(node))
-        .select(
-            "msg_partition",
-            "msg_offset",
-            "path",
-            "kind",
-            F.when(kind == "number", nodes.as_double(node)).alias("number_value"),
-            F.when(kind == "boolean", node).otherwise(nodes.content(node)).alias("text_value"),
-        )
+        .withColumn("number_value", F.when(kind == "number", nodes.as_double(node)))
+        .withColumn("text_value", F.when(kind == "boolean", node).otherwise(nodes.content(node)))
+        .drop("node")
     )
 
 
-def _object_documents(controller_messages: DataFrame, exact_numbers: bool) -> DataFrame:
-    documents = with_real_data(controller_messages.where("msg_key IS NOT NULL"), exact_numbers=exact_numbers)
-    return documents.where(nodes.is_object(F.col("data"))).select("sender", *LOG_ORDER, "data").distinct()
+def _object_documents(controller_messages: DataFrame, *, exact_numbers: bool) -> DataFrame:
+    data = F.col("data")
+    with_sender = each_once(controller_messages.where("msg_key IS NOT NULL"))
+    return parse(with_sender, data=MEMBERS, exact_numbers=exact_numbers).where(data.isNotNull() & ~is_heartbeat(data))
 
 
 def schema_drift(controller_messages: DataFrame) -> DataFrame:
     """Per controller, top-level register and kind of value: how often and when it occurs."""
-    documents = _object_documents(controller_messages, exact_numbers=False)
-    registers = explode_members(documents, nodes.members(F.col("data")), keep_all=True)
+    registers = explode_members(_object_documents(controller_messages, exact_numbers=False), "data", outer=True)
+    register, kind = F.col("member_name").alias("register"), nodes.kind(F.col("member")).alias("kind")
     kinds = materialize(
-        registers.groupBy("sender", F.col("member_name").alias("register"), nodes.kind(F.col("member")).alias("kind")).agg(
+        registers.groupBy("sender", register, kind).agg(
             F.count("*").alias("documents"),
             F.count_if(F.col("member_no") == 0).alias("documents_begun"),
             F.min("msg_timestamp").alias("first_seen"),
@@ -111,8 +63,7 @@ def schema_drift(controller_messages: DataFrame) -> DataFrame:
 
 def register_changes(controller_messages: DataFrame) -> DataFrame:
     """A row whenever a controller's top-level register has another JSON text than when it was last sent."""
-    documents = _object_documents(controller_messages, exact_numbers=True)
-    registers = explode_members(documents, nodes.members(F.col("data"))).select(
+    registers = explode_members(_object_documents(controller_messages, exact_numbers=True), "data").select(
         "sender", F.col("member_name").alias("register"), *LOG_ORDER, nodes.as_json(F.col("member")).alias("new_value")
     )
     paired = with_previous_in_order(registers, ["sender", "register"], LOG_ORDER, old_value=F.col("new_value"))

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
+from millrace.execution import materialize
 from millrace.functions.times import floor_to
 
 BLOCK_ROWS = 2**18

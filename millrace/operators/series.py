@@ -88,7 +88,8 @@ def counter_loss(readings: DataFrame, max_pause: int = 10 * MINUTE) -> DataFrame
     pause longer than ``max_pause`` are downtime and don't count.
     """
     counted = readings.where(F.col("msgid").between(0, COUNTER_MODULUS - 1))
-    stepped = with_previous(counted, _SENSOR, F.unix_micros("reading_time"), max_pause, _TIME_BLOCK, last=F.col("msgid"))
+    moment = F.unix_micros("reading_time")
+    stepped = with_previous(counted, _SENSOR, moment, max_pause, _TIME_BLOCK, last=F.col("msgid"))
     step = F.pmod(F.col("msgid") - F.col("last"), F.lit(COUNTER_MODULUS))
     is_progress = step.between(1, COUNTER_MODULUS // 2 - 1)
     return (
@@ -138,4 +139,4 @@ def stuck_runs(readings: DataFrame, min_readings: int = 5) -> DataFrame:
     )
     measures = {"started_at": F.min, "ended_at": F.max, "readings": F.sum}
     found = runs(comparable, _SENSOR, F.unix_micros("started_at"), _TIME_BLOCK, "payload", measures)
-    return found.where(F.col("readings") >= min_readings).select("address", *measures, F.col("is_last").alias("ongoing"))
+    return found.where(F.col("readings") >= min_readings).selectExpr("address", *measures, "is_last AS ongoing")

@@ -1,6 +1,8 @@
 """From messages to table rows: the verdict on each message, and the rows it gives in its route's shape.
 
-Nothing here shuffles, and it all works on streams as well as on tables.
+A *row format* adds three columns to messages: ``verdict``, ``receivedtime`` and, for accepted messages only,
+``entries`` with the ``mac`` and ``value`` of each row to store. A document is one entry with an empty mac.
+Formats don't shuffle, and work on streams as well as on tables.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,110 +11,124 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes
+from millrace.functions.layouts import MEMBERS, NODE
 from millrace.functions.stored_form import has_heartbeat_length, stored_form
-from millrace.operators.json_columns import compute_once, explode_members
-from millrace.operators.messages import MESSAGE_KEY, is_heartbeat, parse, unreadable, with_real_data
+from millrace.operators.devices import HUB_IP_MEMBER
+from millrace.operators.json_columns import compute_once
+from millrace.operators.messages import MESSAGE_KEY, has_member, is_heartbeat, is_heartbeat_node, parse, unreadable
 from millrace.routes import DEVICE_MAP, Route, topics_of
 
-# The member of a device map that holds the hub's own IP address instead of a device.
-HUB_IP_MEMBER = "ip"
-
 REJECTIONS = ("null_value", "bad_json", "no_data", "not_object")
 HEARTBEAT = "heartbeat"
 ACCEPTED = "accepted"
 
-ROW_SCHEMA = "topic string, msg_partition int, msg_offset bigint, row_no int, mac string, value string, receivedtime string"
+ROW_KEY = (*MESSAGE_KEY, "row_no")
 ROW_COLUMNS = (*MESSAGE_KEY, "mac", "value", "receivedtime")
+ROW_SCHEMA = (
+    "topic string, msg_partition int, msg_offset bigint, row_no int, mac string, value string, receivedtime string"
+)
 
-RowFormat = Callable[[DataFrame, Sequence[Route]], DataFrame]
+RowFormat = Callable[[DataFrame, Route], DataFrame]
 
+_HUB_IP = nodes.name_node(HUB_IP_MEMBER)
 
-def _wants_device_map(routes: Sequence[Route]) -> Column:
-    return F.col("topic").isin(topics_of(routes, DEVICE_MAP))
 
+def _rejection(wants_object: Column) -> Column:
+    """For parsed messages: the first of ``REJECTIONS`` that fits, as a case expression that callers continue."""
+    return unreadable().when(~has_member("data"), "no_data").when(wants_object & F.col("data").isNull(), "not_object")
 
-def verdict(routes: Sequence[Route]) -> Column:
-    """For parsed messages: the first of ``REJECTIONS`` that fits, else ``HEARTBEAT`` or ``ACCEPTED``."""
-    data = F.col("data")
-    return (
-        unreadable()
-        .when(data.isNull(), "no_data")
-        .when(_wants_device_map(routes) & ~nodes.is_object(data), "not_object")
-        .when(is_heartbeat(), HEARTBEAT)
-        .otherwise(ACCEPTED)
-    )
 
+def _entry(mac: Column, value: Column) -> Column:
+    return F.struct(mac.alias("mac"), value.alias("value"))
 
-def row_count(routes: Sequence[Route]) -> Column:
-    """For parsed messages: how many rows each would be stored as."""
-    data = F.col("data")
-    devices = F.array_size(F.array_remove(nodes.member_names(data), nodes.name_node(HUB_IP_MEMBER)))
-    count = F.when(data.isNull() | is_heartbeat(), 0).when(_wants_device_map(routes), F.zeroifnull(devices))
-    return count.otherwise(1).cast("long")
 
+def _device_entries(data_members: Column, as_value: Callable[[Column], Column]) -> Column:
+    devices = F.filter(F.map_entries(data_members), lambda member: member["key"] != _HUB_IP)
+    return F.transform(devices, lambda device: _entry(nodes.content(device["key"]), as_value(device["value"])))
 
-def _spread(judged: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """A document is treated as a map with one nameless member, so that one pass serves both shapes."""
-    data = F.col("data")
-    whole = F.create_map(F.lit(nodes.name_node("")), data)
-    members = F.when(_wants_device_map(routes), nodes.members(data)).otherwise(whole)
-    spread = explode_members(judged, F.when(F.col("verdict") == ACCEPTED, members), keep_all=True)
-    return spread.withColumns({"row_no": F.col("member_no"), "mac": F.nullif("member_name", F.lit(HUB_IP_MEMBER))})
+
+def _judge(parsed: DataFrame, dropped_as: Column, receivedtime: Column, entries: Column) -> DataFrame:
+    judged = compute_once(parsed, verdict=dropped_as.otherwise(ACCEPTED), receivedtime=receivedtime)
+    return compute_once(judged, entries=F.when(F.col("verdict") == ACCEPTED, entries))
+
+
+def standard_format(messages: DataFrame, route: Route) -> DataFrame:
+    """Keeps JSON as it was written, and drops true heartbeats only."""
+    data, is_device_map = F.col("data"), route.row_shape == DEVICE_MAP
+    if is_device_map:
+        layout, heartbeat, entries = MEMBERS, is_heartbeat(data), _device_entries(data, nodes.as_json)
+    else:
+        layout, heartbeat, entries = NODE, is_heartbeat_node(data), F.array(_entry(F.lit(""), nodes.as_json(data)))
+    parsed = parse(messages, data=layout, receivedtime=NODE, exact_numbers=True)
+    dropped_as = _rejection(F.lit(is_device_map)).when(heartbeat, HEARTBEAT)
+    return _judge(parsed, dropped_as, nodes.as_text(F.col("receivedtime")), entries)
 
 
-def standard_format(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Add ``verdict``, ``row_no``, ``mac``, ``value`` and ``receivedtime``, keeping JSON as it was written.
+def _stored_member(name: str) -> Column:
+    is_absent = F.col(name).isNull() & ~F.array_contains(F.json_object_keys("message_text"), name)
+    return F.when(is_absent, "").otherwise(stored_form(F.col(name)))
 
-    Every message keeps a row with ``row_no`` 0. The rows to store are those whose ``mac`` is not null; it is
-    empty for documents.
+
+def legacy_format(messages: DataFrame, route: Route) -> DataFrame:
+    """Writes as the old loader did: texts in stored form, and a missing member as empty text.
+
+    Any data that is as long as a heartbeat's is dropped as one.
     """
-    judged = compute_once(
-        parse(messages, "receivedtime", exact_numbers=True),
-        verdict=verdict(routes),
-        receivedtime=nodes.as_text(F.col("receivedtime")),
-    )
-    return _spread(judged, routes).withColumn("value", nodes.as_json(F.col("member")))
+    data = F.col("data")
+    dropped_as = unreadable().when(~F.col("is_object"), "no_data")
+    if route.row_shape == DEVICE_MAP:
+        dropped_as = dropped_as.when(data.isNull(), "no_data").when(~nodes.is_object(data), "not_object")
+        entries = _device_entries(nodes.members(data), stored_form)
+    else:
+        entries = F.array(_entry(F.lit(""), _stored_member("data")))
+    dropped_as = dropped_as.when(has_heartbeat_length(data), HEARTBEAT)
+    return _judge(parse(messages, data=NODE, receivedtime=NODE), dropped_as, _stored_member("receivedtime"), entries)
 
 
-def _is_absent(member: str) -> Column:
-    return F.col(member).isNull() & ~F.array_contains(F.json_object_keys("message_text"), member)
+def rows_to_store(judged: DataFrame) -> DataFrame:
+    """A row per entry of a format's output, with ``mac``, ``value`` and its ``row_no`` in the message."""
+    exploded = judged.select("*", F.posexplode("entries").alias("row_no", "entry"))
+    return exploded.selectExpr("* EXCEPT (entries, entry)", "entry.*")
 
 
-def legacy_format(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Like ``standard_format``, but as the old loader wrote: texts in stored form, missing members as empty
-    text, and any data of a heartbeat's length dropped as one."""
-    data, device_map = F.col("data"), _wants_device_map(routes)
-    judged = compute_once(
-        parse(messages, "receivedtime", exact_numbers=True),
-        verdict=unreadable()
-        .when(~F.col("is_object") | (device_map & data.isNull()), "no_data")
-        .when(device_map & ~nodes.is_object(data), "not_object")
-        .when(has_heartbeat_length(nodes.as_json(data)), HEARTBEAT)
-        .otherwise(ACCEPTED),
-        receivedtime=F.when(_is_absent("receivedtime"), "").otherwise(stored_form(nodes.as_json(F.col("receivedtime")))),
-    )
-    value = F.when(_is_absent("data"), "").otherwise(stored_form(nodes.as_json(F.col("member"))))
-    return _spread(judged, routes).withColumn("value", F.when(F.col("mac").isNotNull(), value))
+def is_rejected() -> Column:
+    """For a format's output: whether the message belongs in quarantine."""
+    return F.col("verdict").isin(*REJECTIONS)
+
 
+def outcomes(judged: DataFrame, *columns: str) -> DataFrame:
+    """A format's output cut down to what is written. Only rejected messages keep their key and value."""
+    originals = [F.when(is_rejected(), F.col(name)).alias(name) for name in ("msg_key", "msg_value")]
+    stamps = ["msg_timestamp", "msg_timestamp_type"]
+    return judged.select(*MESSAGE_KEY, *originals, *stamps, "verdict", "receivedtime", "entries", *columns)
 
-def rows_to_store(formatted: DataFrame) -> DataFrame:
-    """The rows of a format's output that belong in a target table."""
-    return formatted.where(F.col("mac").isNotNull())
+
+def _wants_device_map(routes: Sequence[Route]) -> Column:
+    return F.col("topic").isin(topics_of(routes, DEVICE_MAP))
+
+
+def row_count(data_members: Column, routes: Sequence[Route]) -> Column:
+    """For parsed messages: how many rows each would be stored as."""
+    devices = F.zeroifnull(F.array_size(F.array_remove(F.map_keys(data_members), _HUB_IP)))
+    count = F.when(is_heartbeat(data_members), 0).when(_wants_device_map(routes), devices)
+    return count.otherwise(has_member("data").cast("int")).cast("long")
 
 
 def rejected_messages(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """Each message that can't be stored, once and unchanged, with the ``reason``."""
-    judged = compute_once(parse(messages), reason=verdict(routes))
-    return judged.where(F.col("reason").isin(*REJECTIONS)).select(*messages.columns, "reason").distinct()
+    # Asking for a single member shows whether the data is an object, and lets the reader skip the rest.
+    parsed = parse(messages, data={HUB_IP_MEMBER: NODE})
+    judged = compute_once(parsed.where("data IS NULL"), reason=_rejection(_wants_device_map(routes)))
+    return judged.where("reason IS NOT NULL").select(*messages.columns, "reason").distinct()
 
 
 def mistaken_heartbeats(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """The messages with real data that the old loader's length test drops, and the rows lost with each."""
-    data_json = nodes.as_json(F.col("data"))
+    data, members = F.col("data"), F.col("members")
+    dropped = compute_once(parse(messages, data=NODE).where(has_heartbeat_length(data)), members=nodes.members(data))
     return (
-        with_real_data(messages)
-        .where(has_heartbeat_length(data_json))
-        .select(*MESSAGE_KEY, stored_form(data_json).alias("stored_text"), row_count(routes).alias("lost_rows"))
+        dropped.where(~is_heartbeat(members))
+        .select(*MESSAGE_KEY, stored_form(data).alias("stored_text"), row_count(members, routes).alias("lost_rows"))
         .distinct()
     )
 

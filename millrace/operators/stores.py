@@ -1,14 +1,16 @@
 """The database tables that the old loader filled: reading their texts, and finding what it lost or doubled."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes
+from millrace.functions.layouts import MEMBERS, NODE
 from millrace.functions.times import valid_time
-from millrace.operators.devices import with_sensor_columns
-from millrace.operators.json_columns import compute_once, explode_members, read_objects
-from millrace.operators.messages import LOG_ORDER, with_real_data
-from millrace.operators.shapes import HUB_IP_MEMBER
+from millrace.operators.devices import HUB_IP_MEMBER, sensor_columns, sensor_layout, with_sensor_columns
+from millrace.operators.json_columns import compute_once, explode_members, read_json
+from millrace.operators.messages import LOG_ORDER, is_heartbeat, parse
 
 
 def receive_text() -> Column:
@@ -21,21 +23,20 @@ def received_at() -> Column:
     return valid_time(receive_text())
 
 
-def with_value_node(stored: DataFrame) -> DataFrame:
-    """Add the stored ``value`` as ``node``, which is null if the text is no JSON."""
-    wrapped = stored.withColumn("wrapped", F.concat(F.lit('{"node":'), "value", F.lit("}")))
-    return read_objects(wrapped, "wrapped", node="node").drop("wrapped", "is_object")
-
-
 def typed_device_rows(device_store: DataFrame) -> DataFrame:
     """Stored device rows as typed columns. The oldest rows have no mac and hold a whole device map."""
-    node, mac = F.col("node"), F.col("mac")
-    members = F.when(mac.isNull(), nodes.members(node)).otherwise(F.create_map(F.lit(nodes.name_node("")), node))
-    entries = explode_members(with_value_node(device_store), members).where(F.col("member_name") != HUB_IP_MEMBER)
-    sensor_columns = ("msgid", "rssi", "payload", "reading_time")
-    return with_sensor_columns(entries, "member", *sensor_columns).select(
-        "mbr_no", F.coalesce(mac, "member_name").alias("mac"), *sensor_columns, received_at().alias("received_at")
-    )
+    columns = ("msgid", "rssi", "payload", "reading_time")
+    single = read_json(device_store.where("mac IS NOT NULL"), "value", "sensor", sensor_layout(columns))
+    single = single.withColumns(sensor_columns(F.col("sensor"), columns))
+    maps = read_json(device_store.where("mac IS NULL"), "value", "data", MEMBERS)
+    split = with_sensor_columns(_device_entries(maps.drop("mac")), *columns)
+    typed = ["mbr_no", "mac", *columns, received_at().alias("received_at")]
+    return single.select(typed).unionByName(split.select(typed))
+
+
+def _device_entries(with_data: DataFrame) -> DataFrame:
+    entries = explode_members(with_data, "data").withColumnRenamed("member_name", "mac")
+    return entries.where(F.col("mac") != HUB_IP_MEMBER)
 
 
 def without_doubles(stored: DataFrame) -> DataFrame:
@@ -45,7 +46,9 @@ def without_doubles(stored: DataFrame) -> DataFrame:
     """
     content = [name for name in stored.columns if name not in ("mbr_no", "removed")]
     kept_apart = F.when(received_at().isNull(), F.col("mbr_no"))
-    sets = stored.groupBy(kept_apart, *content).agg(F.min("mbr_no").alias("mbr_no"), (F.count("*") - 1).alias("removed"))
+    sets = stored.groupBy(kept_apart, *content).agg(
+        F.min("mbr_no").alias("mbr_no"), (F.count("*") - 1).alias("removed")
+    )
     return sets.select("mbr_no", *content, "removed")
 
 
@@ -53,11 +56,10 @@ def _stored_keys(device_store: DataFrame) -> DataFrame:
     return compute_once(device_store.select("mac", "receivedtime"), receivedtime=receive_text())
 
 
-def _logged_entries(hub_messages: DataFrame, read_time) -> DataFrame:
-    parsed = with_real_data(hub_messages, "receivedtime", exact_numbers=True)
-    timed = compute_once(parsed, receivedtime=read_time(F.col("receivedtime"))).where("receivedtime IS NOT NULL")
-    entries = explode_members(timed, nodes.members(F.col("data"))).withColumnRenamed("member_name", "mac")
-    return entries.where(F.col("mac") != HUB_IP_MEMBER)
+def _logged_entries(hub_messages: DataFrame, read_time: Callable[[Column], Column]) -> DataFrame:
+    parsed = parse(hub_messages, data=MEMBERS, receivedtime=NODE, exact_numbers=True)
+    timed = compute_once(parsed.where(~is_heartbeat(F.col("data"))), receivedtime=read_time(F.col("receivedtime")))
+    return _device_entries(timed.where("receivedtime IS NOT NULL"))
 
 
 def count_mismatches(consumed_hub_messages: DataFrame, device_store: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes
+from millrace.functions.layouts import MEMBERS, NODE
 from millrace.functions.text import byte_length, utf8_text
 from millrace.functions.times import (
     HOUR,
@@ -47,8 +48,11 @@ def poll_heads(messages: DataFrame, pace: Pace = Pace()) -> DataFrame:
 def flush_loads(messages: DataFrame, routes: Sequence[Route], pace: Pace = Pace()) -> DataFrame:
     """Per topic and flush: what has queued up since the last one, and how many rows it makes."""
     interval = pace.flush_ms * MILLISECOND
-    sized = parse(messages).select(
-        "topic", *LOG_ORDER, byte_length(F.col("msg_value")).alias("bytes"), row_count(routes).alias("row_count")
+    sized = parse(messages, data=MEMBERS).select(
+        "topic",
+        *LOG_ORDER,
+        byte_length(F.col("msg_value")).alias("bytes"),
+        row_count(F.col("data"), routes).alias("row_count"),
     )
     flush_at = shifted(period_start(F.col("msg_timestamp"), interval), interval).alias("flush_at")
     flushes = (
@@ -129,7 +133,7 @@ def clock_offsets(messages: DataFrame) -> DataFrame:
     group = ["sender", "msg_day"]
     received = valid_time(nodes.content(F.col("receivedtime")))
     leads = (
-        parse(messages.where("msg_key IS NOT NULL"), "receivedtime")
+        parse(messages.where("msg_key IS NOT NULL"), data=NODE, receivedtime=NODE)
         .where("data IS NOT NULL")
         .select(
             *MESSAGE_KEY,

@@ -26,8 +26,9 @@ class TrailingWindow:
 
         Both are microseconds, or null for no event. Adds ``moment`` and ``is_entry``.
         """
-        events = rows.select("*", F.stack(F.lit(2), F.lit(True), enters, F.lit(False), leaves).alias("is_entry", "moment"))
-        return events.where("moment IS NOT NULL").withColumn("slot", floor_to(F.col("moment"), self.length))
+        both = F.stack(F.lit(2), F.lit(True), enters, F.lit(False), leaves).alias("is_entry", "moment")
+        events = rows.select("*", both).where("moment IS NOT NULL")
+        return events.withColumn("slot", floor_to(F.col("moment"), self.length))
 
     def row_events(self, rows: DataFrame, time: str) -> DataFrame:
         """The events of rows that count from their ``time`` for the length of the window."""

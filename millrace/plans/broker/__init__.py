@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import traffic
-from millrace.operators.offsets import partition_lag
+from millrace.operators.offsets import SavedOffsets, saved_offsets
 from millrace.routes import CONTROLLER_TOPIC, HUB_TOPIC, STANDARD_ROUTES
 from millrace.sources.tables import read_messages, read_table
 
 
 def batch_head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of every 120 ms poll, which is all the old loader kept, and how many that skips."""
-    return traffic.poll_heads(read_messages(spark, data_dir))
+    return traffic.poll_heads(read_table(spark, data_dir, "broker_messages"))
 
 
 def flush_queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,22 +20,23 @@ def flush_queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that never arrived in each partition."""
-    return traffic.offset_gaps(read_messages(spark, data_dir))
+    return traffic.offset_gaps(read_table(spark, data_dir, "broker_messages"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the loader's saved progress lies behind the end of each partition."""
-    return partition_lag(read_messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
+    saved = SavedOffsets(saved_offsets(read_table(spark, data_dir, "offset_commits")))
+    return saved.lag(read_table(spark, data_dir, "broker_messages"))
 
 
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's load and redeliveries and the sender that dominates it, to spot bad keying."""
-    return traffic.partition_loads(read_messages(spark, data_dir))
+    return traffic.partition_loads(read_table(spark, data_dir, "broker_messages"))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far messages arrive out of time order, per hour, to choose how long downstream jobs must wait."""
-    return traffic.lateness_profile(read_messages(spark, data_dir))
+    return traffic.lateness_profile(read_table(spark, data_dir, "broker_messages"))
 
 
 def sender_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:

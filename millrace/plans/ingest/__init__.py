@@ -1,45 +1,39 @@
 """Ingestion: from broker messages to rows in target tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.folders import workspace
 from millrace.operators.messages import MESSAGE_KEY, each_once
-from millrace.operators.shapes import ROW_COLUMNS, ROW_SCHEMA, legacy_format, rows_to_store, standard_format
+from millrace.operators.shapes import ROW_COLUMNS, RowFormat, legacy_format, rows_to_store, standard_format
 from millrace.routes import CONTROLLER_ROUTE, HUB_ROUTE, STANDARD_ROUTES, Pace, Route, load_routes
-from millrace.sinks.tables import no_rows
-from millrace.sinks.targets import DatabaseTarget, ParquetTarget
+from millrace.sinks.database import DatabaseTarget
+from millrace.sinks.targets import ParquetTarget
 from millrace.sources.broker import retained_log
 from millrace.sources.database import Database, embedded_database
 from millrace.sources.tables import read_messages, read_table
-from millrace.streaming.ingest import Loader, TakeoverLoader, start_routes
-from millrace.streaming.job import supervise
+from millrace.streaming.ingest import Ingestion, Takeover
+from millrace.streaming.job import stopping
 
 _DEVICE_COLUMNS = ("msg_partition", "msg_offset", "mac", "value", "receivedtime")
 _DOCUMENT_COLUMNS = ("msg_partition", "msg_offset", "value", "receivedtime")
 
 
-def stored_rows(spark: SparkSession, target: ParquetTarget, routes: Sequence[Route]) -> DataFrame:
-    """The rows of all the routes' tables, each with the name of its ``target_table``."""
-    names = sorted({route.target_table for route in routes})
-    tables = [target.read(name).withColumn("target_table", F.lit(name)) for name in names]
-    return reduce(DataFrame.unionByName, tables, no_rows(spark, f"{ROW_SCHEMA}, target_table string"))
-
-
 def _rows_of(spark: SparkSession, data_dir: str, route: Route) -> DataFrame:
-    return rows_to_store(standard_format(each_once(read_messages(spark, data_dir, route.topic)), [route]))
+    return rows_to_store(standard_format(each_once(read_messages(spark, data_dir, route.topic)), route))
 
 
-def _load(spark: SparkSession, data_dir: str, out_dir: str | None, routes: Sequence[Route], **options) -> Loader:
+def _to_parquet(
+    spark: SparkSession, out_dir: str | None, routes: Sequence[Route], row_format: RowFormat = standard_format
+) -> Ingestion:
     folder = workspace(spark, out_dir)
-    return Loader(folder, routes, ParquetTarget(folder), **options).catch_up(retained_log(spark, data_dir))
+    return Ingestion(folder, routes, ParquetTarget(folder), row_format)
 
 
-def _loaded_rows(loader: Loader, columns: Sequence[str] = ROW_COLUMNS) -> DataFrame:
-    return stored_rows(loader.folder.spark, loader.target, loader.routes).select(*columns)
+def _stored(ingestion: Ingestion, *columns: str) -> DataFrame:
+    return ParquetTarget(ingestion.folder).read_routes(ingestion.routes).select(*columns)
 
 
 def device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,54 +48,53 @@ def document_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ble_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream hub messages into a table with a row per device. Heartbeats are dropped, rejects quarantined."""
-    return _loaded_rows(_load(spark, data_dir, out_dir, [HUB_ROUTE]), _DEVICE_COLUMNS)
+    ingestion = _to_parquet(spark, out_dir, [HUB_ROUTE]).catch_up(retained_log(spark, data_dir))
+    return _stored(ingestion, *_DEVICE_COLUMNS)
 
 
 def plc_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream controller messages into a table with a row per document, whatever JSON that is."""
-    return _loaded_rows(_load(spark, data_dir, out_dir, [CONTROLLER_ROUTE]), _DOCUMENT_COLUMNS)
+    ingestion = _to_parquet(spark, out_dir, [CONTROLLER_ROUTE]).catch_up(retained_log(spark, data_dir))
+    return _stored(ingestion, *_DOCUMENT_COLUMNS)
 
 
 def legacy_format_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest both topics with the old loader's texts and heartbeat rule, for readers that depend on them."""
-    return _loaded_rows(_load(spark, data_dir, out_dir, STANDARD_ROUTES, row_format=legacy_format))
+    ingestion = _to_parquet(spark, out_dir, STANDARD_ROUTES, legacy_format).catch_up(retained_log(spark, data_dir))
+    return _stored(ingestion, *ROW_COLUMNS)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest both topics, and total the batch reports: what was delivered, rejected, dropped and stored."""
-    return _load(spark, data_dir, out_dir, STANDARD_ROUTES).audit.totals()
+    return _to_parquet(spark, out_dir, STANDARD_ROUTES).catch_up(retained_log(spark, data_dir)).reports.totals()
 
 
 def routed_topic_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest every topic in the settings table ``topic_routes`` into the table and row shape that it names."""
-    folder = workspace(spark, out_dir)
-    routes, target = load_routes(read_table(spark, data_dir, "topic_routes")), ParquetTarget(folder)
-    supervise(start_routes(retained_log(spark, data_dir), routes, target, folder, continuous=False))
-    return stored_rows(spark, target, routes).select("target_table", *ROW_COLUMNS)
+    routes = load_routes(read_table(spark, data_dir, "topic_routes"))
+    ingestion = _to_parquet(spark, out_dir, routes).catch_up(retained_log(spark, data_dir))
+    return _stored(ingestion, "target_table", *ROW_COLUMNS)
 
 
 def resume_from_offsets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take over from the loader that wrote ``offset_commits``, and ingest only what it had not read."""
-    folder = workspace(spark, out_dir)
-    commits = read_table(spark, data_dir, "offset_commits")
-    loader = TakeoverLoader(folder, STANDARD_ROUTES, ParquetTarget(folder), commits)
-    return _loaded_rows(loader.catch_up(retained_log(spark, data_dir)))
+    ingestion = _to_parquet(spark, out_dir, STANDARD_ROUTES)
+    unread = Takeover(retained_log(spark, data_dir), read_table(spark, data_dir, "offset_commits"), ingestion.folder)
+    return _stored(ingestion.catch_up(unread), *ROW_COLUMNS)
 
 
 def live_broker_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the loader as a service that polls every 120 ms, and shut it down gracefully once the source is quiet.
+    """Run the loaders as a service that polls every 120 ms, and shut it down gracefully once the source is quiet.
 
-    Here the retained log stands in for the broker. ``python -m millrace ingest --kafka`` runs the same service
-    on a live cluster, from the latest offsets and until it is told to stop.
+    Here the retained log stands in for the broker, and nothing is gained by waiting between flushes.
+    ``python -m millrace ingest --kafka`` runs the same service on a live cluster, from the latest offsets and
+    until it is told to stop.
     """
-    folder = workspace(spark, out_dir)
-    loader = Loader(folder, STANDARD_ROUTES, ParquetTarget(folder))
-    service = loader.start(retained_log(spark, data_dir), Pace(flush_ms=0))
-    try:
-        service.query.processAllAvailable()
-    finally:
-        service.stop()
-    return _loaded_rows(loader)
+    ingestion = _to_parquet(spark, out_dir, [replace(route, pace=Pace(flush_ms=0)) for route in STANDARD_ROUTES])
+    with stopping(ingestion.start(retained_log(spark, data_dir))) as loaders:
+        for loader in loaders:
+            loader.query.processAllAvailable()
+    return _stored(ingestion, *ROW_COLUMNS)
 
 
 def database_ingest(
@@ -112,7 +105,7 @@ def database_ingest(
     Without a ``database``, a local session gets an embedded one in the job's folder.
     """
     folder = workspace(spark, out_dir)
-    target = DatabaseTarget(database or embedded_database(folder))
-    Loader(folder, STANDARD_ROUTES, target).catch_up(retained_log(spark, data_dir))
-    tables = [target.read(route.target_table) for route in STANDARD_ROUTES]
-    return reduce(DataFrame.unionByName, tables).select(*MESSAGE_KEY, "mac", "mbr_no", "value", "receivedtime")
+    database = database or embedded_database(folder)
+    Ingestion(folder, STANDARD_ROUTES, DatabaseTarget(database)).catch_up(retained_log(spark, data_dir))
+    devices, documents = (database.read_table(route.target_table) for route in STANDARD_ROUTES)
+    return devices.unionByName(documents).select(*MESSAGE_KEY, "mac", "mbr_no", "value", "receivedtime")

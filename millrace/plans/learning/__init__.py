@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.folders import materialize
+from millrace.execution import materialize
 from millrace.functions.sensors import level, site
 from millrace.models.anomalies import anomaly_scores
 from millrace.models.baselines import Clipping

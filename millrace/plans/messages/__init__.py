@@ -1,10 +1,8 @@
 """Single messages: what they hold, why they were rejected, and whether they can be saved."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.folders import workspace
-from millrace.functions.text import utf8_text
 from millrace.jobs.replay import replay_quarantine
 from millrace.operators.messages import MESSAGE_KEY, describe_messages
 from millrace.operators.shapes import mistaken_heartbeats, rejected_messages
@@ -25,9 +23,9 @@ def parsed_message_table(spark: SparkSession, data_dir: str, out_dir: str | None
 def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside every message of the log that ingestion can't store, with its original bytes and a reason."""
     messages = read_messages(spark, data_dir, HUB_TOPIC, CONTROLLER_TOPIC)
-    rejected = Quarantine(workspace(spark, out_dir)).rejected
-    rejected.append_missing(rejected_messages(messages, STANDARD_ROUTES), MESSAGE_KEY)
-    return rejected.read().select(*MESSAGE_KEY, utf8_text(F.col("msg_value")).alias("value"), "reason")
+    quarantine = Quarantine(workspace(spark, out_dir))
+    quarantine.rejected.append_missing(rejected_messages(messages, STANDARD_ROUTES), MESSAGE_KEY)
+    return quarantine.held_as_text()
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

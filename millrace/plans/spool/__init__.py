@@ -4,17 +4,23 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.execution import run_together, spread
 from millrace.folders import workspace
-from millrace.jobs.drain import drain_spool, drained_table, unsound_line_table
+from millrace.jobs.drain import drain_spool, drained_table
 from millrace.operators.envelopes import merge_history, open_envelopes, unsound_lines, with_message_key
 from millrace.operators.shapes import ROW_COLUMNS
 from millrace.routes import STANDARD_ROUTES
+from millrace.sinks.quarantine import Quarantine
 from millrace.sinks.tables import SnapshotTable
 from millrace.sources.broker import retained_log
-from millrace.sources.tables import read_messages, read_table
+from millrace.sources.tables import read_table
 from millrace.streaming.spool import EnvelopeSpool
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "envelope_lines"), "line_no")
+
+
 def envelope_spool(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Queue every streamed message durably as one JSON line, so that the broker may forget it."""
     return with_message_key(EnvelopeSpool(workspace(spark, out_dir)).catch_up(retained_log(spark, data_dir)).read())
@@ -23,7 +29,7 @@ def envelope_spool(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def spool_flush(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drain the queued lines into the device and document tables, and quarantine what can't be stored."""
     folder = workspace(spark, out_dir)
-    drain_spool(read_table(spark, data_dir, "envelope_lines"), STANDARD_ROUTES, folder)
+    drain_spool(_lines(spark, data_dir), STANDARD_ROUTES, folder)
     tables = [drained_table(folder, route.target_table).read() for route in STANDARD_ROUTES]
     return reduce(DataFrame.unionByName, tables).select("line_no", *ROW_COLUMNS)
 
@@ -31,6 +37,11 @@ def spool_flush(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def log_spool_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the spool and the retained log into one history that has each message once, for replays."""
     folder = workspace(spark, out_dir)
-    opened = open_envelopes(read_table(spark, data_dir, "envelope_lines"))
-    unsound_line_table(folder).append_missing(unsound_lines(opened), ["line_no"])
-    return SnapshotTable(folder / "history").replace(merge_history(read_messages(spark, data_dir), opened))
+    opened = open_envelopes(_lines(spark, data_dir))
+    merged = merge_history(read_table(spark, data_dir, "broker_messages"), opened)
+    history, _ = run_together(
+        spark,
+        lambda: SnapshotTable(folder / "history").replace(merged),
+        lambda: Quarantine(folder).unsound_lines.append_missing(unsound_lines(opened), ["line_no"]),
+    )
+    return history

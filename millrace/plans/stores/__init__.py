@@ -5,12 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import run_together, spread
 from millrace.folders import workspace
 from millrace.jobs.upkeep import TieredStore, append_documents, backfill_devices, working_copy
-from millrace.operators.offsets import consumed_messages, pending_messages, saved_offsets
+from millrace.operators.offsets import SavedOffsets, saved_offsets
 from millrace.operators.stores import count_mismatches, typed_device_rows, without_doubles
 from millrace.routes import CONTROLLER_ROUTE, CONTROLLER_TOPIC, HUB_TOPIC
-from millrace.sinks.tables import SnapshotTable
+from millrace.sinks.tables import AppendTable, SnapshotTable
 from millrace.sources.database import Database
 from millrace.sources.tables import SCHEMAS, read_messages, read_table
 
@@ -20,11 +21,11 @@ ARCHIVE_CUTOFF = datetime(2024, 2, 15, tzinfo=UTC)
 _PROVENANCE = "msg_partition int, msg_offset bigint"
 
 
-def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return saved_offsets(read_table(spark, data_dir, "offset_commits"))
+def _saved(spark: SparkSession, data_dir: str) -> SavedOffsets:
+    return SavedOffsets(saved_offsets(read_table(spark, data_dir, "offset_commits")))
 
 
-def _copy_of(spark: SparkSession, data_dir: str, out_dir: str | None, name: str):
+def _copy_of(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> AppendTable:
     stored = read_table(spark, data_dir, name)
     return working_copy(stored, workspace(spark, out_dir) / f"{name}.parquet", f"{SCHEMAS[name]}, {_PROVENANCE}")
 
@@ -32,7 +33,7 @@ def _copy_of(spark: SparkSession, data_dir: str, out_dir: str | None, name: str)
 def surrogate_key_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the unread controller documents to their table, continuing its key without a database sequence."""
     table = _copy_of(spark, data_dir, out_dir, "plc_store")
-    unread = pending_messages(read_messages(spark, data_dir, CONTROLLER_TOPIC), _saved(spark, data_dir))
+    unread = _saved(spark, data_dir).pending(read_messages(spark, data_dir, CONTROLLER_TOPIC))
     append_documents(table, unread, CONTROLLER_ROUTE)
     return table.read()
 
@@ -49,12 +50,13 @@ def store_typed_export(
 ) -> DataFrame:
     """Export the JSON texts of the table ``ble_store``, from files or from a ``database``, as typed columns."""
     stored = database.read_table("ble_store") if database else read_table(spark, data_dir, "ble_store")
-    return SnapshotTable(workspace(spark, out_dir) / "typed_devices").replace(typed_device_rows(stored))
+    typed = typed_device_rows(spread(stored, "mbr_no"))
+    return SnapshotTable(workspace(spark, out_dir) / "typed_devices").replace(typed)
 
 
 def store_loss_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device rows that the old loader read but lost, or stored more than once."""
-    consumed = consumed_messages(read_messages(spark, data_dir, HUB_TOPIC), _saved(spark, data_dir))
+    consumed = _saved(spark, data_dir).consumed(read_messages(spark, data_dir, HUB_TOPIC))
     return count_mismatches(consumed, read_table(spark, data_dir, "ble_store"))
 
 
@@ -66,7 +68,8 @@ def store_duplicate_cleanup(spark: SparkSession, data_dir: str, out_dir: str | N
         written = SnapshotTable(folder / name).replace(without_doubles(read_table(spark, data_dir, name)))
         return written.select(F.lit(name).alias("store_name"), "*")
 
-    return cleaned("ble_store").unionByName(cleaned("plc_store"), allowMissingColumns=True)
+    devices, documents = run_together(spark, lambda: cleaned("ble_store"), lambda: cleaned("plc_store"))
+    return devices.unionByName(documents, allowMissingColumns=True)
 
 
 def store_retention_archive(

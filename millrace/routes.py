@@ -59,8 +59,6 @@ def load_routes(settings: DataFrame) -> list[Route]:
     rows = settings.take(MAX_ROUTES + 1)
     if len(rows) > MAX_ROUTES:
         raise ValueError(f"a loader takes at most {MAX_ROUTES} routes")
-    if len({row.topic for row in rows}) < len(rows):
-        raise ValueError("a topic has more than one route")
     routes = []
     for row in sorted(rows, key=lambda row: row.topic):
         pace = Pace(max(row.poll_ms, 0), max(row.flush_ms, 0))

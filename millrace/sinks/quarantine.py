@@ -1,22 +1,32 @@
-"""The table of messages that could not be stored."""
+"""The tables of what could not be stored."""
 
 from pyspark.sql import DataFrame
 
 from millrace.folders import Folder
-from millrace.operators.messages import MESSAGE_KEY
+from millrace.operators.messages import MESSAGE_KEY, decode
 from millrace.sinks.tables import AppendTable
 from millrace.sources.tables import MESSAGE_SCHEMA
 
 
 class Quarantine:
-    """Rejected messages with their original bytes and a ``reason``. A release is recorded; nothing is erased."""
+    """Rejected messages with their original bytes, and spool lines that are no messages, each with a ``reason``.
+
+    When a message is recovered its release is recorded; nothing is erased.
+    """
 
     def __init__(self, folder: Folder) -> None:
         self.rejected = AppendTable(folder / "quarantine.parquet", f"{MESSAGE_SCHEMA}, reason string")
         self.released = AppendTable(
             folder / "quarantine_releases.parquet", "topic string, msg_partition int, msg_offset bigint, repair string"
         )
+        self.unsound_lines = AppendTable(
+            folder / "unsound_lines.parquet", "line_no bigint, envelope string, reason string"
+        )
 
     def held(self) -> DataFrame:
         """The rejected messages that have not been released."""
         return self.rejected.read().join(self.released.read(), list(MESSAGE_KEY), "left_anti")
+
+    def held_as_text(self) -> DataFrame:
+        """Like ``held``, for people to read: each message's whole text is its ``value``."""
+        return decode(self.held()).selectExpr(*MESSAGE_KEY, "message_text AS value", "reason")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
 
@@ -28,10 +29,10 @@ def _stage(rows: DataFrame, table: Folder, partition_by: Sequence[str], file_for
     return staged
 
 
-def publish(rows: DataFrame, table: Folder, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Make ``rows`` appear all at once as the folder ``name`` in ``table``, unless that folder exists."""
-    if not (table / name).exists():
-        _stage(rows, table, partition_by, "parquet").move_to(table / name)
+def publish(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+    """Make ``rows`` appear all at once as ``folder``, unless that exists."""
+    if not folder.exists():
+        _stage(rows, folder.parent, partition_by, "parquet").move_to(folder)
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class AppendTable:
 
     @property
     def columns(self) -> list[str]:
-        return no_rows(self.folder.spark, self.schema).columns
+        return StructType.fromDDL(self.schema).names
 
     def append(self, rows: DataFrame, part: str) -> None:
         """Add ``rows`` under the name ``part``. Offering a part again only completes it."""
@@ -87,6 +88,6 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the next version, and return them as read back from it."""
-        name = f"version={self.version() + 1}"
-        publish(rows, self.folder, name, self.partition_by)
-        return self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).path).select(rows.columns)
+        version = self.folder / f"version={self.version() + 1}"
+        publish(rows, version, self.partition_by)
+        return self.folder.spark.read.schema(rows.schema).parquet(version.path).select(rows.columns)

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import spread
 from millrace.folders import Folder
 from millrace.sources.tables import MESSAGE_SCHEMA, table_path
 
@@ -23,6 +24,10 @@ _KAFKA_COLUMNS = {
 
 
 class MessageSource(Protocol):
+    """``may_repeat`` tells whether the stream can bring the same topic, partition and offset more than once."""
+
+    may_repeat: bool
+
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         """A streaming DataFrame of the messages of ``topics``, or of all topics if none is named."""
 
@@ -42,6 +47,9 @@ class KafkaSource:
     max_task_messages: int = 500_000
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    # Spark reads each offset of a Kafka partition once.
+    may_repeat = False
+
     def options(self, topics: Sequence[str]) -> dict[str, str]:
         subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
         return {
@@ -63,14 +71,17 @@ class LogSource:
 
     log: Folder
     max_batch_bytes: int = 64 * 2**30
+    may_repeat: bool = True
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
-        path = self.log.path
+        spark, path = self.log.spark, self.log.path
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", self.max_batch_bytes)
         if self.log.is_file():
+            splits = spark.read.schema(MESSAGE_SCHEMA).parquet(path).rdd.getNumPartitions()
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.log.spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", self.max_batch_bytes)
-        messages = reader.parquet(path)
+            messages = spread(reader.parquet(f"{path[:-1]}[{path[-1]}]"), "msg_offset", "msg_partition", splits=splits)
+        else:
+            messages = reader.parquet(path)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 

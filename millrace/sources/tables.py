@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import spread
+
 MESSAGE_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, msg_key binary, msg_value binary, "
     "msg_timestamp timestamp, msg_timestamp_type int"
@@ -33,10 +35,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """The broker's retained log, for ``topics`` or for all. A message can stand in it several times."""
-    messages = read_table(spark, data_dir, "broker_messages")
+    messages = spread(read_table(spark, data_dir, "broker_messages"), "msg_offset", "msg_partition")
     return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
 def read_datalists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each hold a list of sensor readings."""
-    return read_table(spark, data_dir, "datalist_records")
+    return spread(read_table(spark, data_dir, "datalist_records"), "record_id")

@@ -9,8 +9,8 @@ from millrace.operators.hot_keys import Lookup
 from millrace.operators.messages import MESSAGE_KEY
 from millrace.operators.sequences import runs_in_order
 from millrace.routes import HUB_TOPIC
-from millrace.streaming.job import Batch, StreamJob
-from millrace.streaming.ledger import OffsetLedger
+from millrace.streaming.job import Batch
+from millrace.streaming.ledger import EachOnceJob
 from millrace.streaming.tables import BatchTable, UpsertTable
 
 # A sample's place among those of its sensor: log order, and then the entry's name.
@@ -23,7 +23,7 @@ def _as_steps(samples: DataFrame) -> DataFrame:
     return samples.select("address", *_ORDER, "level", F.lit(1).alias("samples"), F.struct(*_ORDER).alias("last"))
 
 
-class VibrationAlarms(StreamJob):
+class VibrationAlarms(EachOnceJob):
     """A level of ``raise_at`` or more opens an alarm for its sensor, and the next below ``clear_below`` closes it.
 
     An open alarm is carried from batch to batch as one row. Only when a sample arrives late are its sensor's
@@ -43,19 +43,17 @@ class VibrationAlarms(StreamJob):
             keys=["address", "alarm_no"],
         )
         self._samples = BatchTable(folder / "samples", f"address string, {_ORDER_SCHEMA}, level double")
-        self._ledger = OffsetLedger(folder)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         samples = with_levels(sightings(messages)).withColumn("moment", F.unix_micros("msg_timestamp"))
         return samples.select(*MESSAGE_KEY, "moment", "member_name", "address", "level")
 
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        with self._ledger.unseen(rows.distinct(), batch.number) as new:
-            self._samples.add(batch.number, new)
-            if batch.number == 0:
-                self._alarms.upsert(batch.number, self._find_alarms(_as_steps(new)))
-            else:
-                self._revise(new, batch.number)
+    def add(self, new: DataFrame, batch: Batch) -> None:
+        self._samples.add(batch.number, new)
+        if batch.number == 0:
+            self._alarms.upsert(batch.number, self._find_alarms(_as_steps(new)))
+        else:
+            self._revise(new, batch.number)
 
     def _find_alarms(self, steps: DataFrame) -> DataFrame:
         level = F.col("level")

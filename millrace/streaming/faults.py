@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.folders import Folder
+from millrace.functions.layouts import NODE
 from millrace.functions.times import MINUTE, floor_to
 from millrace.operators.devices import sightings, with_levels
 from millrace.operators.machines import fault_context, state_reports, with_site
 from millrace.operators.messages import MESSAGE_KEY
 from millrace.routes import CONTROLLER_TOPIC, HUB_TOPIC
-from millrace.streaming.job import Batch, StreamJob
-from millrace.streaming.ledger import OffsetLedger
+from millrace.streaming.job import Batch
+from millrace.streaming.ledger import EachOnceJob
 from millrace.streaming.tables import BatchTable, UpsertTable, near
 
 _PLACE = ["site", "period"]
 _IS_FAULT = "address IS NULL"
 
 
-class FaultContexts(StreamJob):
+class FaultContexts(EachOnceJob):
     """Joins the controller and hub streams by site and time, with no bound on lateness.
 
     Faults and samples are kept as narrow events, in periods as long as the ``lookback``. A batch refreshes the
@@ -40,34 +41,32 @@ class FaultContexts(StreamJob):
             "peak_level double",
             keys=["msg_partition", "msg_offset"],
         )
-        self._ledger = OffsetLedger(folder)
 
-    def _as_events(self, messages: DataFrame) -> DataFrame:
+    def transform(self, messages: DataFrame) -> DataFrame:
         topic = F.col("topic")
         shared = [*MESSAGE_KEY, "msg_timestamp", "site"]
-        faults = with_site(state_reports(messages.where(topic == CONTROLLER_TOPIC), "tag").where("state = 'FAULT'"))
-        samples = with_levels(with_site(sightings(messages.where(topic == HUB_TOPIC), "tag")))
+        faults = with_site(state_reports(messages.where(topic == CONTROLLER_TOPIC), tag=NODE).where("state = 'FAULT'"))
+        samples = with_levels(with_site(sightings(messages.where(topic == HUB_TOPIC), tag=NODE)))
         events = samples.select(*shared, "member_no", "address", "level").unionByName(
             faults.select(shared), allowMissingColumns=True
         )
-        return events.distinct().withColumn("period", floor_to(F.unix_micros("msg_timestamp"), self._lookback))
+        return events.withColumn("period", floor_to(F.unix_micros("msg_timestamp"), self._lookback))
 
     def _periods_around(self, events: DataFrame, *steps: int) -> DataFrame:
         periods = F.array([F.col("period") + step * self._lookback for step in steps])
         return events.select("site", F.explode(periods).alias("period")).distinct()
 
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        with self._ledger.unseen(self._as_events(rows), batch.number) as new:
-            self._events.add(batch.number, new)
-            events = touched = new
-            if batch.number > 0:
-                needed = self._periods_around(new, -1, 0, 1)
-                events = near(self._events.before(batch.number + 1), needed, "period")
-                touched = events.join(self._periods_around(new, 0, 1), _PLACE, "left_semi")
-            faults = touched.where(_IS_FAULT)
-            samples = events.where(f"NOT {_IS_FAULT}").join(self._periods_around(faults, -1, 0), _PLACE, "left_semi")
-            contexts = fault_context(faults.drop("period", "address", "level"), samples, self._lookback)
-            self._faults.upsert(batch.number, contexts.withColumnRenamed("msg_timestamp", "fault_at"))
+    def add(self, new: DataFrame, batch: Batch) -> None:
+        self._events.add(batch.number, new)
+        events = touched = new
+        if batch.number > 0:
+            needed = self._periods_around(new, -1, 0, 1)
+            events = near(self._events.before(batch.number + 1), needed, "period")
+            touched = events.join(self._periods_around(new, 0, 1), _PLACE, "left_semi")
+        faults = touched.where(_IS_FAULT)
+        samples = events.where(f"NOT {_IS_FAULT}").join(self._periods_around(faults, -1, 0), _PLACE, "left_semi")
+        contexts = fault_context(faults.drop("period", "address", "level"), samples, self._lookback)
+        self._faults.upsert(batch.number, contexts.withColumnRenamed("msg_timestamp", "fault_at"))
 
     def read(self) -> DataFrame:
         """A row per fault report, with its context as far as it has arrived."""

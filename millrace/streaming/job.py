@@ -5,7 +5,7 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -24,16 +24,23 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A small batch should become a few files, not one for every shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A batch is cached for seconds only, which doesn't repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _CHECK_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a restart it comes again with the same number, name and rows."""
+    """A micro-batch. After a restart it comes again with the same number, name and rows.
+
+    If it ``may_repeat``, it can hold several copies of a message, and copies of messages in earlier batches.
+    """
 
     job_id: str
     number: int
+    may_repeat: bool = True
 
     @property
     def name(self) -> str:
@@ -54,16 +61,16 @@ class StreamJob(ABC):
         self.folder = folder
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        """The part of the work that is a streaming query."""
+        """The part of the work that is a streaming query. It is planned once per start, not for every batch."""
         return messages
 
     @abstractmethod
     def write_batch(self, rows: DataFrame, batch: Batch) -> None:
         """Store one batch of ``transform``'s output. Doing so twice must be the same as doing it once."""
 
-    def start(self, source: MessageSource, pace: Pace | None = Pace()) -> "RunningJob":
+    def start(self, source: MessageSource, pace: Pace | None) -> "RunningJob":
         """Run in the background until stopped or, with ``pace=None``, until what is available now is done."""
-        return RunningJob(self, self.transform(source.stream(self.topics)), pace)
+        return RunningJob(self, source, pace)
 
     def catch_up(self, source: MessageSource) -> Self:
         """Work off the messages that are available now, and return."""
@@ -74,10 +81,12 @@ class StreamJob(ABC):
 class RunningJob:
     """A started ``StreamJob``."""
 
-    def __init__(self, job: StreamJob, rows: DataFrame, pace: Pace | None) -> None:
+    def __init__(self, job: StreamJob, source: MessageSource, pace: Pace | None) -> None:
+        rows = job.transform(source.stream(job.topics))
         checkpoint = job.folder / "checkpoint"
         self._job = job
         self._job_id = _job_id(checkpoint)
+        self._may_repeat = source.may_repeat
         self._flush_seconds = pace.flush_ms / 1000 if pace else 0
         self._stopping = threading.Event()
         self._batch_number = -1
@@ -89,7 +98,7 @@ class RunningJob:
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         next_flush = time.monotonic() + self._flush_seconds
         self._batch_number = number
-        self._job.write_batch(rows, Batch(self._job_id, number))
+        self._job.write_batch(rows, Batch(self._job_id, number, self._may_repeat))
         # Meanwhile new messages queue up in the broker, where they are safe, and make one batch.
         self._stopping.wait(next_flush - time.monotonic())
 
@@ -113,15 +122,21 @@ class RunningJob:
         return progress.batchId if "addBatch" in progress.durationMs else progress.batchId - 1
 
 
+@contextmanager
+def stopping(jobs: Sequence[RunningJob]) -> Iterator[Sequence[RunningJob]]:
+    """Stop all ``jobs`` gracefully when the block ends, however it ends."""
+    with ExitStack() as at_end:
+        for job in jobs:
+            at_end.callback(job.stop)
+        yield jobs
+
+
 def supervise(jobs: Sequence[RunningJob], stop: threading.Event | None = None) -> None:
     """Wait until all jobs have ended, one has failed or ``stop`` is set, and leave none of them running."""
     stop = stop or threading.Event()
-    try:
-        while not stop.is_set() and not all([job.wait(_CHECK_SECONDS) for job in jobs]):
-            continue
-    finally:
-        for job in jobs:
-            job.stop()
+    with stopping(jobs) as running:
+        while running and not stop.is_set():
+            running = [job for job in running if not job.wait(_CHECK_SECONDS)]
     for job in jobs:
         job.wait()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.folders import Folder
 from millrace.functions import nodes
+from millrace.functions.layouts import NODE
 from millrace.operators.devices import sightings
 from millrace.operators.messages import LOG_ORDER, decode
 from millrace.routes import HUB_TOPIC
@@ -55,7 +56,7 @@ class LatestDevices(StreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         devices = (
-            sightings(messages, "tag", exact_numbers=True)
+            sightings(messages, tag=NODE, exact_numbers=True)
             .groupBy("address")
             .agg(
                 F.max(F.struct(*LOG_ORDER, "member_name", "member", "sender", "tag")).alias("latest"),

@@ -5,14 +5,18 @@ and then lets late copies through. A high-water mark per partition loses message
 offsets are nearly dense, so the set of those seen is small as a bitmap, and a batch only touches a little of it.
 """
 
+from abc import abstractmethod
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import cached
 from millrace.folders import Folder
 from millrace.operators.hot_keys import BROADCAST_BYTES, measured_bytes
+from millrace.operators.messages import each_once
+from millrace.streaming.job import Batch, StreamJob
 from millrace.streaming.tables import BatchTable, near
 
 # A word covers 64 offsets and a stretch about a million.
@@ -21,15 +25,6 @@ _PLACE = ["shiftright(msg_offset, 20) AS stretch", "shiftright(msg_offset, 6) AS
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Their lineage stays, so a lost executor only costs time."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _merge_words(words: DataFrame) -> DataFrame:
     return words.groupBy(_WORD_KEY).agg(F.bit_or("bits").alias("bits")).sortWithinPartitions("stretch")
 
@@ -43,31 +38,53 @@ class OffsetLedger:
         self._broadcast_bytes = broadcast_bytes
 
     @contextmanager
-    def flagged(self, rows: DataFrame, batch_number: int) -> Iterator[DataFrame]:
-        """Give a batch's rows, cached, with ``is_new``: whether no earlier batch had their message.
+    def flagged(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """Give a batch's rows once each, cached, with their ``deliveries`` and whether their message ``is_new``.
 
-        The messages are entered in the ledger if the block ends without an error.
+        Only earlier batches are consulted, so a batch that is repeated after a crash gets the same flags. If the
+        source never repeats a message, nothing is shuffled or recorded.
         """
-        with ExitStack() as caches:
-            rows = caches.enter_context(cached(rows))
-            words = _merge_words(rows.selectExpr("topic", "msg_partition", *_PLACE, f"{_BIT} AS bits"))
-            if batch_number == 0:
-                yield rows.withColumn("is_new", F.lit(True))
-            else:
-                earlier = near(self._words.before(batch_number), words, "stretch")
-                known = caches.enter_context(cached(words.select(_WORD_KEY).join(earlier, _WORD_KEY)))
-                yield self._flag(rows, known)
-            self._words.add(batch_number, words)
+        if not batch.may_repeat:
+            with cached(rows):
+                # Filling the cache now keeps concurrent writers from each reading the source.
+                rows.count()
+                yield rows.selectExpr("*", "1L AS deliveries", "true AS is_new")
+            return
+        with cached(each_once(rows)) as distinct:
+            words = distinct.selectExpr("topic", "msg_partition", *_PLACE, f"{_BIT} AS bits")
+            self._words.add(batch.number, _merge_words(words))
+            if batch.number == 0:
+                yield distinct.withColumn("is_new", F.lit(True))
+                return
+            earlier = near(self._words.before(batch.number), words, "stretch").withColumnRenamed("bits", "seen")
+            with cached(_merge_words(words).join(earlier, _WORD_KEY).where("bits & seen <> 0")) as repeated:
+                yield self._flag(distinct, repeated)
+
+    def _flag(self, rows: DataFrame, repeated: DataFrame) -> DataFrame:
+        size = measured_bytes(repeated)
+        if size == 0:
+            return rows.withColumn("is_new", F.lit(True))
+        # No word is hot, so the join needs no salt if it has to shuffle.
+        repeated = F.broadcast(repeated) if size <= self._broadcast_bytes else repeated.hint("shuffle_merge")
+        joined = rows.selectExpr("*", *_PLACE).join(repeated, _WORD_KEY, "left")
+        return joined.select(*rows.columns, F.expr(f"coalesce(seen, 0) & {_BIT} = 0").alias("is_new"))
 
-    @contextmanager
-    def unseen(self, rows: DataFrame, batch_number: int) -> Iterator[DataFrame]:
-        """Like ``flagged``, but give the rows of new messages only."""
-        with self.flagged(rows, batch_number) as flagged:
-            yield flagged.where("is_new").drop("is_new")
 
-    def _flag(self, rows: DataFrame, known: DataFrame) -> DataFrame:
-        # No word is hot, so the join needs no salt if it has to shuffle.
-        if measured_bytes(known) <= self._broadcast_bytes:
-            known = F.broadcast(known)
-        joined = rows.selectExpr("*", *_PLACE).join(known, _WORD_KEY, "left")
-        return joined.select(*rows.columns, F.expr(f"coalesce(bits, 0) & {_BIT} = 0").alias("is_new"))
+class EachOnceJob(StreamJob):
+    """A job for which every message must count once, however often and however late it is delivered.
+
+    Its ``transform`` turns each message into rows that name the message and differ from each other. Only these
+    are shuffled to remove redeliveries, so they should be narrow.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        self._ledger = OffsetLedger(folder)
+
+    @abstractmethod
+    def add(self, new: DataFrame, batch: Batch) -> None:
+        """Store the rows of messages not seen before. Doing so twice must be the same as doing it once."""
+
+    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
+        with self._ledger.flagged(rows, batch) as flagged:
+            self.add(flagged.where("is_new").select(rows.columns), batch)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.folders import Folder
 from millrace.operators.messages import LOG_ORDER
-from millrace.streaming.job import Batch, StreamJob
-from millrace.streaming.ledger import OffsetLedger
+from millrace.streaming.job import Batch
+from millrace.streaming.ledger import EachOnceJob
 from millrace.streaming.tables import BatchTable
 
 
@@ -16,7 +16,7 @@ def _merge_copies(contents: DataFrame) -> DataFrame:
     )
 
 
-class DistinctContents(StreamJob):
+class DistinctContents(EachOnceJob):
     """One row for each distinct topic, key and value, however far apart its copies were sent.
 
     Contents are told apart by SHA-256, so no payload is shuffled or kept. A digest says nothing about time, so
@@ -32,7 +32,6 @@ class DistinctContents(StreamJob):
             "msg_offset: bigint>, last_sent_at timestamp, copies bigint",
             _merge_copies,
         )
-        self._ledger = OffsetLedger(folder)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         # The key's length comes first, so that a null key, an empty key and a shifted boundary all differ.
@@ -40,10 +39,9 @@ class DistinctContents(StreamJob):
         digest = F.unhex(F.sha2(framed, 256)).alias("digest")
         return messages.where("msg_value IS NOT NULL").select("topic", *LOG_ORDER, digest)
 
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        with self._ledger.unseen(rows.distinct(), batch.number) as new:
-            tallies = {"first": F.struct(*LOG_ORDER), "last_sent_at": F.col("msg_timestamp"), "copies": F.lit(1)}
-            self._tallies.add(batch.number, _merge_copies(new.withColumns(tallies)))
+    def add(self, new: DataFrame, batch: Batch) -> None:
+        tallies = {"first": F.struct(*LOG_ORDER), "last_sent_at": F.col("msg_timestamp"), "copies": F.lit(1)}
+        self._tallies.add(batch.number, _merge_copies(new.withColumns(tallies)))
 
     def read(self) -> DataFrame:
         """Each content by its first message, with the number of messages that carried it."""

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.folders import Folder
+from millrace.functions.layouts import MEMBERS
 from millrace.functions.times import MINUTE, micros_between, period_start
 from millrace.operators.messages import MESSAGE_KEY, is_heartbeat, parse
 from millrace.routes import CONTROLLER_TOPIC, HUB_TOPIC
-from millrace.streaming.job import Batch, StreamJob
-from millrace.streaming.ledger import OffsetLedger
+from millrace.streaming.job import Batch
+from millrace.streaming.ledger import EachOnceJob
 from millrace.streaming.tables import UpsertTable
 
 _SENDER = ["topic", "sender"]
@@ -24,7 +25,7 @@ def _combine(spans: DataFrame, *by) -> DataFrame:
     return combined.select(*_SENDER, "started_at", "end_us", "messages", "heartbeats")
 
 
-class SenderSessions(StreamJob):
+class SenderSessions(EachOnceJob):
     """Stretches in which a sender is never silent for more than ``max_gap``. Any message is a sign of life.
 
     Messages are first combined in slots as long as the gap, so the window over a sender sees a few rows per
@@ -42,29 +43,27 @@ class SenderSessions(StreamJob):
             "topic string, sender string, started_at timestamp, end_us bigint, messages bigint, heartbeats bigint",
             keys=[*_SENDER, "end_us"],
         )
-        self._ledger = OffsetLedger(folder)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return parse(messages.where("msg_key IS NOT NULL")).select(
+        return parse(messages.where("msg_key IS NOT NULL"), data=MEMBERS).select(
             *MESSAGE_KEY,
             "sender",
             F.col("msg_timestamp").alias("started_at"),
             F.unix_micros("msg_timestamp").alias("end_us"),
             F.lit(1).alias("messages"),
-            is_heartbeat().cast("int").alias("heartbeats"),
+            is_heartbeat(F.col("data")).cast("int").alias("heartbeats"),
         )
 
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        with self._ledger.unseen(rows.distinct(), batch.number) as new:
-            spans = _combine(new, period_start(F.col("started_at"), self._max_gap))
-            reopened = None
-            if batch.number > 0:
-                horizon = new.agg(F.min("end_us") - self._max_gap).first()[0]
-                recent = self._sessions.before(batch.number).where(F.col("end_us") >= F.lit(horizon))
-                reach = spans.groupBy(_SENDER).agg((F.unix_micros(F.min("started_at")) - self._max_gap).alias("reach"))
-                reopened = recent.join(reach, _SENDER).where("end_us >= reach").drop("reach")
-                spans = spans.unionByName(reopened)
-            self._sessions.upsert(batch.number, self._join_up(spans), replacing=reopened)
+    def add(self, new: DataFrame, batch: Batch) -> None:
+        spans = _combine(new, period_start(F.col("started_at"), self._max_gap))
+        reopened = None
+        if batch.number > 0:
+            horizon = new.agg(F.min("end_us") - self._max_gap).first()[0]
+            recent = self._sessions.before(batch.number).where(F.col("end_us") >= F.lit(horizon))
+            reach = spans.groupBy(_SENDER).agg((F.unix_micros(F.min("started_at")) - self._max_gap).alias("reach"))
+            reopened = recent.join(reach, _SENDER).where("end_us >= reach").drop("reach")
+            spans = spans.unionByName(reopened)
+        self._sessions.upsert(batch.number, self._join_up(spans), replacing=reopened)
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(_SENDER).orderBy("started_at", "end_us")

@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame
 
 from millrace.folders import Folder
 from millrace.operators.envelopes import envelope
-from millrace.operators.messages import MESSAGE_KEY, each_once
+from millrace.operators.messages import MESSAGE_KEY
 from millrace.sinks.tables import AppendTable
-from millrace.streaming.job import Batch, StreamJob
-from millrace.streaming.ledger import OffsetLedger
+from millrace.streaming.job import Batch
+from millrace.streaming.ledger import EachOnceJob
 
 
-class EnvelopeSpool(StreamJob):
+class EnvelopeSpool(EachOnceJob):
     """Writes one envelope line for each message of any topic, without looking into the message."""
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self._lines = AppendTable(folder / "envelopes", "envelope string", file_format="text")
-        self._ledger = OffsetLedger(folder)
 
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        lines = each_once(rows).select(*MESSAGE_KEY, envelope().alias("envelope"))
-        with self._ledger.unseen(lines, batch.number) as new:
-            self._lines.append(new, batch.name)
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return messages.select(*MESSAGE_KEY, envelope().alias("envelope"))
+
+    def add(self, new: DataFrame, batch: Batch) -> None:
+        self._lines.append(new, batch.name)
 
     def read(self) -> DataFrame:
         """All lines, in the column ``envelope``."""

@@ -4,10 +4,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
 from millrace.sinks.tables import no_rows, publish
 
+Merge = Callable[[DataFrame], DataFrame]
+
 FOLD = 16
 
 _MAX_LISTED_VALUES = 1_000
@@ -38,23 +41,23 @@ class BatchTable:
     that is repeated reads the table as it was before, and finds its own folder already there.
     """
 
-    def __init__(self, folder: Folder, schema: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def __init__(self, folder: Folder, schema: str, merge: Merge = lambda rows: rows) -> None:
         self._folder = folder
         self._schema = schema
         self._merge = merge
-        self._empty = no_rows(folder.spark, schema)
 
     def _load(self, numbers: Sequence[int]) -> DataFrame:
         paths = [(self._folder / f"batch={number}").path for number in numbers]
-        return self._folder.spark.read.schema(self._schema).parquet(*paths) if paths else self._empty
+        spark = self._folder.spark
+        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
 
     def add(self, batch_number: int, rows: DataFrame) -> None:
         """Add the rows of a batch, which must already be merged among themselves. No batch may be left out."""
-        rows = rows.to(self._empty.schema)
+        rows = rows.to(StructType.fromDDL(self._schema))
         taken_in = folders_covering(batch_number - _span(batch_number) + 1, batch_number - 1)
         if taken_in:
             rows = self._merge(rows.unionByName(self._load(taken_in)))
-        publish(rows, self._folder, f"batch={batch_number}")
+        publish(rows, self._folder / f"batch={batch_number}")
 
     def before(self, batch_number: int) -> DataFrame:
         """The table as it was before that batch."""

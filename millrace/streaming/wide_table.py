@@ -9,14 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import cached
 from millrace.folders import Folder
 from millrace.functions import nodes
-from millrace.operators.messages import MESSAGE_KEY, each_once, with_real_data
-from millrace.operators.registers import leaves
+from millrace.functions.leaves import leaves
+from millrace.operators.messages import documents
 from millrace.routes import CONTROLLER_TOPIC
 from millrace.sinks.tables import AppendTable
-from millrace.streaming.job import Batch, StreamJob
-from millrace.streaming.ledger import OffsetLedger, cached
+from millrace.streaming.job import Batch
+from millrace.streaming.ledger import EachOnceJob
 from millrace.streaming.tables import BatchTable
 
 _FIXED = {"msg_partition": "int", "msg_offset": "bigint", "msg_timestamp": "timestamp", "sender": "string"}
@@ -42,7 +43,9 @@ class StoredColumn(NamedTuple):
         return f"{self.value_type}:{self.path}"
 
 
-def extend_catalogue(columns: Sequence[StoredColumn], found: Iterable[tuple[str, str]], limit: int) -> list[StoredColumn]:
+def extend_catalogue(
+    columns: Sequence[StoredColumn], found: Iterable[tuple[str, str]], limit: int
+) -> list[StoredColumn]:
     """``columns``, followed by one for each new pair of path and type in ``found`` while there is room."""
     columns = list(columns)
     for path, value_type in found:
@@ -65,13 +68,20 @@ def _widest(types: set[str]) -> str:
     return "double" if types == {"bigint", "double"} else "string"
 
 
-def _value_type(node: Column) -> Column:
-    kind = nodes.kind(node)
-    number_type = F.when(nodes.as_text(node).rlike(r"\A-?\d{1,18}\z"), "bigint").otherwise("double")
-    return F.when(kind == "number", number_type).when(kind == "boolean", "boolean").otherwise("string")
+def _cells(document: Column) -> Column:
+    """A map from ``type:path`` to the text of each register that has a value."""
 
+    def cell(leaf: Column) -> Column:
+        kind, text = nodes.kind(leaf["node"]), nodes.as_text(leaf["node"])
+        number_type = F.when(text.rlike(r"\A-?\d{1,18}\z"), "bigint").otherwise("double")
+        value_type = F.when(kind == "number", number_type).when(kind == "boolean", "boolean").otherwise("string")
+        return F.struct(F.concat_ws(":", value_type, leaf["path"]), text)
 
-class RegisterTable(StreamJob):
+    with_value = F.filter(leaves(document, open_arrays=False), lambda leaf: leaf["node"].isNotNull())
+    return F.map_from_entries(F.transform(with_value, cell))
+
+
+class RegisterTable(EachOnceJob):
     """One row per controller document. Nested objects are flattened, and arrays are kept as JSON text.
 
     Files have a column per register and type, so widening only ever adds columns and rewrites nothing. Reading
@@ -85,21 +95,16 @@ class RegisterTable(StreamJob):
         super().__init__(folder)
         self._max_columns = max_columns
         self._catalogue = BatchTable(folder / "columns", _CATALOGUE_SCHEMA)
-        self._ledger = OffsetLedger(folder)
 
     def _files(self, columns: Sequence[StoredColumn]) -> AppendTable:
         types = {**_FIXED, **{column.file_name: column.value_type for column in columns}, _OVERFLOW: "string"}
         return AppendTable(self.folder / "registers", ", ".join(f"`{name}` {of}" for name, of in types.items()))
 
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        documents = with_real_data(each_once(rows), exact_numbers=True).select(MESSAGE_KEY[0], *_FIXED, "data")
-        node = F.col("node")
-        cell = F.struct(F.concat(_value_type(node), F.lit(":"), "path"), nodes.as_text(node))
-        cells = F.map_from_entries(F.collect_list(F.when(node.isNotNull(), cell))).alias("cells")
-        with (
-            self._ledger.unseen(documents, batch.number) as new,
-            cached(leaves(new, open_arrays=False).groupBy(*_FIXED).agg(cells)) as flat,
-        ):
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return documents(messages, exact_numbers=True).select("topic", *_FIXED, "data")
+
+    def add(self, new: DataFrame, batch: Batch) -> None:
+        with cached(new.select(*_FIXED, _cells(F.col("data")).alias("cells"))) as flat:
             columns = self._widen(flat, batch.number)
             typed = {column.file_name: F.col("cells")[column.cell_key].cast(column.value_type) for column in columns}
             others = F.map_filter("cells", lambda key, _: ~key.isin([column.cell_key for column in columns]))

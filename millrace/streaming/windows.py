@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.folders import Folder
-from millrace.functions import sensors
+from millrace.functions.layouts import MEMBERS, NODE
 from millrace.functions.times import MINUTE, floor_to
 from millrace.operators.devices import explode_devices, with_sensor_columns
 from millrace.operators.json_columns import compute_once
 from millrace.operators.machines import with_site
-from millrace.operators.messages import MESSAGE_KEY, is_heartbeat, parse
+from millrace.operators.messages import MESSAGE_KEY, has_member, is_heartbeat, parse
 from millrace.routes import HUB_TOPIC
-from millrace.streaming.job import Batch, StreamJob
-from millrace.streaming.ledger import OffsetLedger
+from millrace.streaming.job import Batch
+from millrace.streaming.ledger import EachOnceJob
 from millrace.streaming.tables import UpsertTable, near
 
 _KEY = ["site", "start_us"]
@@ -20,10 +20,11 @@ _SUMS = ("messages", "heartbeats", "entries", "rssi_total", "rssi_count")
 
 
 def _add_up(figures: DataFrame) -> DataFrame:
-    return figures.groupBy(_KEY).agg(*[F.sum(name).alias(name) for name in _SUMS], F.max("max_level").alias("max_level"))
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    return figures.groupBy(_KEY).agg(*sums, F.max("max_level").alias("max_level"))
 
 
-class SignalWindows(StreamJob):
+class SignalWindows(EachOnceJob):
     """Traffic, signal strength and vibration per site in windows of ``length`` that start every ``slide``.
 
     A batch adds its figures to the written windows that it falls into, however old those are.
@@ -38,14 +39,14 @@ class SignalWindows(StreamJob):
         self._length, self._slide = length, slide
         sums = ", ".join(f"{name} bigint" for name in _SUMS)
         self._windows = UpsertTable(folder / "windows", f"site string, start_us bigint, {sums}, max_level double", _KEY)
-        self._ledger = OffsetLedger(folder)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        located = compute_once(with_site(parse(messages, "tag").where("data IS NOT NULL")), is_heartbeat=is_heartbeat())
+        located = with_site(parse(messages, data=MEMBERS, tag=NODE).where(has_member("data")))
+        located = compute_once(located, is_heartbeat=is_heartbeat(F.col("data")))
         is_entry = F.col("address").isNotNull()
-        members = explode_devices(located, keep_all=True).where(is_entry | (F.col("member_no") == 0))
-        typed = with_sensor_columns(members.withColumn("sensor", F.when(is_entry, F.col("member"))), "sensor", "rssi", "payload")
-        return typed.select(
+        members = explode_devices(located, outer=True).where(is_entry | (F.col("member_no") == 0))
+        entries_only = members.withColumn("member", F.when(is_entry, F.col("member")))
+        return with_sensor_columns(entries_only, "rssi", "level").select(
             *MESSAGE_KEY,
             "member_no",
             "site",
@@ -53,25 +54,24 @@ class SignalWindows(StreamJob):
             "is_heartbeat",
             is_entry.alias("is_entry"),
             "rssi",
-            sensors.level(F.col("payload")).alias("level"),
+            "level",
         )
 
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        with self._ledger.unseen(rows.distinct(), batch.number) as new:
-            slides = new.groupBy(_KEY).agg(
-                F.expr("count_if(member_no = 0)").alias("messages"),
-                F.expr("count_if(member_no = 0 AND is_heartbeat)").alias("heartbeats"),
-                F.count_if("is_entry").alias("entries"),
-                F.sum("rssi").alias("rssi_total"),
-                F.count("rssi").alias("rssi_count"),
-                F.max("level").alias("max_level"),
-            )
-            starts = F.array([F.col("start_us") - back for back in range(0, self._length, self._slide)])
-            figures = slides.withColumn("start_us", F.explode(starts))
-            if batch.number > 0:
-                written = near(self._windows.before(batch.number), figures, "start_us")
-                figures = figures.unionByName(written.join(figures, _KEY, "left_semi"))
-            self._windows.upsert(batch.number, _add_up(figures))
+    def add(self, new: DataFrame, batch: Batch) -> None:
+        slides = new.groupBy(_KEY).agg(
+            F.expr("count_if(member_no = 0)").alias("messages"),
+            F.expr("count_if(member_no = 0 AND is_heartbeat)").alias("heartbeats"),
+            F.count_if("is_entry").alias("entries"),
+            F.sum("rssi").alias("rssi_total"),
+            F.count("rssi").alias("rssi_count"),
+            F.max("level").alias("max_level"),
+        )
+        starts = F.array([F.col("start_us") - back for back in range(0, self._length, self._slide)])
+        figures = slides.withColumn("start_us", F.explode(starts))
+        if batch.number > 0:
+            written = near(self._windows.before(batch.number), figures, "start_us")
+            figures = figures.unionByName(written.join(figures, _KEY, "left_semi"))
+        self._windows.upsert(batch.number, _add_up(figures))
 
     def read(self) -> DataFrame:
         """All windows that have a message, the open ones included."""

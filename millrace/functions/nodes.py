@@ -56,7 +56,7 @@ def without_spaces(text: Column) -> Column:
 def may_be_respelt(node: Column, source: Column) -> Column:
     """Whether reading may have changed a number in ``node``. ``source`` is the text read, ``without_spaces``."""
     return F.when(is_container(node), ~source.contains(without_spaces(node))).when(
-        ~is_string(node), ~node.rlike(r"\A(?:-?[1-9]\d*|0|true|false)\z")
+        ~is_string(node), ~node.rlike(r"\A(?:-?[1-9]\d*|true|false)\z")
     )
 
 

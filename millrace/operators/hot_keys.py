@@ -47,7 +47,7 @@ class Lookup:
             return rows.join(F.broadcast(self.facts), self._keys, how)
         copies = self.facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))
         salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(_LOOKUP_SALTS)))
-        return salted.join(copies, [*self._keys, _SALT], how).drop(_SALT)
+        return salted.join(copies.hint("shuffle_merge"), [*self._keys, _SALT], how).drop(_SALT)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: Column, **aggregates: Column) -> DataFrame:

@@ -2,10 +2,24 @@
 
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
-def duckdb_sql(job: Callable) -> str:
-    """The ``.sql`` file beside a job, made whole by the definitions in ``terms.sql``."""
+def _sql_file(job: Callable) -> Traversable:
+    return files(job.__module__).joinpath(f"{job.__name__}.sql")
+
+
+def has_sql(job: Callable) -> bool:
+    """False for estimates, models and other jobs whose result is not fixed to the last digit."""
+    return _sql_file(job).is_file()
+
+
+def with_terms(statement: str) -> str:
+    """A statement made whole by the definitions in ``terms.sql``."""
     terms = files(__package__).joinpath("terms.sql").read_text("utf-8")
-    statement = files(job.__module__).joinpath(f"{job.__name__}.sql").read_text("utf-8")
     return f"{terms}\nSELECT * FROM (\n{statement})"
+
+
+def duckdb_sql(job: Callable) -> str:
+    """The whole statement for the ``.sql`` file beside a job."""
+    return with_terms(_sql_file(job).read_text("utf-8"))

@@ -13,46 +13,53 @@ from millrace.streaming.job import Batch, StreamJob
 from millrace.streaming.tables import UpsertTable
 
 
-class LatestMessages(StreamJob):
-    """The newest message of each topic, whatever it holds, so that an operator can see that data is arriving."""
+class _UpsertedAggregate(StreamJob):
+    """A streaming aggregate over ``key`` whose changed rows are upserted into a table after every batch."""
 
     output_mode = "update"
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, table: str, schema: str, key: str) -> None:
         super().__init__(folder)
-        self._table = UpsertTable(
-            folder / "latest_messages",
+        self._table = UpsertTable(folder / table, schema, [key])
+
+    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
+        if self._table.has_batch(batch.number):
+            # Spark saves the aggregate's state only if the batch is computed to its end.
+            rows.count()
+        else:
+            self._table.upsert(batch.number, rows)
+
+    def read(self) -> DataFrame:
+        """A row per key. Any session can read it while the stream runs."""
+        return self._table.read()
+
+
+class LatestMessages(_UpsertedAggregate):
+    """The newest message of each topic, whatever it holds, so that an operator can see that data is arriving."""
+
+    def __init__(self, folder: Folder) -> None:
+        schema = (
             "topic string, msg_partition int, msg_offset bigint, msg_timestamp timestamp, sender string, "
-            "message_text string",
-            keys=["topic"],
+            "message_text string"
         )
+        super().__init__(folder, "latest_messages", schema, key="topic")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         latest = F.max(F.struct("msg_timestamp", "msg_offset", "msg_partition", "msg_key", "msg_value"))
         return decode(messages.groupBy("topic").agg(latest.alias("latest")).select("topic", "latest.*"))
 
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        self._table.upsert(batch.number, rows)
-
-    def read(self) -> DataFrame:
-        """A row per topic. Any session can read it while the stream runs."""
-        return self._table.read()
-
 
-class LatestDevices(StreamJob):
+class LatestDevices(_UpsertedAggregate):
     """The last entry in log order of each device, and when the device was first seen."""
 
     topics = (HUB_TOPIC,)
-    output_mode = "update"
 
     def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        self._table = UpsertTable(
-            folder / "latest_devices",
+        schema = (
             "address string, value string, sender string, tag string, msg_partition int, msg_offset bigint, "
-            "first_seen timestamp, last_seen timestamp",
-            keys=["address"],
+            "first_seen timestamp, last_seen timestamp"
         )
+        super().__init__(folder, "latest_devices", schema, key="address")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         devices = (
@@ -70,10 +77,3 @@ class LatestDevices(StreamJob):
                 "last_seen": F.col("msg_timestamp"),
             }
         )
-
-    def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        self._table.upsert(batch.number, rows)
-
-    def read(self) -> DataFrame:
-        """A row per device."""
-        return self._table.read()

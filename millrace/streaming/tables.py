@@ -51,6 +51,9 @@ class BatchTable:
         spark = self._folder.spark
         return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
 
+    def has_batch(self, batch_number: int) -> bool:
+        return (self._folder / f"batch={batch_number}").exists()
+
     def add(self, batch_number: int, rows: DataFrame) -> None:
         """Add the rows of a batch, which must already be merged among themselves. No batch may be left out."""
         rows = rows.to(StructType.fromDDL(self._schema))
@@ -81,6 +84,9 @@ class UpsertTable:
         age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_batch"), "_deleted"))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
+    def has_batch(self, batch_number: int) -> bool:
+        return self._versions.has_batch(batch_number)
+
     def upsert(self, batch_number: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, after deleting the keys of ``replacing``."""
         changes = rows.withColumn("_deleted", F.lit(False))

@@ -1,6 +1,8 @@
 """Compare results regardless of row order, time zone labels and the last digits of doubles."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -24,6 +26,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [_plain(row) for row in result.toArrow().to_pylist()]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:

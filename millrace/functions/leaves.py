@@ -29,25 +29,15 @@ def _children(branch: Column) -> Column:
 
 
 def leaves(root: Column, *, open_arrays: bool = True) -> Column:
-    """An array with the JSON Pointer ``path`` and the ``node`` of every scalar, null and empty container.
-
-    Each step opens all branches of one level. A level takes two brackets, so the length of the text bounds the
-    number of steps, and those that find no branch left cost next to nothing.
-    """
+    """An array with the JSON Pointer ``path`` and the ``node`` of every scalar, null and empty container."""
     can_open = nodes.is_container if open_arrays else nodes.is_object
 
-    def is_branch(part: Column) -> Column:
-        return part["node"].isNotNull() & can_open(part["node"]) & ~part["node"].isin("{}", "[]")
-
-    def sort_out(found: Column, parts: Column) -> Column:
-        new_leaves = F.filter(parts, lambda part: ~is_branch(part))
-        return F.struct(F.concat(found, new_leaves).alias("leaves"), F.filter(parts, is_branch).alias("branches"))
+    def opened(part: Column) -> Column:
+        is_branch = can_open(part["node"]) & ~part["node"].isin("{}", "[]")
+        return F.when(is_branch, _children(part)).otherwise(F.array(part))
 
-    def open_level(state: Column, _step: Column) -> Column:
-        children = F.flatten(F.transform(state["branches"], _children))
-        opened = nodes.let(children, lambda parts: sort_out(state["leaves"], parts))
-        return F.when(F.size(state["branches"]) == 0, state).otherwise(opened)
+    def open_one_level(parts: Column, _level: Column) -> Column:
+        return F.flatten(F.transform(parts, opened))
 
-    start = sort_out(F.array().cast(_PARTS), F.array(_part(F.lit(""), root)).cast(_PARTS))
-    steps = F.array_repeat(F.lit(0), F.zeroifnull(F.shiftright(F.octet_length(root), 1)))
-    return F.aggregate(steps, start, open_level, lambda state: state["leaves"])
+    levels = F.array_repeat(F.lit(0), nodes.depth(root))
+    return F.aggregate(levels, F.array(_part(F.lit(""), root)).cast(_PARTS), open_one_level)

@@ -28,6 +28,7 @@ STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 # A number before a colon is left alone: in quotes it would pass for a name.
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{STRING_TOKEN})*+)({_NUMBER_TOKEN})(?!\s*+:)'
+_UP_TO_NEXT_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{STRING_TOKEN})*+(.)'
 _QUOTE_AS_CODE_POINT = r"(?<!\\)((?:\\\\)*+)\\u0022"
 _QUOTE_OR_OTHER_ESCAPE = r'"|\\(?!u005C|uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])'
 
@@ -98,6 +99,17 @@ def kind(node: Column) -> Column:
     )
 
 
+def depth(node: Column) -> Column:
+    """How deep objects and arrays are nested: 0 for a scalar or null."""
+
+    def walk(so_far: Column, bracket: Column) -> Column:
+        level = so_far["level"] + F.when(is_container(bracket), 1).otherwise(-1)
+        return F.struct(level.alias("level"), F.greatest(level, so_far["deepest"]).alias("deepest"))
+
+    brackets = F.regexp_extract_all(node, F.lit(_UP_TO_NEXT_BRACKET), 1)
+    return F.coalesce(F.aggregate(brackets, F.expr("struct(0 AS level, 0 AS deepest)"), walk)["deepest"], F.lit(0))
+
+
 def has_repeated_names(read_members: Column) -> Column:
     """Whether a map from Spark's JSON reader, which keeps every member it meets, has a key twice."""
     names = F.map_keys(read_members)

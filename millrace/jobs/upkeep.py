@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import materialize
 from millrace.folders import Folder
 from millrace.functions.times import utc_date
 from millrace.operators.json_columns import compute_once
@@ -34,9 +35,9 @@ def append_with_keys(table: AppendTable, rows: DataFrame, order: Sequence[str])
 
 def append_documents(table: AppendTable, messages: DataFrame, route: Route) -> None:
     """Append, in log order, the documents of those messages that the table has no row from."""
-    unstored = each_once(messages).join(table.read(), ["msg_offset", "msg_partition"], "left_anti")
-    documents = rows_to_store(standard_format(unstored, route)).select(*LOG_ORDER, "value", "receivedtime")
-    append_with_keys(table, documents, LOG_ORDER)
+    documents = rows_to_store(standard_format(each_once(messages), route)).select(*LOG_ORDER, "value", "receivedtime")
+    unstored = materialize(documents).join(table.read(), ["msg_offset", "msg_partition"], "left_anti")
+    append_with_keys(table, unstored, LOG_ORDER)
 
 
 def backfill_devices(table: AppendTable, hub_messages: DataFrame) -> None:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions import nodes, sensors
 from millrace.functions.layouts import NODE, Layout
-from millrace.functions.times import HOUR, MINUTE, floor_to, period_start, valid_time
+from millrace.functions.times import HOUR, MINUTE, floor_to, micros_between, period_start, valid_time
 from millrace.operators.json_columns import compute_once
 from millrace.operators.messages import LOG_ORDER, parse
-from millrace.operators.sequences import with_previous, with_previous_in_order
+from millrace.operators.sequences import runs_in_order, with_previous, with_previous_in_order
 from millrace.operators.trailing import TrailingWindow
 
-STATES = ("RUN", "IDLE", "STOP", "FAULT")
+FAULT = "FAULT"
+STATES = ("RUN", "IDLE", "STOP", FAULT)
 
 # A reported state is believed for this long, unless another report follows.
 STATE_LIFETIME = 5 * MINUTE
@@ -54,6 +55,29 @@ def state_hours(controller_messages: DataFrame) -> DataFrame:
     )
 
 
+def fault_episodes(controller_messages: DataFrame) -> DataFrame:
+    """A row per stretch in which a controller reports no state but FAULT. An open one has no ``recovered_at``."""
+    reports = (
+        state_reports(controller_messages.where("msg_key IS NOT NULL"))
+        .select("sender", *LOG_ORDER, (F.col("state") == FAULT).alias("is_fault"))
+        .distinct()
+        .withColumn("reports", F.lit(1))
+    )
+    # Stretches with and without a fault alternate, whichever comes first.
+    return (
+        runs_in_order(reports, ["sender"], LOG_ORDER, "is_fault", {"reports": F.sum})
+        .where("is_fault")
+        .selectExpr(
+            "sender",
+            "(run_no + 1) DIV 2 AS episode_no",
+            "start.msg_timestamp AS failed_at",
+            "next_start.msg_timestamp AS recovered_at",
+            "reports",
+        )
+        .withColumn("downtime_us", micros_between("failed_at", "recovered_at"))
+    )
+
+
 def hourly_output(controller_messages: DataFrame) -> DataFrame:
     """Per controller and hour: the pieces made, from a running counter that is reset now and then."""
     count, last_count = F.col("count"), F.col("last_count")

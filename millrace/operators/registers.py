@@ -66,7 +66,9 @@ def register_changes(controller_messages: DataFrame) -> DataFrame:
     registers = explode_members(_object_documents(controller_messages, exact_numbers=True), "data").select(
         "sender", F.col("member_name").alias("register"), *LOG_ORDER, nodes.as_json(F.col("member")).alias("new_value")
     )
-    paired = with_previous_in_order(registers, ["sender", "register"], LOG_ORDER, old_value=F.col("new_value"))
+    paired = with_previous_in_order(
+        materialize(registers), ["sender", "register"], LOG_ORDER, old_value=F.col("new_value")
+    )
     return paired.where("NOT old_value <=> new_value").selectExpr(
         "msg_partition", "msg_offset", "register", "sender", "msg_timestamp AS changed_at", "old_value", "new_value"
     )

@@ -1,6 +1,6 @@
 """Sensor readings as time series: rollups, resampling, radio loss, spikes and stuck sensors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import sensors
@@ -18,6 +18,7 @@ QUANTILE_ACCURACY = 2_000
 
 _SENSOR = ["address"]
 _TIME_BLOCK = 20 * MINUTE
+_SLICE_CHANNELS = sensors.BATTERY + 1
 
 
 def hourly_rollup(channel_values: DataFrame) -> DataFrame:
@@ -47,18 +48,32 @@ def daily_rollup(hourly: DataFrame) -> DataFrame:
     return days.withColumnRenamed("day", "period_start")
 
 
-def channel_ranges(channel_values: DataFrame) -> DataFrame:
-    """Per site and channel: the exact extremes, and sketched 5th, 50th and 95th percentiles."""
-    quantiles = F.percentile_approx("channel_value", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
-    return (
-        channel_values.where("site IS NOT NULL")
-        .groupBy("site", "channel")
-        .agg(
-            F.count("*").alias("samples"),
-            F.min("channel_value").alias("min_value"),
-            F.max("channel_value").alias("max_value"),
-            *[quantiles[place].alias(name) for place, name in enumerate(["p05", "p50", "p95"])],
+def channel_ranges(readings: DataFrame) -> DataFrame:
+    """Per site and payload channel: the exact extremes, and sketched 5th, 50th and 95th percentiles.
+
+    Spark sorts the input of sketch aggregates. Payloads are therefore cut into slices that are sketched side by
+    side, so that there is one row to sort for a usual reading instead of one for each value.
+    """
+
+    def summary(place: int) -> Column:
+        value = sensors.channel(F.col("slice"), place)
+        return F.struct(
+            (F.col("first_channel") + place).alias("channel"),
+            F.count(value).alias("samples"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.percentile_approx(value, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("quantiles"),
         )
+
+    return (
+        readings.where("site IS NOT NULL AND array_size(payload) > 0")
+        .selectExpr("*", f"explode(sequence(0, size(payload) - 1, {_SLICE_CHANNELS})) AS first_channel")
+        .withColumn("slice", F.slice("payload", F.col("first_channel") + 1, _SLICE_CHANNELS))
+        .groupBy("site", "first_channel")
+        .agg(F.array([summary(place) for place in range(_SLICE_CHANNELS)]).alias("summaries"))
+        .select("site", F.inline("summaries"))
+        .where("samples > 0")
+        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p05", "quantiles[1] AS p50", "quantiles[2] AS p95")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.functions import nodes
 from millrace.functions.layouts import MEMBERS, NODE
 from millrace.functions.stored_form import has_heartbeat_length, stored_form
+from millrace.functions.times import utc_date
 from millrace.operators.devices import HUB_IP_MEMBER
 from millrace.operators.json_columns import compute_once
 from millrace.operators.messages import MESSAGE_KEY, has_member, is_heartbeat, is_heartbeat_node, parse, unreadable
@@ -22,6 +23,9 @@ REJECTIONS = ("null_value", "bad_json", "no_data", "not_object")
 HEARTBEAT = "heartbeat"
 ACCEPTED = "accepted"
 
+# The name under which reports count each verdict.
+VERDICT_COUNTS = {**{reason: reason for reason in REJECTIONS}, "heartbeats": HEARTBEAT, "accepted": ACCEPTED}
+
 ROW_KEY = (*MESSAGE_KEY, "row_no")
 ROW_COLUMNS = (*MESSAGE_KEY, "mac", "value", "receivedtime")
 ROW_SCHEMA = (
@@ -96,6 +100,12 @@ def is_rejected() -> Column:
     return F.col("verdict").isin(*REJECTIONS)
 
 
+def verdict_counts(verdict: Column) -> list[Column]:
+    """Aggregates for the number of ``messages`` that have a verdict, and for each of ``VERDICT_COUNTS``."""
+    each = [F.count_if(verdict == counted).alias(name) for name, counted in VERDICT_COUNTS.items()]
+    return [F.count(verdict).alias("messages"), *each]
+
+
 def outcomes(judged: DataFrame, *columns: str) -> DataFrame:
     """A format's output cut down to what is written. Only rejected messages keep their key and value."""
     originals = [F.when(is_rejected(), F.col(name)).alias(name) for name in ("msg_key", "msg_value")]
@@ -133,6 +143,16 @@ def mistaken_heartbeats(messages: DataFrame, routes: Sequence[Route]) -> DataFra
     )
 
 
+def sender_quality(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """Per topic, sender and day: how many messages get each verdict. Messages without a key share a null sender."""
+    verdict = _rejection(_wants_device_map(routes)).when(is_heartbeat(F.col("data")), HEARTBEAT).otherwise(ACCEPTED)
+    day = utc_date(F.col("msg_timestamp")).alias("msg_day")
+    judged = parse(messages, data=MEMBERS).select(*MESSAGE_KEY, "sender", day, verdict.alias("verdict")).distinct()
+    return judged.groupBy("topic", "sender", "msg_day").agg(
+        *verdict_counts(F.col("verdict")), (F.count_if(is_rejected()) / F.count("*")).alias("rejected_share")
+    )
+
+
 def storage_tally(stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per partition: what the written tables really hold, for checking a loader against its source."""
     rows = stored.select(*MESSAGE_KEY, F.lit(True).alias("is_stored")).unionByName(

@@ -81,10 +81,16 @@ def count_mismatches(consumed_hub_messages: DataFrame, device_store: DataFrame)
 
 def missing_device_rows(hub_messages: DataFrame, device_store: DataFrame) -> DataFrame:
     """A row for each pair of device and receive time that the store lacks, from the first message that has it."""
-    key = ["receivedtime", "mac"]
-    first = F.min_by(F.struct(*LOG_ORDER, "member"), F.struct(*LOG_ORDER)).alias("first")
-    candidates = _logged_entries(hub_messages, nodes.content).groupBy(key).agg(first)
-    return candidates.join(_stored_keys(device_store).distinct(), key, "left_anti").select(
+    logged = _logged_entries(hub_messages, nodes.content).select(
+        "mac", "receivedtime", F.struct(*LOG_ORDER, "member").alias("entry")
+    )
+    # An anti-join would be planned below the grouping, and would then shuffle every copy of a hot entry.
+    pairs = (
+        logged.unionByName(_stored_keys(device_store), allowMissingColumns=True)
+        .groupBy("mac", "receivedtime")
+        .agg(F.min("entry").alias("first"), F.some(F.col("entry").isNull()).alias("is_stored"))
+    )
+    return pairs.where("NOT is_stored").select(
         *[f"first.{name}" for name in LOG_ORDER],
         "mac",
         nodes.as_json(F.col("first.member")).alias("value"),

@@ -38,6 +38,11 @@ def plc_state_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.state_hours(read_messages(spark, data_dir, CONTROLLER_TOPIC))
 
 
+def plc_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each machine went into fault and came out again, from which times to repair and between faults follow."""
+    return machines.fault_episodes(read_messages(spark, data_dir, CONTROLLER_TOPIC))
+
+
 def plc_hourly_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces that each machine made in every hour, allowing for resets of its counter."""
     return machines.hourly_output(read_messages(spark, data_dir, CONTROLLER_TOPIC))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.folders import workspace
 from millrace.jobs.replay import replay_quarantine
 from millrace.operators.messages import MESSAGE_KEY, describe_messages
-from millrace.operators.shapes import mistaken_heartbeats, rejected_messages
+from millrace.operators.shapes import mistaken_heartbeats, rejected_messages, sender_quality
 from millrace.routes import CONTROLLER_TOPIC, HUB_ROUTE, HUB_TOPIC, STANDARD_ROUTES
 from millrace.sinks.quarantine import Quarantine
 from millrace.sinks.tables import SnapshotTable
@@ -38,6 +38,11 @@ def quarantine_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     return devices.read().join(quarantine.released.read(), list(MESSAGE_KEY)).drop("topic", "row_no")
 
 
+def sender_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each sender's messages on each day, to find the hubs and controllers that fill the quarantine."""
+    return sender_quality(read_messages(spark, data_dir, HUB_TOPIC, CONTROLLER_TOPIC), STANDARD_ROUTES)
+
+
 def heartbeat_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real messages that the old loader drops because their data is as long as a heartbeat's."""
     return mistaken_heartbeats(read_messages(spark, data_dir, HUB_TOPIC, CONTROLLER_TOPIC), STANDARD_ROUTES)

@@ -23,7 +23,7 @@ def channel_rollups(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of every channel at each site, estimated, as a basis for alarm limits."""
     located = readings(read_datalists(spark, data_dir), "payload", site=site(F.col("tag")))
-    return series.channel_ranges(channel_values(located))
+    return series.channel_ranges(located)
 
 
 def level_resample(spark: SparkSession, data_dir: str) -> DataFrame:

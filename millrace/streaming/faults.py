@@ -7,7 +7,7 @@ from millrace.folders import Folder
 from millrace.functions.layouts import NODE
 from millrace.functions.times import MINUTE, floor_to
 from millrace.operators.devices import sightings, with_levels
-from millrace.operators.machines import fault_context, state_reports, with_site
+from millrace.operators.machines import FAULT, fault_context, state_reports, with_site
 from millrace.operators.messages import MESSAGE_KEY
 from millrace.routes import CONTROLLER_TOPIC, HUB_TOPIC
 from millrace.streaming.job import Batch
@@ -45,7 +45,8 @@ class FaultContexts(EachOnceJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         topic = F.col("topic")
         shared = [*MESSAGE_KEY, "msg_timestamp", "site"]
-        faults = with_site(state_reports(messages.where(topic == CONTROLLER_TOPIC), tag=NODE).where("state = 'FAULT'"))
+        reports = state_reports(messages.where(topic == CONTROLLER_TOPIC), tag=NODE)
+        faults = with_site(reports.where(F.col("state") == FAULT))
         samples = with_levels(with_site(sightings(messages.where(topic == HUB_TOPIC), tag=NODE)))
         events = samples.select(*shared, "member_no", "address", "level").unionByName(
             faults.select(shared), allowMissingColumns=True

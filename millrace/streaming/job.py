@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder with a durable checkpoint, two ways to run, and a graceful stop."""
 
+import logging
 import threading
 import time
 import uuid
@@ -9,12 +10,15 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.folders import Folder
 from millrace.routes import Pace
 from millrace.sources.broker import MessageSource
 
+log = logging.getLogger(__name__)
+
 # A stream keeps the settings that it finds at its start. These apply unless the caller has chosen otherwise.
 _STREAM_SETTINGS = {
     # State grows with the number of devices and has no place on the heap.
@@ -29,6 +33,7 @@ _STREAM_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _CHECK_SECONDS = 0.02
+_DECLINED = "the job is stopping and leaves this batch to its next start"
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ class RunningJob:
         self._may_repeat = source.may_repeat
         self._flush_seconds = pace.flush_ms / 1000 if pace else 0
         self._stopping = threading.Event()
-        self._batch_number = -1
+        self._writing = threading.Lock()
         trigger = {"processingTime": f"{pace.poll_ms} milliseconds"} if pace else {"availableNow": True}
         writer = rows.writeStream.outputMode(job.output_mode).foreachBatch(self._run_batch).trigger(**trigger)
         with _defaults(rows.sparkSession, _STREAM_SETTINGS):
@@ -97,30 +102,35 @@ class RunningJob:
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         next_flush = time.monotonic() + self._flush_seconds
-        self._batch_number = number
-        self._job.write_batch(rows, Batch(self._job_id, number, self._may_repeat))
+        with self._writing:
+            if self._stopping.is_set():
+                raise InterruptedError(_DECLINED)
+            self._job.write_batch(rows, Batch(self._job_id, number, self._may_repeat))
         # Meanwhile new messages queue up in the broker, where they are safe, and make one batch.
-        self._stopping.wait(next_flush - time.monotonic())
+        if self._stopping.wait(next_flush - time.monotonic()):
+            # Returning before the query knows of the stop would let it begin another batch.
+            while self.query.isActive:
+                time.sleep(_CHECK_SECONDS)
 
     def wait(self, seconds: float | None = None) -> bool:
         """Whether the job ended in time. Raises the error that it failed with."""
-        return self.query.awaitTermination(seconds) is not False
+        try:
+            return self.query.awaitTermination(seconds) is not False
+        except StreamingQueryException as error:
+            if _DECLINED not in str(error):
+                raise
+            return True
 
     def stop(self) -> None:
-        """Let the batch under way finish and record its progress, then stop."""
-        under_way = self._batch_number
+        """Let the batch under way finish its writes, and begin no other.
+
+        The next start may find that batch unrecorded in the checkpoint, and then only confirms it.
+        """
         self._stopping.set()
-        while self.query.isActive and self._last_recorded() < under_way:
-            time.sleep(_CHECK_SECONDS)
+        with self._writing:
+            log.debug("stopping the job in %s", self._job.folder.path)
         self.query.stop()
 
-    def _last_recorded(self) -> int:
-        progress = self.query.lastProgress
-        if progress is None:
-            return -1
-        # The report of an idle trigger carries the number of the batch that is yet to come.
-        return progress.batchId if "addBatch" in progress.durationMs else progress.batchId - 1
-
 
 @contextmanager
 def stopping(jobs: Sequence[RunningJob]) -> Iterator[Sequence[RunningJob]]:

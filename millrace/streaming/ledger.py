@@ -7,7 +7,7 @@ offsets are nearly dense, so the set of those seen is small as a bitmap, and a b
 
 from abc import abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,21 +44,26 @@ class OffsetLedger:
         Only earlier batches are consulted, so a batch that is repeated after a crash gets the same flags. If the
         source never repeats a message, nothing is shuffled or recorded.
         """
-        if not batch.may_repeat:
-            with cached(rows):
+        with ExitStack() as caches:
+
+            def keep(frame: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(frame))
+
+            if not batch.may_repeat:
                 # Filling the cache now keeps concurrent writers from each reading the source.
-                rows.count()
+                keep(rows).count()
                 yield rows.selectExpr("*", "1L AS deliveries", "true AS is_new")
-            return
-        with cached(each_once(rows)) as distinct:
-            words = distinct.selectExpr("topic", "msg_partition", *_PLACE, f"{_BIT} AS bits")
-            self._words.add(batch.number, _merge_words(words))
+                return
+            distinct = keep(each_once(rows))
+            words = _merge_words(distinct.selectExpr("topic", "msg_partition", *_PLACE, f"{_BIT} AS bits"))
             if batch.number == 0:
+                self._words.add(batch.number, words)
                 yield distinct.withColumn("is_new", F.lit(True))
                 return
-            earlier = near(self._words.before(batch.number), words, "stretch").withColumnRenamed("bits", "seen")
-            with cached(_merge_words(words).join(earlier, _WORD_KEY).where("bits & seen <> 0")) as repeated:
-                yield self._flag(distinct, repeated)
+            self._words.add(batch.number, keep(words))
+            earlier = near(self._words.unmerged_before(batch.number), words, "stretch")
+            overlaps = words.join(earlier.withColumnRenamed("bits", "seen"), _WORD_KEY).where("bits & seen <> 0")
+            yield self._flag(distinct, keep(overlaps.groupBy(_WORD_KEY).agg(F.bit_or("seen").alias("seen"))))
 
     def _flag(self, rows: DataFrame, repeated: DataFrame) -> DataFrame:
         size = measured_bytes(repeated)

@@ -1,5 +1,6 @@
 """Tables that one streaming job adds to in every batch and reads back in later ones."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -62,6 +63,10 @@ class BatchTable:
             rows = self._merge(rows.unionByName(self._load(taken_in)))
         publish(rows, self._folder / f"batch={batch_number}")
 
+    def unmerged_before(self, batch_number: int) -> DataFrame:
+        """The stored rows of all earlier batches, for callers who merge the few that they need themselves."""
+        return self._load(folders_covering(0, batch_number - 1))
+
     def before(self, batch_number: int) -> DataFrame:
         """The table as it was before that batch."""
         numbers = folders_covering(0, batch_number - 1)
@@ -69,8 +74,11 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Any session can call this while the job runs."""
-        numbers = [int(name.removeprefix("batch=")) for name in self._folder.children("batch=")]
-        return self.before(max(numbers, default=-1) + 1)
+        # Batches are numbered without gaps, so the first missing one is found without listing them all.
+        beyond = 1
+        while self.has_batch(beyond):
+            beyond *= 2
+        return self.before(bisect_left(range(beyond), True, key=lambda number: not self.has_batch(number)))
 
 
 class UpsertTable:

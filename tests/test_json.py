@@ -137,3 +137,13 @@ def test_the_length_rule_counts_utf16_units_of_the_stored_form(spark):
     cases = {'{ "rssi" : -59 }': True, '{"rssi":-100}': False, '"🔥🔥🔥🔥🔥🔥"': True, '["","","","a"]': True}
     read = _read(spark, cases, NODE, exact_numbers=False)
     assert _values(read, has_heartbeat_length(F.col("json"))) == list(cases.values())
+
+
+def test_huge_and_endlessly_nested_texts_fail_no_task(spark):
+    wide = {f"device {number}": {"payload": [0.0001, "\\🔥"]} for number in range(20_000)}
+    read = _read(spark, [compact(wide), "[" * 50_000 + "]" * 50_000], MEMBERS)
+    values = F.array_distinct(F.transform(F.map_values("json"), nodes.as_json))
+    assert _values(read, F.struct("is_json", F.array_size(F.map_keys("json")), values)) == [
+        (True, len(wide), [compact(wide["device 0"])]),
+        (False, None, None),
+    ]

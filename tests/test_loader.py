@@ -7,7 +7,9 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
+from millrace.execution import run_together
 from millrace.operators.shapes import rows_to_store, standard_format, storage_tally
 from millrace.routes import CONTROLLER_ROUTE, HUB_ROUTE, Pace, Route, load_routes
 from millrace.sinks.tables import AppendTable
@@ -15,7 +17,7 @@ from millrace.sinks.targets import ParquetTarget
 from millrace.sources.broker import KafkaSource, from_kafka_rows
 from millrace.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table
 from millrace.streaming.ingest import Ingestion, Takeover
-from millrace.streaming.job import stopping, supervise
+from millrace.streaming.job import StreamJob, stopping, supervise
 from tests.building import GrowingLog, at, frame, message
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -106,6 +108,45 @@ def test_a_running_loader_waits_for_its_flush_and_stops_gracefully(ingestion, lo
     assert_same_rows(_stored(ingestion.catch_up(log.source)), STORED)
 
 
+class _Recorder(StreamJob):
+    """Notes when each batch begins and ends."""
+
+    def __init__(self, folder):
+        super().__init__(folder)
+        self.events, self.is_busy = [], threading.Event()
+
+    def write_batch(self, rows, batch):
+        self.events.append(f"began {batch.number}")
+        self.is_busy.set()
+        run_together(rows.sparkSession, rows.count, lambda: time.sleep(1))
+        self.events.append(f"ended {batch.number}")
+
+
+def test_a_stop_under_constant_traffic_is_no_failure_and_cuts_no_batch_short(folder, log):
+    for _ in range(2):
+        log.deliver(HEARTBEAT)
+    job = _Recorder(folder)
+    running = job.start(log.source, Pace(poll_ms=0, flush_ms=0))
+    supervise([running], stop=job.is_busy)
+    assert job.events == ["began 0", "ended 0"]
+    assert running.query.exception() is None
+    assert job.catch_up(log.source).events[-2:] == ["began 1", "ended 1"]
+
+
+def test_a_batch_that_slips_in_during_a_stop_is_left_to_the_next_start(folder, log, monkeypatch):
+    def deliver_before_stopping(query):
+        log.deliver(HEARTBEAT)
+        while query.isActive:
+            time.sleep(0.05)
+
+    job = _Recorder(folder)
+    running = job.start(log.source, Pace())
+    monkeypatch.setattr(StreamingQuery, "stop", deliver_before_stopping)
+    running.stop()
+    assert running.wait() and job.events == []
+    assert job.catch_up(log.source).events == ["began 0", "ended 0"]
+
+
 def test_supervision_ends_on_request(ingestion, log):
     stop = threading.Event()
     loaders = ingestion.start(log.source)

@@ -29,15 +29,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scanned: DataFrame, *by: str, splits: int | None = None) -> DataFrame:
-    """Hash an input of very few splits over more tasks. An input of any real size is returned as it is.
+def spread(scanned: DataFrame, splits: int | None = None) -> DataFrame:
+    """Deal an input of very few splits out to more tasks. An input of any real size is returned as it is.
 
     Spark cuts files by compressed size, and telemetry packs so well that one split holds seconds of work.
     A stream can't be asked for its number of ``splits``, so there the caller gives it.
     """
     splits = scanned.rdd.getNumPartitions() if splits is None else splits
     tasks = min(scanned.sparkSession.sparkContext.defaultParallelism, _SMALL_INPUT_TASKS)
-    return scanned.repartition(tasks, *by) if 2 * splits <= tasks else scanned
+    return scanned.repartition(tasks) if 2 * splits <= tasks else scanned
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

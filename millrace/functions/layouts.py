@@ -26,6 +26,9 @@ NODE = "string"
 MEMBERS = "map<string, string>"
 NUMBERS = "array<double>"
 
+# Shows whether a value is an object, and lets the reader skip over its content.
+ANY_OBJECT = {"unused": NODE}
+
 # Beyond this many members, reading a text again is cheaper than searching it for each of them.
 _MAX_COMPARED_MEMBERS = 256
 

@@ -11,7 +11,7 @@ from millrace.execution import materialize
 from millrace.folders import Folder
 from millrace.functions.times import utc_date
 from millrace.operators.json_columns import compute_once
-from millrace.operators.messages import LOG_ORDER, each_once
+from millrace.operators.messages import LOG_ORDER
 from millrace.operators.sequences import numbered
 from millrace.operators.shapes import rows_to_store, standard_format
 from millrace.operators.stores import missing_device_rows, received_at
@@ -35,8 +35,8 @@ def append_with_keys(table: AppendTable, rows: DataFrame, order: Sequence[str])
 
 def append_documents(table: AppendTable, messages: DataFrame, route: Route) -> None:
     """Append, in log order, the documents of those messages that the table has no row from."""
-    documents = rows_to_store(standard_format(each_once(messages), route)).select(*LOG_ORDER, "value", "receivedtime")
-    unstored = materialize(documents).join(table.read(), ["msg_offset", "msg_partition"], "left_anti")
+    documents = rows_to_store(standard_format(messages, route)).select(*LOG_ORDER, "value", "receivedtime")
+    unstored = materialize(documents.distinct()).join(table.read(), ["msg_offset", "msg_partition"], "left_anti")
     append_with_keys(table, unstored, LOG_ORDER)
 
 
@@ -50,7 +50,9 @@ class TieredStore:
 
     def __init__(self, folder: Folder, schema: str) -> None:
         self.live = SnapshotTable(folder / "live")
-        self.archive = AppendTable(folder / "archive", f"{schema}, received_day date", partition_by=["received_day"])
+        self.archive = AppendTable(
+            folder / "archive", f"{schema}, received_day date", ["received_day"], spread_by="shiftright(mbr_no, 10)"
+        )
 
     def archive_before(self, cutoff: datetime, stored: DataFrame | None = None) -> None:
         """Move the rows received before ``cutoff`` from the live table, or from ``stored``, to the archive.

@@ -75,7 +75,7 @@ def describe_messages(messages: DataFrame, hub_topics: Sequence[str]) -> DataFra
         .when(F.col("topic").isin(*hub_topics) & F.coalesce("body", "status").isNotNull(), "response")
         .otherwise("other")
     )
-    return parse(each_once(messages), exact_numbers=True, **members).select(
+    described = parse(messages, exact_numbers=True, **members).select(
         *MESSAGE_KEY,
         "sender",
         utc_date(F.col("msg_timestamp")).alias("msg_day"),
@@ -85,3 +85,4 @@ def describe_messages(messages: DataFrame, hub_topics: Sequence[str]) -> DataFra
         valid_time(nodes.content(receivedtime)).alias("received_at"),
         nodes.as_text(F.col("tag")).alias("tag"),
     )
+    return described.distinct()

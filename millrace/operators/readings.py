@@ -7,7 +7,7 @@ from millrace.functions import sensors
 from millrace.functions.times import valid_time
 from millrace.operators.devices import sightings, with_sensor_columns
 from millrace.operators.json_columns import compute_once
-from millrace.operators.messages import LOG_ORDER, each_once
+from millrace.operators.messages import LOG_ORDER
 from millrace.operators.packets import packets
 
 READING_KEY = ("address", "reading_time")
@@ -88,8 +88,10 @@ def unify_readings(records: DataFrame, hub_messages: DataFrame) -> DataFrame:
         .withColumn("address", sensors.address(F.col("mac")))
         .select(*READING_KEY, *values, *LOG_ORDER, F.col("packet_index").alias("place"))
     )
-    entries = with_sensor_columns(sightings(each_once(hub_messages)), "reading_time", *values)
-    mapped = entries.select(*READING_KEY, *values, *LOG_ORDER, "member_name")
+    entries = sightings(hub_messages).select(*LOG_ORDER, "member_name", "address", "member").distinct()
+    mapped = with_sensor_columns(entries, "reading_time", *values).select(
+        *READING_KEY, *values, *LOG_ORDER, "member_name"
+    )
     candidates = listed.withColumn("rank", F.lit(0))
     for rank, rows in enumerate([packed, mapped], start=1):
         candidates = candidates.unionByName(rows.withColumn("rank", F.lit(rank)), allowMissingColumns=True)

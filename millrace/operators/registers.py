@@ -8,8 +8,8 @@ from millrace.functions import nodes
 from millrace.functions.layouts import MEMBERS
 from millrace.functions.leaves import leaves
 from millrace.operators.hot_keys import with_group_values
-from millrace.operators.json_columns import explode_members
-from millrace.operators.messages import LOG_ORDER, documents, each_once, is_heartbeat, parse
+from millrace.operators.json_columns import compute_once, explode_members
+from millrace.operators.messages import LOG_ORDER, documents, is_heartbeat, parse
 from millrace.operators.sequences import with_previous_in_order
 
 
@@ -17,8 +17,10 @@ def register_values(controller_messages: DataFrame) -> DataFrame:
     """A typed row per leaf of every document, addressed by its JSON Pointer ``path``."""
     node, kind = F.col("node"), F.col("kind")
     return (
-        documents(each_once(controller_messages))
-        .select("msg_partition", "msg_offset", F.inline(leaves(F.col("data"))))
+        compute_once(documents(controller_messages), leaves=leaves(F.col("data")))
+        .select("msg_partition", "msg_offset", "leaves")
+        .distinct()
+        .select("msg_partition", "msg_offset", F.inline("leaves"))
         .withColumn("kind", nodes.kind(node))
         .withColumn("number_value", F.when(kind == "number", nodes.as_double(node)))
         .withColumn("text_value", F.when(kind == "boolean", node).otherwise(nodes.content(node)))
@@ -26,15 +28,21 @@ def register_values(controller_messages: DataFrame) -> DataFrame:
     )
 
 
-def _object_documents(controller_messages: DataFrame, *, exact_numbers: bool) -> DataFrame:
+def _top_level_registers(controller_messages: DataFrame, *, exact_numbers: bool) -> DataFrame:
+    """The members of each object document that has a sender, once. An empty document gives a nameless row."""
     data = F.col("data")
-    with_sender = each_once(controller_messages.where("msg_key IS NOT NULL"))
-    return parse(with_sender, data=MEMBERS, exact_numbers=exact_numbers).where(data.isNotNull() & ~is_heartbeat(data))
+    objects = (
+        parse(controller_messages.where("msg_key IS NOT NULL"), data=MEMBERS, exact_numbers=exact_numbers)
+        .where(data.isNotNull() & ~is_heartbeat(data))
+        .select("sender", *LOG_ORDER, F.map_entries(data).alias("data"))
+        .distinct()
+    )
+    return explode_members(objects.withColumn("data", F.map_from_entries(data)), "data", outer=True)
 
 
 def schema_drift(controller_messages: DataFrame) -> DataFrame:
     """Per controller, top-level register and kind of value: how often and when it occurs."""
-    registers = explode_members(_object_documents(controller_messages, exact_numbers=False), "data", outer=True)
+    registers = _top_level_registers(controller_messages, exact_numbers=False)
     register, kind = F.col("member_name").alias("register"), nodes.kind(F.col("member")).alias("kind")
     kinds = materialize(
         registers.groupBy("sender", register, kind).agg(
@@ -63,12 +71,13 @@ def schema_drift(controller_messages: DataFrame) -> DataFrame:
 
 def register_changes(controller_messages: DataFrame) -> DataFrame:
     """A row whenever a controller's top-level register has another JSON text than when it was last sent."""
-    registers = explode_members(_object_documents(controller_messages, exact_numbers=True), "data").select(
-        "sender", F.col("member_name").alias("register"), *LOG_ORDER, nodes.as_json(F.col("member")).alias("new_value")
-    )
-    paired = with_previous_in_order(
-        materialize(registers), ["sender", "register"], LOG_ORDER, old_value=F.col("new_value")
+    registers = (
+        _top_level_registers(controller_messages, exact_numbers=True)
+        .where("member_name IS NOT NULL")
+        .withColumns({"register": F.col("member_name"), "new_value": nodes.as_json(F.col("member"))})
+        .select("sender", "register", *LOG_ORDER, "new_value")
     )
+    paired = with_previous_in_order(registers, ["sender", "register"], LOG_ORDER, old_value=F.col("new_value"))
     return paired.where("NOT old_value <=> new_value").selectExpr(
         "msg_partition", "msg_offset", "register", "sender", "msg_timestamp AS changed_at", "old_value", "new_value"
     )

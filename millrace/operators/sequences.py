@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from millrace.execution import materialize
 from millrace.functions.times import floor_to
 
-BLOCK_ROWS = 2**18
+# A key of 10^11 rows leaves some 25 million seams, which one task gets through in a minute or two.
+BLOCK_ROWS = 2**12
 
 _BLOCK = "_block"
 _POSITION = "_position"
@@ -31,7 +32,7 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number all rows from 0, without gaps, in ``order``.
+    """Number all rows from 0, without gaps, in ``order``, which must leave no ties.
 
     Ranges of the whole order are balanced however the values are spread, even if most rows share a key and a
     timestamp. Their bounds come from a sample, so the sorted rows are materialised before anything relies on

@@ -5,7 +5,7 @@ A *row format* adds three columns to messages: ``verdict``, ``receivedtime`` and
 Formats don't shuffle, and work on streams as well as on tables.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from millrace.functions import nodes
 from millrace.functions.layouts import MEMBERS, NODE
 from millrace.functions.stored_form import has_heartbeat_length, stored_form
-from millrace.functions.times import utc_date
 from millrace.operators.devices import HUB_IP_MEMBER
 from millrace.operators.json_columns import compute_once
 from millrace.operators.messages import MESSAGE_KEY, has_member, is_heartbeat, is_heartbeat_node, parse, unreadable
-from millrace.routes import DEVICE_MAP, Route, topics_of
+from millrace.routes import DEVICE_MAP, Route
 
 REJECTIONS = ("null_value", "bad_json", "no_data", "not_object")
 HEARTBEAT = "heartbeat"
@@ -34,10 +33,8 @@ ROW_SCHEMA = (
 
 RowFormat = Callable[[DataFrame, Route], DataFrame]
 
-_HUB_IP = nodes.name_node(HUB_IP_MEMBER)
 
-
-def _rejection(wants_object: Column) -> Column:
+def rejection(wants_object: Column) -> Column:
     """For parsed messages: the first of ``REJECTIONS`` that fits, as a case expression that callers continue."""
     return unreadable().when(~has_member("data"), "no_data").when(wants_object & F.col("data").isNull(), "not_object")
 
@@ -47,7 +44,7 @@ def _entry(mac: Column, value: Column) -> Column:
 
 
 def _device_entries(data_members: Column, as_value: Callable[[Column], Column]) -> Column:
-    devices = F.filter(F.map_entries(data_members), lambda member: member["key"] != _HUB_IP)
+    devices = F.filter(F.map_entries(data_members), lambda member: member["key"] != nodes.name_node(HUB_IP_MEMBER))
     return F.transform(devices, lambda device: _entry(nodes.content(device["key"]), as_value(device["value"])))
 
 
@@ -64,7 +61,7 @@ def standard_format(messages: DataFrame, route: Route) -> DataFrame:
     else:
         layout, heartbeat, entries = NODE, is_heartbeat_node(data), F.array(_entry(F.lit(""), nodes.as_json(data)))
     parsed = parse(messages, data=layout, receivedtime=NODE, exact_numbers=True)
-    dropped_as = _rejection(F.lit(is_device_map)).when(heartbeat, HEARTBEAT)
+    dropped_as = rejection(F.lit(is_device_map)).when(heartbeat, HEARTBEAT)
     return _judge(parsed, dropped_as, nodes.as_text(F.col("receivedtime")), entries)
 
 
@@ -111,60 +108,3 @@ def outcomes(judged: DataFrame, *columns: str) -> DataFrame:
     originals = [F.when(is_rejected(), F.col(name)).alias(name) for name in ("msg_key", "msg_value")]
     stamps = ["msg_timestamp", "msg_timestamp_type"]
     return judged.select(*MESSAGE_KEY, *originals, *stamps, "verdict", "receivedtime", "entries", *columns)
-
-
-def _wants_device_map(routes: Sequence[Route]) -> Column:
-    return F.col("topic").isin(topics_of(routes, DEVICE_MAP))
-
-
-def row_count(data_members: Column, routes: Sequence[Route]) -> Column:
-    """For parsed messages: how many rows each would be stored as."""
-    devices = F.zeroifnull(F.array_size(F.array_remove(F.map_keys(data_members), _HUB_IP)))
-    count = F.when(is_heartbeat(data_members), 0).when(_wants_device_map(routes), devices)
-    return count.otherwise(has_member("data").cast("int")).cast("long")
-
-
-def rejected_messages(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Each message that can't be stored, once and unchanged, with the ``reason``."""
-    # Asking for a single member shows whether the data is an object, and lets the reader skip the rest.
-    parsed = parse(messages, data={HUB_IP_MEMBER: NODE})
-    judged = compute_once(parsed.where("data IS NULL"), reason=_rejection(_wants_device_map(routes)))
-    return judged.where("reason IS NOT NULL").select(*messages.columns, "reason").distinct()
-
-
-def mistaken_heartbeats(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """The messages with real data that the old loader's length test drops, and the rows lost with each."""
-    data, members = F.col("data"), F.col("members")
-    dropped = compute_once(parse(messages, data=NODE).where(has_heartbeat_length(data)), members=nodes.members(data))
-    return (
-        dropped.where(~is_heartbeat(members))
-        .select(*MESSAGE_KEY, stored_form(data).alias("stored_text"), row_count(members, routes).alias("lost_rows"))
-        .distinct()
-    )
-
-
-def sender_quality(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Per topic, sender and day: how many messages get each verdict. Messages without a key share a null sender."""
-    verdict = _rejection(_wants_device_map(routes)).when(is_heartbeat(F.col("data")), HEARTBEAT).otherwise(ACCEPTED)
-    day = utc_date(F.col("msg_timestamp")).alias("msg_day")
-    judged = parse(messages, data=MEMBERS).select(*MESSAGE_KEY, "sender", day, verdict.alias("verdict")).distinct()
-    return judged.groupBy("topic", "sender", "msg_day").agg(
-        *verdict_counts(F.col("verdict")), (F.count_if(is_rejected()) / F.count("*")).alias("rejected_share")
-    )
-
-
-def storage_tally(stored: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Per partition: what the written tables really hold, for checking a loader against its source."""
-    rows = stored.select(*MESSAGE_KEY, F.lit(True).alias("is_stored")).unionByName(
-        quarantined.select(*MESSAGE_KEY, F.lit(False).alias("is_stored"))
-    )
-    messages = rows.groupBy(*MESSAGE_KEY).agg(
-        F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("quarantined")
-    )
-    return messages.groupBy("topic", "msg_partition").agg(
-        F.sum("stored").alias("stored_rows"),
-        F.count_if(F.col("stored") > 0).alias("stored_messages"),
-        F.sum("quarantined").alias("quarantined"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes
-from millrace.functions.layouts import MEMBERS, NODE
+from millrace.functions.layouts import ANY_OBJECT, MEMBERS, NODE
 from millrace.functions.text import byte_length, utf8_text
 from millrace.functions.times import (
     HOUR,
@@ -20,10 +20,11 @@ from millrace.functions.times import (
     utc_date,
     valid_time,
 )
-from millrace.operators.messages import LOG_ORDER, MESSAGE_KEY, decode, each_once, parse
+from millrace.operators.audits import row_count
+from millrace.operators.json_columns import compute_once
+from millrace.operators.messages import LOG_ORDER, MESSAGE_KEY, decode, each_once, has_member, parse
 from millrace.operators.offsets import PARTITION_KEY
 from millrace.operators.sequences import numbered, with_greatest_before
-from millrace.operators.shapes import row_count
 from millrace.routes import Pace, Route
 
 _LATENESS_STEPS = {"late": 0, "over_5s": 5 * SECOND, "over_1m": MINUTE, "over_1h": HOUR}
@@ -32,17 +33,16 @@ _LATENESS_STEPS = {"late": 0, "over_5s": 5 * SECOND, "over_1m": MINUTE, "over_1h
 def poll_heads(messages: DataFrame, pace: Pace = Pace()) -> DataFrame:
     """Per topic and poll: the message with the lowest partition and offset, and how many others there were.
 
-    Messages are counted as bits in 64-offset words, which ignores redeliveries without a shuffle of their own.
+    Heads and counts are aggregated apart, so that a task shuffles one text per poll and only keys of the rest.
     """
-    slot = period_start(F.col("msg_timestamp"), pace.poll_ms * MILLISECOND).alias("slot_start")
-    words = messages.groupBy(slot, "topic", "msg_partition", F.shiftright("msg_offset", 6)).agg(
-        F.min_by(F.struct("msg_partition", "msg_offset", "msg_value"), "msg_offset").alias("head"),
-        F.expr("bit_count(bit_or(shiftleft(1L, int(msg_offset & 63))))").alias("messages"),
-    )
-    head = F.min_by("head", F.struct("head.msg_partition", "head.msg_offset"))
-    polls = words.groupBy("slot_start", "topic").agg(head.alias("head"), (F.sum("messages") - 1).alias("skipped"))
+    poll = ["slot_start", "topic"]
+    polled = messages.withColumn("slot_start", period_start(F.col("msg_timestamp"), pace.poll_ms * MILLISECOND))
+    heads = polled.groupBy(poll).agg(F.min(F.struct("msg_partition", "msg_offset", "msg_value")).alias("head"))
+    counts = polled.groupBy(poll).agg((F.count_distinct("msg_partition", "msg_offset") - 1).alias("skipped"))
     text = utf8_text(F.col("head.msg_value")).alias("message_text")
-    return polls.select("topic", "slot_start", "head.msg_partition", "head.msg_offset", text, "skipped")
+    return heads.join(counts.hint("shuffle_merge"), poll).select(
+        "topic", "slot_start", "head.msg_partition", "head.msg_offset", text, "skipped"
+    )
 
 
 def flush_loads(messages: DataFrame, routes: Sequence[Route], pace: Pace = Pace()) -> DataFrame:
@@ -131,27 +131,21 @@ def partition_loads(messages: DataFrame) -> DataFrame:
 def clock_offsets(messages: DataFrame) -> DataFrame:
     """Per sender and day: the exact median by which its receive times lead the broker's timestamps."""
     group = ["sender", "msg_day"]
+    parsed = parse(messages.where("msg_key IS NOT NULL"), data=ANY_OBJECT, receivedtime=NODE).where(has_member("data"))
     received = valid_time(nodes.content(F.col("receivedtime")))
     leads = (
-        parse(messages.where("msg_key IS NOT NULL"), data=NODE, receivedtime=NODE)
-        .where("data IS NOT NULL")
-        .select(
-            *MESSAGE_KEY,
-            "sender",
-            utc_date(F.col("msg_timestamp")).alias("msg_day"),
-            micros_between("msg_timestamp", received).alias("lead_us"),
-        )
+        compute_once(parsed, lead_us=micros_between("msg_timestamp", received))
         .where("lead_us IS NOT NULL")
+        .select(*MESSAGE_KEY, "sender", utc_date(F.col("msg_timestamp")).alias("msg_day"), "lead_us")
         .distinct()
-        .drop(*MESSAGE_KEY)
     )
-    in_line = numbered(leads, [*group, "lead_us"])
+    in_line = numbered(leads, [*group, "lead_us", *MESSAGE_KEY])
     middles = in_line.groupBy(group).agg(
         F.count("*").alias("messages"), F.expr("(min(position) + max(position)) DIV 2").alias("position")
     )
     median = F.col("lead_us")
     zone = floor_to(median + HOUR // 2, HOUR)
-    return middles.join(in_line.drop(*group), "position").select(
+    return middles.join(in_line.select("position", "lead_us"), "position").select(
         *group,
         "messages",
         median.alias("median_us"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.folders import workspace
 from millrace.functions.sensors import level, site
-from millrace.operators import machines, registers
+from millrace.operators import faults, machines, registers
 from millrace.operators.readings import readings
 from millrace.routes import CONTROLLER_TOPIC
 from millrace.sources.broker import retained_log
@@ -40,7 +40,7 @@ def plc_state_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plc_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each machine went into fault and came out again, from which times to repair and between faults follow."""
-    return machines.fault_episodes(read_messages(spark, data_dir, CONTROLLER_TOPIC))
+    return faults.fault_episodes(read_messages(spark, data_dir, CONTROLLER_TOPIC))
 
 
 def plc_hourly_output(spark: SparkSession, data_dir: str) -> DataFrame:

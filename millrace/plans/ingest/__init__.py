@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.folders import workspace
-from millrace.operators.messages import MESSAGE_KEY, each_once
+from millrace.operators.messages import MESSAGE_KEY
 from millrace.operators.shapes import ROW_COLUMNS, RowFormat, legacy_format, rows_to_store, standard_format
 from millrace.routes import CONTROLLER_ROUTE, HUB_ROUTE, STANDARD_ROUTES, Pace, Route, load_routes
 from millrace.sinks.database import DatabaseTarget
@@ -22,7 +22,8 @@ _DOCUMENT_COLUMNS = ("msg_partition", "msg_offset", "value", "receivedtime")
 
 
 def _rows_of(spark: SparkSession, data_dir: str, route: Route) -> DataFrame:
-    return rows_to_store(standard_format(each_once(read_messages(spark, data_dir, route.topic)), route))
+    judged = standard_format(read_messages(spark, data_dir, route.topic), route)
+    return rows_to_store(judged.select(*MESSAGE_KEY, "receivedtime", "entries").distinct())
 
 
 def _to_parquet(

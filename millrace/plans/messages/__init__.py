@@ -4,20 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.folders import workspace
 from millrace.jobs.replay import replay_quarantine
+from millrace.operators.audits import mistaken_heartbeats, rejected_messages, sender_quality
 from millrace.operators.messages import MESSAGE_KEY, describe_messages
-from millrace.operators.shapes import mistaken_heartbeats, rejected_messages, sender_quality
 from millrace.routes import CONTROLLER_TOPIC, HUB_ROUTE, HUB_TOPIC, STANDARD_ROUTES
 from millrace.sinks.quarantine import Quarantine
-from millrace.sinks.tables import SnapshotTable
+from millrace.sinks.tables import AppendTable
 from millrace.sinks.targets import ParquetTarget
 from millrace.sources.tables import read_messages
 
 
 def parsed_message_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode and classify every message into a table with a folder per topic and day."""
-    table = SnapshotTable(workspace(spark, out_dir) / "parsed_messages", partition_by=["topic", "msg_day"])
+    """Decode and classify every message into a table with a folder per topic and day, which outlives the log."""
+    described = describe_messages(read_messages(spark, data_dir), [HUB_TOPIC])
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in described.dtypes)
+    table = AppendTable(
+        workspace(spark, out_dir) / "parsed_messages",
+        schema,
+        partition_by=["topic", "msg_day"],
+        spread_by="hash(msg_partition, shiftright(msg_offset, 12))",
+    )
+    table.append_missing(described, MESSAGE_KEY)
     # A folder name can't tell empty text from null, and no topic is null.
-    return table.replace(describe_messages(read_messages(spark, data_dir), [HUB_TOPIC])).fillna({"topic": ""})
+    return table.read().fillna({"topic": ""})
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

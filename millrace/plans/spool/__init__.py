@@ -18,7 +18,7 @@ from millrace.streaming.spool import EnvelopeSpool
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "envelope_lines"), "line_no")
+    return spread(read_table(spark, data_dir, "envelope_lines"))
 
 
 def envelope_spool(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

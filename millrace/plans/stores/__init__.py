@@ -50,8 +50,7 @@ def store_typed_export(
 ) -> DataFrame:
     """Export the JSON texts of the table ``ble_store``, from files or from a ``database``, as typed columns."""
     stored = database.read_table("ble_store") if database else read_table(spark, data_dir, "ble_store")
-    typed = typed_device_rows(spread(stored, "mbr_no"))
-    return SnapshotTable(workspace(spark, out_dir) / "typed_devices").replace(typed)
+    return SnapshotTable(workspace(spark, out_dir) / "typed_devices").replace(typed_device_rows(spread(stored)))
 
 
 def store_loss_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,34 +14,38 @@ from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
 
+_SHARES_PER_FOLDER = 8
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
-def _stage(rows: DataFrame, table: Folder, partition_by: Sequence[str], file_format: str) -> Folder:
+def _stage(rows: DataFrame, table: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Folder:
     staged = table / f"_staging/{uuid.uuid4().hex}"
-    if partition_by:
-        # Few files per folder, while adaptive execution still splits a folder that holds most of the rows.
-        rows = rows.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).format(file_format).save(staged.path)
     return staged
 
 
-def publish(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+def publish(rows: DataFrame, folder: Folder) -> None:
     """Make ``rows`` appear all at once as ``folder``, unless that exists."""
     if not folder.exists():
-        _stage(rows, folder.parent, partition_by, "parquet").move_to(folder)
+        _stage(rows, folder.parent).move_to(folder)
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows, laid out as ``[<partition folders>/]part=<name>/``."""
+    """A table that only grows, laid out as ``[<partition folders>/]part=<name>/``.
+
+    The rows of a partition folder are gathered into a few tasks by the SQL expression ``spread_by``. So a folder
+    gets few files, and one that holds most of the rows is still no single task's work.
+    """
 
     folder: Folder
     schema: str
     partition_by: Sequence[str] = ()
+    spread_by: str = "0"
     file_format: str = "parquet"
 
     def read(self) -> DataFrame:
@@ -59,7 +63,12 @@ class AppendTable:
         name = f"part={part}"
         if (self.folder / name).exists():
             return
-        staged = _stage(rows.select(self.columns), self.folder, self.partition_by, self.file_format)
+        rows = rows.select(self.columns)
+        if self.partition_by:
+            # Adaptive execution splits these shares further wherever one is still large.
+            share = F.expr(f"pmod({self.spread_by}, {_SHARES_PER_FOLDER})")
+            rows = rows.withColumn("_share", share).hint("rebalance", *self.partition_by, "_share").drop("_share")
+        staged = _stage(rows, self.folder, self.partition_by, self.file_format)
         moves = [(staged, self.folder)]
         for column in self.partition_by:
             moves = [(old / value, new / value) for old, new in moves for value in old.children(f"{column}=")]
@@ -77,7 +86,6 @@ class SnapshotTable:
     """A table that is replaced as a whole, laid out as ``version=<n>/``. The highest version counts."""
 
     folder: Folder
-    partition_by: Sequence[str] = ()
 
     def version(self) -> int:
         """The current version, or 0 if the table was never written."""
@@ -89,5 +97,5 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the next version, and return them as read back from it."""
         version = self.folder / f"version={self.version() + 1}"
-        publish(rows, version, self.partition_by)
-        return self.folder.spark.read.schema(rows.schema).parquet(version.path).select(rows.columns)
+        publish(rows, version)
+        return self.folder.spark.read.schema(rows.schema).parquet(version.path)

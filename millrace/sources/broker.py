@@ -79,7 +79,7 @@ class LogSource:
         if self.log.is_file():
             splits = spark.read.schema(MESSAGE_SCHEMA).parquet(path).rdd.getNumPartitions()
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            messages = spread(reader.parquet(f"{path[:-1]}[{path[-1]}]"), "msg_offset", "msg_partition", splits=splits)
+            messages = spread(reader.parquet(f"{path[:-1]}[{path[-1]}]"), splits)
         else:
             messages = reader.parquet(path)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages

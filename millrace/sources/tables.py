@@ -35,10 +35,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """The broker's retained log, for ``topics`` or for all. A message can stand in it several times."""
-    messages = spread(read_table(spark, data_dir, "broker_messages"), "msg_offset", "msg_partition")
+    messages = spread(read_table(spark, data_dir, "broker_messages"))
     return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
 def read_datalists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each hold a list of sensor readings."""
-    return spread(read_table(spark, data_dir, "datalist_records"), "record_id")
+    return spread(read_table(spark, data_dir, "datalist_records"))

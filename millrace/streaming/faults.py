@@ -7,7 +7,8 @@ from millrace.folders import Folder
 from millrace.functions.layouts import NODE
 from millrace.functions.times import MINUTE, floor_to
 from millrace.operators.devices import sightings, with_levels
-from millrace.operators.machines import FAULT, fault_context, state_reports, with_site
+from millrace.operators.faults import fault_context
+from millrace.operators.machines import FAULT, state_reports, with_site
 from millrace.operators.messages import MESSAGE_KEY
 from millrace.routes import CONTROLLER_TOPIC, HUB_TOPIC
 from millrace.streaming.job import Batch

@@ -32,6 +32,7 @@ _STREAM_SETTINGS = {
     # A batch is cached for seconds only, which doesn't repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 _CHECK_SECONDS = 0.02
 _DECLINED = "the job is stopping and leaves this batch to its next start"
 
@@ -61,6 +62,7 @@ class StreamJob(ABC):
 
     topics: Sequence[str] = ()
     output_mode = "append"
+    required_settings: Mapping[str, str] = {}
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
@@ -97,7 +99,7 @@ class RunningJob:
         self._writing = threading.Lock()
         trigger = {"processingTime": f"{pace.poll_ms} milliseconds"} if pace else {"availableNow": True}
         writer = rows.writeStream.outputMode(job.output_mode).foreachBatch(self._run_batch).trigger(**trigger)
-        with _defaults(rows.sparkSession, _STREAM_SETTINGS):
+        with _settings_for(job, rows.sparkSession):
             self.query = writer.start(checkpointLocation=checkpoint.path)
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
@@ -159,12 +161,14 @@ def _job_id(checkpoint: Folder) -> str:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+def _settings_for(job: StreamJob, spark: SparkSession) -> Iterator[None]:
+    """Give the session the job's settings for as long as it takes to start the stream."""
+    with _SETTINGS_LOCK, ExitStack() as restore:
+        unset = {name: value for name, value in _STREAM_SETTINGS.items() if spark.conf.get(name, None) is None}
+        for name, value in {**unset, **job.required_settings}.items():
+            if (chosen := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, chosen)
+            spark.conf.set(name, value)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -37,6 +37,9 @@ class _UpsertedAggregate(StreamJob):
 class LatestMessages(_UpsertedAggregate):
     """The newest message of each topic, whatever it holds, so that an operator can see that data is arriving."""
 
+    # Spark opens a state store for every shuffle partition, and this state is a single row per topic.
+    required_settings = {"spark.sql.shuffle.partitions": "4"}
+
     def __init__(self, folder: Folder) -> None:
         schema = (
             "topic string, msg_partition int, msg_offset bigint, msg_timestamp timestamp, sender string, "

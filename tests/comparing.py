@@ -1,8 +1,6 @@
 """Compare results regardless of row order, time zone labels and the last digits of doubles."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -27,10 +25,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The physical plan as text. Capturing what ``explain`` prints would not be safe across threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run each plan once, on few rows, which never repays the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Half an hour off UTC, so that any use of the session's zone shows in hours and days.
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -46,3 +49,27 @@ def data_dir(request) -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture(scope="session")
+def background():
+    threads = ThreadPoolExecutor(6)
+    yield threads, {}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, background):
+    """Runs ``check(session, **parameters)`` for all selected cases of a test at once, and waits for this case.
+
+    Small jobs spend most of their time being planned, which keeps only one core busy.
+    """
+    threads, started = background
+
+    def run(check) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                started[case.nodeid] = threads.submit(check, spark.newSession(), **case.callspec.params)
+        started[request.node.nodeid].result()
+
+    return run

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.execution import run_together
-from millrace.operators.shapes import rows_to_store, standard_format, storage_tally
+from millrace.operators.audits import storage_tally
+from millrace.operators.shapes import rows_to_store, standard_format
 from millrace.routes import CONTROLLER_ROUTE, HUB_ROUTE, Pace, Route, load_routes
 from millrace.sinks.tables import AppendTable
 from millrace.sinks.targets import ParquetTarget

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.folders import workspace
 from millrace.operators.envelopes import with_message_key
 from millrace.plans import monitors, spool
 from millrace.plans.statements import duckdb_sql
@@ -39,31 +40,46 @@ def log(spark, tmp_path):
     return GrowingLog(spark, tmp_path / "log")
 
 
-@pytest.mark.parametrize("job_type", STATED_BY)
-def test_late_rows_copies_and_a_crash_change_nothing(job_type, folder, log, odd_dir):
-    class CrashesAfterWriting(job_type):
+def _crashing_after_its_second_write(job_type):
+    class Crashing(job_type):
         def write_batch(self, rows, batch):
             super().write_batch(rows, batch)
             if batch.number == 1:
                 raise OSError("power cut")
 
+    return Crashing
+
+
+@pytest.mark.parametrize("job_type", STATED_BY)
+def test_late_rows_copies_and_a_crash_change_nothing(side_by_side, tmp_path_factory, odd_dir, job_type):
     in_time_order = sorted(odd_plant.messages(), key=lambda row: row.msg_timestamp)
     punctual = [row for place, row in enumerate(in_time_order) if place % 9]
-    log.deliver(*punctual[:300])
-    log.deliver(*punctual[280:])
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        CrashesAfterWriting(folder).catch_up(log.source)
-    log.deliver(*in_time_order[::9], *punctual[::20])
-    result = job_type(folder).catch_up(log.source).read()
-    result = with_message_key(result) if job_type is EnvelopeSpool else result
-    assert_matches_sql(result, duckdb_sql(STATED_BY[job_type]), odd_dir)
+
+    def check(spark, job_type):
+        folder, log = workspace(spark, None), GrowingLog(spark, tmp_path_factory.mktemp(job_type.__name__) / "log")
+        log.deliver(*punctual[:300])
+        log.deliver(*punctual[280:])
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            _crashing_after_its_second_write(job_type)(folder).catch_up(log.source)
+        log.deliver(*in_time_order[::9], *punctual[::20])
+        result = job_type(folder).catch_up(log.source).read()
+        result = with_message_key(result) if job_type is EnvelopeSpool else result
+        assert_matches_sql(result, duckdb_sql(STATED_BY[job_type]), odd_dir)
+
+    side_by_side(check)
+
+
+def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, folder, log):
+    before = spark.conf.getAll
+    LatestMessages(folder).catch_up(log.source)
+    assert spark.conf.getAll == before
 
 
 def test_the_latest_message_can_be_read_while_the_stream_runs(folder, log):
     with stopping([LatestMessages(folder).start(log.source, Pace(flush_ms=0))]) as (running,):
         for offset, seconds, latest in [(1, 10, "1"), (2, 5, "1"), (3, 10, "3")]:
             log.deliver(message(offset, str(offset), seconds=seconds))
-            while running.query.lastProgress is None or not (folder / f"checkpoint/commits/{offset - 1}").exists():
+            while not (folder / f"checkpoint/commits/{offset - 1}").exists():
                 assert not running.wait(0.1)
             assert rows_of(LatestMessages(folder).read().select("message_text")) == [(latest,)]
 

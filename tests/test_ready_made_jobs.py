@@ -2,62 +2,44 @@
 
 import inspect
 import re
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
 
 import pytest
-from pyspark.sql import DataFrame
 
 from millrace.plans.catalogue import ready_made_jobs
 from millrace.plans.statements import duckdb_sql, has_sql
 from tests.building import write_tables
-from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
-JOBS = ready_made_jobs()
+JOBS = ready_made_jobs().values()
 
+# Operators that pair all rows, run Python in tasks, or move all rows to one task.
+_DOES_NOT_SCALE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|SinglePartition")
 
-class Outcome(NamedTuple):
-    result: DataFrame
-    rows: list[tuple]
-    expected: tuple[list[str], list[tuple]] | None
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("job", list(filter(has_sql, JOBS)))
+def test_job_gives_what_its_sql_states(side_by_side, sample_dir, odd_dir, job, tables):
+    def check(spark, job, tables):
+        data_dir = odd_dir if tables == "odd" else sample_dir
+        result = job(spark, data_dir)
+        columns, rows = run_sql(duckdb_sql(job), data_dir)
+        assert result.columns == columns
+        assert_same_rows(result, rows)
+        assert rows or tables == "sample", "the odd plant should give every job something to find"
+        assert not _DOES_NOT_SCALE.search(plan_of(result))
 
-def _run(spark, name: str, data_dir: str) -> Outcome:
-    job = JOBS[name]
-    result = job(spark.newSession(), data_dir)
-    expected = run_sql(duckdb_sql(job), data_dir) if has_sql(job) else None
-    return Outcome(result, rows_of(result), expected)
+    side_by_side(check)
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, sample_dir, odd_dir, tmp_path_factory):
-    """The selected cases run side by side, as small jobs spend most of their time being planned."""
-    data_dirs = {"sample": sample_dir, "odd": odd_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    threads = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["tables"]): threads.submit(_run, spark, case["name"], data_dirs[case["tables"]])
-        for case in cases
-    }
-    threads.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_sql(job)])
-def test_job_gives_what_its_sql_states(outcomes, name, tables):
-    outcome = outcomes[name, tables].result()
-    columns, rows = outcome.expected
-    assert outcome.result.columns == columns
-    assert_same_rows(outcome.rows, rows)
-    assert rows or tables == "sample", "the odd plant should give every job something to find"
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|SinglePartition", plan_of(outcome.result))
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(outcomes, name, tables):
-    assert outcomes[name, tables].result().rows == []
+@pytest.mark.parametrize("job", JOBS)
+def test_job_accepts_empty_tables(side_by_side, empty_dir, job):
+    side_by_side(lambda spark, job: assert_same_rows(job(spark, empty_dir), []))
 
 
 def test_every_job_says_what_it_does():
-    assert [name for name, job in JOBS.items() if not inspect.getdoc(job)] == []
+    assert [job for job in JOBS if not inspect.getdoc(job)] == []

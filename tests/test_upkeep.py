@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from millrace.folders import workspace
 from millrace.plans import messages, readings, spool, stores
 from millrace.plans.statements import duckdb_sql
 from millrace.sinks.quarantine import Quarantine
@@ -27,9 +28,13 @@ WRITING_JOBS = [
 
 
 @pytest.mark.parametrize("job", WRITING_JOBS)
-def test_a_second_run_changes_nothing(spark, odd_dir, folder, job):
-    job(spark, odd_dir, folder.path)
-    assert_matches_sql(job(spark, odd_dir, folder.path), duckdb_sql(job), odd_dir)
+def test_a_second_run_changes_nothing(side_by_side, odd_dir, job):
+    def check(spark, job):
+        out_dir = workspace(spark, None).path
+        job(spark, odd_dir, out_dir)
+        assert_matches_sql(job(spark, odd_dir, out_dir), duckdb_sql(job), odd_dir)
+
+    side_by_side(check)
 
 
 def test_backfilled_rows_get_new_keys_above_the_old_ones(spark, tmp_path, folder):

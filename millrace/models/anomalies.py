@@ -40,7 +40,7 @@ def anomaly_scores(readings: DataFrame, min_readings: int = 20, ridge: float = 1
     """
     values = [sensors.channel(F.col("payload"), place).alias(f"x{i}") for i, place in enumerate(CHANNELS)]
     points = materialize(readings.select(*READING_KEY, *values).dropna())
-    scored = Lookup(_fit(points, ridge), ["address"]).join_to(points, "reading_time")
+    scored = Lookup(_fit(points, ridge), ["address"]).join_to(points)
     # Forward substitution gives the deviation in units in which the channels are independent.
     for i in range(_SIZE):
         scored = scored.withColumn(f"z{i}", F.expr(f"{_minus_products(f'x{i} - m{i}', f'l{i}', 'z', i)} / l{i}{i}"))

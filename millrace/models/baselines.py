@@ -47,8 +47,8 @@ class Clipping:
         if busy.is_empty:
             clipped = self._clip_in_arrays(levels)
         else:
-            ordinary = busy.join_to(levels, "reading_time", "left_anti")
-            spread = materialize(busy.join_to(levels, "reading_time", "left_semi"))
+            ordinary = busy.join_to(levels, "left_anti")
+            spread = materialize(busy.join_to(levels, "left_semi"))
             clipped = self._clip_in_arrays(ordinary).unionByName(self._clip_in_passes(spread, busy.facts))
         upper_limit = F.col("mean") + self.deviations * F.col("deviation")
         return clipped.select(*_RESULT[:4], F.col("mean").alias("baseline"), upper_limit.alias("upper_limit"))
@@ -76,7 +76,7 @@ class Clipping:
         state = Lookup(sensors.withColumns(start), ["address"])
         mean, reach = F.avg("level"), self._reach(F.stddev_pop("level"))
         for clippings in range(self.max_rounds + 1):
-            kept = state.join_to(levels, "reading_time").where("level BETWEEN low AND high")
+            kept = state.join_to(levels).where("level BETWEEN low AND high")
             measured = kept.groupBy("address", "samples").agg(
                 F.count("*").alias("kept"),
                 F.expr("first(rounds) + int(count(*) < first(kept))").alias("rounds"),

@@ -1,6 +1,6 @@
 """Joins of many rows to one row per key that stay balanced when a single key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from millrace.execution import materialize
 
 BROADCAST_BYTES = 64 * 2**20
+SHARE_ROWS = 10_000_000
 
 _SALT = "_salt"
+_SHARES = "_shares"
 _GROUP_SALTS = 1024
-_LOOKUP_SALTS = 64
+_BLIND_SHARES = 64
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -28,27 +30,46 @@ def measured_bytes(rows: DataFrame) -> int:
 class Lookup:
     """A table with one row per key, computed and measured once, and ready to be joined to far larger ones.
 
-    It is broadcast if it proves to be small. Otherwise each key's rows are spread over salted copies of its row.
+    It is broadcast if it proves to be small. Otherwise the join shuffles, and a key with more than ``share_rows``
+    rows is cut into shares of about that size, each with a copy of the key's facts.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> None:
+    def __init__(
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        broadcast_bytes: int = BROADCAST_BYTES,
+        share_rows: int = SHARE_ROWS,
+    ) -> None:
         self.facts = materialize(facts)
         self._keys = list(keys)
         self._bytes = measured_bytes(self.facts)
         self._is_small = self._bytes <= broadcast_bytes
+        self._share_rows = share_rows
 
     @property
     def is_empty(self) -> bool:
         return self._bytes == 0
 
-    def join_to(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """``rows`` joined to the facts. ``spread_by`` names a column that varies among the rows of a key."""
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows`` joined to the facts. If these are large, the keys of ``rows`` are read once more to count them."""
         if self._is_small:
             return rows.join(F.broadcast(self.facts), self._keys, how)
-        copies = self.facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(_LOOKUP_SALTS)))
+        with_shares = self._share_counter(rows)
+        salted = with_shares(rows).withColumn(_SALT, F.pmod(F.spark_partition_id(), _SHARES)).drop(_SHARES)
+        copies = with_shares(self.facts).withColumn(_SALT, F.expr(f"explode(sequence(0, {_SHARES} - 1))")).drop(_SHARES)
         return salted.join(copies.hint("shuffle_merge"), [*self._keys, _SALT], how).drop(_SALT)
 
+    def _share_counter(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds to either side of the join the number of shares that each key has."""
+        if not rows.isStreaming:
+            shares = F.ceil(F.count("*") / self._share_rows).cast("int").alias(_SHARES)
+            hot = Lookup(rows.groupBy(self._keys).agg(shares).where(F.col(_SHARES) > 1), self._keys)
+            if hot._is_small:
+                return lambda side: hot.join_to(side, "left").fillna({_SHARES: 1})
+        # A stream can't be counted in advance. There, and where too many keys are hot to list, all keys are cut.
+        return lambda side: side.withColumn(_SHARES, F.lit(_BLIND_SHARES))
+
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: Column, **aggregates: Column) -> DataFrame:
     """Add aggregates of its whole group to each row, as a window over ``keys`` would, but in many tasks.

@@ -25,7 +25,7 @@ class SavedOffsets:
         self._saved = Lookup(saved, PARTITION_KEY)
 
     def _with_pending_flag(self, messages: DataFrame) -> DataFrame:
-        joined = self._saved.join_to(messages, "msg_offset", "left")
+        joined = self._saved.join_to(messages, "left")
         return joined.selectExpr(*messages.columns, "coalesce(msg_offset >= saved_offset, true) AS is_pending")
 
     def pending(self, messages: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from millrace.execution import materialize
 from millrace.functions.times import floor_to
 
+# Columns, each with an aggregate that can be applied to its own results, such as F.min, F.max or F.sum.
+Measures = Mapping[str, Callable[[str], Column]]
+
 # A key of 10^11 rows leaves some 25 million seams, which one task gets through in a minute or two.
 BLOCK_ROWS = 2**12
 
@@ -31,15 +34,23 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number all rows from 0, without gaps, in ``order``, which must leave no ties.
+def _in_line(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a number that rises with ``order``, which must leave no ties, and jumps from one task's range to the next.
 
     Ranges of the whole order are balanced however the values are spread, even if most rows share a key and a
-    timestamp. Their bounds come from a sample, so the sorted rows are materialised before anything relies on
-    them. One count per range is fetched, and there are at most ``spark.sql.shuffle.partitions`` ranges.
+    timestamp. A retried task sorts the same range and gives the same numbers. But the bounds are sampled anew for
+    every action, so the result must be used in only one.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    return in_order.withColumn(name, F.monotonically_increasing_id())
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number all rows from 0, without gaps, in ``order``, which must leave no ties.
+
+    One count per sorted range is fetched, and there are at most ``spark.sql.shuffle.partitions`` ranges.
+    """
+    placed = materialize(_in_line(rows, order, name))
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     starts = list(accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=0))
@@ -89,41 +100,32 @@ def with_greatest_before(
     return blocked.join(carried, [*keys, _BLOCK]).withColumns(greatest)
 
 
-def runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    block: int,
-    value: str,
-    measures: Mapping[str, Callable[[str], Column]],
-) -> DataFrame:
-    """One row per longest stretch of a key's rows that agree in column ``value``; a null there continues a run.
+def _totals(value: str, measures: Measures) -> list[Column]:
+    return [F.any_value(value, True).alias(value), *[total(name).alias(name) for name, total in measures.items()]]
 
-    Gives the keys, ``run_no`` from 1, ``is_last``, the value and the ``measures``. Each of these names a column
-    and an aggregate that can be applied to its own results, such as ``F.min``, ``F.max`` or ``F.sum``.
-    """
-    current = F.col(value)
-    totals = [F.any_value(value, True).alias(value), *[total(name).alias(name) for name, total in measures.items()]]
 
+def _pieces(blocked: DataFrame, keys: Sequence[str], value: str, measures: Measures) -> DataFrame:
+    """The runs inside each block, numbered as ``_piece`` from 1. Rows before the block's first value are piece 0."""
+    current = F.col(value)
     in_block = Window.partitionBy(_BLOCK, *keys).orderBy(_POSITION)
     starts_piece = current.isNotNull() & ~current.eqNullSafe(F.last(current, True).over(_before(in_block)))
-    pieces = (
-        rows.withColumns({_POSITION: position, _BLOCK: floor_to(position, block)})
-        .withColumn("_starts", starts_piece.cast("int"))
+    return (
+        blocked.withColumn("_starts", starts_piece.cast("int"))
         .withColumn("_piece", F.sum("_starts").over(_so_far(in_block)))
         .groupBy(_BLOCK, *keys, "_piece")
-        .agg(*totals)
+        .agg(*_totals(value, measures))
     )
-    pieces = materialize(pieces)
 
-    # A block's first piece is no new run if it has the value that the blocks before it ended with.
+
+def _seams(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per block: whether its first piece ``_continues`` the last run before it, and how many runs there are."""
     blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
     continues = F.coalesce(F.col("_first") == F.last("_last", True).over(_before(blocks)), F.lit(False))
     new_runs = F.sum(F.col("_pieces") - F.col("_continues"))
-    seams = (
+    return (
         pieces.groupBy(_BLOCK, *keys)
         .agg(
-            F.max(F.when(F.col("_piece") == 1, current)).alias("_first"),
+            F.max(F.when(F.col("_piece") == 1, F.col(value))).alias("_first"),
             F.max_by(value, "_piece").alias("_last"),
             F.max("_piece").alias("_pieces"),
         )
@@ -136,24 +138,43 @@ def runs(
             new_runs.over(Window.partitionBy(*keys)).alias("_all_runs"),
         )
     )
+
+
+def runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    block: int,
+    value: str,
+    measures: Measures,
+    having: Column | None = None,
+) -> DataFrame:
+    """One row per longest stretch of a key's rows that agree in column ``value``; a null there continues a run.
+
+    Gives the keys, ``run_no`` from 1, ``is_last``, the value and the ``measures``. Only the runs that meet the
+    condition ``having`` are returned, and most others are dropped before the blocks are put together.
+    """
+    blocked = rows.withColumns({_POSITION: position, _BLOCK: floor_to(position, block)})
+    pieces = _pieces(blocked, keys, value, measures)
+    if having is not None:
+        piece = F.col("_piece")
+        may_go_on = (piece <= 1) | (piece == F.max(piece).over(Window.partitionBy(_BLOCK, *keys)))
+        pieces = pieces.withColumn("_is_needed", may_go_on | having).where("_is_needed")
+    pieces = materialize(pieces)
     run_no = F.expr("_runs_before + greatest(_piece - _continues, 0)")
-    return (
-        pieces.join(seams, [_BLOCK, *keys])
+    whole = (
+        pieces.join(_seams(pieces, keys, value), [_BLOCK, *keys])
         .where(run_no > 0)
         .groupBy(run_no.alias("run_no"), *keys, (run_no == F.col("_all_runs")).alias("is_last"))
-        .agg(*totals)
+        .agg(*_totals(value, measures))
     )
+    return whole if having is None else whole.where(having)
 
 
 def runs_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    measures: Mapping[str, Callable[[str], Column]],
-    block: int = BLOCK_ROWS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, measures: Measures, block: int = BLOCK_ROWS
 ) -> DataFrame:
     """``runs`` in any ``order``. Adds that order's values, as structs, at the ``start`` and ``next_start``."""
-    in_line = numbered(rows, [*keys, *order], "_line").withColumn("start", F.struct(*order))
+    in_line = _in_line(rows, [*keys, *order], "_line").withColumn("start", F.struct(*order))
     found = runs(in_line, keys, F.col("_line"), block, value, {"start": F.min, **measures})
     return with_previous(found, keys, -F.col("run_no"), 1, block, next_start=F.col("start"))

@@ -153,5 +153,6 @@ def stuck_runs(readings: DataFrame, min_readings: int = 5) -> DataFrame:
         F.lit(1).alias("readings"),
     )
     measures = {"started_at": F.min, "ended_at": F.max, "readings": F.sum}
-    found = runs(comparable, _SENSOR, F.unix_micros("started_at"), _TIME_BLOCK, "payload", measures)
-    return found.where(F.col("readings") >= min_readings).selectExpr("address", *measures, "is_last AS ongoing")
+    is_long = F.col("readings") >= min_readings
+    found = runs(comparable, _SENSOR, F.unix_micros("started_at"), _TIME_BLOCK, "payload", measures, having=is_long)
+    return found.selectExpr("address", *measures, "is_last AS ongoing")

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
+from millrace.execution import materialize, spread
 from millrace.functions.sensors import level, site
 from millrace.models.anomalies import anomaly_scores
 from millrace.models.baselines import Clipping
@@ -47,4 +47,4 @@ def machine_state_classifier(spark: SparkSession, data_dir: str, training_end: d
 
 def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's battery drain over the stored history, and the days until it is empty."""
-    return forecast(stored_charges(read_table(spark, data_dir, "ble_store")))
+    return forecast(stored_charges(spread(read_table(spark, data_dir, "ble_store"))))

@@ -66,7 +66,7 @@ class VibrationAlarms(EachOnceJob):
     def _revise(self, new: DataFrame, batch_number: int) -> None:
         place = F.struct(*_ORDER)
         earliest = Lookup(new.groupBy("address").agg(F.min(place).alias("earliest")), ["address"])
-        written = earliest.join_to(self._alarms.before(batch_number), "alarm_no")
+        written = earliest.join_to(self._alarms.before(batch_number))
         is_settled = F.expr("coalesce(next_start < earliest, false)")
         is_carried = ~is_settled & F.expr("last < earliest")
         is_disturbed = ~is_settled & F.expr("start < earliest AND earliest < last")
@@ -82,10 +82,10 @@ class VibrationAlarms(EachOnceJob):
         )
         horizon = resume.facts.agg(F.min("resume_at.moment")).first()[0]
         recent = self._samples.before(batch_number + 1).where(F.col("moment") >= F.lit(horizon))
-        replayed = resume.join_to(recent, "msg_offset").where(place >= F.col("resume_at"))
+        replayed = resume.join_to(recent).where(place >= F.col("resume_at"))
         carried = written.where(is_carried).select("address", "start.*", "level", "samples", "last")
 
-        found = resume.join_to(self._find_alarms(_as_steps(replayed).unionByName(carried)), "alarm_no")
+        found = resume.join_to(self._find_alarms(_as_steps(replayed).unionByName(carried)))
         renumbered = found.withColumn("alarm_no", F.expr("alarm_no + settled"))
         self._alarms.upsert(batch_number, renumbered, replacing=written.where(~is_settled))
 

@@ -15,9 +15,11 @@ from millrace.operators.sequences import (
     with_previous,
     with_previous_in_order,
 )
-from tests.building import frame
+from tests.building import GrowingLog, frame, message
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
+SCHEMA = "key string, place bigint, value int"
+
 _RNG = random.Random(4)
 ROWS = sorted(
     (_RNG.choice(["hot", "hot", "hot", "b", "c"]), place, _RNG.choice([1, 1, 1, 2, 3, None]))
@@ -25,21 +27,31 @@ ROWS = sorted(
 )
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
-    return frame(spark, "key string, place bigint, value int", ROWS).repartition(5)
+@pytest.fixture
+def rows(uncoalesced):
+    return frame(uncoalesced, SCHEMA, ROWS).repartition(5)
 
 
 def _earlier(key: str, place: int) -> list[tuple]:
     return [row for row in ROWS if row[0] == key and row[1] < place]
 
 
-def test_rows_are_numbered_without_gaps_across_tasks(spark):
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that keeps small shuffle partitions apart, as it would large ones."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    in_line = numbered(frame(session, "key string, place bigint, value int", ROWS).repartition(5), ["key", "place"])
+    return session
+
+
+def _largest_task(result) -> int:
+    return max(size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count()))
+
+
+def test_rows_are_numbered_without_gaps_across_tasks(uncoalesced):
+    in_line = numbered(frame(uncoalesced, SCHEMA, ROWS).repartition(5), ["key", "place"])
     assert_same_rows(in_line, [(*row, number) for number, row in enumerate(ROWS)])
-    assert max(size for _, size in rows_of(in_line.groupBy(F.spark_partition_id()).count())) < len(ROWS) / 4
+    assert _largest_task(in_line) < len(ROWS) / 4
 
 
 def test_the_previous_row_counts_within_reach_only(rows):
@@ -79,11 +91,29 @@ def test_runs_are_joined_across_blocks(rows, block):
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, rows, broadcast_bytes):
     lookup = Lookup(frame(spark, "key string, fact int", [("hot", 1), ("c", 3)]), ["key"], broadcast_bytes)
-    joined = lookup.join_to(rows, "place", "left")
-    assert ("BroadcastHashJoin" in plan_of(joined)) == (broadcast_bytes > 0)
+    joined = lookup.join_to(rows, "left")
+    assert ("SortMergeJoin" in plan_of(joined)) == (broadcast_bytes == 0)
     assert_same_rows(joined, [(*row, {"hot": 1, "c": 3}.get(row[0])) for row in ROWS])
 
 
+def test_a_large_lookup_spreads_even_identical_rows_over_tasks(uncoalesced):
+    facts = frame(uncoalesced, "key int, fact int", [(0, 5), (1, 6)])
+    copies = uncoalesced.range(0, 4000, 1, 40).selectExpr("int(id = 0) AS key")
+    joined = Lookup(facts, ["key"], broadcast_bytes=0, share_rows=100).join_to(copies)
+    assert_same_rows(joined.groupBy("key", "fact").count(), [(0, 5, 3999), (1, 6, 1)])
+    assert _largest_task(joined) < 4000 / 3
+
+
+def test_a_large_lookup_can_be_joined_to_a_stream(spark, tmp_path):
+    log = GrowingLog(spark, tmp_path / "log")
+    log.deliver(message(1, None), message(2, None, partition=1))
+    lookup = Lookup(frame(spark, "msg_partition int, fact int", [(1, 6)]), ["msg_partition"], broadcast_bytes=0)
+    joined = lookup.join_to(log.source.stream(), "left").select("msg_offset", "fact")
+    writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.start(str(tmp_path / "joined")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "joined")), [(1, None), (2, 6)])
+
+
 def test_group_values_reach_every_row_once(rows):
     found = with_group_values(rows, ["key"], F.col("place"), size=F.count("*"))
     assert_same_rows(found, [(*row, sum(other[0] == row[0] for other in ROWS)) for row in ROWS])

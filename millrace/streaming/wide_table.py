@@ -107,9 +107,15 @@ class RegisterTable(EachOnceJob):
         with cached(new.select(*_FIXED, _cells(F.col("data")).alias("cells"))) as flat:
             columns = self._widen(flat, batch.number)
             typed = {column.file_name: F.col("cells")[column.cell_key].cast(column.value_type) for column in columns}
-            others = F.map_filter("cells", lambda key, _: ~key.isin([column.cell_key for column in columns]))
-            overflow = F.nullif(F.to_json(others), F.lit("{}"))
-            self._files(columns).append(flat.withColumns({**typed, _OVERFLOW: overflow}), batch.name)
+            typed[_OVERFLOW] = self._overflow(columns)
+            self._files(columns).append(flat.withColumns(typed), batch.name)
+
+    def _overflow(self, columns: Sequence[StoredColumn]) -> Column:
+        """The cells that have no column, as JSON. There can be some only once the table is full."""
+        if len(columns) < self._max_columns:
+            return F.lit(None).cast("string")
+        others = F.map_filter("cells", lambda key, _: ~key.isin([column.cell_key for column in columns]))
+        return F.nullif(F.to_json(others), F.lit("{}"))
 
     def _widen(self, flat: DataFrame, batch_number: int) -> list[StoredColumn]:
         known = self._columns(self._catalogue.before(batch_number))

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from pathlib import Path
 
 import pytest
 
@@ -41,5 +42,6 @@ def test_job_accepts_empty_tables(side_by_side, empty_dir, job):
     side_by_side(lambda spark, job: assert_same_rows(job(spark, empty_dir), []))
 
 
-def test_every_job_says_what_it_does():
-    assert [job for job in JOBS if not inspect.getdoc(job)] == []
+def test_the_documentation_describes_every_job():
+    described = (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8")
+    assert [job for job in JOBS if inspect.getdoc(job).splitlines()[0] not in described] == []

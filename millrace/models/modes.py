@@ -5,9 +5,9 @@ same readings always give the same modes, and Lloyd's steps can only improve on
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions import sensors
@@ -31,17 +31,19 @@ def _with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     return measured.withColumn("mode_no", F.expr("int(array_position(distances, squared) - 1)"))
 
 
-def _clusters(assigned: DataFrame, *more) -> list[Row]:
+def _clusters(assigned: DataFrame, *more: Column) -> list[Row]:
+    """The ``size`` and ``mean`` of each mode that has points; one row per mode."""
     # Equal values may not average to themselves exactly, hence the limits.
     mean = F.array([F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis}))") for axis in _AXES])
     return assigned.groupBy("mode_no").agg(F.count("*").alias("size"), mean.alias("mean"), *more).collect()
 
 
-def _in_order(centres) -> list[Point]:
+def _in_order(centres: Iterable[Sequence[float]]) -> list[Point]:
     return sorted(set(map(tuple, centres)), key=lambda centre: (sum(centre), centre))
 
 
 def _fit(points: DataFrame, modes: int, min_gain: float) -> list[Point]:
+    """Lloyd's steps from equal bands. A centre that loses all its points moves to the worst served one."""
     band = F.expr(f"position * {modes} DIV {max(points.count(), 1)}")
     centres = _in_order(cluster.mean for cluster in _clusters(points.withColumn("mode_no", band)))
     for _ in range(_MAX_STEPS):

@@ -1,9 +1,10 @@
 """Machine faults: how long they last, and the vibration that leads up to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import micros_between
+from millrace.operators.hot_keys import Lookup
 from millrace.operators.machines import FAULT, state_reports
 from millrace.operators.messages import LOG_ORDER
 from millrace.operators.sequences import runs_in_order
@@ -33,35 +34,45 @@ def fault_episodes(controller_messages: DataFrame) -> DataFrame:
     )
 
 
-def fault_context(faults: DataFrame, samples: DataFrame, lookback: int) -> DataFrame:
-    """Add to each fault the number of ``samples`` at its site in the ``lookback`` up to its ``msg_timestamp``,
-    their distinct ``devices`` and their ``peak_level``. No fault is paired with single samples.
+def _device_events(window: TrailingWindow, sample_events: DataFrame) -> DataFrame:
+    """Events under which each device is counted once, however many of its samples are in the window.
 
-    Samples have ``site``, ``msg_timestamp``, ``address`` and ``level``.
+    A device counts until its last sample of the slot before leaves, and again from its first new one after that.
     """
-    window = TrailingWindow(["site"], lookback)
-    sample_events = window.row_events(samples.select("site", "msg_timestamp", "address", "level"), "msg_timestamp")
-
-    # A device counts until its last sample of the slot before leaves, and again from its first new one after that.
     presence = sample_events.groupBy("site", "slot", "address").agg(
         F.expr("min(moment) FILTER (WHERE is_entry)").alias("first_in"),
         F.expr("max(moment) FILTER (WHERE NOT is_entry)").alias("last_out"),
     )
     returns = F.when(F.col("first_in").isNotNull(), F.greatest("first_in", F.col("last_out") + 1))
-    device_events = window.events(presence, F.when(returns < F.col("slot") + lookback, returns), F.col("last_out"))
+    return window.events(presence, F.when(returns < F.col("slot") + window.length, returns), F.col("last_out"))
 
-    probes = faults.select("site", "msg_timestamp", F.struct("*").alias("fault"))
-    fault_events = window.events(probes, F.unix_micros("msg_timestamp"), F.lit(None))
 
-    place = ["site", "slot", "moment", "is_entry"]
-    events = (
+def fault_context(faults: DataFrame, samples: DataFrame, lookback: int) -> DataFrame:
+    """Add to each fault the ``samples``, distinct ``devices`` and ``peak_level`` at its site in the ``lookback``.
+
+    Both inputs have ``site`` and ``msg_timestamp``, and samples also ``address`` and ``level``. No fault is paired
+    with single samples, and all that happens at one moment is combined first, so a burst is a single row.
+    """
+    window = TrailingWindow(["site"], lookback)
+    sample_events = window.row_events(samples, "msg_timestamp")
+    fault_events = window.events(faults, F.unix_micros("msg_timestamp"), F.lit(None))
+    place = ["slot", "site", "moment", "is_entry"]
+    moments = (
         sample_events.select(*place, "level")
-        .unionByName(device_events.select(*place, F.lit(1).alias("device")), allowMissingColumns=True)
-        .unionByName(fault_events.select(*place, "fault"), allowMissingColumns=True)
+        .unionByName(_device_events(window, sample_events).select(*place, "address"), allowMissingColumns=True)
+        .unionByName(fault_events.select(*place, "msg_timestamp"), allowMissingColumns=True)
+        .groupBy(place)
+        .agg(
+            F.count("level").alias("samples"),
+            F.count("address").alias("devices"),
+            F.max("level").alias("level"),
+            F.max("msg_timestamp").alias("msg_timestamp"),
+        )
     )
-    context = {
-        "samples": sum(window.both_parts(F.count, "level", include_end=True)),
-        "devices": sum(window.both_parts(F.count, "device", include_end=True)),
-        "peak_level": F.greatest(*window.both_parts(F.max, "level", include_end=True)),
-    }
-    return events.withColumns(context).where("fault IS NOT NULL").select("fault.*", *context)
+
+    def total(name: str) -> Column:
+        return sum(map(F.zeroifnull, window.both_parts(F.sum, name, include_end=True))).alias(name)
+
+    peak = F.greatest(*window.both_parts(F.max, "level", include_end=True)).alias("peak_level")
+    contexts = moments.select("site", "msg_timestamp", total("samples"), total("devices"), peak)
+    return Lookup(contexts.where("msg_timestamp IS NOT NULL"), ["site", "msg_timestamp"]).join_to(faults)

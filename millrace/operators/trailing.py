@@ -5,7 +5,7 @@ slots as long as the window. The window that ends at a row is then the start of
 of the slot before, and both are running aggregates, which visit each row once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_to
 
+Aggregate = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class TrailingWindow:
@@ -34,7 +36,7 @@ class TrailingWindow:
         """The events of rows that count from their ``time`` for the length of the window."""
         return self.events(rows, F.unix_micros(time), F.unix_micros(time) + self.length)
 
-    def both_parts(self, aggregate, value: str, *, include_end: bool) -> tuple[Column, Column]:
+    def both_parts(self, aggregate: Aggregate, value: str, *, include_end: bool) -> tuple[Column, Column]:
         """For each event: ``aggregate`` of ``value`` over the window's part in its own slot, and in the one before."""
         slot = Window.partitionBy("slot", *self.keys)
         entered = slot.orderBy("moment").rangeBetween(Window.unboundedPreceding, 0 if include_end else -1)

@@ -1,5 +1,6 @@
 """Ingestion: from broker messages to rows in target tables."""
 
+import threading
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -11,11 +12,11 @@ from millrace.operators.shapes import ROW_COLUMNS, RowFormat, legacy_format, row
 from millrace.routes import CONTROLLER_ROUTE, HUB_ROUTE, STANDARD_ROUTES, Pace, Route, load_routes
 from millrace.sinks.database import DatabaseTarget
 from millrace.sinks.targets import ParquetTarget
-from millrace.sources.broker import retained_log
+from millrace.sources.broker import KafkaSource, retained_log
 from millrace.sources.database import Database, embedded_database
 from millrace.sources.tables import read_messages, read_table
 from millrace.streaming.ingest import Ingestion, Takeover
-from millrace.streaming.job import stopping
+from millrace.streaming.job import stopping, supervise
 
 _DEVICE_COLUMNS = ("msg_partition", "msg_offset", "mac", "value", "receivedtime")
 _DOCUMENT_COLUMNS = ("msg_partition", "msg_offset", "value", "receivedtime")
@@ -84,18 +85,28 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, out_dir: str | None
     return _stored(ingestion.catch_up(unread), *ROW_COLUMNS)
 
 
-def live_broker_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the loaders as a service that polls every 120 ms, and shut it down gracefully once the source is quiet.
+def live_broker_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    servers: str | None = None,
+    stop: threading.Event | None = None,
+) -> DataFrame:
+    """Run the loaders of ``topic_routes`` as a polling service, shut it down gracefully, and return what it stored.
 
-    Here the retained log stands in for the broker, and nothing is gained by waiting between flushes.
-    ``python -m millrace ingest --kafka`` runs the same service on a live cluster, from the latest offsets and
-    until it is told to stop.
+    With Kafka ``servers`` it subscribes from the latest offsets and runs until ``stop`` is set. Without them the
+    retained log stands in for the broker: flushes don't wait, and the service ends once the log has nothing new.
     """
-    ingestion = _to_parquet(spark, out_dir, [replace(route, pace=Pace(flush_ms=0)) for route in STANDARD_ROUTES])
-    with stopping(ingestion.start(retained_log(spark, data_dir))) as loaders:
-        for loader in loaders:
-            loader.query.processAllAvailable()
-    return _stored(ingestion, *ROW_COLUMNS)
+    routes = load_routes(read_table(spark, data_dir, "topic_routes"))
+    if servers:
+        ingestion = _to_parquet(spark, out_dir, routes)
+        supervise(ingestion.start(KafkaSource(spark, servers)), stop)
+    else:
+        ingestion = _to_parquet(spark, out_dir, [replace(route, pace=Pace(route.pace.poll_ms, 0)) for route in routes])
+        with stopping(ingestion.start(retained_log(spark, data_dir))) as loaders:
+            for loader in loaders:
+                loader.query.processAllAvailable()
+    return _stored(ingestion, "target_table", *ROW_COLUMNS)
 
 
 def database_ingest(

@@ -49,6 +49,7 @@ class AppendTable:
     file_format: str = "parquet"
 
     def read(self) -> DataFrame:
+        """All rows of the parts that are in place; none if the table was never written."""
         spark = self.folder.spark
         if not self.folder.exists():
             return no_rows(spark, self.schema)
@@ -92,6 +93,7 @@ class SnapshotTable:
         return max((int(name.removeprefix("version=")) for name in self.folder.children("version=")), default=0)
 
     def read(self) -> DataFrame:
+        """The rows of the current version."""
         return self.folder.spark.read.parquet((self.folder / f"version={self.version()}").path)
 
     def replace(self, rows: DataFrame) -> DataFrame:

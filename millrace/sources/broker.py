@@ -51,6 +51,7 @@ class KafkaSource:
     may_repeat = False
 
     def options(self, topics: Sequence[str]) -> dict[str, str]:
+        """The options of Spark's Kafka source for ``topics``, or for all topics if none is named."""
         subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
         return {
             "kafka.bootstrap.servers": self.servers,

@@ -45,6 +45,7 @@ class VibrationAlarms(EachOnceJob):
         self._samples = BatchTable(folder / "samples", f"address string, {_ORDER_SCHEMA}, level double")
 
     def transform(self, messages: DataFrame) -> DataFrame:
+        """A narrow sample for each device entry that has a level."""
         samples = with_levels(sightings(messages)).withColumn("moment", F.unix_micros("msg_timestamp"))
         return samples.select(*MESSAGE_KEY, "moment", "member_name", "address", "level")
 
@@ -64,6 +65,12 @@ class VibrationAlarms(EachOnceJob):
         return found.where("is_high").withColumn("alarm_no", F.expr("(run_no + 1) DIV 2"))
 
     def _revise(self, new: DataFrame, batch_number: int) -> None:
+        """Bring the alarms of the sensors in ``new`` up to date, going by each sensor's earliest new sample.
+
+        An alarm that closed before that sample is *settled* and stays. One whose samples all precede it is
+        *carried* on as a single step. One that it falls into is *disturbed*, and is worked out again from its
+        start, as are all later ones.
+        """
         place = F.struct(*_ORDER)
         earliest = Lookup(new.groupBy("address").agg(F.min(place).alias("earliest")), ["address"])
         written = earliest.join_to(self._alarms.before(batch_number))

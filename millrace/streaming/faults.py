@@ -8,6 +8,7 @@ from millrace.functions.layouts import NODE
 from millrace.functions.times import MINUTE, floor_to
 from millrace.operators.devices import sightings, with_levels
 from millrace.operators.faults import fault_context
+from millrace.operators.hot_keys import Lookup
 from millrace.operators.machines import FAULT, state_reports, with_site
 from millrace.operators.messages import MESSAGE_KEY
 from millrace.routes import CONTROLLER_TOPIC, HUB_TOPIC
@@ -19,6 +20,10 @@ _PLACE = ["site", "period"]
 _IS_FAULT = "address IS NULL"
 
 
+def _within(events: DataFrame, periods: DataFrame) -> DataFrame:
+    return Lookup(periods, _PLACE).join_to(events, "left_semi")
+
+
 class FaultContexts(EachOnceJob):
     """Joins the controller and hub streams by site and time, with no bound on lateness.
 
@@ -44,6 +49,7 @@ class FaultContexts(EachOnceJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
+        """Samples and faults as one stream of events. A fault is an event without an address."""
         topic = F.col("topic")
         shared = [*MESSAGE_KEY, "msg_timestamp", "site"]
         reports = state_reports(messages.where(topic == CONTROLLER_TOPIC), tag=NODE)
@@ -60,14 +66,12 @@ class FaultContexts(EachOnceJob):
 
     def add(self, new: DataFrame, batch: Batch) -> None:
         self._events.add(batch.number, new)
-        events = touched = new
+        events, faults = new, new.where(_IS_FAULT)
         if batch.number > 0:
-            needed = self._periods_around(new, -1, 0, 1)
-            events = near(self._events.before(batch.number + 1), needed, "period")
-            touched = events.join(self._periods_around(new, 0, 1), _PLACE, "left_semi")
-        faults = touched.where(_IS_FAULT)
-        samples = events.where(f"NOT {_IS_FAULT}").join(self._periods_around(faults, -1, 0), _PLACE, "left_semi")
-        contexts = fault_context(faults.drop("period", "address", "level"), samples, self._lookback)
+            events = near(self._events.before(batch.number + 1), self._periods_around(new, -1, 0, 1), "period")
+            faults = _within(events.where(_IS_FAULT), self._periods_around(new, 0, 1))
+        samples = _within(events.where(f"NOT {_IS_FAULT}"), self._periods_around(faults, -1, 0))
+        contexts = fault_context(faults, samples, self._lookback)
         self._faults.upsert(batch.number, contexts.withColumnRenamed("msg_timestamp", "fault_at"))
 
     def read(self) -> DataFrame:

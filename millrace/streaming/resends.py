@@ -34,6 +34,7 @@ class DistinctContents(EachOnceJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
+        """Each message that has a value, with the digest of its key and value."""
         # The key's length comes first, so that a null key, an empty key and a shifted boundary all differ.
         framed = F.expr("concat(binary(nvl(length(msg_key), -1) || ':'), nvl(msg_key, X''), msg_value)")
         digest = F.unhex(F.sha2(framed, 256)).alias("digest")

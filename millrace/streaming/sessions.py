@@ -1,6 +1,6 @@
 """When each hub and controller is online."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.folders import Folder
@@ -15,7 +15,7 @@ from millrace.streaming.tables import UpsertTable
 _SENDER = ["topic", "sender"]
 
 
-def _combine(spans: DataFrame, *by) -> DataFrame:
+def _combine(spans: DataFrame, *by: Column | str) -> DataFrame:
     combined = spans.groupBy(*_SENDER, *by).agg(
         F.min("started_at").alias("started_at"),
         F.max("end_us").alias("end_us"),
@@ -45,6 +45,7 @@ class SenderSessions(EachOnceJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
+        """Each message of a sender as a session of its own, which ``add`` joins up with the others."""
         return parse(messages.where("msg_key IS NOT NULL"), data=MEMBERS).select(
             *MESSAGE_KEY,
             "sender",
@@ -66,6 +67,7 @@ class SenderSessions(EachOnceJob):
         self._sessions.upsert(batch.number, self._join_up(spans), replacing=reopened)
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
+        """Merge the spans of a sender that overlap or lie within the gap of each other."""
         in_order = Window.partitionBy(_SENDER).orderBy("started_at", "end_us")
         last_sign = F.timestamp_micros(F.max("end_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         marked = spans.withColumn("is_start", micros_between(last_sign, "started_at") > self._max_gap)

@@ -53,6 +53,7 @@ class BatchTable:
         return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
 
     def has_batch(self, batch_number: int) -> bool:
+        """Whether that batch has been added."""
         return (self._folder / f"batch={batch_number}").exists()
 
     def add(self, batch_number: int, rows: DataFrame) -> None:

@@ -118,6 +118,7 @@ class RegisterTable(EachOnceJob):
         return F.nullif(F.to_json(others), F.lit("{}"))
 
     def _widen(self, flat: DataFrame, batch_number: int) -> list[StoredColumn]:
+        """Record columns for the batch's new registers and types, commonest first, and return all columns."""
         known = self._columns(self._catalogue.before(batch_number))
         keys = flat.select(F.explode(F.map_keys("cells")).alias("key")).groupBy("key").count()
         commonest = keys.orderBy(F.desc("count"), "key").take(self._max_columns)

@@ -41,6 +41,7 @@ class SignalWindows(EachOnceJob):
         self._windows = UpsertTable(folder / "windows", f"site string, start_us bigint, {sums}, max_level double", _KEY)
 
     def transform(self, messages: DataFrame) -> DataFrame:
+        """A row per device entry. Each message also keeps its member number 0, by which it is counted."""
         located = with_site(parse(messages, data=MEMBERS, tag=NODE).where(has_member("data")))
         located = compute_once(located, is_heartbeat=is_heartbeat(F.col("data")))
         is_entry = F.col("address").isNotNull()

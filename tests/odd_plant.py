@@ -133,6 +133,10 @@ def messages() -> list[Message]:
         for offset, (topic, sender, text) in zip(offsets, texts)
     ]
     log += [message(-3, "before 1970", seconds=-2e9), message(2**62, "far ahead")]
+    fault = {"data": {"state": "FAULT"}, "tag": "mill"}
+    shaking = {"data": {SENSOR: {"payload": [0, 2, 0, 0]}}, "tag": "mill"}
+    log += [message(offset, fault, topic="plc", seconds=600) for offset in range(10)]
+    log += [message(offset, shaking, seconds=600) for offset in range(10)]
     log += rng.sample(log, 60) + [log[100]] * 100
     rng.shuffle(log)
     return log

@@ -1,8 +1,10 @@
 """The command line, run in this process."""
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from millrace.cli import main
+from millrace.sinks.targets import ParquetTarget
 from millrace.sources.database import embedded_database
 from tests.building import GrowingLog, message
 from tests.comparing import assert_same_rows
@@ -30,6 +32,26 @@ def test_ingest_into_a_database_in_the_old_format(stream_options, folder, tmp_pa
     assert_same_rows(database.read_table("devices").select("mac", "value", "receivedtime"), [("A", "28.0", '"t"')])
 
 
+def test_ingest_from_kafka(spark, folder, tmp_path, monkeypatch):
+    asked = {}
+
+    def load_stand_in(reader):
+        """There is no broker here, so files with the columns of Spark's Kafka source take its place."""
+        names = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
+        return log.source.stream().toDF(*names)
+
+    log = GrowingLog(spark, tmp_path / "log")
+    log.deliver(message(1, {"data": [28]}, topic="hall"))
+    connections = tmp_path / "connections.toml"
+    connections.write_text("[kafka]\n'kafka.security.protocol' = 'SSL'\n")
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **options: asked.update(options) or reader)
+    monkeypatch.setattr(DataStreamReader, "load", load_stand_in)
+    source = ["--kafka", "broker.invalid:9092", "--connections", str(connections)]
+    main(["ingest", *source, "--route", "hall", "documents", "document", "--out", folder.path, "--once"])
+    assert (asked["subscribe"], asked["startingOffsets"], asked["kafka.security.protocol"]) == ("hall", "latest", "SSL")
+    assert_same_rows(ParquetTarget(folder).table("documents").read(), [("hall", 0, 1, 0, "", "[28]", None)])
+
+
 def test_a_database_target_needs_its_address(stream_options):
     with pytest.raises(SystemExit, match="--connections"):
         main(["ingest", *stream_options, "--target", "database"])

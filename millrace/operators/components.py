@@ -4,44 +4,52 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 logarithm of the longest chain, and the number of edges never grows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
 from millrace.operators.hot_keys import with_group_values
 
+HOT_DEGREE = 2**12
 
-def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_values(edges, ["node"], F.col("neighbour"), lowest=F.min("neighbour"))
 
+def _with_lowest_neighbour(edges: DataFrame, salted: bool) -> DataFrame:
+    if salted:
+        return with_group_values(edges, ["node"], F.col("neighbour"), lowest=F.min("neighbour"))
+    return edges.withColumn("lowest", F.min("neighbour").over(Window.partitionBy("node")))
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie every higher neighbour of a node to the lowest node in sight."""
+
+def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
+    """Tie every higher neighbour of a node to the lowest node in sight. No node gains lower neighbours."""
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    higher = _with_lowest_neighbour(both_ways).where("neighbour > node")
-    return higher.selectExpr("neighbour AS node", "least(node, lowest) AS neighbour").distinct()
+    higher = _with_lowest_neighbour(both_ways, salted).where("neighbour > node")
+    tied = higher.selectExpr("neighbour AS node", "least(node, lowest) AS neighbour")
+    # Equal edges would get equal salts in the next step.
+    return tied.distinct() if salted else tied
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Tie a node and all of its lower neighbours to the lowest of them."""
-    tied = _with_lowest_neighbour(edges)
+    tied = _with_lowest_neighbour(edges, salted)
     return tied.selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
+def _progress(edges: DataFrame) -> Row:
+    """The highest ``degree``, and whether some node ``is_loose``: it has a lower neighbour and another edge."""
     ends = edges.selectExpr("stack(2, node, true, neighbour, false) AS (node, is_higher)")
-    return ends.groupBy("node").agg(F.expr("any(is_higher) AND count(*) > 1").alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.some("is_higher").alias("is_higher"))
+    return nodes.selectExpr("max(degree) AS degree", "any(is_higher AND degree > 1) AS is_loose").first()
 
 
-def lowest_connected(edges: DataFrame) -> DataFrame:
+def lowest_connected(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """For edges in two columns: each ``node`` with the lowest node it is connected to, its ``root``.
 
-    Roots themselves get no row.
+    Roots themselves get no row. A pass is salted if some node has more than ``hot_degree`` edges.
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     downward = materialize(downward.where("node <> neighbour").distinct())
-    while not _are_stars(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+    while (progress := _progress(downward)).is_loose:
+        salted = progress.degree > hot_degree
+        downward = materialize(_small_star(_large_star(downward, salted), salted))
     return downward.withColumnRenamed("neighbour", "root")

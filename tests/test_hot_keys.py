@@ -119,8 +119,9 @@ def test_group_values_reach_every_row_once(rows):
     assert_same_rows(found, [(*row, sum(other[0] == row[0] for other in ROWS)) for row in ROWS])
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark):
+@pytest.mark.parametrize("hot_degree", [0, 1000])
+def test_components_of_a_long_chain_and_a_large_star(spark, hot_degree):
     chain = random.Random(5).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *[(500, spoke) for spoke in range(200, 400)], (900, 900)]
     expected = [(node, 0) for node in range(1, 100)] + [(node, 200) for node in [*range(201, 400), 500]]
-    assert_same_rows(lowest_connected(frame(spark, "one int, other int", edges)), expected)
+    assert_same_rows(lowest_connected(frame(spark, "one int, other int", edges), hot_degree), expected)

@@ -14,10 +14,13 @@ from millrace.llm.columns import computed, text_or_empty, with_fields
 from millrace.llm.crf import ChainCrf, minimise, stems
 
 THRESHOLD = 0.3
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 2**25
 
 _FINDINGS = "score double, toxic_words double, spans array<struct<start: int, stop: int>>"
+_FAINT = 0.02
+_VOTES = 4
+_WEIGHT_LEFT = 0.75
 # Punctuation beyond ASCII, which would otherwise cling to a word.
 _WIDE_PUNCTUATION = "".join(map(chr, [*range(0xA0, 0xC0), *range(0x2000, 0x2070), *range(0x3000, 0x3020)]))
 
@@ -25,15 +28,18 @@ _WIDE_PUNCTUATION = "".join(map(chr, [*range(0xA0, 0xC0), *range(0x2000, 0x2070)
 def _coded(words: pa.Array) -> pa.DictionaryArray:
     """The words in lower case. The dictionary can hold a word more than once."""
     coded = words.dictionary_encode()
-    return pa.DictionaryArray.from_arrays(coded.indices, pc.utf8_lower(pc.utf8_trim(coded.dictionary, _WIDE_PUNCTUATION)))
+    plain = pc.utf8_lower(pc.utf8_trim(coded.dictionary, _WIDE_PUNCTUATION))
+    return pa.DictionaryArray.from_arrays(coded.indices, plain)
 
 
-def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.bincount(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), values, len(bounds) - 1).astype(float)
+def _sums(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text, the sum of the marginals without the faint ones, which would add up in any text that is long enough."""
+    counted = np.flatnonzero(marginals > _FAINT)
+    return np.bincount(np.searchsorted(bounds, counted, "right") - 1, marginals[counted], len(bounds) - 1).astype(float)
 
 
 def _evidence(toxic_words: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(toxic_words)), np.log1p(toxic_words)])
+    return np.column_stack([np.ones(len(toxic_words)), toxic_words])
 
 
 def _logistic(scores: np.ndarray) -> np.ndarray:
@@ -60,43 +66,54 @@ def _log_likelihood(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     return toxic * np.log(np.maximum(toxic / total, 1e-12)) + clean * np.log(np.maximum(clean / total, 1e-12))
 
 
+def _counted_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of 32-bit numbers that aren't negative, in order, and how often each occurs."""
+    pairs = np.column_stack([seconds, firsts]).astype("<i4", copy=False).view("<i8").ravel()
+    pairs.sort()
+    places = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+    seconds, firsts = pairs[places].view("<i4").reshape(-1, 2).T
+    return firsts, seconds, np.diff(places, append=len(pairs))
+
+
 def _inferred_tags(words: pa.DictionaryArray, bounds: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Label the words of toxic texts whose stems best explain why these texts are toxic and the others are not.
 
-    Stems are chosen greedily by likelihood ratio, for as long as chance among so many stems can't account for it.
-    Each one halves the weight of the toxic texts that it explains, so words that merely accompany it aren't chosen.
+    A text votes for a stem once for each distinct word that has it, a few times at most. Stems are chosen greedily by
+    the likelihood ratio of their votes, for as long as chance among so many stems can't account for that. Each one
+    lowers the weight of the toxic texts that it explains, so words that merely accompany it aren't chosen.
     """
-    codes, n_words = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
-    text_of = np.repeat(np.arange(len(is_toxic)), np.diff(bounds))
-    texts, used = np.divmod(pc.unique(text_of * n_words + codes).to_numpy(), n_words)
-    in_toxic, n_clean = is_toxic[texts], (~is_toxic).sum()
+    codes, n_words = words.indices.to_numpy(), len(words.dictionary)
+    text_of = np.repeat(np.arange(len(is_toxic), dtype=np.int32), np.diff(bounds))
+    texts, used, _ = _counted_pairs(text_of, codes)
 
-    # Each use of a word in a toxic text, once for each of its stems that is mostly found in toxic texts.
-    uses, cues, clean_counts, n_tested = [], [], [], 2
+    # Each use of a word in a toxic text, once for each of its stems that gets most of its votes from several of these.
+    uses, cues, clean_votes, n_tested = [], [], [], 2
     for stemmed in stems(words.dictionary):
         stem = stemmed.dictionary_encode().indices.to_numpy()[used]
-        holders, held = np.divmod(pc.unique(texts * n_words + stem).to_numpy(), n_words)
-        toxic, clean = (np.bincount(held[is_toxic[holders] == label], minlength=n_words) for label in (True, False))
-        is_candidate = toxic > np.maximum(clean, 1)
-        uses.append(np.flatnonzero(in_toxic & is_candidate[stem]))
-        cues.append(sum(map(len, clean_counts)) + offsets_of(is_candidate)[stem[uses[-1]]])
-        clean_counts.append(clean[is_candidate])
-        n_tested = max(n_tested, (toxic > 1).sum())
-    uses, cues, clean = np.concatenate(uses), np.concatenate(cues), np.concatenate(clean_counts)
-    order = np.lexsort([texts[uses], cues])
-    cues, texts, used = cues[order], texts[uses[order]], used[uses[order]]
-
-    weights, is_chosen = is_toxic.astype(float), np.zeros(n_words, bool)
+        voters, voted, counts = _counted_pairs(texts, stem)
+        votes, by_toxic = np.minimum(counts, _VOTES), is_toxic[voters]
+        toxic, clean = (np.bincount(voted[side], votes[side], n_words) for side in (by_toxic, ~by_toxic))
+        is_tested = np.bincount(voted[by_toxic], minlength=n_words) > 1
+        is_candidate = is_tested & (toxic > clean)
+        uses.append(np.flatnonzero(is_toxic[texts] & is_candidate[stem]))
+        cues.append(sum(map(len, clean_votes)) + offsets_of(is_candidate)[stem[uses[-1]]])
+        clean_votes.append(clean[is_candidate])
+        n_tested = max(n_tested, is_tested.sum())
+    uses, cues, clean = np.concatenate(uses), np.concatenate(cues), np.concatenate(clean_votes)
+    texts, used = texts[uses], used[uses]
+
+    weights, is_chosen, all_clean = is_toxic.astype(float), np.zeros(n_words, bool), _VOTES * (~is_toxic).sum()
     while len(cues):
-        is_first = np.diff(cues * len(is_toxic) + texts, prepend=-1) != 0
-        toxic, total = np.bincount(cues[is_first], weights[texts[is_first]], len(clean)), weights.sum()
-        gains = _log_likelihood(toxic, clean) + _log_likelihood(total - toxic, n_clean - clean)
-        gains = np.where(toxic * n_clean > clean * total, gains - _log_likelihood(total, n_clean), 0)
+        voted, voters, counts = _counted_pairs(cues, texts)
+        toxic = np.bincount(voted, weights[voters] * np.minimum(counts, _VOTES), len(clean))
+        all_toxic = _VOTES * weights.sum()
+        gains = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
+        gains = np.where(toxic * all_clean > clean * all_toxic, gains - _log_likelihood(all_toxic, all_clean), 0)
         if gains.max() < math.log(n_tested):
             break
         explained = cues == gains.argmax()
         is_chosen[used[explained]] = True
-        weights[texts[explained]] /= 2
+        weights[texts[explained]] *= _WEIGHT_LEFT
         is_open = ~is_chosen[used]
         cues, texts, used = cues[is_open], texts[is_open], used[is_open]
     return is_chosen[codes] & is_toxic[text_of]
@@ -159,14 +176,13 @@ def fit_toxicity(
     # The empty text is always the first example, and clean.
     texts = pa.concat_arrays([pa.array([""]), *sample["text"].cast(pa.string()).chunks])
     is_toxic = np.array([False, *sample["toxic"].to_pylist()])
-    strings, counts = [], []
+    parts, counts = [], []
     for part in slices(texts):
         split = Words.split(texts[part], AT_PUNCTUATION)
-        strings.append(split.strings())
+        cased = _coded(split.strings())
+        parts.append(cased.dictionary.dictionary_encode().take(cased.indices))
         counts.append(split.counts)
-    cased, bounds = _coded(pa.concat_arrays(strings)), offsets_of(np.concatenate(counts))
-    words = cased.dictionary.dictionary_encode().take(cased.indices)
-    strings.clear()
+    words, bounds = pa.concat_arrays(parts), offsets_of(np.concatenate(counts))
 
     tags = _inferred_tags(words, bounds, is_toxic)
     for number, spans in enumerate(sample["spans"].to_pylist(), 1):

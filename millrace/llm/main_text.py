@@ -18,7 +18,9 @@ from millrace.llm.columns import computed, text_or_empty
 from millrace.llm.page_tree import CONTAINERS, PARAGRAPHS, Element, Page
 
 # Elements that show no running text; and the tags, roles, and words in classes and ids that mark page furniture.
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
@@ -33,6 +35,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _MENU_LINK_SHARE = 0.7
 # A separate part of the article has at least this share of the main part's density sum, or else its class.
 _PART_SHARE = 0.5
+# The text around the headline is the article if it has this share of the greatest density sum.
+_STORY_SHARE = 0.25
 
 
 def _is_unread(element: Element) -> bool:
@@ -120,7 +124,10 @@ class _Densities:
     def is_menu(self, element: Element) -> bool:
         number = element.number
         has_links = self.links[number] > 1 and self.link_chars[number] >= _MENU_LINK_SHARE * self.chars[number]
-        return has_links and element.tag in CONTAINERS
+        return has_links and element.tag in CONTAINERS and not _is_declared_content(element)
+
+    def plain_chars(self, element: Element) -> int:
+        return self.chars[element.number] - self.link_chars[element.number]
 
     def peaks(self) -> dict[int, Element]:
         """For each element that is or holds a container: the one with the greatest density sum."""
@@ -137,10 +144,22 @@ class _Densities:
         return self.density_sum[element.number]
 
 
+def _main_part(page: _Densities, peaks: dict[int, Element], headline: Element | None) -> Element:
+    """The subtree with the greatest density sum, unless a short article is outweighed by what surrounds it."""
+    top = peaks[0]
+    if headline:
+        holders = (holder for holder in headline.path() if holder.tag in CONTAINERS)
+        story = next((each for each in holders if page.plain_chars(each) >= 2 * page.chars[headline.number]), top)
+        return story if story.parent and page.weight(story) >= _STORY_SHARE * page.weight(top) else top
+    children = [peaks[child.number] for child in page.elements if child.parent is top and child.number in peaks]
+    inner = max(children, key=page.weight, default=top)
+    return inner if not top.parent and 3 * page.plain_chars(inner) >= 2 * page.plain_chars(top) else top
+
+
 def _content(page: _Densities) -> list[Element]:
     """The subtrees that make up the article, in page order."""
-    peaks = page.peaks()
-    top = peaks[0]
+    peaks, headline = page.peaks(), next((element for element in page.elements if element.tag == "h1"), None)
+    top = _main_part(page, peaks, headline)
     path = top.path()
     # The peak can be a long list or quotation in a declared article, or the surroundings of a short one.
     if declared := next(filter(_is_declared_content, path), None):
@@ -151,12 +170,13 @@ def _content(page: _Densities) -> list[Element]:
 
     threshold = min(page.density[element.number] for element in path)
     ancestors, parts, style = set(path[1:]), [top], top.attributes.get("class")
+    is_whole_story = bool(headline) and top.holds(headline)
     for element in page.elements:
-        if element.parent not in ancestors or element in ancestors or element is top:
+        if element.parent not in ancestors or element.holds(top) or is_whole_story and element.number < top.number:
             continue
         if element.tag in PARAGRAPHS:
-            is_beside = element.parent is top.parent and top.parent.tag != "body"
-            if (is_beside or element.tag == "h1") and page.density[element.number] > 0:
+            is_beside = element.parent is top.parent and top.parent.parent and not is_whole_story
+            if (is_beside or element is headline) and page.density[element.number] > 0:
                 parts.append(element)
         elif page.density[element.number] >= threshold and (peak := peaks.get(element.number)):
             if page.weight(peak) >= _PART_SHARE * page.weight(top) or style and peak.attributes.get("class") == style:

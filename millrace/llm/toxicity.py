@@ -139,7 +139,8 @@ def _fitted_curve(toxic_words: np.ndarray, is_toxic: np.ndarray, penalty: float
         value = np.logaddexp(0, scores).sum() - scores[is_toxic].sum() + penalty / 2 * (curve @ curve)
         return value, (chances - is_toxic) @ evidence + penalty * curve, (chances - chances**2) @ evidence**2 + penalty
 
-    return minimise(loss, np.zeros(2), 1e-8)
+    # However common toxic labels are, a text without a toxic word scores no more than about 0.1.
+    return np.minimum(minimise(loss, np.zeros(2), 1e-8), [-2.2, np.inf])
 
 
 def training_sample(
@@ -170,7 +171,7 @@ def fit_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic``, and may have ``spans``: arrays of ``start`` and ``stop`` in code points.
     These label the words of a document. Where there are none, the words' labels are inferred from the documents'.
-    Labels with a null id or value are ignored. Without any toxic example, no text reaches the threshold.
+    Labels with a null id or value are ignored. Without any example of a toxic word, no text reaches the threshold.
     """
     sample = training_sample(docs, labels, doc_id, text, sample_rows, sample_bytes).toArrow()
     # The empty text is always the first example, and clean.

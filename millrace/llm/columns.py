@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import SLICE_SIZE, slices
 from millrace.operators.hot_keys import BROADCAST_BYTES, Lookup
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty if it is null."""
@@ -40,9 +42,12 @@ def computed(
 ) -> Column:
     """``compute`` applied to Arrow arrays of ``inputs``, in slices that bound its working memory.
 
-    A slice holds about ``slice_size`` bytes or elements of the first input, or else a single row.
+    A slice holds about ``slice_size`` bytes or elements of the first input, or else a single row. Spark holds a whole
+    batch of inputs and results on both sides, so a session that sets no limit on their bytes is given one.
     """
     importable_in_tasks(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_SIZE)
 
     def by_slice(*arrays: pa.Array) -> pa.Array:
         parts = slices(arrays[0], slice_size)

@@ -1,53 +1,49 @@
 """SentencePiece encoding with sampled segmentations that can be reproduced, and decoding without loss."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import computed, text_or_empty
+from millrace.llm.arrays import records_of
+from millrace.llm.columns import computed, text_or_empty, with_fields
 from millrace.llm.lattice import PieceVocabulary
 
+# The lattice takes some 60 bytes for each byte of text.
+_SAMPLED_AT_ONCE = 2**20
 
-class PieceCodec:
-    """Encodes and decodes with the pieces of one model file, which only the submitting machine has to see."""
 
-    def __init__(self, spark: SparkSession, model_path: str) -> None:
-        self._spark = spark
-        self._vocabulary = spark.sparkContext.broadcast(PieceVocabulary.load(model_path))
-
-    def sample(self, text: Column | str, key: Column | str, seed: int = 0, alpha: float = 0.5) -> Column:
-        """The piece ids of one segmentation, drawn in proportion to its probability to the power of ``alpha``.
-
-        The draw depends only on the text, its row's ``key`` and ``seed``, not on partitions, batches or retries;
-        pass the epoch as ``seed`` for fresh ones. Equal keys, null among them, draw alike. An ``alpha`` of 0 makes
-        all segmentations equally likely. Texts are not normalised. Characters without a piece, the white-space mark
-        itself included, become byte pieces. A null or empty text gives no ids.
-        """
-        if not 0 <= alpha <= 10:
-            raise ValueError(f"alpha must lie between 0 and 10, not {alpha}")
-        vocabulary = self._vocabulary
+def with_sampled_pieces(
+    docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", seed: int = 0, alpha: float = 0.5
+) -> DataFrame:
+    """Add the ``piece_ids`` of one segmentation, ``n_pieces``, and whether decoding them was ``lossless``.
 
-        def sample_pieces(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-            return vocabulary.value.sample(texts, seeds.to_numpy(), alpha)
+    A segmentation is drawn in proportion to its probability to the power of ``alpha``; with 0 all are equally likely.
+    The draw depends only on the text, its row's ``key`` and ``seed``, not on partitions, batches or retries; pass the
+    epoch as ``seed`` for fresh ones. Equal keys, null among them, draw alike. Texts are not normalised. Characters
+    without a piece, the white-space mark itself included, become byte pieces. A null or empty text gives no ids.
+    Nothing is shuffled, and only the submitting machine has to see the model file.
+    """
+    if not 0 <= alpha <= 10:
+        raise ValueError(f"alpha must lie between 0 and 10, not {alpha}")
+    spark = docs.sparkSession
+    vocabulary = spark.sparkContext.broadcast(PieceVocabulary.load(model_path))
 
-        row_seed = F.xxhash64(F.lit(seed).cast("long"), key)
-        return computed(self._spark, sample_pieces, "array<int>", text_or_empty(text), row_seed)
+    def sample_pieces(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        ids = vocabulary.value.sample(texts, seeds.to_numpy(), alpha)
+        lossless = pc.equal(vocabulary.value.decode(ids), texts.cast(pa.binary()))
+        return records_of(piece_ids=ids, n_pieces=pc.list_value_length(ids).cast(pa.int64()), lossless=lossless)
 
-    def decode(self, piece_ids: Column | str) -> Column:
-        """The text of any segmentation. Null lists are empty, and null, control and unknown ids give no text."""
-        vocabulary = self._vocabulary
+    fields, row_seed = "piece_ids array<int>, n_pieces bigint, lossless boolean", F.xxhash64(F.lit(seed), key)
+    sampled = computed(spark, sample_pieces, fields, text_or_empty(text), row_seed, slice_size=_SAMPLED_AT_ONCE)
+    return with_fields(docs, sampled)
 
-        def join_pieces(ids: pa.Array) -> pa.Array:
-            return vocabulary.value.decode(ids)
 
-        return F.make_valid_utf8(computed(self._spark, join_pieces, "binary", piece_ids).cast("string"))
+def decoded(spark: SparkSession, piece_ids: Column | str, model_path: str) -> Column:
+    """The text of any segmentation. A null list is empty, and null, control and unknown ids give no text."""
+    vocabulary = spark.sparkContext.broadcast(PieceVocabulary.load(model_path))
 
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        return vocabulary.value.decode(ids)
 
-def with_sampled_pieces(
-    docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", seed: int = 0, alpha: float = 0.5
-) -> DataFrame:
-    """Add ``piece_ids`` as ``PieceCodec.sample`` draws them, ``n_pieces``, and whether decoding was ``lossless``."""
-    codec = PieceCodec(docs.sparkSession, model_path)
-    encoded = docs.withColumn("piece_ids", codec.sample(text, key, seed, alpha))
-    lossless = codec.decode("piece_ids") == text_or_empty(text)
-    return encoded.withColumns({"n_pieces": F.size("piece_ids").cast("long"), "lossless": lossless})
+    return F.make_valid_utf8(computed(spark, join_pieces, "binary", piece_ids).cast("string"))

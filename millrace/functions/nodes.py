@@ -24,10 +24,18 @@ from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The limits of Spark's reader that nothing gets around: nesting, and the characters of a name and of a string.
+MAX_DEPTH, MAX_NAME_CHARS, MAX_STRING_CHARS = 1_000, 50_000, 20_000_000
+
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 # A number before a colon is left alone: in quotes it would pass for a name.
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{STRING_TOKEN})*+)({_NUMBER_TOKEN})(?!\s*+:)'
+# Spark's reader refuses numbers of over 1,000 digits.
+_LONG_NUMBER = r"[-+.\deE]{900}"
+_UP_TO_NEXT_LONG_NUMBER = (
+    rf'\G((?:[^"\d-]++|{STRING_TOKEN}|(?!{_LONG_NUMBER})[-+.\deE]++)*+)({_NUMBER_TOKEN})(?!\s*+:)'
+)
 _UP_TO_NEXT_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{STRING_TOKEN})*+(.)'
 _QUOTE_AS_CODE_POINT = r"(?<!\\)((?:\\\\)*+)\\u0022"
 _QUOTE_OR_OTHER_ESCAPE = r'"|\\(?!u005C|uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])'
@@ -49,6 +57,11 @@ def protect_numbers(marked: Column) -> Column:
     return F.regexp_replace(marked, _UP_TO_NEXT_NUMBER, '$1"#$2"')
 
 
+def protect_long_numbers(marked: Column) -> Column:
+    """Like ``protect_numbers``, for just the numbers that the reader would refuse."""
+    return F.regexp_replace(marked, _UP_TO_NEXT_LONG_NUMBER, '$1"#$2"')
+
+
 def without_spaces(text: Column) -> Column:
     """The form in which ``may_be_respelt`` compares texts, as it is the same whether they are marked or not."""
     return F.replace(text, F.lit(" "))
@@ -110,6 +123,16 @@ def depth(node: Column) -> Column:
     return F.coalesce(F.aggregate(brackets, F.expr("struct(0 AS level, 0 AS deepest)"), walk)["deepest"], F.lit(0))
 
 
+def exceeds_reader_limits(text: Column) -> Column:
+    """Whether plain text is too deep, or has too long a name or string, for Spark to read it even if it is JSON."""
+    strings = F.regexp_extract_all(mark(text), F.lit(rf'\G[^"]*+({STRING_TOKEN}(?:\s*+:)?)'), 1)
+
+    def is_too_long(string: Column) -> Column:
+        return F.length(string) > F.when(string.endswith(":"), MAX_NAME_CHARS).otherwise(MAX_STRING_CHARS)
+
+    return (F.length(text) >= MAX_DEPTH) & ((depth(text) >= MAX_DEPTH) | F.exists(strings, is_too_long))
+
+
 def has_repeated_names(read_members: Column) -> Column:
     """Whether a map from Spark's JSON reader, which keeps every member it meets, has a key twice."""
     names = F.map_keys(read_members)
@@ -117,13 +140,20 @@ def has_repeated_names(read_members: Column) -> Column:
 
 
 def _last_of_each_name(read_members: Column) -> Column:
-    names = F.map_keys(read_members)
+    """Sort the members by name and place, keep the last of each name, and sort these back."""
+
+    def with_place(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value"))
 
-    def is_last(entry: Column, place: Column) -> Column:
-        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - place
+    def last_ones(by_name: Column) -> Column:
+        return F.filter(by_name, lambda entry, rank: ~entry["key"].eqNullSafe(F.get(by_name, rank + 1)["key"]))
 
-    last_ones = F.map_from_entries(F.filter(F.map_entries(read_members), is_last))
-    return F.when(has_repeated_names(read_members), last_ones).otherwise(read_members)
+    def as_fields(entries: Column, *names: str) -> Column:
+        return F.transform(entries, lambda entry: F.struct(*[entry[name].alias(name) for name in names]))
+
+    kept = let(F.sort_array(F.transform(F.map_entries(read_members), with_place)), last_ones)
+    in_place = as_fields(F.sort_array(as_fields(kept, "place", "key", "value")), "key", "value")
+    return F.when(has_repeated_names(read_members), F.map_from_entries(in_place)).otherwise(read_members)
 
 
 def members(node: Column) -> Column:
@@ -136,6 +166,12 @@ def elements(node: Column) -> Column:
     return F.when(is_array(node), F.from_json(node, "array<string>", STRICT_JSON))
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether plain text is a single JSON value, with nothing that would close or continue what it is put into."""
+    listed = F.concat(F.lit("["), protect_numbers(mark(text)), F.lit(",0]"))
+    return F.array_size(elements(listed)).eqNullSafe(2)
+
+
 def _unmark(marked: Column) -> Column:
     return F.replace(marked, F.lit('" '), F.lit('"'))
 

@@ -24,7 +24,8 @@ def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
 def _read_marked(rows: DataFrame, into: str, layout: Layout, source: Column | None) -> DataFrame:
     marked, first, second = F.col("_marked"), F.col("_first"), F.col("_second")
     is_odd = first["broken"].isNotNull() | is_doubtful(first["value"], layout, source)
-    careful = read_at_once(marked if source is None else nodes.protect_numbers(marked), NODE)
+    protect = nodes.protect_long_numbers if source is None else nodes.protect_numbers
+    careful = read_at_once(protect(marked), NODE)
     attempts = rows.withColumn("_first", read_at_once(marked, layout)).withColumn("_second", F.when(is_odd, careful))
     odd_json = F.when(second["broken"].isNull(), second["value"])
     results = {

@@ -2,6 +2,7 @@
 
 import json
 import random
+import timeit
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,13 @@ def test_huge_and_endlessly_nested_texts_fail_no_task(spark):
         (True, len(wide), [compact(wide["device 0"])]),
         (False, None, None),
     ]
+
+
+def test_a_repeated_name_does_not_make_a_wide_object_slow(spark):
+    def seconds_for(text: str) -> float:
+        read = read_json(frame(spark, "text string", [(text,)]), "text", "json", MEMBERS, exact_numbers=True)
+        assert rows_of(read.select(F.size("json"))) == [(16_000,)]
+        return min(timeit.repeat(lambda: rows_of(read.select(F.size("json"))), number=1, repeat=3))
+
+    members = ",".join(f'"{number}":0' for number in range(16_000))
+    assert seconds_for(f'{{{members},"7":1}}') < 2 * seconds_for(f"{{{members}}}") + 0.5

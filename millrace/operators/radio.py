@@ -98,11 +98,13 @@ def delivery_delays(hub_messages: DataFrame) -> DataFrame:
         .distinct()
     )
     delay = micros_between("reading_time", "msg_timestamp")
-    quantiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
+    estimates = F.percentile_approx(delay, [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
+    # The sketch holds doubles, which round delays of centuries to beyond the true extremes.
+    quantiles = [F.least(F.greatest(estimates[place], F.min(delay)), F.max(delay)) for place in range(3)]
     return timed.groupBy(period_start(F.col("msg_timestamp"), HOUR).alias("hour_start")).agg(
         F.count("*").alias("samples"),
         F.max(delay).alias("max_us"),
-        *[quantiles[place].alias(name) for place, name in enumerate(["p50_us", "p95_us", "p99_us"])],
+        *[quantile.alias(name) for quantile, name in zip(quantiles, ["p50_us", "p95_us", "p99_us"])],
     )
 
 

@@ -6,28 +6,33 @@ import logging
 import signal
 import threading
 import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from millrace.execution import repeating
 from millrace.folders import Folder
+from millrace.jobs.compaction import Compaction
 from millrace.operators.shapes import legacy_format, standard_format
 from millrace.plans.catalogue import ready_made_jobs
 from millrace.routes import ROW_SHAPES, STANDARD_ROUTES, Pace, Route, load_routes
 from millrace.session import build_session
 from millrace.sinks.database import DatabaseTarget
 from millrace.sinks.quarantine import Quarantine
-from millrace.sinks.reports import BatchReports
+from millrace.sinks.reports import BatchReports, queue_reports
 from millrace.sinks.targets import ConsoleTarget, ParquetTarget, Target
 from millrace.sources.broker import KafkaSource, LogSource, MessageSource
 from millrace.sources.database import Database
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.alarms import VibrationAlarms
 from millrace.streaming.faults import FaultContexts
-from millrace.streaming.ingest import Ingestion, Takeover
-from millrace.streaming.job import RunningJob, supervise
+from millrace.streaming.ingest import ChangedSettingsError, Ingestion, Takeover
+from millrace.streaming.job import supervise
 from millrace.streaming.latest import LatestDevices, LatestMessages
+from millrace.streaming.outages import SensorOutages
+from millrace.streaming.queued import QueuedIngestion
 from millrace.streaming.resends import DistinctContents
 from millrace.streaming.sessions import SenderSessions
 from millrace.streaming.spool import EnvelopeSpool
@@ -42,6 +47,7 @@ MONITORS = {
     "sender-sessions": SenderSessions,
     "vibration-alarms": VibrationAlarms,
     "fault-contexts": FaultContexts,
+    "sensor-outages": SensorOutages,
     "register-table": RegisterTable,
     "envelope-spool": EnvelopeSpool,
 }
@@ -53,10 +59,10 @@ def _connection_settings(args: argparse.Namespace, section: str) -> dict[str, st
     return {name: str(value) for name, value in settings.get(section, {}).items()}
 
 
-def _source(spark: SparkSession, args: argparse.Namespace, *, from_earliest: bool = False) -> MessageSource:
+def _source(spark: SparkSession, args: argparse.Namespace) -> MessageSource:
     if args.log:
         return LogSource(Folder(spark, args.log))
-    start = "earliest" if from_earliest or args.from_earliest else "latest"
+    start = "earliest" if args.from_earliest else "latest"
     return KafkaSource(spark, args.kafka, start, extra_options=_connection_settings(args, "kafka"))
 
 
@@ -77,43 +83,74 @@ def _routes(spark: SparkSession, args: argparse.Namespace) -> list[Route]:
     return [Route(*route, Pace(args.poll_ms, args.flush_ms)) for route in named]
 
 
-def _serve(jobs: Sequence[RunningJob]) -> None:
-    """Wait for the jobs. SIGINT or SIGTERM lets each finish its batch, and then stops it."""
+@contextmanager
+def _stop_on_signal() -> Iterator[threading.Event]:
+    """An event that SIGINT or SIGTERM sets, so that jobs can finish their batch before they stop."""
     stop = threading.Event()
     handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        supervise(jobs, stop)
+        yield stop
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
 
 
+def _ingestion(args: argparse.Namespace) -> Ingestion:
+    folder = Folder(build_session(), args.out)
+    row_format = legacy_format if args.legacy_format else standard_format
+    return Ingestion(folder, _routes(folder.spark, args), _target(folder, args), row_format, args.confirm_changes)
+
+
+def _compaction(args: argparse.Namespace) -> Compaction:
+    return Compaction(args.file_mb * 2**20, args.grace_seconds)
+
+
 def _ingest(args: argparse.Namespace) -> None:
     """Stream topics into their target tables."""
-    spark = build_session()
-    folder = Folder(spark, args.out)
-    source = _source(spark, args, from_earliest=bool(args.take_over))
+    ingestion = _ingestion(args)
+    spark, pace = ingestion.folder.spark, Pace(args.poll_ms, args.flush_ms)
+    source = _source(spark, args)
     if args.take_over:
-        source = Takeover(source, spark.read.schema(SCHEMAS["offset_commits"]).parquet(args.take_over), folder)
-    row_format = legacy_format if args.legacy_format else standard_format
-    ingestion = Ingestion(folder, _routes(spark, args), _target(folder, args), row_format)
-    _serve(ingestion.start(source, continuous=not args.once))
+        source = Takeover(source, spark.read.schema(SCHEMAS["offset_commits"]).parquet(args.take_over), ingestion.home)
+    with _stop_on_signal() as stop, ExitStack() as upkeep:
+        if args.compact_every:
+            compaction = _compaction(args)
+            upkeep.enter_context(repeating(spark, lambda: compaction.of_folder(ingestion.home), args.compact_every))
+        if not args.queued:
+            supervise(ingestion.start(source, continuous=not args.once), stop)
+        elif args.once:
+            QueuedIngestion(ingestion).catch_up(source, pace)
+        else:
+            QueuedIngestion(ingestion).serve(source, pace, stop)
+
+
+def _replay(args: argparse.Namespace) -> None:
+    """Repair quarantined messages, and store their rows as ingestion would have."""
+    _ingestion(args).replay()
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the small files of the loaders' tables as large ones, also while they run."""
+    _compaction(args).of_folder(Folder(build_session(), args.out))
 
 
 def _monitor(args: argparse.Namespace) -> None:
     """Keep a monitor's table up to date from the stream."""
     spark = build_session()
-    pace = None if args.once else Pace(args.poll_ms, args.flush_ms)
-    _serve([MONITORS[args.name](Folder(spark, args.out) / args.name).start(_source(spark, args), pace)])
+    monitor = MONITORS[args.name](Folder(spark, args.out) / args.name)
+    with _stop_on_signal() as stop:
+        supervise([monitor.start(_source(spark, args), None if args.once else Pace(args.poll_ms, args.flush_ms))], stop)
 
 
 def _peek(args: argparse.Namespace) -> None:
-    """Show a monitor's table, or the loaders' counts or quarantine, also while they run."""
+    """Show a monitor's table, or the loaders' counts, queue sizes or quarantine, also while they run."""
     folder = Folder(build_session(), args.out)
     if args.name in MONITORS:
         rows = MONITORS[args.name](folder / args.name).read()
     elif args.name == "counts":
         rows = BatchReports(folder).totals()
+    elif args.name == "queue":
+        rows = queue_reports(folder).read().orderBy("flushed_at", ascending=False)
     else:
         rows = Quarantine(folder).held_as_text()
     rows.show(args.rows, truncate=False)
@@ -148,7 +185,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--once", action="store_true", help="work off what is available now, and exit")
 
 
-def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
+def _add_route_options(parser: argparse.ArgumentParser) -> None:
     routes = parser.add_mutually_exclusive_group()
     routes.add_argument(
         "--route",
@@ -161,7 +198,14 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--target", choices=["parquet", "database", "console"], default="parquet")
     parser.add_argument("--adopt-tables", action="store_true", help="add origin columns to the old loader's tables")
     parser.add_argument("--legacy-format", action="store_true", help="write the old loader's text format")
-    parser.add_argument("--take-over", metavar="PATH", help="Parquet table of a stopped loader's offset commits")
+    parser.add_argument("--confirm-changes", action="store_true", help="go on although a topic's settings changed")
+
+
+def _add_compaction_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--file-mb", type=int, default=Compaction.file_bytes // 2**20, help="size of compacted files")
+    parser.add_argument(
+        "--grace-seconds", type=float, default=Compaction.grace_seconds, help="how long replaced files stay readable"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -176,14 +220,28 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest)
     _add_stream_options(ingest)
-    _add_ingest_options(ingest)
+    _add_route_options(ingest)
+    ingest.add_argument("--take-over", metavar="PATH", help="Parquet table of a stopped loader's offset commits")
+    ingest.add_argument("--queued", action="store_true", help="queue messages on disk, to outlast target outages")
+    ingest.add_argument("--compact-every", type=float, metavar="SECONDS", help="compact the tables in the background")
+    _add_compaction_options(ingest)
+
+    replay = command("replay", _replay)
+    replay.add_argument("--out", required=True, help="the folder that ingestion was started with")
+    replay.add_argument("--connections", type=Path, metavar="FILE", help="TOML file with [database]")
+    replay.set_defaults(poll_ms=Pace.poll_ms, flush_ms=Pace.flush_ms)
+    _add_route_options(replay)
+
+    compact = command("compact", _compact)
+    compact.add_argument("--out", required=True, help="the folder that ingestion was started with")
+    _add_compaction_options(compact)
 
     monitor = command("monitor", _monitor)
     monitor.add_argument("name", choices=MONITORS)
     _add_stream_options(monitor)
 
     peek = command("peek", _peek)
-    peek.add_argument("name", choices=[*MONITORS, "counts", "quarantine"])
+    peek.add_argument("name", choices=[*MONITORS, "counts", "queue", "quarantine"])
     peek.add_argument("--out", required=True, help="the folder that the job was started with")
     peek.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
@@ -203,4 +261,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     args = build_parser().parse_args(argv)
-    args.action(args)
+    try:
+        args.action(args)
+    except ChangedSettingsError as error:
+        raise SystemExit(f"{error} with --confirm-changes") from error

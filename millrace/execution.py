@@ -1,8 +1,12 @@
 """Small helpers for how work is run. None of them changes a result."""
 
+import logging
+import os
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.folders import shared_folder
 
+log = logging.getLogger(__name__)
+
 _SMALL_INPUT_TASKS = 16
 _MAX_ACTIONS_AT_ONCE = 8
 
@@ -45,3 +51,36 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def repeating(spark: SparkSession, action: Callable[[], Any], pause_seconds: float) -> Iterator[None]:
+    """Run ``action`` again and again in the background during the block. A failure is logged, and tried again."""
+    is_over = threading.Event()
+
+    def repeat() -> None:
+        while not is_over.is_set():
+            try:
+                action()
+            except Exception:
+                log.exception("background work failed, and is tried again in %g s", pause_seconds)
+            is_over.wait(pause_seconds)
+
+    with ThreadPoolExecutor(1) as thread:
+        thread.submit(inheritable_thread_target(spark)(repeat))
+        try:
+            yield
+        finally:
+            is_over.set()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def importable_in_tasks(spark: SparkSession) -> None:
+    """Let Python workers find this package where the session found it, so that a checkout runs uninstalled."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

@@ -4,9 +4,14 @@ import posixpath
 import tempfile
 import uuid
 from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has written from scratch. No others are ever removed.
+_made_in_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -48,7 +53,23 @@ class Folder:
         """The names inside this folder that begin with ``prefix``; none if the folder is missing."""
         files, path = self._locate()
         names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
-        return [name for name in names if name.startswith(prefix)]
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def file_sizes(self) -> list[int]:
+        """The bytes in each data file of this folder."""
+        files, path = self._locate()
+        return [status.getLen() for status in files.listStatus(path) if status.getPath().getName()[0] not in "._"]
+
+    def modified_at(self) -> float:
+        """When this folder's content last changed, in seconds since 1970."""
+        files, path = self._locate()
+        return files.getFileStatus(path).getModificationTime() / 1000
+
+    def staging(self) -> "Folder":
+        """A new hidden place to write in this folder. What is written there is this run's own, wherever it moves."""
+        staged = self / f"_staging/{uuid.uuid4().hex}"
+        _made_in_this_run.add(staged.path)
+        return staged
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to ``target``, which must not exist."""
@@ -57,6 +78,36 @@ class Folder:
         files.mkdirs(destination.getParent())
         if files.exists(destination) or not files.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
+        if any(above in _made_in_this_run for above in accumulate(self.path.split("/"), "{}/{}".format)):
+            _made_in_this_run.add(target.path)
+            _made_in_this_run.discard(self.path)
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder only if this run has written it through ``staging``, and tell whether it had."""
+        if self.path not in _made_in_this_run:
+            return False
+        files, path = self._locate()
+        files.delete(path, True)
+        _made_in_this_run.discard(self.path)
+        return True
+
+
+@dataclass(frozen=True)
+class Marker:
+    """A short durable text. It is kept as the name of an empty folder, so that a rename changes it all at once."""
+
+    folder: Folder
+
+    def get(self) -> str | None:
+        names = self.folder.children("is=")
+        return unquote(names[0].removeprefix("is=")) if names else None
+
+    def set(self, text: str) -> None:
+        names, name = self.folder.children("is="), f"is={quote(text, safe='')}"
+        if not names:
+            (self.folder / name).create()
+        elif names[0] != name:
+            (self.folder / names[0]).move_to(self.folder / name)
 
 
 def shared_folder(spark: SparkSession) -> Folder:

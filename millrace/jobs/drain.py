@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from millrace.execution import cached, materialize, run_together
 from millrace.folders import Folder
 from millrace.operators.envelopes import open_envelopes, spooled_messages, unsound_lines
-from millrace.operators.messages import MESSAGE_KEY
 from millrace.operators.shapes import ROW_KEY, ROW_SCHEMA, is_rejected, outcomes, rows_to_store, standard_format
 from millrace.routes import Route
 from millrace.sinks.quarantine import Quarantine
@@ -29,7 +28,7 @@ def _drain_route(opened: DataFrame, route: Route, folder: Folder) -> None:
     run_together(
         folder.spark,
         lambda: drained_table(folder, route.target_table).append_missing(rows_to_store(judged), ROW_KEY),
-        lambda: Quarantine(folder).rejected.append_missing(rejected, MESSAGE_KEY),
+        lambda: Quarantine(folder).add_missing(rejected),
     )
 
 

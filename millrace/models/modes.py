@@ -10,53 +10,79 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from millrace.execution import cached, materialize
 from millrace.functions import sensors
 from millrace.operators.readings import READING_KEY
-from millrace.operators.sequences import numbered
+from millrace.operators.sequences import rows_at_ranks
 
 Point = tuple[float, ...]
 
 _AXES = ("x", "y", "z")
-_MAX_STEPS = 300
+# Squares of doubles can overflow or vanish, so they are summed in three units, of which one always does neither.
+_UNITS = (2.0**-600, 1.0, 2.0**600)
+# Sums of any number of doubles stay finite in this unit.
+_SUM_UNIT = 2.0**64
 
 
 def _with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Add ``mode_no``, the place of the nearest centre or the first of equally near ones, and ``squared`` distance."""
+    """Add ``mode_no``, the place of the nearest centre or the first of equally near ones, and its ``distance``."""
 
-    def squared_distance(centre: Point) -> str:
-        return " + ".join(f"pow({axis} - double('{at!r}'), 2)" for axis, at in zip(_AXES, centre))
+    def distance(centre: Point) -> str:
+        return "hypot(hypot({}, {}), {})".format(*(f"{axis} - double('{at!r}')" for axis, at in zip(_AXES, centre)))
 
-    distances = F.expr(f"array({', '.join(map(squared_distance, centres))})").cast("array<double>")
-    measured = points.withColumn("distances", distances).withColumn("squared", F.array_min("distances"))
-    return measured.withColumn("mode_no", F.expr("int(array_position(distances, squared) - 1)"))
+    distances = F.expr(f"array({', '.join(map(distance, centres))})").cast("array<double>")
+    measured = points.withColumn("distances", distances).withColumn("distance", F.array_min("distances"))
+    return measured.withColumn("mode_no", F.expr("int(array_position(distances, distance) - 1)"))
 
 
 def _clusters(assigned: DataFrame, *more: Column) -> list[Row]:
     """The ``size`` and ``mean`` of each mode that has points; one row per mode."""
-    # Equal values may not average to themselves exactly, hence the limits.
-    mean = F.array([F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis}))") for axis in _AXES])
-    return assigned.groupBy("mode_no").agg(F.count("*").alias("size"), mean.alias("mean"), *more).collect()
+
+    def mean(axis: str) -> Column:
+        average = F.coalesce(sensors.finite(F.avg(axis)), F.avg(F.col(axis) / _SUM_UNIT) * _SUM_UNIT)
+        # Equal values may not average to themselves exactly, hence the limits.
+        return F.least(F.greatest(average, F.min(axis)), F.max(axis))
+
+    means = F.array(*map(mean, _AXES)).alias("mean")
+    return assigned.groupBy("mode_no").agg(F.count("*").alias("size"), means, *more).collect()
+
+
+def _root_of_squares(sums: Sequence[float]) -> float:
+    return next((math.sqrt(total) * unit for total, unit in zip(sums, _UNITS) if total < math.inf), math.inf)
 
 
 def _in_order(centres: Iterable[Sequence[float]]) -> list[Point]:
     return sorted(set(map(tuple, centres)), key=lambda centre: (sum(centre), centre))
 
 
-def _fit(points: DataFrame, modes: int, min_gain: float) -> list[Point]:
-    """Lloyd's steps from equal bands. A centre that loses all its points moves to the worst served one."""
-    band = F.expr(f"position * {modes} DIV {max(points.count(), 1)}")
-    centres = _in_order(cluster.mean for cluster in _clusters(points.withColumn("mode_no", band)))
-    for _ in range(_MAX_STEPS):
-        clusters = _clusters(_with_nearest(points, centres), F.sum("squared").alias("cost"))
-        cost = sum(cluster.cost for cluster in clusters)
-        gain = sum(cluster.size * math.dist(cluster.mean, centres[cluster.mode_no]) ** 2 for cluster in clusters)
-        if cost == 0 or (len(clusters) == modes and gain <= min_gain * cost):
+def _band_means(points: DataFrame, modes: int) -> list[Point]:
+    """The means of equally large bands in the order of level, address and time."""
+    order, count = ["level", "address", "moment"], points.count()
+    points = points.withColumn("moment", F.unix_micros("reading_time")).drop("reading_time")
+    ranks = {rank for band in range(1, modes) if (rank := -(-band * count // modes)) < count}
+    cuts = [F.struct(*[F.lit(cut[name]).alias(name) for name in order]) for cut in rows_at_ranks(points, order, ranks)]
+    band = sum(((F.struct(*order) >= cut).cast("int") for cut in cuts), F.lit(0))
+    return _in_order(cluster.mean for cluster in _clusters(points.withColumn("mode_no", band)))
+
+
+def _fit(points: DataFrame, centres: list[Point], modes: int, min_gain: float) -> list[Point]:
+    """Lloyd's steps, for as long as they gain. A centre that loses all its points moves to the worst served one."""
+    squares = F.array([F.sum(F.pow(F.col("distance") / unit, 2)) for unit in _UNITS]).alias("squares")
+    tried = set()
+    while True:
+        clusters = _clusters(_with_nearest(points, centres), squares)
+        # Cost and gain are both the roots of sums of squares.
+        cost = math.hypot(*(_root_of_squares(cluster.squares) for cluster in clusters))
+        gain = math.hypot(*(math.sqrt(each.size) * math.dist(each.mean, centres[each.mode_no]) for each in clusters))
+        is_settled = len(clusters) == modes and gain <= math.sqrt(min_gain) * cost
+        # Only rounding can lead back to centres that were tried.
+        if cost == 0 or is_settled or tuple(centres) in tried:
             return _in_order(centres[cluster.mode_no] for cluster in clusters)
+        tried.add(tuple(centres))
         centres = _in_order(cluster.mean for cluster in clusters)
         if len(centres) < modes:
-            worst_served = _with_nearest(points, centres).agg(F.max(F.struct("squared", *_AXES))).first()[0]
+            worst_served = _with_nearest(points, centres).agg(F.max(F.struct("distance", *_AXES))).first()[0]
             centres = _in_order([*centres, worst_served[1:]])
-    return centres
 
 
 def operating_modes(readings: DataFrame, modes: int = 4, min_gain: float = 0.002) -> DataFrame:
@@ -68,9 +94,8 @@ def operating_modes(readings: DataFrame, modes: int = 4, min_gain: float = 0.002
     payload = F.col("payload")
     axes = [F.get(payload, place).alias(axis) for axis, place in zip(_AXES, sensors.VIBRATION_AXES)]
     points = readings.select(*READING_KEY, sensors.level(payload).alias("level"), *axes).where("level IS NOT NULL")
-    points = numbered(points, ["level", *READING_KEY])
-    centres = _fit(points, modes, min_gain)
+    points = materialize(points)
+    with cached(points.select(*_AXES)) as coordinates:
+        centres = _fit(coordinates, _band_means(points, modes), modes, min_gain)
     centre = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")[F.col("mode_no")]
-    return _with_nearest(points, centres).select(
-        *READING_KEY, "level", "mode_no", centre.alias("centre"), F.sqrt("squared").alias("distance")
-    )
+    return _with_nearest(points, centres).select(*READING_KEY, "level", "mode_no", centre.alias("centre"), "distance")

@@ -1,5 +1,7 @@
 """Envelopes: whole broker messages as lines of JSON, which is how the loader's queue is kept on disk."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +38,11 @@ def with_message_key(lines: DataFrame) -> DataFrame:
     return lines.select(F.inline(F.array(named)).alias(*MESSAGE_KEY), "envelope")
 
 
-def open_envelopes(lines: DataFrame) -> DataFrame:
+def open_envelopes(lines: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
     """Turn untrusted lines into message columns, with a ``flaw`` that is null if the envelope is sound.
 
-    Only flawed lines keep their ``envelope``. An unreadable key or timestamp is no flaw; it is null.
+    Only flawed lines keep their ``envelope``. An unreadable key or timestamp is no flaw; it is null. If
+    ``topics`` are named, a line of any other is flawed.
     """
     names = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
     typed = compute_once(
@@ -57,6 +60,8 @@ def open_envelopes(lines: DataFrame) -> DataFrame:
         .when(F.col("msg_offset").isNull(), "bad_offset")
         .when(~has_value.otherwise(nodes.is_string(value)), "bad_value")
     )
+    if topics:
+        flaw = flaw.when(~F.col("topic").isin(*topics), "no_route")
     return compute_once(typed, flaw=flaw).select(
         "line_no",
         "flaw",

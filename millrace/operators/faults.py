@@ -1,12 +1,13 @@
 """Machine faults: how long they last, and the vibration that leads up to them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import micros_between
 from millrace.operators.hot_keys import Lookup
 from millrace.operators.machines import FAULT, state_reports
 from millrace.operators.messages import LOG_ORDER
+from millrace.operators.running import greatest, total
 from millrace.operators.sequences import runs_in_order
 from millrace.operators.trailing import TrailingWindow
 
@@ -69,10 +70,12 @@ def fault_context(faults: DataFrame, samples: DataFrame, lookback: int) -> DataF
             F.max("msg_timestamp").alias("msg_timestamp"),
         )
     )
-
-    def total(name: str) -> Column:
-        return sum(map(F.zeroifnull, window.both_parts(F.sum, name, include_end=True))).alias(name)
-
-    peak = F.greatest(*window.both_parts(F.max, "level", include_end=True)).alias("peak_level")
-    contexts = moments.select("site", "msg_timestamp", total("samples"), total("devices"), peak)
+    others = {"other_samples": (total, "samples"), "other_devices": (total, "devices"), "peak": (greatest, "level")}
+    contexts = window.entries_with(moments, **others).selectExpr(
+        "site",
+        "msg_timestamp",
+        "samples + zeroifnull(other_samples) AS samples",
+        "devices + zeroifnull(other_devices) AS devices",
+        "greatest(level, peak) AS peak_level",
+    )
     return Lookup(contexts.where("msg_timestamp IS NOT NULL"), ["site", "msg_timestamp"]).join_to(faults)

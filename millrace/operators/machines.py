@@ -1,6 +1,6 @@
 """What controllers report about their machines: states, output, and how both relate to the sensors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import nodes, sensors
@@ -8,7 +8,7 @@ from millrace.functions.layouts import NODE, Layout
 from millrace.functions.times import HOUR, MINUTE, floor_to, period_start, valid_time
 from millrace.operators.json_columns import compute_once
 from millrace.operators.messages import LOG_ORDER, parse
-from millrace.operators.sequences import with_previous, with_previous_in_order
+from millrace.operators.running import nearest, with_previous_in_order, with_previous_in_time, with_running
 
 FAULT = "FAULT"
 STATES = ("RUN", "IDLE", "STOP", FAULT)
@@ -43,7 +43,7 @@ def state_hours(controller_messages: DataFrame) -> DataFrame:
     """Per controller and hour: how long each state held."""
     moment, until, hour = F.col("moment"), F.col("until"), F.col("hour")
     changes = _last_state_per_moment(state_reports(controller_messages.where("msg_key IS NOT NULL")), "sender")
-    spans = with_previous(changes, ["sender"], -moment, STATE_LIFETIME, _TIME_BLOCK, until=moment).withColumn(
+    spans = with_previous_in_time(changes, ["sender"], -moment, STATE_LIFETIME, _TIME_BLOCK, until=moment).withColumn(
         "until", F.coalesce(until, moment + STATE_LIFETIME)
     )
     return (
@@ -79,22 +79,19 @@ def with_machine_state(readings: DataFrame, controller_messages: DataFrame) -> D
     """Add to readings the ``state`` that their ``site`` last reported within its lifetime, and ``state_at``.
 
     This is an as-of join done as a merge: reports and readings are sorted together in short blocks of time,
-    and a report is copied into the next block if it is still alive there.
+    and a report is copied into the next block if it is still alive there. Readings must differ from each other.
     """
     moment = F.col("moment")
     blocks = F.sequence(floor_to(moment, _TIME_BLOCK), moment + STATE_LIFETIME, F.lit(_TIME_BLOCK).cast("long"))
     reports = _last_state_per_moment(with_site(state_reports(controller_messages, tag=NODE)), "site").select(
         "site", "moment", F.explode(blocks).alias("block"), F.struct("moment", "state").alias("report")
     )
-    probes = readings.withColumn("moment", F.unix_micros("reading_time")).withColumn(
-        "block", F.when(F.col("site").isNull(), moment).otherwise(floor_to(moment, _TIME_BLOCK))
-    )
-    reports_first = Window.partitionBy("block", "site").orderBy(moment, F.col("report").isNull())
-    last = F.last("report", True).over(reports_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Readings without a site meet no report, so each can be a block of its own.
+    block = F.when(F.col("site").isNull(), F.col("reading")).otherwise(floor_to(moment, _TIME_BLOCK))
+    probes = readings.withColumns({"moment": F.unix_micros("reading_time"), "reading": F.xxhash64(*readings.columns)})
+    both = probes.withColumn("block", block).unionByName(reports, allowMissingColumns=True)
+    # A report has no reading, and null sorts first.
+    merged = with_running(both, ["block", "site"], ["moment", "reading"], {"last": nearest(F.col("report"))})
     alive = F.when(moment - F.col("last.moment") <= STATE_LIFETIME, F.col("last"))
-    return (
-        probes.unionByName(reports, allowMissingColumns=True)
-        .withColumn("last", last)
-        .where("report IS NULL")
-        .select(*readings.columns, alive["state"].alias("state"), F.timestamp_micros(alive["moment"]).alias("state_at"))
-    )
+    state, state_at = alive["state"].alias("state"), F.timestamp_micros(alive["moment"]).alias("state_at")
+    return merged.where("report IS NULL").select(*readings.columns, state, state_at)

@@ -9,6 +9,7 @@ from millrace.operators.devices import sightings, with_sensor_columns
 from millrace.operators.json_columns import compute_once
 from millrace.operators.messages import LOG_ORDER
 from millrace.operators.packets import packets
+from millrace.operators.stores import typed_device_rows
 
 READING_KEY = ("address", "reading_time")
 
@@ -41,6 +42,12 @@ def readings(records: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     return _first_copy(datalist_elements(records), ["record_id", "list_index"], values)
 
 
+def stored_readings(device_store: DataFrame, *columns: str) -> DataFrame:
+    """Each reading in the old loader's device table once, with columns of its first row by ``mbr_no`` and name."""
+    rows = typed_device_rows(device_store).withColumn("address", sensors.address(F.col("mac")))
+    return _first_copy(rows, ["mbr_no", "mac"], list(columns))
+
+
 def levels(records: DataFrame) -> DataFrame:
     """The readings that have a vibration ``level``."""
     return readings(records, level=sensors.level(F.col("payload"))).where("level IS NOT NULL")

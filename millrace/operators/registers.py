@@ -10,7 +10,7 @@ from millrace.functions.leaves import leaves
 from millrace.operators.hot_keys import with_group_values
 from millrace.operators.json_columns import compute_once, explode_members
 from millrace.operators.messages import LOG_ORDER, documents, is_heartbeat, parse
-from millrace.operators.sequences import with_previous_in_order
+from millrace.operators.running import with_previous_in_order
 
 
 def register_values(controller_messages: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ into blocks, work on the blocks in parallel, and repair the seams, with the same
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
+from millrace.execution import materialize, shuffle_tasks
 from millrace.functions.times import floor_to
+from millrace.operators.hot_keys import Lookup
 
 # Columns, each with an aggregate that can be applied to its own results, such as F.min, F.max or F.sum.
 Measures = Mapping[str, Callable[[str], Column]]
@@ -20,6 +21,14 @@ Measures = Mapping[str, Callable[[str], Column]]
 # A key of 10^11 rows leaves some 25 million seams, which one task gets through in a minute or two.
 BLOCK_ROWS = 2**12
 
+# No group of up to this many rows is worth cutting.
+MIN_CROWD = 2**14
+SLICES_PER_TASK = 16
+
+LINE = "_line"
+SLICE = "_slice"
+
+_RANK_ACCURACY = 10_000
 _BLOCK = "_block"
 _POSITION = "_position"
 # monotonically_increasing_id holds the partition above this many bits, and the row's place in it below.
@@ -58,31 +67,66 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str = "position") -> D
     return placed.withColumn(name, start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1))
 
 
+def rows_at_ranks(rows: DataFrame, order: Sequence[str], ranks: Collection[int]) -> list[Row]:
+    """The rows at a few ``ranks``, from 0, in an ``order`` that begins with a number and leaves no ties.
+
+    A quantile sketch brackets each rank, and only the few rows within the brackets are sorted.
+    """
+    if not ranks:
+        return []
+    ranks, lead, count = sorted(ranks), F.col(order[0]), rows.count()
+    margin = 2 / _RANK_ACCURACY + 2 / count
+    shares = [min(max(rank / count + side, 0.0), 1.0) for rank in ranks for side in (-margin, margin)]
+    bounds = rows.agg(F.percentile_approx(lead, shares, _RANK_ACCURACY)).first()[0]
+    lows, highs = bounds[0::2], bounds[1::2]
+    is_near = F.greatest(F.lit(False), *[lead.between(low, high) for low, high in zip(lows, highs)])
+    skipped = rows.where(~is_near).agg(*[F.count_if(lead < low) for low in lows]).first()
+    near = numbered(rows.where(is_near), order, LINE)
+    wanted = near.where(F.col(LINE).isin([rank - below for rank, below in zip(ranks, skipped)]))
+    return sorted(wanted.collect(), key=lambda row: row[LINE])
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit a task's even share of all rows; and those of the others, if there are any.
+
+    The latter get a ``LINE`` that rises with ``order``, which must leave no ties, and a ``SLICE`` of consecutive lines.
+    Slices are cut by row count, so they are even however the rows are spread over time.
+    """
+    rows, group = materialize(rows), F.struct(*keys).alias("_group")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest, count = sizes.agg(F.zeroifnull(F.max("_size")), F.zeroifnull(F.sum("_size"))).first()
+    limit = max(MIN_CROWD, count // shuffle_tasks(rows.sparkSession))
+    if largest <= limit:
+        return rows, None
+    crowded, grouped = Lookup(sizes.where(F.col("_size") > limit).select(group), ["_group"]), rows.select("*", group)
+    lined = materialize(_in_line(crowded.join_to(grouped, "left_semi").drop("_group"), [*keys, *order], LINE))
+    sliced = lined.withColumn(SLICE, floor_to(F.col(LINE), -(-limit // SLICES_PER_TASK)))
+    return crowded.join_to(grouped, "left_anti").drop("_group"), sliced
+
+
+def with_reach_copies(rows: DataFrame, position: str, reach: int, block: int, name: str) -> DataFrame:
+    """Each row in its own block, as ``_copy`` 0, and again in every later block that it is within ``reach`` of."""
+    at = F.col(position)
+    blocks = F.sequence(floor_to(at, block), floor_to(at + reach, block), F.lit(block).cast("long"))
+    return rows.select("*", F.posexplode(blocks).alias("_copy", name))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], position: Column, reach: int, block: int, **values: Column
 ) -> DataFrame:
     """Add ``values`` of the key's previous row; null unless its ``position`` is at most ``reach`` lower.
 
-    Positions are integers, distinct within a key. Rows within ``reach`` of a block's end are copied into the
-    next block, so one shuffle is enough. Pass the negated position to get the next row instead.
+    Positions are integers, distinct within a key, and so far apart that a ``block`` holds few. Rows within ``reach``
+    of a block's end are copied into the next, so one shuffle is enough. Pass the negated position to get the next row.
     """
     at = F.col(_POSITION)
-    blocks = F.sequence(floor_to(at, block), floor_to(at + reach, block), F.lit(block).cast("long"))
-    copies = rows.withColumn(_POSITION, position).select("*", F.posexplode(blocks).alias("_copy", _BLOCK))
+    copies = with_reach_copies(rows.withColumn(_POSITION, position), _POSITION, reach, block, _BLOCK)
     in_block = Window.partitionBy(_BLOCK, *keys).orderBy(at)
     is_near = at - F.lag(at).over(in_block) <= reach
     previous = {name: F.when(is_near, F.lag(value).over(in_block)) for name, value in values.items()}
     return copies.withColumns(previous).where("_copy = 0").drop("_copy", _BLOCK, _POSITION)
 
 
-def with_previous_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: int = BLOCK_ROWS, **values: Column
-) -> DataFrame:
-    """Add ``values`` of the key's previous row in ``order``, however far back that is."""
-    in_line = numbered(rows, [*keys, *order], "_line")
-    return with_previous(in_line, keys, F.col("_line"), 1, block, **values).drop("_line")
-
-
 def with_greatest_before(
     rows: DataFrame, keys: Sequence[str], position: str, block: int = BLOCK_ROWS, **values: Column
 ) -> DataFrame:
@@ -140,21 +184,9 @@ def _seams(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    block: int,
-    value: str,
-    measures: Measures,
-    having: Column | None = None,
+def _runs(
+    blocked: DataFrame, keys: Sequence[str], value: str, measures: Measures, having: Column | None = None
 ) -> DataFrame:
-    """One row per longest stretch of a key's rows that agree in column ``value``; a null there continues a run.
-
-    Gives the keys, ``run_no`` from 1, ``is_last``, the value and the ``measures``. Only the runs that meet the
-    condition ``having`` are returned, and most others are dropped before the blocks are put together.
-    """
-    blocked = rows.withColumns({_POSITION: position, _BLOCK: floor_to(position, block)})
     pieces = _pieces(blocked, keys, value, measures)
     if having is not None:
         piece = F.col("_piece")
@@ -171,10 +203,34 @@ def runs(
     return whole if having is None else whole.where(having)
 
 
+def runs_in_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    moment: Column,
+    period: int,
+    value: str,
+    measures: Measures,
+    having: Column | None = None,
+) -> DataFrame:
+    """One row per longest stretch of a key's rows that agree in column ``value``; a null there continues a run.
+
+    Gives the keys, ``run_no`` from 1, ``is_last``, the value and the ``measures``. Only the runs that meet the
+    condition ``having`` are returned, and most others are dropped before the blocks are put together. A block is a
+    ``period`` of a key, or a slice of one that is crowded.
+    """
+    timed = rows.withColumns({_POSITION: moment, "_period": floor_to(moment, period)})
+    ordinary, crowded = split_crowded(timed, [*keys, "_period"], [_POSITION])
+    sliced = ordinary.withColumn(SLICE, F.lit(0).cast("long"))
+    if crowded is not None:
+        sliced = sliced.unionByName(crowded.drop(LINE))
+    return _runs(sliced.withColumn(_BLOCK, F.struct("_period", SLICE)), keys, value, measures, having)
+
+
 def runs_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, measures: Measures, block: int = BLOCK_ROWS
 ) -> DataFrame:
-    """``runs`` in any ``order``. Adds that order's values, as structs, at the ``start`` and ``next_start``."""
-    in_line = _in_line(rows, [*keys, *order], "_line").withColumn("start", F.struct(*order))
-    found = runs(in_line, keys, F.col("_line"), block, value, {"start": F.min, **measures})
+    """``runs_in_time`` for any ``order``. Adds that order's values, as structs, at ``start`` and ``next_start``."""
+    in_line = _in_line(rows, [*keys, *order], _POSITION).withColumn("start", F.struct(*order))
+    blocked = in_line.withColumn(_BLOCK, floor_to(F.col(_POSITION), block))
+    found = _runs(blocked, keys, value, {"start": F.min, **measures})
     return with_previous(found, keys, -F.col("run_no"), 1, block, next_start=F.col("start"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions import sensors
 from millrace.functions.times import DAY, HOUR, MINUTE, floor_to, period_start, utc_date
-from millrace.operators.sequences import runs, with_previous
+from millrace.operators.running import moments, with_previous_in_time
+from millrace.operators.sequences import runs_in_time, with_previous
 from millrace.operators.trailing import TrailingWindow
 
 COUNTER_MODULUS = 2**16
@@ -104,7 +105,7 @@ def counter_loss(readings: DataFrame, max_pause: int = 10 * MINUTE) -> DataFrame
     """
     counted = readings.where(F.col("msgid").between(0, COUNTER_MODULUS - 1))
     moment = F.unix_micros("reading_time")
-    stepped = with_previous(counted, _SENSOR, moment, max_pause, _TIME_BLOCK, last=F.col("msgid"))
+    stepped = with_previous_in_time(counted, _SENSOR, moment, max_pause, _TIME_BLOCK, last=F.col("msgid"))
     step = F.pmod(F.col("msgid") - F.col("last"), F.lit(COUNTER_MODULUS))
     is_progress = step.between(1, COUNTER_MODULUS // 2 - 1)
     return (
@@ -121,24 +122,13 @@ def counter_loss(readings: DataFrame, max_pause: int = 10 * MINUTE) -> DataFrame
 def spikes(levels: DataFrame, lookback: int = 30 * MINUTE, deviations: float = 4, min_samples: int = 10) -> DataFrame:
     """The levels that lie more than ``deviations`` above the mean of the sensor's levels in ``lookback``."""
     window = TrailingWindow(_SENSOR, lookback)
-    moments = {}
-    for name, aggregate in {"n": F.count, "mean": F.avg, "variance": F.var_pop}.items():
-        recent, older = window.both_parts(aggregate, "level", include_end=False)
-        moments |= {f"{name}_a": F.zeroifnull(recent), f"{name}_b": F.zeroifnull(older)}
-    halves = window.row_events(levels, "reading_time").withColumns(moments).where("is_entry")
-
-    # Pooling the moments of the two parts subtracts no large sums, so a constant series has no variance.
-    share = F.expr("try_divide(n_a, n_a + n_b)")
-    gap = F.expr("mean_a - mean_b")
-    mean = F.col("mean_b") + share * gap
-    variance = share * F.col("variance_a") + (1 - share) * (F.col("variance_b") + share * gap * gap)
-    judged = halves.select(
+    judged = window.entries_with(window.row_events(levels, "reading_time"), baseline=(moments, "level")).select(
         "address",
         "reading_time",
         "level",
-        F.expr("n_a + n_b").alias("baseline_n"),
-        mean.alias("baseline_mean"),
-        (mean + deviations * F.sqrt(variance)).alias("upper_limit"),
+        F.col("baseline.n").alias("baseline_n"),
+        F.col("baseline.mean").alias("baseline_mean"),
+        (F.col("baseline.mean") + deviations * F.sqrt("baseline.variance")).alias("upper_limit"),
     )
     return judged.where((F.col("baseline_n") >= min_samples) & (F.expr("level - upper_limit") > TOLERANCE))
 
@@ -154,5 +144,5 @@ def stuck_runs(readings: DataFrame, min_readings: int = 5) -> DataFrame:
     )
     measures = {"started_at": F.min, "ended_at": F.max, "readings": F.sum}
     is_long = F.col("readings") >= min_readings
-    found = runs(comparable, _SENSOR, F.unix_micros("started_at"), _TIME_BLOCK, "payload", measures, having=is_long)
+    found = runs_in_time(comparable, _SENSOR, F.unix_micros("started_at"), _TIME_BLOCK, "payload", measures, is_long)
     return found.selectExpr("address", *measures, "is_last AS ongoing")

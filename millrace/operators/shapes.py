@@ -5,7 +5,7 @@ A *row format* adds three columns to messages: ``verdict``, ``receivedtime`` and
 Formats don't shuffle, and work on streams as well as on tables.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from millrace.functions.stored_form import has_heartbeat_length, stored_form
 from millrace.operators.devices import HUB_IP_MEMBER
 from millrace.operators.json_columns import compute_once
 from millrace.operators.messages import MESSAGE_KEY, has_member, is_heartbeat, is_heartbeat_node, parse, unreadable
-from millrace.routes import DEVICE_MAP, Route
+from millrace.routes import DEVICE_MAP, Route, topics_of
 
 REJECTIONS = ("null_value", "bad_json", "no_data", "not_object")
 HEARTBEAT = "heartbeat"
@@ -86,6 +86,20 @@ def legacy_format(messages: DataFrame, route: Route) -> DataFrame:
     return _judge(parse(messages, data=NODE, receivedtime=NODE), dropped_as, _stored_member("receivedtime"), entries)
 
 
+def format_routes(messages: DataFrame, routes: Sequence[Route], row_format: RowFormat) -> DataFrame:
+    """``row_format`` for the messages of several routes in one pass. Each shape parses only its own messages."""
+    by_shape = {route.row_shape: route for route in routes}
+    if len(by_shape) == 1:
+        return row_format(messages, routes[0])
+    rows = messages.withColumns({"original": F.col("msg_value"), "shaped": F.lit(None)})
+    for shape, route in by_shape.items():
+        has_shape = F.col("topic").isin(topics_of(routes, shape))
+        judged = row_format(rows.withColumn("msg_value", F.when(has_shape, F.col("original"))), route)
+        shaped = F.when(has_shape, F.struct("verdict", "receivedtime", "entries")).otherwise(F.col("shaped"))
+        rows = judged.select(*messages.columns, "original", shaped.alias("shaped"))
+    return rows.withColumn("msg_value", F.col("original")).select(*messages.columns, "shaped.*")
+
+
 def rows_to_store(judged: DataFrame) -> DataFrame:
     """A row per entry of a format's output, with ``mac``, ``value`` and its ``row_no`` in the message."""
     exploded = judged.select("*", F.posexplode("entries").alias("row_no", "entry"))

@@ -8,12 +8,14 @@ of the slot before, and both are running aggregates, which visit each row once.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_to
+from millrace.operators.running import Running, with_running
 
-Aggregate = Callable[[Column], Column]
+# A kind of running aggregate, and the column that it is taken of.
+Aggregate = tuple[Callable[[Column], Running], str]
 
 
 @dataclass(frozen=True)
@@ -36,13 +38,15 @@ class TrailingWindow:
         """The events of rows that count from their ``time`` for the length of the window."""
         return self.events(rows, F.unix_micros(time), F.unix_micros(time) + self.length)
 
-    def both_parts(self, aggregate: Aggregate, value: str, *, include_end: bool) -> tuple[Column, Column]:
-        """For each event: ``aggregate`` of ``value`` over the window's part in its own slot, and in the one before."""
-        slot = Window.partitionBy("slot", *self.keys)
-        entered = slot.orderBy("moment").rangeBetween(Window.unboundedPreceding, 0 if include_end else -1)
-        yet_to_leave = slot.orderBy(F.desc("moment")).rangeBetween(Window.unboundedPreceding, 0)
+    def entries_with(self, events: DataFrame, **aggregates: Aggregate) -> DataFrame:
+        """The entry events, each with ``aggregates`` of the other rows in the window that ends at it.
+
+        A key has at most one event of either kind at any moment.
+        """
         is_entry = F.col("is_entry")
-        return (
-            aggregate(F.when(is_entry, F.col(value))).over(entered),
-            aggregate(F.when(~is_entry, F.col(value))).over(yet_to_leave),
-        )
+        entered = {name: kind(F.when(is_entry, F.col(value))) for name, (kind, value) in aggregates.items()}
+        leaving = {f"_old_{name}": kind(F.when(~is_entry, F.col(value))) for name, (kind, value) in aggregates.items()}
+        in_order = events.withColumn("is_exit", ~is_entry)
+        parts = with_running(in_order, ["slot", *self.keys], ["moment", "is_exit"], entered, leaving).where(is_entry)
+        whole = {name: running.joined(F.col(name), F.col(f"_old_{name}")) for name, running in entered.items()}
+        return parts.withColumns(whole).drop("is_exit", *leaving)

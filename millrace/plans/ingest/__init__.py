@@ -1,11 +1,14 @@
 """Ingestion: from broker messages to rows in target tables."""
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.execution import run_together
 from millrace.folders import workspace
 from millrace.operators.messages import MESSAGE_KEY
 from millrace.operators.shapes import ROW_COLUMNS, RowFormat, legacy_format, rows_to_store, standard_format
@@ -91,16 +94,19 @@ def live_broker_ingest(
     out_dir: str | None = None,
     servers: str | None = None,
     stop: threading.Event | None = None,
+    kafka_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the loaders of ``topic_routes`` as a polling service, shut it down gracefully, and return what it stored.
 
-    With Kafka ``servers`` it subscribes from the latest offsets and runs until ``stop`` is set. Without them the
-    retained log stands in for the broker: flushes don't wait, and the service ends once the log has nothing new.
+    With Kafka ``servers`` it subscribes from the latest offsets, with any further ``kafka_options``. Without them
+    the retained log stands in for the broker. The service runs until ``stop`` is set. A log and no ``stop`` make it
+    a trial: flushes don't wait, and it ends once the log has nothing new.
     """
     routes = load_routes(read_table(spark, data_dir, "topic_routes"))
-    if servers:
+    if servers or stop:
+        kafka = servers and KafkaSource(spark, servers, extra_options=kafka_options or {})
         ingestion = _to_parquet(spark, out_dir, routes)
-        supervise(ingestion.start(KafkaSource(spark, servers)), stop)
+        supervise(ingestion.start(kafka or retained_log(spark, data_dir)), stop)
     else:
         ingestion = _to_parquet(spark, out_dir, [replace(route, pace=Pace(route.pace.poll_ms, 0)) for route in routes])
         with stopping(ingestion.start(retained_log(spark, data_dir))) as loaders:
@@ -121,3 +127,37 @@ def database_ingest(
     Ingestion(folder, STANDARD_ROUTES, DatabaseTarget(database)).catch_up(retained_log(spark, data_dir))
     devices, documents = (database.read_table(route.target_table) for route in STANDARD_ROUTES)
     return devices.unionByName(documents).select(*MESSAGE_KEY, "mac", "mbr_no", "value", "receivedtime")
+
+
+def database_quarantine_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: Database | None = None,
+    standard_table: str = "ble_data",
+    legacy_table: str = "ble_legacy_data",
+) -> DataFrame:
+    """Ingest hub messages into a database table of each format, recover its quarantine into it, and read both back.
+
+    Without a ``database``, a local session gets an embedded one in the job's folder.
+    """
+    folder = workspace(spark, out_dir)
+    database = database or embedded_database(folder)
+
+    def recovered_table(name: str, table: str, row_format: RowFormat) -> DataFrame:
+        route = replace(HUB_ROUTE, target_table=table)
+        ingestion = Ingestion(folder / name, [route], DatabaseTarget(database), row_format)
+        released = ingestion.catch_up(retained_log(spark, data_dir)).replay().quarantine.released.read()
+        rows = database.read_table(table).join(released, list(MESSAGE_KEY), "left")
+        stored = ["msg_partition", "msg_offset", "mac", "mbr_no", "value", "receivedtime"]
+        return rows.select(F.lit(name).alias("row_format"), *stored, F.col("repair").isNotNull().alias("recovered"))
+
+    # Not every database can create two tables at once.
+    for table in (standard_table, legacy_table):
+        DatabaseTarget(database).prepare(table)
+    standard, legacy = run_together(
+        spark,
+        partial(recovered_table, "standard", standard_table, standard_format),
+        partial(recovered_table, "legacy", legacy_table, legacy_format),
+    )
+    return standard.union(legacy)

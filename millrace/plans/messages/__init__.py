@@ -32,18 +32,18 @@ def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str | None
     """Set aside every message of the log that ingestion can't store, with its original bytes and a reason."""
     messages = read_messages(spark, data_dir, HUB_TOPIC, CONTROLLER_TOPIC)
     quarantine = Quarantine(workspace(spark, out_dir))
-    quarantine.rejected.append_missing(rejected_messages(messages, STANDARD_ROUTES), MESSAGE_KEY)
+    quarantine.add_missing(rejected_messages(messages, STANDARD_ROUTES))
     return quarantine.held_as_text()
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair rejected hub messages that were prefixed or encoded twice, and return the device rows recovered."""
     folder = workspace(spark, out_dir)
-    quarantine, devices = Quarantine(folder), ParquetTarget(folder).table(HUB_ROUTE.target_table)
-    rejected = rejected_messages(read_messages(spark, data_dir, HUB_TOPIC), [HUB_ROUTE])
-    quarantine.rejected.append_missing(rejected, MESSAGE_KEY)
-    replay_quarantine(quarantine, HUB_ROUTE, devices)
-    return devices.read().join(quarantine.released.read(), list(MESSAGE_KEY)).drop("topic", "row_no")
+    quarantine, target = Quarantine(folder), ParquetTarget(folder)
+    quarantine.add_missing(rejected_messages(read_messages(spark, data_dir, HUB_TOPIC), [HUB_ROUTE]))
+    replay_quarantine(quarantine, HUB_ROUTE, target)
+    devices = target.table(HUB_ROUTE.target_table).read()
+    return devices.join(quarantine.released.read(), list(MESSAGE_KEY)).drop("topic", "row_no")
 
 
 def sender_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from millrace.sources.broker import retained_log
 from millrace.streaming.alarms import VibrationAlarms
 from millrace.streaming.faults import FaultContexts
 from millrace.streaming.latest import LatestDevices, LatestMessages
+from millrace.streaming.outages import SensorOutages
 from millrace.streaming.resends import DistinctContents
 from millrace.streaming.sessions import SenderSessions
 from millrace.streaming.windows import SignalWindows
@@ -45,3 +46,8 @@ def stream_vibration_alarms(spark: SparkSession, data_dir: str, out_dir: str | N
 def stream_fault_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each fault report with the vibration at its site in the five minutes before."""
     return FaultContexts(workspace(spark, out_dir)).catch_up(retained_log(spark, data_dir)).read()
+
+
+def stream_sensor_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The silences of sensors during which the hubs of their site kept sending for ten minutes or more."""
+    return SensorOutages(workspace(spark, out_dir)).catch_up(retained_log(spark, data_dir)).read()

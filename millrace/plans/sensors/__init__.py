@@ -1,14 +1,25 @@
 """The sensors' time series: summaries for dashboards, and signs that a sensor or its machine is in trouble."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import spread
 from millrace.folders import workspace
 from millrace.functions.sensors import site
+from millrace.functions.times import utc_date
+from millrace.models.drift import distribution_drift
 from millrace.operators import series
-from millrace.operators.readings import channel_values, levels, readings
-from millrace.sinks.tables import SnapshotTable
-from millrace.sources.tables import read_datalists
+from millrace.operators.deadband import channel_bands, thinned
+from millrace.operators.readings import channel_values, levels, readings, stored_readings
+from millrace.sinks.tables import DailySnapshots, SnapshotTable
+from millrace.sources.tables import read_datalists, read_table
+
+_ARCHIVE_SCHEMA = (
+    "address string, channel int, reading_time timestamp, channel_value double, samples bigint, held_until timestamp, "
+    "reading_day date"
+)
 
 
 def channel_rollups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,3 +55,29 @@ def vibration_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a sensor sent exactly the same payload five times or more."""
     return series.stuck_runs(readings(read_datalists(spark, data_dir), "payload"))
+
+
+def channel_distribution_drift(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 2, 28, tzinfo=UTC)
+) -> DataFrame:
+    """How far each channel's values since ``cutoff`` lie from the stored ones before it: wear and calibration drift."""
+    if cutoff.tzinfo is None:
+        raise ValueError("the cutoff needs a time zone")
+    is_recent = F.col("reading_time") >= cutoff
+    past = stored_readings(spread(read_table(spark, data_dir, "ble_store")), "payload").where(~is_recent)
+    recent = readings(read_datalists(spark, data_dir), "payload").where(is_recent)
+    return distribution_drift(channel_values(past), channel_values(recent))
+
+
+def channel_deadband_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, motion_band: float = 0.05, other_band: float = 2
+) -> DataFrame:
+    """Archive by day just the values from which every channel can be restored to within its band.
+
+    A rerun replaces the days that the input has, and keeps the others.
+    """
+    archive = DailySnapshots(workspace(spark, out_dir) / "archive", _ARCHIVE_SCHEMA, "reading_day", "hash(address)")
+    values = channel_values(readings(read_datalists(spark, data_dir), "payload"))
+    kept = thinned(values, channel_bands(motion_band, other_band))
+    archive.replace_days(kept.withColumn("reading_day", utc_date(F.col("reading_time"))))
+    return archive.read().drop("reading_day")

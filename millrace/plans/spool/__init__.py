@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.execution import run_together, spread
 from millrace.folders import workspace
@@ -12,8 +13,11 @@ from millrace.operators.shapes import ROW_COLUMNS
 from millrace.routes import STANDARD_ROUTES
 from millrace.sinks.quarantine import Quarantine
 from millrace.sinks.tables import SnapshotTable
+from millrace.sinks.targets import ParquetTarget
 from millrace.sources.broker import retained_log
 from millrace.sources.tables import read_table
+from millrace.streaming.ingest import Ingestion
+from millrace.streaming.queued import QueuedIngestion
 from millrace.streaming.spool import EnvelopeSpool
 
 
@@ -34,6 +38,16 @@ def spool_flush(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return reduce(DataFrame.unionByName, tables).select("line_no", *ROW_COLUMNS)
 
 
+def queued_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pass both topics through a durable queue into their tables, and list what was stored or quarantined."""
+    folder = workspace(spark, out_dir)
+    target = ParquetTarget(folder)
+    QueuedIngestion(Ingestion(folder, STANDARD_ROUTES, target)).catch_up(retained_log(spark, data_dir))
+    stored = target.read_routes(STANDARD_ROUTES).select(*ROW_COLUMNS, F.lit(False).alias("quarantined"))
+    held = Quarantine(folder).held_as_text().drop("reason").withColumns({"mac": F.lit(""), "quarantined": F.lit(True)})
+    return stored.unionByName(held, allowMissingColumns=True)
+
+
 def log_spool_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the spool and the retained log into one history that has each message once, for replays."""
     folder = workspace(spark, out_dir)

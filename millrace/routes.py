@@ -15,8 +15,6 @@ DEVICE_MAP = "device_map"
 DOCUMENT = "document"
 ROW_SHAPES = (DEVICE_MAP, DOCUMENT)
 
-MAX_ROUTES = 10_000
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -56,11 +54,8 @@ def topics_of(routes: Iterable[Route], row_shape: str | None = None) -> list[str
 
 def load_routes(settings: DataFrame) -> list[Route]:
     """The usable routes of a settings table. A route of unknown shape is reported and left out."""
-    rows = settings.take(MAX_ROUTES + 1)
-    if len(rows) > MAX_ROUTES:
-        raise ValueError(f"a loader takes at most {MAX_ROUTES} routes")
     routes = []
-    for row in sorted(rows, key=lambda row: row.topic):
+    for row in sorted(settings.collect(), key=lambda row: row.topic):
         pace = Pace(max(row.poll_ms, 0), max(row.flush_ms, 0))
         try:
             routes.append(Route(row.topic, row.target_table, row.row_shape, pace))

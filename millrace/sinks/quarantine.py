@@ -1,21 +1,32 @@
 """The tables of what could not be stored."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.folders import Folder
+from millrace.functions.nodes import exceeds_reader_limits
+from millrace.functions.text import utf8_text
 from millrace.operators.messages import MESSAGE_KEY, decode
 from millrace.sinks.tables import AppendTable
 from millrace.sources.tables import MESSAGE_SCHEMA
 
 
+def _marked(rejected: DataFrame) -> DataFrame:
+    is_beyond = (F.col("reason") == "bad_json") & exceeds_reader_limits(utf8_text(F.col("msg_value")))
+    return rejected.withColumn("beyond_reader_limits", is_beyond)
+
+
 class Quarantine:
     """Rejected messages with their original bytes, and spool lines that are no messages, each with a ``reason``.
 
-    When a message is recovered its release is recorded; nothing is erased.
+    When a message is recovered its release is recorded; nothing is erased. ``beyond_reader_limits`` marks the
+    ``bad_json`` that may well be valid, but is nested too deeply or has too long a name or string for Spark.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.rejected = AppendTable(folder / "quarantine.parquet", f"{MESSAGE_SCHEMA}, reason string")
+        self.rejected = AppendTable(
+            folder / "quarantine.parquet", f"{MESSAGE_SCHEMA}, reason string, beyond_reader_limits boolean"
+        )
         self.released = AppendTable(
             folder / "quarantine_releases.parquet", "topic string, msg_partition int, msg_offset bigint, repair string"
         )
@@ -23,6 +34,15 @@ class Quarantine:
             folder / "unsound_lines.parquet", "line_no bigint, envelope string, reason string"
         )
 
+    def add_batch(self, rejected: DataFrame, batch_name: str) -> None:
+        """Add the messages that a batch rejected. Most live batches have none, and leave no empty files behind."""
+        if not rejected.isEmpty():
+            self.rejected.append(_marked(rejected), batch_name)
+
+    def add_missing(self, rejected: DataFrame) -> None:
+        """Add those of the rejected messages that aren't here yet."""
+        self.rejected.append_missing(_marked(rejected), MESSAGE_KEY)
+
     def held(self) -> DataFrame:
         """The rejected messages that have not been released."""
         return self.rejected.read().join(self.released.read(), list(MESSAGE_KEY), "left_anti")

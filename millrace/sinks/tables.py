@@ -1,19 +1,22 @@
 """Plain Parquet tables that stay whole when a job dies.
 
 Rows are written to a hidden folder inside the table and then renamed into place, so readers never see half a
-write. Nothing is overwritten or deleted.
+write. Nothing is overwritten.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.folders import Folder
+from millrace.folders import Folder, Marker
 
+_PART_NAME = re.compile(r"part=(?P<writer>.*?)(?:-(?P<first>\d{9,})(?:-(?P<last>\d{9,}))?)?")
 _SHARES_PER_FOLDER = 8
 
 
@@ -23,7 +26,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _stage(rows: DataFrame, table: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Folder:
-    staged = table / f"_staging/{uuid.uuid4().hex}"
+    staged = table.staging()
     rows.write.partitionBy(*partition_by).format(file_format).save(staged.path)
     return staged
 
@@ -34,6 +37,30 @@ def publish(rows: DataFrame, folder: Folder) -> None:
         _stage(rows, folder.parent).move_to(folder)
 
 
+def _gathered(rows: DataFrame, partition_by: Sequence[str], spread_by: str) -> DataFrame:
+    # Adaptive execution splits these shares further wherever one is still large.
+    share = F.expr(f"pmod({spread_by}, {_SHARES_PER_FOLDER})")
+    return rows.withColumn("_share", share).hint("rebalance", *partition_by, "_share").drop("_share")
+
+
+class Part(NamedTuple):
+    """A folder ``part=<writer>[-<first>[-<last>]]`` with what one writer added in these batches.
+
+    A combined part has both numbers. From the moment that it appears, it replaces all parts within its range.
+    """
+
+    writer: str
+    first: int
+    last: int
+    is_combined: bool
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> "Part":
+        writer, first, last = _PART_NAME.fullmatch(name).groups()
+        return cls(writer, int(first or 0), int(last or first or 0), last is not None, name)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows, laid out as ``[<partition folders>/]part=<name>/``.
@@ -49,26 +76,49 @@ class AppendTable:
     file_format: str = "parquet"
 
     def read(self) -> DataFrame:
-        """All rows of the parts that are in place; none if the table was never written."""
-        spark = self.folder.spark
-        if not self.folder.exists():
+        """Each row once, also while parts are being combined; none if the table was never written."""
+        if self.partition_by:
+            return self.load([self.folder] if self.folder.exists() else [])
+        return self.read_parts(list(self.parts()))
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        return self.load([self.folder / part.name for part in parts])
+
+    def load(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows in some folders of this table."""
+        spark, paths = self.folder.spark, [folder.path for folder in folders]
+        if not paths:
             return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).format(self.file_format).load(self.folder.path).select(self.columns)
+        return spark.read.schema(self.schema).format(self.file_format).load(paths).select(self.columns)
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def append(self, rows: DataFrame, part: str) -> None:
-        """Add ``rows`` under the name ``part``. Offering a part again only completes it."""
+    def parts(self) -> dict[Part, list[Part]]:
+        """The parts that count, by writer and batch, each with those that it has replaced but that are still there."""
+        listed = map(Part.named, self.folder.children("part="))
+        parts, latest = {}, None
+        for part in sorted(listed, key=lambda part: (part.writer, part.first, -part.last, not part.is_combined)):
+            if latest and latest.writer == part.writer and latest.last >= part.last:
+                parts[latest].append(part)
+            else:
+                parts[latest := part] = []
+        return parts
+
+    def has_part(self, part: str) -> bool:
+        """Whether that part was appended, even if it has been retired since."""
+        wanted = Part.named(f"part={part}")
+        return (self.folder / wanted.name).exists() or wanted.last <= self.retired_through(wanted.writer)
+
+    def append(self, rows: DataFrame, part: str) -> list[Folder]:
+        """Add ``rows`` under the name ``part``, and return the folders they went to. Doing so again completes it."""
         name = f"part={part}"
-        if (self.folder / name).exists():
-            return
+        if self.has_part(part):
+            return [self.folder]
         rows = rows.select(self.columns)
         if self.partition_by:
-            # Adaptive execution splits these shares further wherever one is still large.
-            share = F.expr(f"pmod({self.spread_by}, {_SHARES_PER_FOLDER})")
-            rows = rows.withColumn("_share", share).hint("rebalance", *self.partition_by, "_share").drop("_share")
+            rows = _gathered(rows, self.partition_by, self.spread_by)
         staged = _stage(rows, self.folder, self.partition_by, self.file_format)
         moves = [(staged, self.folder)]
         for column in self.partition_by:
@@ -76,6 +126,29 @@ class AppendTable:
         for old, new in moves:
             if not (new / name).exists():
                 old.move_to(new / name)
+        staged.remove_if_own()
+        return [new for _, new in moves]
+
+    def combine(self, parts: Sequence[Part], rows: DataFrame) -> None:
+        """Replace consecutive parts of one writer by ``rows``, in a single rename. Their folders stay for now."""
+        publish(rows, self.folder / f"part={parts[0].writer}-{parts[0].first:09d}-{parts[-1].last:09d}")
+
+    def retired_through(self, writer: str) -> int:
+        """The highest batch of a writer that has been retired, or -1."""
+        return int(Marker(self.folder / f"_retired_through/{writer}").get() or -1)
+
+    def retire(self, parts: Sequence[Part]) -> None:
+        """Take away parts of one writer whose rows are safe elsewhere. Their batches can't be appended again.
+
+        Only what this run has written is removed. The parts of earlier runs are kept in the hidden ``_retired``.
+        """
+        if parts:
+            writer = parts[0].writer
+            through = max(self.retired_through(writer), *(part.last for part in parts))
+            Marker(self.folder / f"_retired_through/{writer}").set(str(through))
+        for part in parts:
+            if not (self.folder / part.name).remove_if_own():
+                (self.folder / part.name).move_to(self.folder / f"_retired/{part.name}")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` the table lacks, so a rerun finishes a stopped run and doubles nothing."""
@@ -101,3 +174,30 @@ class SnapshotTable:
         version = self.folder / f"version={self.version() + 1}"
         publish(rows, version)
         return self.folder.spark.read.schema(rows.schema).parquet(version.path)
+
+
+@dataclass(frozen=True)
+class DailySnapshots:
+    """A table whose days are each replaced as a whole, laid out as ``<day column>=<date>/version=<n>/``."""
+
+    folder: Folder
+    schema: str
+    day: str
+    spread_by: str = "0"
+
+    def read(self) -> DataFrame:
+        """The current version of every day. A filter on the day skips the other folders."""
+        days = [self.folder / name for name in self.folder.children(f"{self.day}=")]
+        paths = [(day / f"version={version}").path for day in days if (version := SnapshotTable(day).version())]
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(StructType.fromDDL(self.schema).names)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Publish the next version of each day that ``rows`` has. The other days stay as they are."""
+        staged = _stage(_gathered(rows, [self.day], self.spread_by), self.folder, [self.day])
+        for name in staged.children(f"{self.day}="):
+            day = self.folder / name
+            (staged / name).move_to(day / f"version={SnapshotTable(day).version() + 1}")
+        staged.remove_if_own()

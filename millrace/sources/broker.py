@@ -1,10 +1,11 @@
 """Message streams. A live Kafka cluster and a retained log in Parquet give the same columns."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Protocol
+from dataclasses import dataclass, field, replace
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import spread
@@ -22,11 +23,22 @@ _KAFKA_COLUMNS = {
     "timestampType": "msg_timestamp_type",
 }
 
+# How Spark's Kafka source spells "from the beginning" for a single partition.
+_EARLIEST = -2
+_MAX_PUSHED_PARTITIONS = 256
+
+# The first offset wanted, by topic and partition.
+Offsets = Mapping[tuple[str, int], int]
+
 
 class MessageSource(Protocol):
-    """``may_repeat`` tells whether the stream can bring the same topic, partition and offset more than once."""
+    """``may_repeat`` tells whether the stream can bring the same topic, partition and offset more than once.
+
+    A source that ``keeps_topics_apart`` can be read for one topic without reading the others.
+    """
 
     may_repeat: bool
+    keeps_topics_apart: bool
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         """A streaming DataFrame of the messages of ``topics``, or of all topics if none is named."""
@@ -46,9 +58,38 @@ class KafkaSource:
     max_batch_messages: int = 100_000_000
     max_task_messages: int = 500_000
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    first_offsets: Offsets | None = field(default=None, repr=False)
 
     # Spark reads each offset of a Kafka partition once.
     may_repeat = False
+    keeps_topics_apart = True
+
+    def skipping_to(self, offsets: Offsets) -> Self:
+        """This source, starting each partition at its offset, and the others at their beginning."""
+        return replace(self, starting_offsets="earliest", first_offsets=offsets)
+
+    def partitions(self, topic: str) -> list[int]:
+        """Ask the cluster which partitions a topic has."""
+        jvm, properties = self.spark._jvm, self.spark._jvm.java.util.Properties()
+        for name, value in {"kafka.bootstrap.servers": self.servers, **self.extra_options}.items():
+            if name.startswith("kafka."):
+                properties.setProperty(name.removeprefix("kafka."), value)
+        as_bytes = jvm.org.apache.kafka.common.serialization.ByteArrayDeserializer()
+        consumer = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(properties, as_bytes, as_bytes)
+        try:
+            return [described.partition() for described in consumer.partitionsFor(topic)]
+        finally:
+            consumer.close()
+
+    def _start(self, topics: Sequence[str]) -> str:
+        if self.first_offsets is None:
+            return self.starting_offsets
+        # Spark wants an offset for every partition or for none.
+        offsets = {
+            topic: {number: self.first_offsets.get((topic, number), _EARLIEST) for number in self.partitions(topic)}
+            for topic in topics
+        }
+        return json.dumps(offsets) if any(offsets.values()) else self.starting_offsets
 
     def options(self, topics: Sequence[str]) -> dict[str, str]:
         """The options of Spark's Kafka source for ``topics``, or for all topics if none is named."""
@@ -56,7 +97,7 @@ class KafkaSource:
         return {
             "kafka.bootstrap.servers": self.servers,
             **subscription,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": self._start(topics),
             "maxOffsetsPerTrigger": str(self.max_batch_messages),
             "maxRecordsPerPartition": str(self.max_task_messages),
             **self.extra_options,
@@ -73,6 +114,17 @@ class LogSource:
     log: Folder
     max_batch_bytes: int = 64 * 2**30
     may_repeat: bool = True
+    first_offsets: Offsets = field(default_factory=dict, repr=False)
+
+    keeps_topics_apart = False
+
+    def skipping_to(self, offsets: Offsets) -> Self:
+        """This source, with a filter in the scan that leaves out what lies below the offsets.
+
+        If partitions are very many, it covers those that are furthest ahead, and the caller has to check the rest.
+        """
+        furthest = sorted(offsets, key=offsets.get)[-_MAX_PUSHED_PARTITIONS:]
+        return replace(self, first_offsets={partition: offsets[partition] for partition in furthest})
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         spark, path = self.log.spark, self.log.path
@@ -83,9 +135,19 @@ class LogSource:
             messages = spread(reader.parquet(f"{path[:-1]}[{path[-1]}]"), splits)
         else:
             messages = reader.parquet(path)
+        if self.first_offsets:
+            messages = messages.where(_reaches(list(self.first_offsets.items())))
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
+def _reaches(offsets: list[tuple[tuple[str, int], int]]) -> Column:
+    """Whether a message is below none of the offsets, in plain comparisons that Parquet statistics can decide."""
+    if len(offsets) > 1:
+        return _reaches(offsets[0::2]) & _reaches(offsets[1::2])
+    (topic, partition), offset = offsets[0]
+    return (F.col("topic") != topic) | (F.col("msg_partition") != partition) | (F.col("msg_offset") >= offset)
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Give rows of Spark's Kafka source the column names that all jobs expect."""
     return rows.select([F.col(theirs).alias(ours) for theirs, ours in _KAFKA_COLUMNS.items()])

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import cached
 from millrace.folders import Folder
+from millrace.functions.times import NEVER
 from millrace.operators.devices import sightings, with_levels
 from millrace.operators.hot_keys import Lookup
 from millrace.operators.messages import MESSAGE_KEY
+from millrace.operators.running import total, with_running
 from millrace.operators.sequences import runs_in_order
 from millrace.routes import HUB_TOPIC
 from millrace.streaming.job import Batch
 from millrace.streaming.ledger import EachOnceJob
-from millrace.streaming.tables import BatchTable, UpsertTable
+from millrace.streaming.tables import BatchTable, Cells, UpsertTable
 
 # A sample's place among those of its sensor: log order, and then the entry's name.
 _ORDER = ("moment", "msg_partition", "msg_offset", "member_name")
@@ -27,7 +30,9 @@ class VibrationAlarms(EachOnceJob):
     """A level of ``raise_at`` or more opens an alarm for its sensor, and the next below ``clear_below`` closes it.
 
     An open alarm is carried from batch to batch as one row. Only when a sample arrives late are its sensor's
-    alarms worked out again from the kept samples, starting at the alarm that the sample falls into.
+    alarms worked out again from the kept samples, starting at the alarm that the sample falls into. Samples are
+    filed by bucket of sensors and by day, and alarms by the day that they closed. A batch opens only its own buckets,
+    each from the day of its earliest sample on.
     """
 
     topics = (HUB_TOPIC,)
@@ -35,14 +40,15 @@ class VibrationAlarms(EachOnceJob):
     def __init__(self, folder: Folder, raise_at: float = 1.0, clear_below: float = 0.5) -> None:
         super().__init__(folder)
         self._raise_at, self._clear_below = raise_at, clear_below
-        place = f"struct<{_ORDER_SCHEMA}>"
+        place, cells = f"struct<{_ORDER_SCHEMA}>", Cells("address", "moment")
         self._alarms = UpsertTable(
             folder / "alarms",
-            f"address string, alarm_no bigint, start {place}, last {place}, next_start {place}, samples bigint, "
+            f"address string, moment bigint, start {place}, last {place}, next_start {place}, samples bigint, "
             "level double",
-            keys=["address", "alarm_no"],
+            keys=["address", "moment", "start"],
+            cells=cells,
         )
-        self._samples = BatchTable(folder / "samples", f"address string, {_ORDER_SCHEMA}, level double")
+        self._samples = BatchTable(folder / "samples", f"address string, {_ORDER_SCHEMA}, level double", cells=cells)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         """A narrow sample for each device entry that has a level."""
@@ -61,8 +67,7 @@ class VibrationAlarms(EachOnceJob):
         is_high = F.when(level >= self._raise_at, True).when(level < self._clear_below, False)
         measures = {"samples": F.sum, "level": F.max, "last": F.max}
         found = runs_in_order(steps.withColumn("is_high", is_high), ["address"], _ORDER, "is_high", measures)
-        # High and low runs alternate, whichever comes first.
-        return found.where("is_high").withColumn("alarm_no", F.expr("(run_no + 1) DIV 2"))
+        return found.where("is_high").withColumn("moment", F.coalesce("next_start.moment", F.lit(NEVER)))
 
     def _revise(self, new: DataFrame, batch_number: int) -> None:
         """Bring the alarms of the sensors in ``new`` up to date, going by each sensor's earliest new sample.
@@ -73,34 +78,23 @@ class VibrationAlarms(EachOnceJob):
         """
         place = F.struct(*_ORDER)
         earliest = Lookup(new.groupBy("address").agg(F.min(place).alias("earliest")), ["address"])
-        written = earliest.join_to(self._alarms.before(batch_number))
-        is_settled = F.expr("coalesce(next_start < earliest, false)")
-        is_carried = ~is_settled & F.expr("last < earliest")
-        is_disturbed = ~is_settled & F.expr("start < earliest AND earliest < last")
-
-        standing = written.groupBy("address").agg(
-            F.count_if(is_settled).alias("settled"), F.min(F.when(is_disturbed, F.col("start"))).alias("disturbed")
-        )
-        resume = Lookup(
-            earliest.facts.join(standing, "address", "left").selectExpr(
-                "address", "zeroifnull(settled) AS settled", "coalesce(disturbed, earliest) AS resume_at"
-            ),
-            ["address"],
-        )
-        horizon = resume.facts.agg(F.min("resume_at.moment")).first()[0]
-        recent = self._samples.before(batch_number + 1).where(F.col("moment") >= F.lit(horizon))
-        replayed = resume.join_to(recent).where(place >= F.col("resume_at"))
-        carried = written.where(is_carried).select("address", "start.*", "level", "samples", "last")
-
-        found = resume.join_to(self._find_alarms(_as_steps(replayed).unionByName(carried)))
-        renumbered = found.withColumn("alarm_no", F.expr("alarm_no + settled"))
-        self._alarms.upsert(batch_number, renumbered, replacing=written.where(~is_settled))
+        recent = self._alarms.onward_from(earliest.facts.select("address", "earliest.moment"), batch_number)
+        with cached(earliest.join_to(recent).where("coalesce(next_start >= earliest, true)")) as unsettled:
+            disturbed = unsettled.where("start < earliest AND earliest < last").select("address", "start")
+            starts = earliest.facts.union(disturbed).groupBy("address").agg(F.min("earliest").alias("resume_at"))
+            resume = Lookup(starts, ["address"])
+            horizons = resume.facts.select("address", "resume_at.moment")
+            kept = self._samples.around(horizons, batch_number + 1, onward=True)
+            replayed = resume.join_to(kept).where(place >= F.col("resume_at"))
+            carried = unsettled.where("last < earliest").select("address", "start.*", "level", "samples", "last")
+            found = self._find_alarms(_as_steps(replayed).unionByName(carried))
+            self._alarms.upsert(batch_number, found, replacing=unsettled)
 
     def read(self) -> DataFrame:
-        """All alarms. ``closed_at`` is null for those that are still open."""
-        return self._alarms.read().selectExpr(
+        """All alarms, numbered for each sensor. ``closed_at`` is null for those that are still open."""
+        return with_running(self._alarms.read(), ["address"], ["start"], {"earlier": total(F.lit(1))}).selectExpr(
             "address",
-            "alarm_no",
+            "1 + zeroifnull(earlier) AS alarm_no",
             "timestamp_micros(start.moment) AS opened_at",
             "timestamp_micros(next_start.moment) AS closed_at",
             "samples",

@@ -14,7 +14,7 @@ from millrace.operators.messages import MESSAGE_KEY
 from millrace.routes import CONTROLLER_TOPIC, HUB_TOPIC
 from millrace.streaming.job import Batch
 from millrace.streaming.ledger import EachOnceJob
-from millrace.streaming.tables import BatchTable, UpsertTable, near
+from millrace.streaming.tables import BatchTable, Cells, UpsertTable, near
 
 _PLACE = ["site", "period"]
 _IS_FAULT = "address IS NULL"
@@ -27,8 +27,8 @@ def _within(events: DataFrame, periods: DataFrame) -> DataFrame:
 class FaultContexts(EachOnceJob):
     """Joins the controller and hub streams by site and time, with no bound on lateness.
 
-    Faults and samples are kept as narrow events, in periods as long as the ``lookback``. A batch refreshes the
-    faults of the periods that it touches and of those right after, and reads no other history.
+    Faults and samples are kept as narrow events, by day and bucket of sites, in periods as long as the ``lookback``.
+    A batch refreshes the faults of the periods that it touches and of those right after, and opens no other folders.
     """
 
     topics = (HUB_TOPIC, CONTROLLER_TOPIC)
@@ -40,12 +40,14 @@ class FaultContexts(EachOnceJob):
             folder / "events",
             "msg_partition int, msg_offset bigint, msg_timestamp timestamp, site string, period bigint, "
             "address string, level double",
+            cells=Cells(*_PLACE),
         )
         self._faults = UpsertTable(
             folder / "faults",
             "msg_partition int, msg_offset bigint, site string, fault_at timestamp, samples bigint, devices bigint, "
             "peak_level double",
             keys=["msg_partition", "msg_offset"],
+            cells=Cells("site", "unix_micros(fault_at)", buckets=1),
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -68,7 +70,8 @@ class FaultContexts(EachOnceJob):
         self._events.add(batch.number, new)
         events, faults = new, new.where(_IS_FAULT)
         if batch.number > 0:
-            events = near(self._events.before(batch.number + 1), self._periods_around(new, -1, 0, 1), "period")
+            touched = self._periods_around(new, -1, 0, 1)
+            events = near(self._events.around(touched, batch.number + 1), touched, "period")
             faults = _within(events.where(_IS_FAULT), self._periods_around(new, 0, 1))
         samples = _within(events.where(f"NOT {_IS_FAULT}"), self._periods_around(faults, -1, 0))
         contexts = fault_context(faults, samples, self._lookback)

@@ -23,7 +23,7 @@ class _UpsertedAggregate(StreamJob):
         self._table = UpsertTable(folder / table, schema, [key])
 
     def write_batch(self, rows: DataFrame, batch: Batch) -> None:
-        if self._table.has_batch(batch.number):
+        if self._table.versions.has_batch(batch.number):
             # Spark saves the aggregate's state only if the batch is computed to its end.
             rows.count()
         else:

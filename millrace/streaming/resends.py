@@ -7,7 +7,7 @@ from millrace.folders import Folder
 from millrace.operators.messages import LOG_ORDER
 from millrace.streaming.job import Batch
 from millrace.streaming.ledger import EachOnceJob
-from millrace.streaming.tables import BatchTable
+from millrace.streaming.tables import BatchTable, Cells
 
 
 def _merge_copies(contents: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ class DistinctContents(EachOnceJob):
             "topic string, digest binary, first struct<msg_timestamp: timestamp, msg_partition: int, "
             "msg_offset: bigint>, last_sent_at timestamp, copies bigint",
             _merge_copies,
+            Cells("digest", "unix_micros(last_sent_at)"),
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from millrace.operators.messages import MESSAGE_KEY, is_heartbeat, parse
 from millrace.routes import CONTROLLER_TOPIC, HUB_TOPIC
 from millrace.streaming.job import Batch
 from millrace.streaming.ledger import EachOnceJob
-from millrace.streaming.tables import UpsertTable
+from millrace.streaming.tables import BatchTable, Cells
 
 _SENDER = ["topic", "sender"]
 
@@ -29,7 +29,8 @@ class SenderSessions(EachOnceJob):
     """Stretches in which a sender is never silent for more than ``max_gap``. Any message is a sign of life.
 
     Messages are first combined in slots as long as the gap, so the window over a sender sees a few rows per
-    hour, however busy the sender is. A late message extends written sessions or joins two of them.
+    hour, however busy the sender is. A batch writes only its own sessions and reads no history. Where they extend
+    written ones or join two of them, all become one row when their day is folded or read.
     """
 
     topics = (HUB_TOPIC, CONTROLLER_TOPIC)
@@ -37,11 +38,11 @@ class SenderSessions(EachOnceJob):
     def __init__(self, folder: Folder, max_gap: int = 10 * MINUTE) -> None:
         super().__init__(folder)
         self._max_gap = max_gap
-        # The end is part of the key so that looking for recent sessions skips the files of old ones.
-        self._sessions = UpsertTable(
+        self.table = BatchTable(
             folder / "sessions",
             "topic string, sender string, started_at timestamp, end_us bigint, messages bigint, heartbeats bigint",
-            keys=[*_SENDER, "end_us"],
+            self._join_up,
+            Cells("sender", "end_us", buckets=1),
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -56,15 +57,7 @@ class SenderSessions(EachOnceJob):
         )
 
     def add(self, new: DataFrame, batch: Batch) -> None:
-        spans = _combine(new, period_start(F.col("started_at"), self._max_gap))
-        reopened = None
-        if batch.number > 0:
-            horizon = new.agg(F.min("end_us") - self._max_gap).first()[0]
-            recent = self._sessions.before(batch.number).where(F.col("end_us") >= F.lit(horizon))
-            reach = spans.groupBy(_SENDER).agg((F.unix_micros(F.min("started_at")) - self._max_gap).alias("reach"))
-            reopened = recent.join(reach, _SENDER).where("end_us >= reach").drop("reach")
-            spans = spans.unionByName(reopened)
-        self._sessions.upsert(batch.number, self._join_up(spans), replacing=reopened)
+        self.table.add(batch.number, self._join_up(_combine(new, period_start(F.col("started_at"), self._max_gap))))
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
         """Merge the spans of a sender that overlap or lie within the gap of each other."""
@@ -75,7 +68,7 @@ class SenderSessions(EachOnceJob):
 
     def read(self) -> DataFrame:
         """All sessions, the open ones included."""
-        return self._sessions.read().selectExpr(
+        return self.table.read().selectExpr(
             *_SENDER,
             "started_at",
             "timestamp_micros(end_us) AS ended_at",

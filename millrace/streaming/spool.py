@@ -1,28 +1,44 @@
 """Queue every message durably as one line of text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.folders import Folder
 from millrace.operators.envelopes import envelope
 from millrace.operators.messages import MESSAGE_KEY
-from millrace.sinks.tables import AppendTable
+from millrace.sinks.tables import AppendTable, Part
 from millrace.streaming.job import Batch
 from millrace.streaming.ledger import EachOnceJob
 
+_PLACES_PER_BATCH = 2**32
+
 
 class EnvelopeSpool(EachOnceJob):
-    """Writes one envelope line for each message of any topic, without looking into the message."""
+    """Writes one envelope line for each message of ``topics``, or of any, without looking into the message."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, topics: Sequence[str] = ()) -> None:
         super().__init__(folder)
-        self._lines = AppendTable(folder / "envelopes", "envelope string", file_format="text")
+        self.topics = topics
+        self.table = AppendTable(folder / "envelopes", "envelope string", file_format="text")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return messages.select(*MESSAGE_KEY, envelope().alias("envelope"))
 
     def add(self, new: DataFrame, batch: Batch) -> None:
-        self._lines.append(new, batch.name)
+        self.table.append(new, batch.name)
 
     def read(self) -> DataFrame:
         """All lines, in the column ``envelope``."""
-        return self._lines.read()
+        return self.table.read()
+
+    def lines(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The lines of some parts, or of all, as ``drain_spool`` takes them.
+
+        ``line_no`` rises from batch to batch, with gaps. Within a batch, which has no order, the line's text fixes it.
+        """
+        lines = self.read() if parts is None else self.table.read_parts(parts)
+        batch = F.regexp_extract(F.input_file_name(), r"-(\d+)/[^/]*\z", 1).try_cast("long")
+        place = F.pmod(F.xxhash64("envelope"), F.lit(_PLACES_PER_BATCH))
+        return lines.select((F.zeroifnull(batch) * _PLACES_PER_BATCH + place).alias("line_no"), "envelope")

@@ -1,14 +1,17 @@
 """Tables that one streaming job adds to in every batch and reads back in later ones."""
 
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
-from millrace.sinks.tables import no_rows, publish
+from millrace.functions.times import DAY, floor_to
+from millrace.sinks.tables import AppendTable, Part
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -17,113 +20,145 @@ FOLD = 16
 _MAX_LISTED_VALUES = 1_000
 
 
-def _span(batch_number: int) -> int:
-    """How many batches, up to and including its own, a batch's folder holds."""
-    span = 1
-    while (batch_number + 1) % (span * FOLD) == 0:
-        span *= FOLD
-    return span
+class Cells(NamedTuple):
+    """Cuts a table into folders by a hash of the column ``key`` and by the UTC day of ``moment``, in microseconds."""
 
+    key: str
+    moment: str
+    buckets: int = 8
 
-def folders_covering(first: int, last: int) -> list[int]:
-    """The numbers of the folders that together hold each of these batches once."""
-    numbers = []
-    while last >= first:
-        numbers.append(last)
-        last -= _span(last)
-    return numbers
+    def columns(self) -> list[Column]:
+        day = (floor_to(F.expr(self.moment), DAY) / DAY).cast("int")
+        return [F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket"), day.alias("day")]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+@dataclass(frozen=True)
 class BatchTable:
-    """Rows in a folder per batch, combined by ``merge``, which must not care how rows were grouped before.
+    """Rows in a part per batch and cell, combined by ``merge``, which must not care how rows were grouped before.
 
-    Every ``FOLD``-th folder takes in the ones since the last such folder, and so on for higher powers. So after
-    a million batches a reader opens some dozens of folders, and each row has been rewritten four times. A batch
-    that is repeated reads the table as it was before, and finds its own folder already there.
+    A batch folds at most one of the cells that it writes to, once that has ``FOLD`` unfolded parts, so no batch
+    rewrites more than a day of one bucket. ``prune`` is applied where a fold takes in a whole cell. A batch that is
+    repeated reads the table as it was before, and finds its own parts already there.
     """
 
-    def __init__(self, folder: Folder, schema: str, merge: Merge = lambda rows: rows) -> None:
-        self._folder = folder
-        self._schema = schema
-        self._merge = merge
+    folder: Folder
+    schema: str
+    merge: Merge = _unchanged
+    cells: Cells | None = None
+    prune: Merge = _unchanged
+
+    def _cell(self, folder: Folder) -> AppendTable:
+        return AppendTable(folder, self.schema)
 
-    def _load(self, numbers: Sequence[int]) -> DataFrame:
-        paths = [(self._folder / f"batch={number}").path for number in numbers]
-        spark = self._folder.spark
-        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
+    def _load(self, cells: Sequence[Folder], before: float) -> DataFrame:
+        parts = [cell / part.name for cell in cells for part in self._cell(cell).parts() if part.last < before]
+        return self._cell(self.folder).load(parts)
 
     def has_batch(self, batch_number: int) -> bool:
-        """Whether that batch has been added."""
-        return (self._folder / f"batch={batch_number}").exists()
+        """Whether adding that batch again would do nothing, not even compute its rows."""
+        return self._cell(self.folder).has_part(f"batch-{batch_number:09d}")
 
     def add(self, batch_number: int, rows: DataFrame) -> None:
-        """Add the rows of a batch, which must already be merged among themselves. No batch may be left out."""
-        rows = rows.to(StructType.fromDDL(self._schema))
-        taken_in = folders_covering(batch_number - _span(batch_number) + 1, batch_number - 1)
-        if taken_in:
-            rows = self._merge(rows.unionByName(self._load(taken_in)))
-        publish(rows, self._folder / f"batch={batch_number}")
-
-    def unmerged_before(self, batch_number: int) -> DataFrame:
+        rows, table = rows.to(StructType.fromDDL(self.schema)), self._cell(self.folder)
+        if self.cells:
+            rows = rows.select("*", *self.cells.columns())
+            table = AppendTable(self.folder, f"{self.schema}, bucket int, day int", ["bucket", "day"])
+        written = map(self._cell, table.append(rows, f"batch-{batch_number:09d}"))
+        earlier = {cell: [part for part in cell.parts() if part.last < batch_number] for cell in written}
+        fullest = max(earlier, key=lambda cell: _count_unfolded(earlier[cell]), default=None)
+        if fullest and _count_unfolded(earlier[fullest]) >= FOLD:
+            self._fold(fullest, earlier[fullest])
+
+    def _fold(self, cell: AppendTable, parts: list[Part]) -> None:
+        """Combine the unfolded parts, and each older one that is no larger than all that follow it."""
+        # What the last fold replaced has had time to be read.
+        for replaced in cell.parts().values():
+            cell.retire(replaced)
+        sizes = [sum((cell.folder / part.name).file_sizes()) for part in parts]
+        kept = len(parts) - _count_unfolded(parts)
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        rows = self.merge(cell.read_parts(parts[kept:]))
+        cell.combine(parts[kept:], (rows if kept else self.prune(rows)).hint("rebalance"))
+
+    def unmerged_before(self, batch_number: float) -> DataFrame:
         """The stored rows of all earlier batches, for callers who merge the few that they need themselves."""
-        return self._load(folders_covering(0, batch_number - 1))
-
-    def before(self, batch_number: int) -> DataFrame:
-        """The table as it was before that batch."""
-        numbers = folders_covering(0, batch_number - 1)
-        return self._merge(self._load(numbers)) if len(numbers) > 1 else self._load(numbers)
+        buckets = [self.folder / name for name in self.folder.children("bucket=")]
+        days = [bucket / name for bucket in buckets for name in bucket.children("day=")]
+        return self._load(days if self.cells else [self.folder], batch_number)
+
+    def around(self, wanted: DataFrame, before: int, *, onward: bool = False) -> DataFrame:
+        """The rows, as they were before a batch, at the keys and moments of ``wanted`` or also ``onward`` from them.
+
+        Only their cells are opened, and in each bucket a filter on the moment reaches the files. The result also has
+        the other keys of these buckets.
+        """
+        moment, rows = F.expr(self.cells.moment), self._load([], before)
+        reach = wanted.select(moment, *self.cells.columns()).groupBy("bucket")
+        for bucket, first, last, days in reach.agg(F.min(moment), F.max(moment), F.collect_set("day")).collect():
+            folder = self.folder / f"bucket={bucket}"
+            if onward:
+                stored = [int(name.removeprefix("day=")) for name in folder.children("day=")]
+                days = [day for day in stored if day >= min(days)]
+            found = self._load([folder / f"day={day}" for day in days], before)
+            rows = rows.union(found.where(moment >= first if onward else moment.between(first, last)))
+        return self.merge(rows)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Any session can call this while the job runs."""
-        # Batches are numbered without gaps, so the first missing one is found without listing them all.
-        beyond = 1
-        while self.has_batch(beyond):
-            beyond *= 2
-        return self.before(bisect_left(range(beyond), True, key=lambda number: not self.has_batch(number)))
+        """The table as it is now. Any session can call this while the job runs; a batch shows up cell by cell."""
+        return self.merge(self.unmerged_before(float("inf")))
+
+
+def _count_unfolded(parts: list[Part]) -> int:
+    return len(list(takewhile(lambda part: not part.is_combined, reversed(parts))))
 
 
 class UpsertTable:
-    """One row per key. A batch writes only the rows that it changes, and the newest version of each counts."""
+    """One row per key. A batch writes only the rows that it changes, and the newest version of each counts.
+
+    The keys must fix a row's cell. A deletion is stored until a fold has taken in all that it could hide.
+    """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]) -> None:
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], cells: Cells | None = None) -> None:
         self._keys = list(keys)
-        self._versions = BatchTable(folder, f"{schema}, _batch bigint, _deleted boolean", self._newest)
+        self.versions = BatchTable(folder, f"{schema}, _batch bigint, _deleted boolean", self._newest, cells, _live)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_batch"), "_deleted"))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def has_batch(self, batch_number: int) -> bool:
-        return self._versions.has_batch(batch_number)
-
     def upsert(self, batch_number: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, after deleting the keys of ``replacing``."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
             deletions = replacing.select(*self._keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._versions.add(batch_number, changes.withColumn("_batch", F.lit(batch_number)))
+        self.versions.add(batch_number, changes.withColumn("_batch", F.lit(batch_number)))
 
-    def before(self, batch_number: int) -> DataFrame:
-        """The rows as they were before that batch. Filters on key columns reach the files."""
-        return _live(self._versions.before(batch_number))
+    def onward_from(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows, as they were before a batch, from the keys and moments of ``wanted`` on."""
+        return _live(self.versions.around(wanted, before, onward=True)).drop("_batch", "_deleted")
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
-        return _live(self._versions.read())
+        return _live(self.versions.read()).drop("_batch", "_deleted")
 
 
 def _live(versions: DataFrame) -> DataFrame:
-    return versions.where("NOT _deleted").drop("_batch", "_deleted")
+    return versions.where("NOT _deleted")
 
 
-def near(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+def near(history: DataFrame, wanted: DataFrame, column: str, max_listed: int = _MAX_LISTED_VALUES) -> DataFrame:
     """Narrow ``history`` to the values that ``wanted`` has in a coarse integer ``column``.
 
     The values become a literal filter, so Parquet statistics skip the rest of the history. If there are many,
     only their range is used; callers join on the exact keys afterwards.
     """
-    values = [row[0] for row in wanted.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
-    if len(values) <= _MAX_LISTED_VALUES:
+    values = [row[0] for row in wanted.select(column).distinct().take(max_listed + 1)]
+    if len(values) <= max_listed:
         return history.where(F.col(column).isin(values))
     return history.where(F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()))

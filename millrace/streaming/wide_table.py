@@ -1,10 +1,8 @@
 """A typed table with a column per controller register, which widens as new registers and types turn up."""
 
-import json
+import hashlib
 import re
-from collections.abc import Iterable, Sequence
-from itertools import count
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,123 +19,72 @@ from millrace.streaming.ledger import EachOnceJob
 from millrace.streaming.tables import BatchTable
 
 _FIXED = {"msg_partition": "int", "msg_offset": "bigint", "msg_timestamp": "timestamp", "sender": "string"}
-_OVERFLOW = "other_registers"
-_CATALOGUE_SCHEMA = "place int, path string, value_type string, name string"
-_MAX_NAME_LENGTH = 60
+_PLAIN_PATH = re.compile(r"(/[a-z0-9]+(_[a-z0-9]+)*)+")
 
 
-class StoredColumn(NamedTuple):
-    """The values of one type that one register has had. A register keeps its ``name`` for good."""
+def column_name(path: str) -> str:
+    """The column of the register with that JSON Pointer. It depends on the path alone, and no two paths share one.
 
-    place: int
-    path: str
-    value_type: str
-    name: str
-
-    @property
-    def file_name(self) -> str:
-        return f"{self.name}__{self.value_type}"
-
-    @property
-    def cell_key(self) -> str:
-        return f"{self.value_type}:{self.path}"
-
-
-def extend_catalogue(
-    columns: Sequence[StoredColumn], found: Iterable[tuple[str, str]], limit: int
-) -> list[StoredColumn]:
-    """``columns``, followed by one for each new pair of path and type in ``found`` while there is room."""
-    columns = list(columns)
-    for path, value_type in found:
-        if len(columns) >= limit or any((path, value_type) == (old.path, old.value_type) for old in columns):
-            continue
-        names = {old.path: old.name for old in columns}
-        name = names.get(path) or _free_name(path, {*_FIXED, _OVERFLOW, *names.values()})
-        columns.append(StoredColumn(len(columns), path, value_type, name))
-    return columns
-
-
-def _free_name(path: str, taken: set[str]) -> str:
-    stem = "_".join(re.findall(r"[a-z0-9]+", path.lower()))[:_MAX_NAME_LENGTH] or "register"
-    return next(name for n in count(1) if (name := stem if n == 1 else f"{stem}_{n}") not in taken)
+    ``/motor/amps`` is ``motor__amps``. A path that this spelling would lose something of gets a digest as well.
+    """
+    name = "__".join("_".join(re.findall(r"[a-z0-9]+", step)) for step in path.lower().split("/")[1:])
+    if _PLAIN_PATH.fullmatch(path) and name not in _FIXED:
+        return name
+    return f"{name or 'register'}___{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
-def _widest(types: set[str]) -> str:
+def _widest(types: Collection[str]) -> str:
     if len(types) == 1:
         return next(iter(types))
-    return "double" if types == {"bigint", "double"} else "string"
+    return "double" if set(types) == {"bigint", "double"} else "string"
 
 
 def _cells(document: Column) -> Column:
-    """A map from ``type:path`` to the text of each register that has a value."""
+    """The ``path``, ``text`` and ``value_type`` of each register that has a value."""
 
     def cell(leaf: Column) -> Column:
         kind, text = nodes.kind(leaf["node"]), nodes.as_text(leaf["node"])
         number_type = F.when(text.rlike(r"\A-?\d{1,18}\z"), "bigint").otherwise("double")
         value_type = F.when(kind == "number", number_type).when(kind == "boolean", "boolean").otherwise("string")
-        return F.struct(F.concat_ws(":", value_type, leaf["path"]), text)
+        return F.struct(leaf["path"].alias("path"), text.alias("text"), value_type.alias("value_type"))
 
-    with_value = F.filter(leaves(document, open_arrays=False), lambda leaf: leaf["node"].isNotNull())
-    return F.map_from_entries(F.transform(with_value, cell))
+    return F.transform(F.filter(leaves(document, open_arrays=False), lambda leaf: leaf["node"].isNotNull()), cell)
 
 
 class RegisterTable(EachOnceJob):
-    """One row per controller document. Nested objects are flattened, and arrays are kept as JSON text.
+    """One row per controller document, of any width. Nested objects are flattened, and arrays kept as JSON text.
 
-    Files have a column per register and type, so widening only ever adds columns and rewrites nothing. Reading
-    merges a register's columns into the narrowest type that holds them all. Beyond ``max_columns``, further
-    registers go to the JSON object ``other_registers``, so that no value is lost.
+    A row stores its registers as a map, and a catalogue lists the types that each has had. So widening rewrites
+    nothing, and reading gives each register the narrowest type that holds all its values.
     """
 
     topics = (CONTROLLER_TOPIC,)
 
-    def __init__(self, folder: Folder, max_columns: int = 500) -> None:
+    def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self._max_columns = max_columns
-        self._catalogue = BatchTable(folder / "columns", _CATALOGUE_SCHEMA)
-
-    def _files(self, columns: Sequence[StoredColumn]) -> AppendTable:
-        types = {**_FIXED, **{column.file_name: column.value_type for column in columns}, _OVERFLOW: "string"}
-        return AppendTable(self.folder / "registers", ", ".join(f"`{name}` {of}" for name, of in types.items()))
+        fixed = ", ".join(f"{name} {of}" for name, of in _FIXED.items())
+        self._rows = AppendTable(folder / "registers", f"{fixed}, cells map<string, string>")
+        self._types = BatchTable(folder / "catalogue", "path string, value_type string", lambda rows: rows.distinct())
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return documents(messages, exact_numbers=True).select("topic", *_FIXED, "data")
 
     def add(self, new: DataFrame, batch: Batch) -> None:
         with cached(new.select(*_FIXED, _cells(F.col("data")).alias("cells"))) as flat:
-            columns = self._widen(flat, batch.number)
-            typed = {column.file_name: F.col("cells")[column.cell_key].cast(column.value_type) for column in columns}
-            typed[_OVERFLOW] = self._overflow(columns)
-            self._files(columns).append(flat.withColumns(typed), batch.name)
-
-    def _overflow(self, columns: Sequence[StoredColumn]) -> Column:
-        """The cells that have no column, as JSON. There can be some only once the table is full."""
-        if len(columns) < self._max_columns:
-            return F.lit(None).cast("string")
-        others = F.map_filter("cells", lambda key, _: ~key.isin([column.cell_key for column in columns]))
-        return F.nullif(F.to_json(others), F.lit("{}"))
-
-    def _widen(self, flat: DataFrame, batch_number: int) -> list[StoredColumn]:
-        """Record columns for the batch's new registers and types, commonest first, and return all columns."""
-        known = self._columns(self._catalogue.before(batch_number))
-        keys = flat.select(F.explode(F.map_keys("cells")).alias("key")).groupBy("key").count()
-        commonest = keys.orderBy(F.desc("count"), "key").take(self._max_columns)
-        columns = extend_catalogue(known, [row.key.split(":", 1)[::-1] for row in commonest], self._max_columns)
-        added = F.lit(json.dumps([column._asdict() for column in columns[len(known) :]]))
-        entries = F.inline(F.from_json(added, f"array<struct<{_CATALOGUE_SCHEMA}>>"))
-        self._catalogue.add(batch_number, self.folder.spark.range(0, 1, 1, 1).select(entries))
-        return columns
-
-    @staticmethod
-    def _columns(catalogue: DataFrame) -> list[StoredColumn]:
-        return sorted(StoredColumn(*row) for row in catalogue.collect())
-
-    def read(self) -> DataFrame:
-        """All documents so far, with a column per register."""
-        columns = self._columns(self._catalogue.read())
-        registers = []
-        for name in dict.fromkeys(column.name for column in columns):
-            stored = [column for column in columns if column.name == name]
-            widest = _widest({column.value_type for column in stored})
-            registers.append(F.coalesce(*[F.col(column.file_name).cast(widest) for column in stored]).alias(name))
-        return self._files(columns).read().select(*_FIXED, *registers, _OVERFLOW)
+            self._types.add(batch.number, flat.select(F.inline("cells")).drop("text").distinct())
+            self._rows.append(flat.withColumn("cells", F.map_from_arrays("cells.path", "cells.text")), batch.name)
+
+    def catalogue(self) -> DataFrame:
+        """The ``path`` of every register, with the ``value_types`` that it has had."""
+        return self._types.read().groupBy("path").agg(F.sort_array(F.collect_set("value_type")).alias("value_types"))
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """All documents so far, with a column for every register or for those with the given JSON Pointers."""
+        # Types are written before rows and read after them, so they cover every row that is seen.
+        rows, catalogue = self._rows.read(), self.catalogue()
+        types = dict((catalogue if paths is None else catalogue.where(F.col("path").isin(list(paths)))).collect())
+        registers = [
+            F.col("cells")[path].cast(_widest(types.get(path, ()))).alias(column_name(path))
+            for path in (sorted(types) if paths is None else paths)
+        ]
+        return rows.select(*_FIXED, *registers)

@@ -13,7 +13,7 @@ from millrace.operators.messages import MESSAGE_KEY, has_member, is_heartbeat, p
 from millrace.routes import HUB_TOPIC
 from millrace.streaming.job import Batch
 from millrace.streaming.ledger import EachOnceJob
-from millrace.streaming.tables import UpsertTable, near
+from millrace.streaming.tables import BatchTable, Cells
 
 _KEY = ["site", "start_us"]
 _SUMS = ("messages", "heartbeats", "entries", "rssi_total", "rssi_count")
@@ -27,7 +27,8 @@ def _add_up(figures: DataFrame) -> DataFrame:
 class SignalWindows(EachOnceJob):
     """Traffic, signal strength and vibration per site in windows of ``length`` that start every ``slide``.
 
-    A batch adds its figures to the written windows that it falls into, however old those are.
+    A batch writes what it adds to each window, however old that is, and reads no history. A window's figures are
+    added up when its day is folded or read.
     """
 
     topics = (HUB_TOPIC,)
@@ -38,7 +39,8 @@ class SignalWindows(EachOnceJob):
             raise ValueError("the window length must be a multiple of the slide")
         self._length, self._slide = length, slide
         sums = ", ".join(f"{name} bigint" for name in _SUMS)
-        self._windows = UpsertTable(folder / "windows", f"site string, start_us bigint, {sums}, max_level double", _KEY)
+        schema = f"site string, start_us bigint, {sums}, max_level double"
+        self._windows = BatchTable(folder / "windows", schema, _add_up, Cells(*_KEY, buckets=1))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         """A row per device entry. Each message also keeps its member number 0, by which it is counted."""
@@ -68,11 +70,7 @@ class SignalWindows(EachOnceJob):
             F.max("level").alias("max_level"),
         )
         starts = F.array([F.col("start_us") - back for back in range(0, self._length, self._slide)])
-        figures = slides.withColumn("start_us", F.explode(starts))
-        if batch.number > 0:
-            written = near(self._windows.before(batch.number), figures, "start_us")
-            figures = figures.unionByName(written.join(figures, _KEY, "left_semi"))
-        self._windows.upsert(batch.number, _add_up(figures))
+        self._windows.add(batch.number, _add_up(slides.withColumn("start_us", F.explode(starts))))
 
     def read(self) -> DataFrame:
         """All windows that have a message, the open ones included."""

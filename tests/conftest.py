@@ -2,10 +2,12 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from millrace.folders import Folder
 from millrace.session import build_session
 from tests import odd_plant
+from tests.building import GrowingLog
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
         # Tests run each plan once, on few rows, which never repays the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -51,6 +54,20 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def log(spark, tmp_path) -> GrowingLog:
+    return GrowingLog(spark, tmp_path / "log")
+
+
+@pytest.fixture
+def kafka_options(log, monkeypatch) -> dict[str, str]:
+    """There is no broker here, so ``log`` takes the place of Spark's Kafka source. Gives the options that this gets."""
+    asked, names = {}, ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **options: asked.update(options) or reader)
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader: log.source.stream().toDF(*names))
+    return asked
+
+
 @pytest.fixture(scope="session")
 def background():
     threads = ThreadPoolExecutor(6)

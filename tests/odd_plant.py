@@ -181,8 +181,9 @@ def _stored_rows(rng: random.Random, log: list[Message]) -> list[tuple]:
     """Rows of mac, value and receivedtime, some lost and some doubled."""
     rows = [(None, "[]", None), (SENSOR, "", ""), (SENSOR, None, "null"), ("ip", "{", "2024-02-01T00:00:00")]
     for day in range(20):
-        received = compact(at(-86400 * day).isoformat())
-        rows.append((SENSOR.lower(), compact({"payload": [0.0] * 7 + [50.0 + day + day % 3]}), received))
+        received, time = compact(at(-86400 * day).isoformat()), at(-86400 * (day - day % 2)).isoformat()
+        payload = [day / 10] * 7 + [50.0 + day + day % 3]
+        rows.append((SENSOR.lower(), compact({"payload": payload, "time": time}), received))
         rows.append((_SENSORS[3], compact({"payload": [0.0] * 7 + [80.0]}), received))
         rows.append((None, compact({"ip": "x", SENSOR: _sensor_object(rng, SENSOR)}), received))
     for source in dict.fromkeys(log):

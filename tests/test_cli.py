@@ -1,18 +1,16 @@
 """The command line, run in this process."""
 
 import pytest
-from pyspark.sql.streaming import DataStreamReader
 
 from millrace.cli import main
 from millrace.sinks.targets import ParquetTarget
 from millrace.sources.database import embedded_database
-from tests.building import GrowingLog, message
+from tests.building import message
 from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
-def stream_options(spark, tmp_path, folder) -> list[str]:
-    log = GrowingLog(spark, tmp_path / "log")
+def stream_options(log, folder) -> list[str]:
     log.deliver(message(1, {"data": {"A": 28}, "receivedtime": "t"}, topic="hall"), message(2, "hello", topic="hall"))
     return ["--log", str(log.path), "--out", folder.path, "--once"]
 
@@ -20,7 +18,7 @@ def stream_options(spark, tmp_path, folder) -> list[str]:
 def test_ingest_to_the_console_and_peek_at_the_quarantine(stream_options, folder, capsys):
     main(["ingest", *stream_options, "--route", "hall", "devices", "device_map", "--target", "console"])
     assert "|A  |28   |t" in capsys.readouterr().out
-    main(["peek", "quarantine", "--out", folder.path])
+    main(["peek", "quarantine", "--out", (folder / "preview").path])
     assert "|hello|bad_json|" in capsys.readouterr().out
 
 
@@ -32,26 +30,31 @@ def test_ingest_into_a_database_in_the_old_format(stream_options, folder, tmp_pa
     assert_same_rows(database.read_table("devices").select("mac", "value", "receivedtime"), [("A", "28.0", '"t"')])
 
 
-def test_ingest_from_kafka(spark, folder, tmp_path, monkeypatch):
-    asked = {}
-
-    def load_stand_in(reader):
-        """There is no broker here, so files with the columns of Spark's Kafka source take its place."""
-        names = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
-        return log.source.stream().toDF(*names)
-
-    log = GrowingLog(spark, tmp_path / "log")
+def test_ingest_from_kafka(folder, tmp_path, log, kafka_options):
     log.deliver(message(1, {"data": [28]}, topic="hall"))
     connections = tmp_path / "connections.toml"
     connections.write_text("[kafka]\n'kafka.security.protocol' = 'SSL'\n")
-    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **options: asked.update(options) or reader)
-    monkeypatch.setattr(DataStreamReader, "load", load_stand_in)
     source = ["--kafka", "broker.invalid:9092", "--connections", str(connections)]
     main(["ingest", *source, "--route", "hall", "documents", "document", "--out", folder.path, "--once"])
-    assert (asked["subscribe"], asked["startingOffsets"], asked["kafka.security.protocol"]) == ("hall", "latest", "SSL")
+    wanted = {"subscribe": "hall", "startingOffsets": "latest", "kafka.security.protocol": "SSL"}
+    assert kafka_options.items() >= wanted.items()
     assert_same_rows(ParquetTarget(folder).table("documents").read(), [("hall", 0, 1, 0, "", "[28]", None)])
 
 
+def test_queue_replay_and_compact(stream_options, folder, log, capsys):
+    # Corrupted on purpose, and made up for this test.
+    log.deliver(message(3, 'relay: {"data":{"B":1}}', topic="hall"))
+    route = ["--route", "hall", "devices", "device_map"]
+    main(["ingest", *stream_options, *route, "--queued", "--compact-every", "1"])
+    with pytest.raises(SystemExit, match="--confirm-changes"):
+        main(["replay", "--out", folder.path, *route, "--legacy-format"])
+    main(["replay", "--out", folder.path, *route])
+    main(["compact", "--out", folder.path, "--grace-seconds", "0"])
+    assert_same_rows(ParquetTarget(folder).table("devices").read().select("mac", "value"), [("A", "28"), ("B", "1")])
+    main(["peek", "queue", "--out", folder.path])
+    assert "queued_lines" in capsys.readouterr().out
+
+
 def test_a_database_target_needs_its_address(stream_options):
     with pytest.raises(SystemExit, match="--connections"):
         main(["ingest", *stream_options, "--target", "database"])

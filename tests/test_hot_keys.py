@@ -1,21 +1,27 @@
 """The operators that split hot keys, with blocks so small that every seam is crossed, against plain loops."""
 
 import random
-from itertools import groupby
+import re
+from itertools import accumulate, groupby
+from statistics import pvariance
 
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.execution import run_together
+from millrace.functions.times import MINUTE
+from millrace.models.drift import distribution_drift
+from millrace.operators import sequences, series
 from millrace.operators.components import lowest_connected
+from millrace.operators.deadband import thinned
+from millrace.operators.faults import fault_context
 from millrace.operators.hot_keys import Lookup, with_group_values
-from millrace.operators.sequences import (
-    numbered,
-    runs_in_order,
-    with_greatest_before,
-    with_previous,
-    with_previous_in_order,
-)
-from tests.building import GrowingLog, frame, message
+from millrace.operators.machines import state_hours, with_machine_state
+from millrace.operators.registers import register_changes
+from millrace.operators.running import greatest, moments, total, with_previous_in_order, with_running
+from millrace.operators.sequences import numbered, rows_at_ranks, runs_in_order, with_greatest_before, with_previous
+from millrace.sources.tables import MESSAGE_SCHEMA
+from tests.building import GrowingLog, at, frame, message
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 SCHEMA = "key string, place bigint, value int"
@@ -60,8 +66,75 @@ def test_the_previous_row_counts_within_reach_only(rows):
     assert_same_rows(found, [(*row, max(places, default=None)) for row, places in zip(ROWS, near)])
 
 
-def test_the_previous_row_in_order_is_found_at_any_distance(rows):
-    found = with_previous_in_order(rows, ["key"], ["place"], block=5, previous=F.col("value"))
+def test_rows_at_ranks_are_exact_among_many_ties(spark):
+    tied = spark.range(50_000).selectExpr("double(id * 7919 % 1000 div 3) AS level", "id")
+    in_order = sorted(rows_of(tied))
+    ranks = [0, 1, 12_500, 25_000, 49_999]
+    assert [row[:2] for row in rows_at_ranks(tied, ["level", "id"], ranks)] == [in_order[rank] for rank in ranks]
+
+
+@pytest.mark.parametrize("min_crowd", [100, 1000])
+def test_running_aggregates_cross_the_seams_of_crowded_groups(rows, monkeypatch, min_crowd):
+    monkeypatch.setattr(sequences, "MIN_CROWD", min_crowd)
+    value, expected = F.col("value"), []
+    for key, place, _ in ROWS:
+        before = [row[2] for row in _earlier(key, place) if row[2]]
+        after = [row[1] % 97 for row in ROWS if row[0] == key and row[1] > place]
+        spread = float(pvariance(before)) if before else None
+        expected.append((key, place, sum(before) or None, spread, max(after, default=None)))
+    before, after = {"sum": total(value), "all": moments(value)}, {"top": greatest(F.expr("pmod(place, 97)"))}
+    found = with_running(rows, ["key"], ["place"], before, after)
+    assert_same_rows(found.select("key", "place", "sum", "all.variance", "top"), expected)
+
+
+def _burst(spark) -> dict:
+    """The results of the time-blocked operators for a sensor and a controller that send 600 times in five minutes."""
+    chance = random.Random(6)
+    walk = accumulate(chance.choice([0, 0, 0, 0, 0.01, 0.01, -0.02, 0.3 * chance.random() ** 9]) for _ in range(600))
+    sent = [("A", "site", at(n / 2), n + n // 50, level, [level], 1, level) for n, level in enumerate(walk)]
+    schema = "address string, site string, reading_time timestamp, msgid long, level double, payload array<double>"
+    readings = frame(spark, f"{schema}, channel int, channel_value double", sent)
+    documents = [{"data": {"state": chance.choice(["RUN", "IDLE"])}, "tag": "site"} for _ in range(600)]
+    reports = frame(spark, MESSAGE_SCHEMA, [message(n, each, seconds=n / 3) for n, each in enumerate(documents)])
+    samples = readings.withColumnRenamed("reading_time", "msg_timestamp")
+    return {
+        "spikes": lambda: series.spikes(readings, 2 * MINUTE, deviations=1),
+        "counter_loss": lambda: series.counter_loss(readings),
+        "stuck_runs": lambda: series.stuck_runs(readings),
+        "machine_state": lambda: with_machine_state(readings, reports.where("msg_offset % 90 = 9")),
+        "state_hours": lambda: state_hours(reports),
+        "register_changes": lambda: register_changes(reports),
+        "fault_context": lambda: fault_context(samples.select("site", "msg_timestamp"), samples, 2 * MINUTE),
+        "drift": lambda: distribution_drift(readings.where("msgid % 3 = 0"), readings.where("msgid > 99")),
+        "deadband": lambda: thinned(readings, F.lit(0.05)),
+    }
+
+
+def test_cutting_crowded_blocks_changes_no_result(spark, monkeypatch):
+    runs = [lambda operator=operator: rows_of(operator()) for operator in _burst(spark).values()]
+    whole = run_together(spark, *runs)
+    monkeypatch.setattr(sequences, "MIN_CROWD", 20)
+    for sliced, expected in zip(run_together(spark, *runs), whole):
+        assert expected
+        assert_same_rows(sliced, expected)
+
+
+def test_a_burst_of_one_sensor_is_spread_over_all_tasks(uncoalesced):
+    uncoalesced.conf.set("spark.sql.shuffle.partitions", 32)
+    burst = uncoalesced.range(300_000).selectExpr("'A' address", "timestamp_millis(id) reading_time", "double(id) level")
+    sizes = [size for _, size in rows_of(series.spikes(burst, deviations=1).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 299_990
+    assert max(sizes) < 30_000
+
+
+def test_registers_are_shuffled_once_to_find_their_changes(spark):
+    changes = _burst(spark)["register_changes"]()
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(changes), re.MULTILINE)) == 1
+
+
+def test_the_previous_row_in_order_is_found_at_any_distance(rows, monkeypatch):
+    monkeypatch.setattr(sequences, "MIN_CROWD", 100)
+    found = with_previous_in_order(rows, ["key"], ["place"], previous=F.col("value"))
     assert_same_rows(found, [(*row, before[-1][2] if (before := _earlier(*row[:2])) else None) for row in ROWS])
 
 

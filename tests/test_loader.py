@@ -1,5 +1,6 @@
 """Ingestion: nothing is lost or doubled, whatever is delivered twice and wherever a run is cut short."""
 
+import json
 import logging
 import threading
 import time
@@ -11,15 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.execution import run_together
 from millrace.operators.audits import storage_tally
-from millrace.operators.shapes import rows_to_store, standard_format
-from millrace.routes import CONTROLLER_ROUTE, HUB_ROUTE, Pace, Route, load_routes
+from millrace.operators.shapes import legacy_format, rows_to_store, standard_format
+from millrace.plans.ingest import live_broker_ingest
+from millrace.routes import CONTROLLER_ROUTE, DOCUMENT, HUB_ROUTE, STANDARD_ROUTES, Pace, Route, load_routes
+from millrace.sinks.reports import BatchReports
 from millrace.sinks.tables import AppendTable
-from millrace.sinks.targets import ParquetTarget
+from millrace.sinks.targets import ConsoleTarget, ParquetTarget
 from millrace.sources.broker import KafkaSource, from_kafka_rows
 from millrace.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table
-from millrace.streaming.ingest import Ingestion, Takeover
+from millrace.streaming.ingest import ChangedSettingsError, Ingestion, Takeover
 from millrace.streaming.job import StreamJob, stopping, supervise
-from tests.building import GrowingLog, at, frame, message
+from tests.building import GrowingLog, at, frame, message, write_tables
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 TWO_DEVICES = message(70, {"data": {"ip": "192.0.2.1", "A": {"rssi": -70}, "B": "on"}, "receivedtime": "t"})
@@ -31,11 +34,6 @@ CUT = message(5, b'{"data":\xff')
 STORED = [(70, "A", '{"rssi":-70}', "t"), (70, "B", '"on"', "t"), (3, "C", "null", None)]
 
 
-@pytest.fixture
-def log(spark, tmp_path):
-    return GrowingLog(spark, tmp_path / "log")
-
-
 @pytest.fixture
 def ingestion(folder):
     return Ingestion(folder, [HUB_ROUTE], ParquetTarget(folder))
@@ -47,7 +45,7 @@ def _stored(ingestion):
 
 def _assert_each_message_counted_once(ingestion, delivered_rows: int) -> None:
     assert_same_rows(_stored(ingestion), STORED)
-    assert_same_rows(ingestion.quarantine.held(), [(*CUT, "bad_json")])
+    assert_same_rows(ingestion.quarantine.held(), [(*CUT, "bad_json", False)])
     assert_same_rows(ingestion.reports.totals(), [("ble", delivered_rows, 4, 0, 1, 0, 0, 1, 2, 3)])
 
 
@@ -66,7 +64,7 @@ def test_a_half_written_batch_stops_the_job_and_is_completed_on_restart(ingestio
     def append_unless_down(table, rows, part):
         if table.folder.path.endswith(f"{failing_table}.parquet"):
             raise OSError("table is down")
-        append(table, rows, part)
+        return append(table, rows, part)
 
     log.deliver(TWO_DEVICES, HEARTBEAT, CUT)
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="table is down"):
@@ -168,6 +166,72 @@ def test_a_takeover_starts_at_the_saved_offsets_and_keeps_them(spark, ingestion,
     assert_same_rows(ingestion.reports.commits().select("msg_partition", "next_offset"), [(0, 71), (1, 4)])
 
 
+def _last_plan(job) -> str:
+    return job.query._jsq.explainInternal(False)
+
+
+def test_a_takeover_skips_read_offsets_in_the_scan(spark, ingestion, log):
+    log.deliver(TWO_DEVICES, ONE_DEVICE)
+    commits = frame(spark, SCHEMAS["offset_commits"], [(0, "ble", 0, 70, at(0))])
+    supervise(loaders := ingestion.start(Takeover(log.source, commits, ingestion.folder), continuous=False))
+    assert "GreaterThanOrEqual(msg_offset,70)" in _last_plan(loaders[0])
+
+
+def test_a_takeover_tells_kafka_where_each_partition_starts(spark, ingestion, kafka_options, monkeypatch):
+    monkeypatch.setattr(KafkaSource, "partitions", lambda source, topic: [0, 1])
+    commits = frame(spark, SCHEMAS["offset_commits"], [(0, "ble", 0, 70, at(0)), (0, "other", 1, 5, at(0))])
+    ingestion.catch_up(Takeover(KafkaSource(spark, "broker.invalid:9092"), commits, ingestion.folder))
+    assert json.loads(kafka_options["startingOffsets"]) == {"ble": {"0": 70, "1": -2}}
+
+
+def test_the_live_service_subscribes_from_the_latest_offsets_until_stopped(spark, tmp_path, folder, log, kafka_options):
+    def stop_once_stored():
+        while not BatchReports(folder).table.parts():
+            time.sleep(0.1)
+        stop.set()
+
+    stop = threading.Event()
+    data_dir = write_tables(tmp_path / "data", topic_routes=[("ble", "t", "device_map", 20, 0)])
+    log.deliver(ONE_DEVICE)
+    threading.Thread(target=stop_once_stored, daemon=True).start()
+    stored = live_broker_ingest(spark, data_dir, folder.path, "broker.invalid:9092", stop, {"minPartitions": "4"})
+    assert_same_rows(stored, [("t", "ble", 0, 3, "C", "null", None)])
+    assert (kafka_options["startingOffsets"], kafka_options["minPartitions"]) == ("latest", "4")
+
+
+def test_all_routes_share_one_scan_of_a_log(ingestion, log):
+    log.deliver(TWO_DEVICES, CUT, message(1, {"data": [1.0]}, topic="plc"), message(2, {"data": 7}, topic="hall"))
+    every = replace(ingestion, routes=[*STANDARD_ROUTES, Route("hall", "plc_data", DOCUMENT, Pace(1, 1))])
+    supervise(loaders := every.start(log.source, continuous=False))
+    assert [_last_plan(loader).count("FileScan") for loader in loaders] == [1]
+    assert_same_rows(_stored(every), [*STORED[:2], (1, "", "[1.0]", None), (2, "", "7", None)])
+    assert_same_rows(every.quarantine.held(), [(*CUT, "bad_json", False)])
+    with pytest.raises(ChangedSettingsError, match="reader of topic 'ble'"):
+        ingestion.catch_up(log.source)
+
+
+def test_a_preview_uses_up_no_message(ingestion, log):
+    log.deliver(TWO_DEVICES, ONE_DEVICE, HEARTBEAT, CUT)
+    replace(ingestion, target=ConsoleTarget()).catch_up(log.source)
+    _assert_each_message_counted_once(ingestion.catch_up(log.source), delivered_rows=4)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"row_format": legacy_format},
+        {"routes": [replace(HUB_ROUTE, row_shape=DOCUMENT)]},
+        {"routes": [replace(HUB_ROUTE, target_table="other")]},
+    ],
+)
+def test_changed_settings_have_to_be_confirmed_once(ingestion, log, change):
+    changed = replace(ingestion.catch_up(log.source), **change)
+    with pytest.raises(ChangedSettingsError):
+        changed.catch_up(log.source)
+    replace(changed, confirm_changes=True).catch_up(log.source)
+    changed.catch_up(log.source)
+
+
 def test_a_route_can_be_added_later_and_share_a_table(ingestion, log):
     log.deliver(TWO_DEVICES, message(1, {"data": [1.0]}, topic="plc"))
     ingestion.catch_up(log.source)
@@ -181,6 +245,11 @@ def test_routes_of_unknown_shape_are_reported_and_left_out(spark, caplog):
     assert "unknown row shape 'off'" in caplog.text
 
 
+def test_there_can_be_any_number_of_routes(spark):
+    settings = frame(spark, SCHEMAS["topic_routes"], [(str(number), "t", "document", 1, 2) for number in range(10_001)])
+    assert len(load_routes(settings)) == 10_001
+
+
 def test_a_topic_has_one_route(folder):
     with pytest.raises(ValueError, match="more than one route"):
         Ingestion(folder, [HUB_ROUTE, HUB_ROUTE], ParquetTarget(folder))

@@ -13,7 +13,7 @@ from millrace.operators.readings import levels
 from millrace.plans import controllers, learning, radio, sensors
 from millrace.plans.statements import duckdb_sql, with_terms
 from millrace.sources.tables import read_datalists
-from tests.building import SENSOR, at, frame
+from tests.building import SENSOR, at, frame, message, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -53,6 +53,12 @@ def test_delivery_delays_are_within_half_a_percent_in_rank(spark, data_dir):
         _assert_near_ranks(row[3:], [0.5, 0.95, 0.99], groups[row[:1]])
 
 
+def test_a_delay_of_centuries_is_not_rounded_beyond_itself(spark, tmp_path):
+    log = [message(1, {"data": {SENSOR: {"time": "0001-01-01T00:00:00.000001Z"}}})]
+    (row,) = rows_of(radio.approx_delivery_delay(spark, write_tables(tmp_path, broker_messages=log)))
+    assert row[3:] == (row[2],) * 3
+
+
 def test_active_devices_are_within_five_percent(spark, data_dir):
     heard = _select("SELECT date_trunc('hour', msg_timestamp), address FROM entries WHERE address NOTNULL", data_dir)
     first_day = min(heard)[0].replace(hour=0)
@@ -109,7 +115,10 @@ def test_modes_are_a_settled_clustering_that_beats_equal_bands(spark, data_dir):
     assert _spread(points[modes == mode] for mode in range(4)) >= 0.98 * cost
 
 
-@pytest.mark.parametrize(("levels_sent", "modes"), [([0.1] * 9, 1), ([0.1] * 20 + [0.2, 0.3, 0.7], 4)])
+@pytest.mark.parametrize(
+    ("levels_sent", "modes"),
+    [([0.1] * 9, 1), ([0.1] * 20 + [0.2, 0.3, 0.7], 4), ([1e-200, 2e-200, 0.3, 0.3, 1e200], 4), ([1e308] * 9, 1)],
+)
 def test_there_are_as_many_modes_as_distinct_points_allow(spark, levels_sent, modes):
     rows = [(SENSOR, at(number), [0.0, level, 0.0, 0.0]) for number, level in enumerate(levels_sent)]
     found = operating_modes(frame(spark, "address string, reading_time timestamp, payload array<double>", rows))

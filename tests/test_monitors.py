@@ -1,6 +1,6 @@
 """Streaming tables end up the same however the log is cut into batches, reordered, repeated and interrupted."""
 
-import json
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,14 +10,17 @@ from millrace.operators.envelopes import with_message_key
 from millrace.plans import monitors, spool
 from millrace.plans.statements import duckdb_sql
 from millrace.routes import Pace
+from millrace.sinks.tables import AppendTable
+from millrace.streaming import tables
 from millrace.streaming.alarms import VibrationAlarms
 from millrace.streaming.faults import FaultContexts
 from millrace.streaming.job import stopping
 from millrace.streaming.latest import LatestDevices, LatestMessages
+from millrace.streaming.outages import SensorOutages
 from millrace.streaming.resends import DistinctContents
 from millrace.streaming.sessions import SenderSessions
 from millrace.streaming.spool import EnvelopeSpool
-from millrace.streaming.wide_table import RegisterTable
+from millrace.streaming.wide_table import RegisterTable, column_name
 from millrace.streaming.windows import SignalWindows
 from tests import odd_plant
 from tests.building import SENSOR, GrowingLog, at, message
@@ -31,15 +34,11 @@ STATED_BY = {
     SenderSessions: monitors.stream_sender_sessions,
     VibrationAlarms: monitors.stream_vibration_alarms,
     FaultContexts: monitors.stream_fault_context,
+    SensorOutages: monitors.stream_sensor_outages,
     EnvelopeSpool: spool.envelope_spool,
 }
 
 
-@pytest.fixture
-def log(spark, tmp_path):
-    return GrowingLog(spark, tmp_path / "log")
-
-
 def _crashing_after_its_second_write(job_type):
     class Crashing(job_type):
         def write_batch(self, rows, batch):
@@ -93,10 +92,55 @@ def test_a_late_message_joins_two_sessions(folder, log):
     assert_same_rows(sessions, [(at(0), at(1200), 3, 2, False), (at(1801), at(1801), 1, 1, True)])
 
 
-def test_an_open_alarm_is_carried_on_and_a_late_sample_splits_it(folder, log):
-    def sample(seconds: int, level: float):
-        return message(seconds, {"data": {SENSOR: {"payload": [0, level, 0, 0]}}}, seconds=seconds)
+def test_one_session_folds_to_one_row(folder, log, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD", 2)
+    for number in range(5):
+        log.deliver(message(number, "hello", seconds=number))
+    sessions = SenderSessions(folder).catch_up(log.source)
+    assert_same_rows(sessions.table.unmerged_before(4).select("messages"), [(4,)])
+    assert_same_rows(sessions.read().select("messages"), [(5,)])
+
+
+def sample(seconds: int, level: float, number: int = 0xAA):
+    """A message with one sensor's level. Each ``number`` is another sensor at another site."""
+    data = {f"{SENSOR[:-2]}{number:02X}": {"payload": [0, level, 0, 0]}}
+    return message(seconds, {"data": data, "tag": f"site-{number}"}, partition=number, seconds=seconds)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "cells_needed"),
+    [(VibrationAlarms, 3), (FaultContexts, 1), (SignalWindows, 0), (SenderSessions, 0), (SensorOutages, 0)],
+)
+def test_a_late_row_opens_only_the_history_that_it_touches(folder, log, monkeypatch, job_type, cells_needed):
+    load, opened, noons = AppendTable.load, set(), [86_400 * day + 46_800 for day in range(4)]
+
+    def recording_load(table, folders):
+        opened.update(cell for part in folders for cell in re.findall(r"\w+/bucket=\d+/day=\d+", part.path))
+        return load(table, folders)
+
+    log.deliver(*(sample(noon, 2.0 * (noon == noons[3]), number) for noon in noons for number in range(20)))
+    job_type(folder).catch_up(log.source)
+    log.deliver(sample(noons[2] + 1, 2.0, 7))
+    monkeypatch.setattr(AppendTable, "load", recording_load)
+    job_type(folder).catch_up(log.source)
+    assert len(opened) == cells_needed
 
+
+def test_late_rows_create_shorten_and_remove_outages(folder, log):
+    def heartbeats(*minutes: int):
+        return [message(n, {"data": {"rssi": -64}, "tag": "site-170/hub"}, seconds=60 * n + 59) for n in minutes]
+
+    def outages_after(*messages) -> list[tuple]:
+        log.deliver(*messages)
+        return rows_of(SensorOutages(folder).catch_up(log.source).read().drop("address", "site"))
+
+    assert outages_after(sample(3000, 0.1), *heartbeats(50, *range(55, 64))) == []
+    assert outages_after(*heartbeats(51, 63, 64, 500)) == [(at(3000), None, 12)]
+    assert outages_after(sample(64 * 60, 0.1)) == [(at(3000), at(64 * 60), 10)]
+    assert outages_after(sample(53 * 60, 0.1)) == []
+
+
+def test_an_open_alarm_is_carried_on_and_a_late_sample_splits_it(folder, log):
     log.deliver(sample(10, 1.0), sample(20, 0.5))
     log.deliver(sample(40, 3.0))
     alarms = VibrationAlarms(folder).catch_up(log.source)
@@ -113,14 +157,24 @@ def _document(offset: int, data):
 def test_the_register_table_widens_without_losing_a_value(folder, log):
     log.deliver(_document(1, {"speed": 1450, "motor": {"amps": 12}, "door": False}), _document(2, {"rssi": -64}))
     table = RegisterTable(folder).catch_up(log.source)
-    assert dict(table.read().dtypes).items() >= {("speed", "bigint"), ("motor_amps", "bigint"), ("door", "boolean")}
+    assert dict(table.read().dtypes).items() >= {("speed", "bigint"), ("motor__amps", "bigint"), ("door", "boolean")}
+    sender = column_name("/Sender")
     log.deliver(_document(3, {"speed": "9 rpm", "motor": {"amps": 3.5}, "Sender": [1, 2], "door": None}))
-    widened = table.catch_up(log.source).read().select("msg_offset", "speed", "motor_amps", "door", "sender_2")
+    widened = table.catch_up(log.source).read().select("msg_offset", "speed", "motor__amps", "door", sender)
     assert_same_rows(widened, [(1, "1450", 12.0, False, None), (3, "9 rpm", 3.5, None, "[1,2]")])
 
 
-def test_registers_beyond_the_widest_table_are_kept_as_json(folder, log):
-    log.deliver(_document(1, {"common": 1, "rare": {"x": True}}), _document(2, {"common": 2}))
-    rows = sorted(rows_of(RegisterTable(folder, max_columns=1).catch_up(log.source).read()))
-    assert [row[4] for row in rows] == [1, 2]
-    assert (json.loads(rows[0][5]), rows[1][5]) == ({"boolean:/rare/x": "true"}, None)
+def test_a_very_wide_document_takes_no_column_from_later_ones(folder, log):
+    log.deliver(_document(1, {"speed": 1, **{f"r{number}": number for number in range(600)}}))
+    log.deliver(_document(2, {"speed": 2.5, "state": "RUN"}))
+    table = RegisterTable(folder).catch_up(log.source)
+    assert_same_rows(table.read().select("speed", "state", "r599"), [(1.0, None, 599), (2.5, "RUN", None)])
+    assert table.read(["/state", "/unknown"]).columns[4:] == ["state", "unknown"]
+
+
+def test_each_path_has_a_column_name_of_its_own():
+    long = "/" + "x" * 100
+    paths = ["", "/", "/a/b", "/a_b", "/a__b", "/A/b", "/a b", "/sender", "/ü", "/ö", f"{long}1", f"{long}2"]
+    names = list(map(column_name, paths))
+    assert len({*names, "sender"}) == len(paths) + 1
+    assert all(re.fullmatch("[a-z0-9_]+", name) for name in names)

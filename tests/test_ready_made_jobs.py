@@ -7,15 +7,42 @@ import pytest
 
 from millrace.plans.catalogue import ready_made_jobs
 from millrace.plans.statements import duckdb_sql, has_sql
+from millrace.sinks import tables as table_sinks
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, plan_of, run_sql
 
 JOBS = ready_made_jobs().values()
 
-# Operators that pair all rows, run Python in tasks, or move all rows to one task.
+# Operators that pair all rows, call Python for each row or whole group, or move all rows to one task.
 _DOES_NOT_SCALE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|SinglePartition")
 
 
+def _assert_scales(rows) -> None:
+    assert not _DOES_NOT_SCALE.findall(plan_of(rows))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes(spark):
+    """A result's plan begins at the last write or checkpoint, so the plans of these are checked as they happen."""
+
+    def checked(write):
+        def check_and_write(rows, *arguments):
+            _assert_scales(rows)
+            return write(rows, *arguments)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in [(table_sinks, "_stage"), (type(spark.range(0)), "checkpoint")]:
+            patch.setattr(owner, name, checked(getattr(owner, name)))
+        yield
+
+
+def test_a_bad_plan_before_a_write_is_noticed(spark, folder):
+    with pytest.raises(AssertionError):
+        table_sinks.publish(spark.range(9).crossJoin(spark.range(9).toDF("other")), folder)
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("job", list(filter(has_sql, JOBS)))
 def test_job_gives_what_its_sql_states(side_by_side, sample_dir, odd_dir, job, tables):
@@ -26,7 +53,7 @@ def test_job_gives_what_its_sql_states(side_by_side, sample_dir, odd_dir, job, t
         assert result.columns == columns
         assert_same_rows(result, rows)
         assert rows or tables == "sample", "the odd plant should give every job something to find"
-        assert not _DOES_NOT_SCALE.search(plan_of(result))
+        _assert_scales(result)
 
     side_by_side(check)
 

@@ -1,13 +1,16 @@
 """The tables that jobs write, and the ledger of offsets that they have seen."""
 
+from pathlib import Path
+
 import pytest
 
 from millrace.folders import Folder, workspace
 from millrace.sinks.tables import AppendTable, SnapshotTable
 from millrace.sinks.targets import ParquetTarget
+from millrace.streaming import tables
 from millrace.streaming.job import Batch
 from millrace.streaming.ledger import OffsetLedger
-from millrace.streaming.tables import FOLD, UpsertTable, folders_covering
+from millrace.streaming.tables import BatchTable, Cells, UpsertTable, near
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
@@ -57,19 +60,41 @@ def test_a_snapshot_can_be_replaced_by_rows_made_from_it(spark, folder):
     assert_same_rows(table.read(), [(2, 2)])
 
 
-def test_a_million_batches_are_read_from_a_few_folders():
-    assert len(folders_covering(0, 999_999)) < 40
+def test_only_what_this_run_has_written_is_ever_removed(spark, folder):
+    Path(folder.path, "part=theirs").mkdir(parents=True)
+    table = AppendTable(folder, SCHEMA)
+    table.append(frame(spark, SCHEMA, [(1, 1)]), "ours")
+    assert not folder.remove_if_own()
+    for part in table.parts():
+        table.retire([part])
+    assert [path.parts[-2:] for path in Path(folder.path).rglob("part=*")] == [("_retired", "part=theirs")]
 
 
-def test_upserts_and_deletions_survive_folding(spark, folder):
+def test_upserts_and_deletions_survive_folding(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD", 3)
     table, expected = UpsertTable(folder, SCHEMA, ["key"]), {}
-    for number in range(FOLD + 2):
+    for number in [*range(10), 9]:
         changed, deleted = number % 7, (number + 2) % 7
         table.upsert(number, frame(spark, SCHEMA, [(changed, number)]), frame(spark, SCHEMA, [(deleted, None)]))
         expected.pop(deleted, None)
         expected[changed] = number
     assert_same_rows(table.read(), list(expected.items()))
-    assert_same_rows(table.before(2), [(0, 0), (1, 1)])
+    assert table.versions.unmerged_before(9).where("_deleted").isEmpty()
+    assert len(folder.children("part=")) <= 6
+
+
+def test_a_batch_folds_one_cell_at_most(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD", 2)
+    table, rows = BatchTable(folder, SCHEMA, cells=Cells("key", "value", 3)), [(key, 0) for key in range(20)]
+    for number, folded in enumerate([0, 0, 1, 2]):
+        table.add(number, frame(spark, SCHEMA, rows))
+        assert len(list(Path(folder.path).glob("*/*/part=batch-*-*"))) == folded
+    assert_same_rows(table.read(), rows * 4)
+
+
+@pytest.mark.parametrize(("max_listed", "expected"), [(2, [2, 5]), (1, [2, 3, 4, 5])])
+def test_history_is_narrowed_to_a_list_or_else_to_a_range(spark, max_listed, expected):
+    assert_same_rows(near(spark.range(9), spark.range(2, 6, 3), "id", max_listed), list(zip(expected)))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])

@@ -6,19 +6,28 @@ from pathlib import Path
 import pytest
 
 from millrace.folders import workspace
-from millrace.plans import messages, readings, spool, stores
+from millrace.jobs.drain import drain_spool
+from millrace.operators.envelopes import merge_history, open_envelopes
+from millrace.plans import ingest, messages, readings, sensors, spool, stores
 from millrace.plans.statements import duckdb_sql
+from millrace.routes import HUB_ROUTE
 from millrace.sinks.quarantine import Quarantine
 from millrace.sinks.tables import SnapshotTable
+from millrace.sinks.targets import ParquetTarget
+from millrace.sources.broker import retained_log
+from millrace.sources.tables import MESSAGE_SCHEMA
+from millrace.streaming.spool import EnvelopeSpool
 from tests import odd_plant
-from tests.building import message, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.building import SENSOR, frame, message, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 WRITING_JOBS = [
     messages.parsed_message_table,
     messages.quarantine_messages,
     messages.quarantine_replay,
     readings.unified_sensor_readings,
+    sensors.channel_deadband_archive,
+    spool.queued_stream_ingest,
     spool.spool_flush,
     spool.log_spool_merge,
     stores.surrogate_key_append,
@@ -66,6 +75,39 @@ def test_only_repaired_messages_leave_the_quarantine(spark, tmp_path, folder):
     assert_same_rows(Quarantine(folder).held().select("msg_offset", "reason"), [(2, "bad_json"), (3, "null_value")])
 
 
+def test_wrapped_data_is_one_value_and_cannot_reach_out_of_its_member(spark, tmp_path, folder):
+    # Hostile texts, made up for this test.
+    contents = [' {"A":1} ', '1,"data":{"A":1}', '{"B":1}}', '{"B":1}]', '{"B":1},"receivedtime":"forged"', '{},0]']
+    log = [message(offset, {"data": content, "receivedtime": "t"}) for offset, content in enumerate(contents)]
+    recovered = messages.quarantine_replay(spark, write_tables(tmp_path / "data", broker_messages=log), folder.path)
+    assert_same_rows(recovered, [(0, 0, "A", "1", "t", "data_wrapped")])
+    assert Quarantine(folder).held().count() == len(contents) - 1
+
+
+def test_long_numbers_are_json_everywhere_and_what_spark_cannot_read_is_marked(spark, tmp_path, folder):
+    long_number, deep = "1." + "0" * 1100, "[" * 999 + "]" * 999
+    values = [f'[1.50,{long_number},"{long_number}"]', deep[1:-1], deep, '{"' + "n" * 60_000 + '":1}', "[" + "1," * 900]
+    log = [message(offset, f'{{"data":{value}}}', topic="plc") for offset, value in enumerate(values)]
+    data_dir = write_tables(tmp_path / "data", broker_messages=log)
+    messages.quarantine_messages(spark, data_dir, folder.path)
+    held = Quarantine(folder).held().select("msg_offset", "beyond_reader_limits")
+    assert_same_rows(held, [(2, True), (3, True), (4, False)])
+    assert_same_rows(ingest.plc_stream_ingest(spark, data_dir).select("value"), list(zip(values[:2])))
+    legacy = ingest.legacy_format_ingest(spark, data_dir).select("value")
+    assert_same_rows(legacy, [(f'[1.5,1.0,"{long_number}"]',), (values[1],)])
+
+
+def test_archiving_other_days_keeps_the_earlier_ones(spark, tmp_path, folder):
+    def archived(name: str, *values: tuple[str, float]):
+        datalist = [{"mac": SENSOR, "time": time, "payload": [value]} for time, value in values]
+        data_dir = write_tables(tmp_path / name, datalist_records=[(1, "t", None, datalist)])
+        return sensors.channel_deadband_archive(spark, data_dir, folder.path).select("channel_value", "samples")
+
+    drifting = [(f"2024-03-01T00:00:0{second}", value) for second, value in enumerate([0, 1.5, 2, 3, 1.5])]
+    assert_same_rows(archived("first", *drifting, ("2024-03-02T00:00:00", 3)), [(0.0, 3), (3.0, 2), (3.0, 1)])
+    assert_same_rows(archived("second", ("2024-03-02T00:00:00", 9)), [(0.0, 3), (3.0, 2), (9.0, 1)])
+
+
 def test_draining_quarantines_bad_lines_and_bad_messages_apart(spark, tmp_path, folder):
     line = '{"topic":"plc","partition":0,"offset":%s,"value":%s}'
     lines = ["{", line % ('"1"', "null"), line % (2, "7"), line % (3, '"{"'), line % (4, '"{\\"data\\":1}"')]
@@ -77,17 +119,20 @@ def test_draining_quarantines_bad_lines_and_bad_messages_apart(spark, tmp_path,
     assert_same_rows(quarantine.held_as_text(), [("plc", 0, 3, "{", "bad_json")])
 
 
-def test_the_spool_gives_back_every_message_that_went_into_it(spark, odd_dir, tmp_path):
+def test_the_spool_gives_back_every_message_that_went_into_it(spark, odd_dir, folder):
     def decoded(data: bytes | None) -> str | None:
         return None if data is None else data.decode(errors="replace")
 
-    lines = [line for (line,) in rows_of(spool.envelope_spool(spark, odd_dir).select("envelope"))]
-    restored = spool.log_spool_merge(spark, write_tables(tmp_path / "data", envelope_lines=list(enumerate(lines))))
+    lines = EnvelopeSpool(folder).catch_up(retained_log(spark, odd_dir)).lines()
+    restored = merge_history(frame(spark, MESSAGE_SCHEMA, []), open_envelopes(lines))
     expected = [
         (*sent[:3], "spool", sent.msg_timestamp, decoded(sent.msg_key), decoded(sent.msg_value))
         for sent in set(odd_plant.messages())
     ]
     assert_same_rows(restored, expected)
+    drain_spool(lines, [HUB_ROUTE], folder)
+    drained = ParquetTarget(folder).table(HUB_ROUTE.target_table).read().drop("topic", "row_no")
+    assert_matches_sql(drained, duckdb_sql(ingest.ble_stream_ingest), odd_dir)
 
 
 def test_parsed_messages_are_read_by_topic_and_day(spark, odd_dir):

@@ -4,5 +4,6 @@ Nothing else in millrace imports this package. Unlike the rest, it runs Python i
 and its ``llm`` extra installed.
 
 Operators that add columns keep every row and every other column of their input, repeated rows included. An input
-column that has the name of an added one is replaced.
+column that has the name of an added one is replaced. Texts of any length are worked on whole, and an empty table gives
+an empty result.
 """

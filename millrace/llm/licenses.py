@@ -58,7 +58,8 @@ def closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
     unit = terms.withColumn("own", F.col("own") / F.sqrt(F.sum(F.pow("own", 2)).over(Window.partitionBy("key"))))
     products = unit.select("key", "own", F.inline("postings")).groupBy("key", "template", "license", "norm")
     cosines = products.agg(F.round(F.sum(F.col("own") * F.col("weight")), 9).alias("similarity"))
-    closest = F.expr("max_by(struct(license, similarity, similarity * norm AS evidence), struct(similarity, -template))")
+    match = F.expr("struct(license, similarity, similarity * norm AS evidence)")
+    closest = F.max_by(match, F.expr("struct(similarity, -template)"))
     return cosines.groupBy("key").agg(closest.alias("closest")).select("key", "closest.*")
 
 

@@ -14,10 +14,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.execution import importable_in_tasks, shuffle_tasks
 from millrace.folders import Folder
 from millrace.llm import dac
 from millrace.llm.arrays import binaries_of, slices
-from millrace.llm.columns import importable_in_tasks, text_or_empty
+from millrace.llm.columns import text_or_empty
 from millrace.llm.vocabularies import TextEncoder
 from millrace.operators.hot_keys import Lookup
 
@@ -118,7 +119,8 @@ class TokenStore:
         # Only one row for each task that wrote goes through this window.
         before = F.sum("total").over(Window.orderBy("task")) - F.col("total")
         tasks = files.groupBy("task").agg(F.sum("n_tokens").alias("total")).select("task", before.alias("before"))
-        return files.join(tasks, "task").selectExpr("file", "before + start_in_task AS start", "n_tokens", "n_documents")
+        placed = files.join(tasks, "task")
+        return placed.selectExpr("file", "before + start_in_task AS start", "n_tokens", "n_documents")
 
     def documents(self) -> DataFrame:
         """From the files: ``doc_id``, ``start``, ``n_tokens`` and ``tokens``, as little-endian unsigned 32-bit ids."""
@@ -139,8 +141,7 @@ class TokenStore:
                         yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "tokens"])
 
         # Manifest rows are tiny, so without a fixed number Spark would give all files to one task.
-        tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
-        files = self.manifest().repartition(tasks, "file")
+        files = self.manifest().repartition(shuffle_tasks(self.folder.spark), "file")
         return files.mapInArrow(read_files, "doc_id bigint, start bigint, n_tokens bigint, tokens binary")
 
     def tokens_at(self, positions: DataFrame, position: str = "position") -> DataFrame:

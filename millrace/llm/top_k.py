@@ -10,12 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
+from millrace.execution import importable_in_tasks, materialize, shuffle_tasks
 from millrace.llm.ball_tree import HIGHEST, LOWEST, BallTree, Leaders, as_matrix
-from millrace.llm.columns import importable_in_tasks
 
 SHARD_ROWS = 2**13
 BLOCK_QUERIES = 2**13
@@ -65,9 +64,10 @@ def top_k(
     """The ``k`` candidates with the highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and an integer ``vector``, such as ``quantised`` gives. A query skips the candidate
-    with its own id, and ties go to the lower id. Rows with a null id, vector or component take no part, and of rows that
-    share an id only that with the lowest vector does. Shorter vectors end in zeros. Scores are exact, and stop at the
-    limits of 64 bits. A task holds one shard of about ``shard_rows`` and one block of about ``block_queries``.
+    with its own id, and ties go to the lower id. Rows with a null id, vector or component take no part, and of rows
+    that share an id only that with the lowest vector does. Shorter vectors end in zeros. Scores are exact, and stop at
+    the limits of 64 bits. A task holds one shard of about ``shard_rows`` and one block of about ``block_queries``.
+    An empty table on either side gives no rows.
     """
     if min(k, shard_rows, block_queries, leaf_rows) < 1:
         raise ValueError("k and the sizes of shards, blocks and leaves must be positive")
@@ -89,9 +89,8 @@ def top_k(
         return pa.table({"query_id": own_ids[found[0]], "vec_id": leaders.ids[found], "score": leaders.scores[found]})
 
     # A pair of shard and block is small but much work, so Spark must not merge the tasks by their size.
-    def by_pair(rows: DataFrame):
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(tasks, "shard", "block").groupBy("shard", "block")
+    def by_pair(rows: DataFrame) -> GroupedData:
+        return rows.repartition(shuffle_tasks(spark), "shard", "block").groupBy("shard", "block")
 
     shards, n_shards = _dealt(_usable(candidates), "shard", shard_rows)
     blocks, n_blocks = _dealt(_usable(queries), "block", block_queries)

@@ -32,7 +32,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, corpus_dir, fol
     decoded = [(*row[:3], library.decode(row[3])) for row in rows_of(result)]
     assert_same_rows(decoded, [(number, len(text), True, text) for number, text in texts.items()])
     written = [spark.read.parquet(f"{folder.path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert [(docs.columns, docs.count()) for docs in written] == [(corpus_pipeline.COLUMNS, n) for n in (67, 67, 64, 63)]
+    assert [docs.count() for docs in written] == [67, 67, 64, 63]
+    assert all(docs.columns == corpus_pipeline.COLUMNS for docs in written)
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])

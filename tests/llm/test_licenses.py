@@ -56,13 +56,14 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark, broadcast_bytes):
     notice = f"{prose(2, 200_000)}\nLicenced under CC BY-NC 4.0.\n{prose(3, 50)}"
+    titled = f"GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n{prose(4, 900)}"
     files = [
         ("a", "LICENSE.md", f"MIT License\n\nCopyright (c) Nobody\n\n{fill(LONGEST['MIT'])}", "MIT", "LICENSE.md"),
         ("a", "src/deep/down/x.py", "print()", "MIT", "LICENSE.md"),
         ("a", "src/deep/down/x.py", "print()", "MIT", "LICENSE.md"),
         ("a", "src/LICENSE", "ask us for a license", "MIT", "LICENSE.md"),
         ("a", "src/license.py", "# SPDX-License-Identifier: ISC", "ISC", "src/license.py"),
-        ("a", "lib/COPYING", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n" + prose(4, 900), "GPL-2.0", "lib/COPYING"),
+        ("a", "lib/COPYING", titled, "GPL-2.0", "lib/COPYING"),
         ("a", "./lib//sub/y.c", None, "GPL-2.0", "lib/COPYING"),
         ("a", "lib/notes.txt", notice, "CC-BY-NC-4.0", "lib/notes.txt"),
         ("a", "library/z.c", "", "MIT", "LICENSE.md"),

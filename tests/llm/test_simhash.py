@@ -62,7 +62,8 @@ def test_groups_equal_those_of_all_pairs(spark):
     texts = [*ODD_TEXTS, "two  words", "a b c " * 20_000 + "d"]
     texts += [f"{prose(seed % 4, 400)} {prose(seed, seed % 7)}" for seed in range(60)]
     prints = list(map(_fingerprint, texts))
-    close = [(one, other) for one, other in combinations(range(len(texts)), 2) if _distance(prints[one], prints[other]) < 3]
+    pairs = combinations(range(len(texts)), 2)
+    close = [(one, other) for one, other in pairs if _distance(prints[one], prints[other]) <= 2]
     lowest = _lowest_reachable(range(len(texts)), close)
     assert any(_distance(prints[number], prints[root]) > 2 for number, root in lowest.items())
     docs = documents(spark, texts).selectExpr("*", "1 AS fingerprint", "2 AS salt")

@@ -121,7 +121,7 @@ def test_cutting_crowded_blocks_changes_no_result(spark, monkeypatch):
 
 def test_a_burst_of_one_sensor_is_spread_over_all_tasks(uncoalesced):
     uncoalesced.conf.set("spark.sql.shuffle.partitions", 32)
-    burst = uncoalesced.range(300_000).selectExpr("'A' address", "timestamp_millis(id) reading_time", "double(id) level")
+    burst = uncoalesced.range(300_000).selectExpr("'A' address", "timestamp_millis(id) reading_time", "id level")
     sizes = [size for _, size in rows_of(series.spikes(burst, deviations=1).groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 299_990
     assert max(sizes) < 30_000

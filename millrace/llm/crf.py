@@ -5,7 +5,7 @@ with a word between them that can't be marked, which makes their chains independ
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 # A word's features are these stems of it; None stands for the whole word.
 STEM_LENGTHS = (None, 4, 5, 6, 7, 8)
 
-_WORDS_AT_ONCE = 2**19
+_WORDS_AT_ONCE = 2**18
 
 
 def stems(words: pa.Array) -> list[pa.Array]:
@@ -87,6 +87,16 @@ def minimise(
         point, (value, gradient, curvature) = point + direction, reached
 
 
+def _in_blocks(
+    odds: np.ndarray, codes: np.ndarray, bounds: np.ndarray, coupling: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, float, float]]:
+    """For a few texts at a time: the ``codes`` of their words, and ``forward_backward`` with the ``odds`` of these."""
+    firsts = np.unique(bounds[:-1] // _WORDS_AT_ONCE, return_index=True)[1]
+    for first, stop in pairwise([*firsts, len(bounds) - 1]):
+        block = codes[bounds[first] : bounds[stop]]
+        yield block, *forward_backward(odds[block], bounds[first : stop + 1] - bounds[first], coupling)
+
+
 def _odds(scores: np.ndarray | float) -> np.ndarray:
     return np.exp(np.clip(scores, -60, 60))
 
@@ -112,7 +122,8 @@ class ChainCrf:
         """The chance that each word is marked, in texts with the offsets ``bounds``."""
         rows, columns = self._feature_pairs(words.dictionary)
         odds = _odds(self.weights[-2] + np.bincount(rows, self.weights[columns], len(words.dictionary)))
-        return forward_backward(odds[words.indices.to_numpy()], bounds, _odds(self.weights[-1]))[0]
+        blocks = _in_blocks(odds, words.indices.to_numpy(), bounds, _odds(self.weights[-1]))
+        return np.concatenate([chances for _, chances, _, _ in blocks])
 
     @classmethod
     def fit(cls, words: pa.DictionaryArray, bounds: np.ndarray, tags: np.ndarray, penalty: float = 0.3) -> "ChainCrf":
@@ -123,7 +134,6 @@ class ChainCrf:
         start = np.zeros(sum(map(len, features)) + 2)
         rows, columns = cls(features, start)._feature_pairs(words.dictionary)
         chain_tags = np.insert(tags, bounds, False)
-        block_bounds = [*np.unique(bounds[:-1] // _WORDS_AT_ONCE, return_index=True)[1], len(bounds) - 1]
 
         def by_weight(by_word: np.ndarray, pairs: float) -> np.ndarray:
             return np.append(np.bincount(columns, by_word[rows], len(start) - 2), [by_word.sum(), pairs])
@@ -135,9 +145,7 @@ class ChainCrf:
             odds, coupling = _odds(weights[-2] + np.bincount(rows, weights[columns], n_words)), _odds(weights[-1])
             expected, expected_pairs = np.zeros(n_words), 0.0
             value = penalty / 2 * (weights @ weights) - weights @ observed
-            for first, stop in pairwise(block_bounds):
-                block = codes[bounds[first] : bounds[stop]]
-                chances, pairs, log_z = forward_backward(odds[block], bounds[first : stop + 1] - bounds[first], coupling)
+            for block, chances, pairs, log_z in _in_blocks(odds, codes, bounds, coupling):
                 expected += np.bincount(block, chances, n_words)
                 expected_pairs, value = expected_pairs + pairs, value + log_z
             gradient = by_weight(expected, expected_pairs) - observed + penalty * weights

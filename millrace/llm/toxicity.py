@@ -16,6 +16,7 @@ from millrace.llm.crf import ChainCrf, minimise, stems
 THRESHOLD = 0.3
 SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 2**25
+EXAMPLE_BYTES = 2**17
 
 _FINDINGS = "score double, toxic_words double, spans array<struct<start: int, stop: int>>"
 _FAINT = 0.02
@@ -130,6 +131,17 @@ def _annotated_tags(text: pa.Array, spans: list[dict]) -> np.ndarray:
     return tags
 
 
+def _training_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts with one dictionary that has each word once, and the offsets of the texts."""
+    parts, counts = [], []
+    for part in slices(texts):
+        split = Words.split(texts[part], AT_PUNCTUATION)
+        cased = _coded(split.strings())
+        parts.append(cased.dictionary.dictionary_encode().take(cased.indices))
+        counts.append(split.counts)
+    return pa.concat_arrays(parts), offsets_of(np.concatenate(counts))
+
+
 def _fitted_curve(toxic_words: np.ndarray, is_toxic: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     evidence = _evidence(toxic_words)
 
@@ -144,7 +156,7 @@ def _fitted_curve(toxic_words: np.ndarray, is_toxic: np.ndarray, penalty: float
 
 
 def training_sample(
-    docs: DataFrame, labels: DataFrame, doc_id: str, text: str, sample_rows: int, sample_bytes: int
+    docs: DataFrame, labels: DataFrame, doc_id: str, text: str, sample_rows: int, sample_bytes: int, example_bytes: int
 ) -> DataFrame:
     """The ``text``, ``toxic`` and ``spans`` of labelled documents, in an order that a hash of their ids fixes."""
     spans = F.col("spans") if "spans" in labels.columns else F.lit(None)
@@ -152,8 +164,9 @@ def training_sample(
     known = labels.select(doc_id, F.col("toxic").cast("boolean"), spans).toDF("doc_id", "toxic", "spans")
     order = [F.xxhash64("doc_id"), "doc_id", "toxic", "spans"]
     chosen = known.dropna(subset=["doc_id", "toxic"]).orderBy(*order).limit(sample_rows)
-    texts = docs.select(doc_id, text_or_empty(text)).toDF("doc_id", "text").where(F.octet_length("text") < sample_bytes)
-    labelled = texts.join(F.broadcast(chosen), "doc_id").orderBy(*order, "text").limit(sample_rows)
+    texts = docs.select(doc_id, text_or_empty(text)).toDF("doc_id", "text")
+    labelled = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= example_bytes)
+    labelled = labelled.orderBy(*order, "text").limit(sample_rows)
     so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0)
     sized = labelled.withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
     return sized.where(F.col("bytes") <= sample_bytes).select("text", "toxic", "spans")
@@ -166,24 +179,20 @@ def fit_toxicity(
     text: str = "text",
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
+    example_bytes: int = EXAMPLE_BYTES,
 ) -> ToxicityModel:
-    """Fit a model on at most ``sample_rows`` labelled documents with at most ``sample_bytes`` of whole texts.
+    """Fit a model on at most ``sample_rows`` whole texts, of up to ``example_bytes`` each and ``sample_bytes`` in all.
 
     ``labels`` has ``doc_id`` and ``toxic``, and may have ``spans``: arrays of ``start`` and ``stop`` in code points.
     These label the words of a document. Where there are none, the words' labels are inferred from the documents'.
     Labels with a null id or value are ignored. Without any example of a toxic word, no text reaches the threshold.
     """
-    sample = training_sample(docs, labels, doc_id, text, sample_rows, sample_bytes).toArrow()
+    sample = training_sample(docs, labels, doc_id, text, sample_rows, sample_bytes, example_bytes).toArrow()
     # The empty text is always the first example, and clean.
     texts = pa.concat_arrays([pa.array([""]), *sample["text"].cast(pa.string()).chunks])
     is_toxic = np.array([False, *sample["toxic"].to_pylist()])
-    parts, counts = [], []
-    for part in slices(texts):
-        split = Words.split(texts[part], AT_PUNCTUATION)
-        cased = _coded(split.strings())
-        parts.append(cased.dictionary.dictionary_encode().take(cased.indices))
-        counts.append(split.counts)
-    words, bounds = pa.concat_arrays(parts), offsets_of(np.concatenate(counts))
+    words, bounds = _training_words(texts)
+    pa.default_memory_pool().release_unused()
 
     tags = _inferred_tags(words, bounds, is_toxic)
     for number, spans in enumerate(sample["spans"].to_pylist(), 1):

@@ -77,8 +77,8 @@ def test_annotated_spans_label_the_words(spark):
 
 def test_the_sample_is_bounded_in_rows_and_in_bytes(spark):
     docs, labels = documents(spark, ["ten bytes."] * 50), frame(spark, LABELS, [(number, 0) for number in range(50)])
-    sizes = [training_sample(docs, labels, "doc_id", "text", *bounds).count() for bounds in [(7, 1000), (7, 45)]]
-    assert sizes == [7, 4]
+    for *bounds, size in [(7, 1000, 10, 7), (7, 45, 10, 4), (7, 1000, 9, 0)]:
+        assert training_sample(docs, labels, "doc_id", "text", *bounds).count() == size
 
 
 def test_held_out_labels_are_predicted(spark, larger_sample_dir):

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import shuffle_tasks
 from millrace.llm.arrays import lists_of, offsets_of, records_of
 from millrace.llm.chat_template import ChatCodec
 from millrace.llm.columns import computed, text_or_empty, with_fields
@@ -48,6 +49,7 @@ def format_conversations(
     Turns are ordered by ``turn``, with null last, then by role and text. Repeated rows are repeated turns. Null
     roles and texts are empty, and the rows without a ``conv_id`` are one conversation. A conversation of over
     ``part_turns`` turns, far beyond any context window, comes in parts of that many, so that no task holds it whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     spark = turns.sparkSession
     shared, roles = spark.sparkContext.broadcast(codec), frozenset(trained_roles)
@@ -66,11 +68,12 @@ def format_conversations(
     role, text = text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
     entry = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", role, text)
     entries = _with_parts(turns.select(F.struct("conv_id").alias("key"), entry.alias("entry")), part_turns)
+    keyed = entries.select(F.struct("key.conv_id", "part").alias("key"), "entry")
     # Encoding costs far more than reading, so the tasks must not be merged by the size of their input.
-    dealt = entries.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key", "part")
-    whole = dealt.groupBy("key", "part").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    dealt = keyed.repartition(shuffle_tasks(spark), "key")
+    whole = dealt.groupBy("key").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     example = computed(spark, render_and_encode, _EXAMPLE, F.col("entries"), slice_size=_TURNS_AT_ONCE)
-    listed = whole.selectExpr("key.conv_id", "part", "bigint(size(entries)) AS n_turns", "entries")
+    listed = whole.selectExpr("key.*", "bigint(size(entries)) AS n_turns", "entries")
     return with_fields(listed, example).drop("entries")
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A word's features are these stems of it; None stands for the whole word.
-STEM_LENGTHS = (None, 4, 5, 6, 7, 8)
+STEM_LENGTHS = (None, 3, 4, 5, 6, 7)
 
 _WORDS_AT_ONCE = 2**18
 

@@ -117,6 +117,8 @@ def with_contamination(
     ``clean_text``, the text without them.
 
     Null texts have no words, and stay null. An item without words matches nothing, and a null item id is empty text.
+    Every row stays, repeated ones included, and columns with the names of the new ones are replaced.
+
     Documents aren't shuffled as long as the items fit one automaton. Each further ``shard_chars`` of items cost one
     more pass, whose hits are joined in; the results are the same.
     """

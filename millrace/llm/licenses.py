@@ -108,7 +108,8 @@ def with_licenses(
     ``own``. Any other has ``inherited`` that of the nearest recognised licence file above it in its repository, or has
     ``none`` and nulls. Of several in a directory, the one with the widest and then the strongest match counts.
 
-    Null texts, paths and repositories are empty, so such a file lies at the top of a repository without a name.
+    Null texts, paths and repositories are empty, so such a file lies at the top of a repository without a name. Every
+    row stays, repeated ones included, and columns with the names of the new ones are replaced.
     """
     name, place = text_or_empty(F.col(repository).cast("string")), text_or_empty(path)
     file = F.struct(F.xxhash64(F.length(name), name, place).alias("of_path"), F.xxhash64(text).alias("of_text"))

@@ -83,7 +83,7 @@ def without_boilerplate(
     Lines end at a line feed and are compared by a 64-bit hash, without the ASCII white space around them. The other
     lines, blank ones included, stay exactly as they are. Every row stays, even if all its lines go, and a null text
     stays null. A document without a site is cleaned, but adds to no line's spread. ``count_as`` names a column to
-    add for the number of lines removed.
+    add, or to replace, for the number of lines removed. Repeated rows are cleaned alike, and other columns stay.
     """
     lines = hashed_lines(docs, doc_id, text, site)
     boilerplate = widespread_lines(lines, min_sites, sketch_bits, broadcast_bytes).select("line_hash")

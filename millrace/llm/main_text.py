@@ -202,7 +202,8 @@ def extract(html: str) -> str:
 def main_text(spark: SparkSession, html: Column | str) -> Column:
     """The article of a page, with character references decoded and one space between words and between blocks.
 
-    Null, and a page without an article, give empty text. Text without any markup is its own article.
+    Null, and a page without an article, give empty text. Text without any markup is its own article. Of two
+    subtrees with the same density sum, the outer or else the earlier one wins.
     """
 
     def extract_main_text(pages: pa.Array) -> pa.Array:
@@ -212,5 +213,8 @@ def main_text(spark: SparkSession, html: Column | str) -> Column:
 
 
 def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
-    """Add the ``main_text`` of column ``html`` as ``name``. Nothing is shuffled."""
+    """Add the ``main_text`` of column ``html`` as ``name``, in place of any column of that name.
+
+    Every row stays, repeated ones included, and a page of any length is read whole. Nothing is shuffled.
+    """
     return pages.withColumn(name, main_text(pages.sparkSession, html))

@@ -22,7 +22,8 @@ def with_sampled_pieces(
     The draw depends only on the text, its row's ``key`` and ``seed``, not on partitions, batches or retries; pass the
     epoch as ``seed`` for fresh ones. Equal keys, null among them, draw alike. Texts are not normalised. Characters
     without a piece, the white-space mark itself included, become byte pieces. A null or empty text gives no ids.
-    Nothing is shuffled, and only the submitting machine has to see the model file.
+    Every row stays, repeated ones included, and columns with the names of the new ones are replaced. Nothing is
+    shuffled, and only the submitting machine has to see the model file.
     """
     if not 0 <= alpha <= 10:
         raise ValueError(f"alpha must lie between 0 and 10, not {alpha}")

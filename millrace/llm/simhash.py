@@ -139,7 +139,7 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Texts without words are
     linked like any other. A row without an id links others too, but ``component_id`` is null only if no row of the
-    group has one. Repeated rows each get a row.
+    group has one. Repeated rows each get a row, other columns are ignored, and an empty table gives no rows.
     """
     members = docs.select(doc_id, fingerprint(docs.sparkSession, text, shingle_words)).toDF("doc_id", "fingerprint")
     grouped = _with_leaders(members, F.col("doc_id"), max_distance, crowded_bucket)

@@ -86,7 +86,7 @@ class TokenStore:
 
         A null text is empty and gives just ``end_id``. Null ids come first. Rows that share an id are all stored,
         in an order that their texts fix. A file is closed once it holds ``file_tokens``; no document is split. An
-        empty table gives a store without files. Writing to an existing store fails.
+        empty table gives a store without files. Other columns are ignored. Writing to an existing store fails.
         """
         dac.check_widths(widths)
         importable_in_tasks(docs.sparkSession)

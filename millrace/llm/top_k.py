@@ -67,7 +67,7 @@ def top_k(
     with its own id, and ties go to the lower id. Rows with a null id, vector or component take no part, and of rows
     that share an id only that with the lowest vector does. Shorter vectors end in zeros. Scores are exact, and stop at
     the limits of 64 bits. A task holds one shard of about ``shard_rows`` and one block of about ``block_queries``.
-    An empty table on either side gives no rows.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     if min(k, shard_rows, block_queries, leaf_rows) < 1:
         raise ValueError("k and the sizes of shards, blocks and leaves must be positive")

@@ -217,7 +217,10 @@ def toxicity(spark: SparkSession, text: Column | str, model: ToxicityModel) -> C
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add the fields of ``toxicity`` as columns. Nothing is shuffled."""
+    """Add the fields of ``toxicity`` as columns, in place of any with their names.
+
+    Every row stays, repeated ones included, and only its text matters. Nothing is shuffled.
+    """
     return with_fields(docs, toxicity(docs.sparkSession, text, model))
 
 

@@ -19,7 +19,7 @@ CLEAN = {number: prose(number, 60) for number in range(60)} | {60: prose(60, 300
 def corpus_dir(spark, tmp_path_factory):
     texts = {number: f"{text}\nAccept our cookies" if number < 20 else text for number, text in CLEAN.items()}
     texts |= {number: f"snarg {prose(number, 40)} blort krunk" for number in range(100, 120)}
-    texts |= {200: CLEAN[3], 201: CLEAN[60] + " x", 202: "", 300: ITEM.upper(), 301: f"{prose(301, 900)} {ITEM}"}
+    texts |= {200: CLEAN[3], 201: CLEAN[60] + " x", 202: "", 300: f"{ITEM}!", 301: f"{prose(301, 900)} {ITEM}"}
     docs = [(number, text, "xx", f"site{number % 12}", len(text or "")) for number, text in texts.items()]
     labels = [(number, 1, int(100 <= number < 120)) for number in texts]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels, benchmark=[(1, ITEM)])

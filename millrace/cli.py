@@ -119,7 +119,7 @@ def _ingest(args: argparse.Namespace) -> None:
         if not args.queued:
             supervise(ingestion.start(source, continuous=not args.once), stop)
         elif args.once:
-            QueuedIngestion(ingestion).catch_up(source, pace)
+            QueuedIngestion(ingestion).catch_up(source, pace, stop)
         else:
             QueuedIngestion(ingestion).serve(source, pace, stop)
 

@@ -4,6 +4,7 @@ import posixpath
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 from urllib.parse import quote, unquote
 
@@ -13,6 +14,11 @@ from pyspark.sql import SparkSession
 _made_in_this_run: set[str] = set()
 
 
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -28,7 +34,7 @@ class Folder:
         return Folder(self.spark, posixpath.dirname(self.path.rstrip("/")))
 
     def _locate(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = _java_class(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     @property
@@ -52,7 +58,12 @@ class Folder:
     def children(self, prefix: str) -> list[str]:
         """The names inside this folder that begin with ``prefix``; none if the folder is missing."""
         files, path = self._locate()
-        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+        if not files.exists(path):
+            return []
+        # One call brings all paths as "{<folder>/a,<folder>/b}", where each status would take several.
+        paths = _java_class(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        listing = _java_class(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:] if paths else []
         return sorted(name for name in names if name.startswith(prefix))
 
     def file_sizes(self) -> list[int]:

@@ -227,10 +227,18 @@ def runs_in_time(
 
 
 def runs_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, measures: Measures, block: int = BLOCK_ROWS
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, measures: Measures
 ) -> DataFrame:
-    """``runs_in_time`` for any ``order``. Adds that order's values, as structs, at ``start`` and ``next_start``."""
-    in_line = _in_line(rows, [*keys, *order], _POSITION).withColumn("start", F.struct(*order))
-    blocked = in_line.withColumn(_BLOCK, floor_to(F.col(_POSITION), block))
-    found = _runs(blocked, keys, value, {"start": F.min, **measures})
-    return with_previous(found, keys, -F.col("run_no"), 1, block, next_start=F.col("start"))
+    """Like ``runs_in_time`` in any ``order``, whose values it gives as the structs ``start`` and ``next_start``.
+
+    A key that isn't crowded is a single block, which has no seams to repair.
+    """
+    ordinary, crowded = split_crowded(rows, keys, order)
+    placed, measures = dict.fromkeys(["start", _POSITION], F.struct(*order)), {"start": F.min, **measures}
+    next_start = F.lead("start").over(Window.partitionBy(_BLOCK, *keys).orderBy("_piece")).alias("next_start")
+    whole = _pieces(ordinary.withColumns({**placed, _BLOCK: F.lit(0)}), keys, value, measures).where("_piece > 0")
+    plain = whole.select(*keys, F.col("_piece").alias("run_no"), value, *measures, next_start)
+    if crowded is None:
+        return plain
+    found = _runs(crowded.withColumns({**placed, _BLOCK: F.col(SLICE)}), keys, value, measures).drop("is_last")
+    return plain.unionByName(with_previous(found, keys, -F.col("run_no"), 1, BLOCK_ROWS, next_start=F.col("start")))

@@ -10,6 +10,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Long-running streams cut lineage in every batch; Spark should drop those files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch runs more generated classes than Spark keeps by default, and each stream would compile its own copies.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+@cache
+def _column_names(schema: str) -> tuple[str, ...]:
+    return tuple(StructType.fromDDL(schema).names)
+
+
 def _stage(rows: DataFrame, table: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Folder:
     staged = table.staging()
     rows.write.partitionBy(*partition_by).format(file_format).save(staged.path)
@@ -93,7 +99,7 @@ class AppendTable:
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return list(_column_names(self.schema))
 
     def parts(self) -> dict[Part, list[Part]]:
         """The parts that count, by writer and batch, each with those that it has replaced but that are still there."""
@@ -192,7 +198,7 @@ class DailySnapshots:
         if not paths:
             return no_rows(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(StructType.fromDDL(self.schema).names)
+        return reader.parquet(*paths).select(*_column_names(self.schema))
 
     def replace_days(self, rows: DataFrame) -> None:
         """Publish the next version of each day that ``rows`` has. The other days stay as they are."""

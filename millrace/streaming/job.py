@@ -29,6 +29,8 @@ _STREAM_SETTINGS = {
     # A small batch should become a few files, not one for every shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Listing a few hundred folders of history takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # A batch is cached for seconds only, which doesn't repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }

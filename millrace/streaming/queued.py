@@ -43,11 +43,11 @@ class QueuedIngestion:
         with repeating(self.spool.folder.spark, self.flush, pace.flush_ms / 1000):
             supervise([self.spool.start(source, Pace(pace.poll_ms, 0))], stop)
 
-    def catch_up(self, source: MessageSource, pace: Pace = Pace()) -> Self:
-        """Queue the messages that are available now, and return once the queue is empty."""
+    def catch_up(self, source: MessageSource, pace: Pace = Pace(), stop: threading.Event | None = None) -> Self:
+        """Queue the messages that are available now, and return once the queue is empty or ``stop`` is set."""
         with repeating(self.spool.folder.spark, self.flush, pace.flush_ms / 1000):
-            self.spool.catch_up(source)
-        while self.spool.table.parts():
+            supervise([self.spool.start(source, None)], stop)
+        while self.spool.table.parts() and not (stop and stop.is_set()):
             self.flush()
         return self
 

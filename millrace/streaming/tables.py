@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.folders import Folder
-from millrace.functions.times import DAY, floor_to
+from millrace.functions.times import DAY, NEVER, floor_to
 from millrace.sinks.tables import AppendTable, Part
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -27,9 +27,13 @@ class Cells(NamedTuple):
     moment: str
     buckets: int = 8
 
-    def columns(self) -> list[Column]:
-        day = (floor_to(F.expr(self.moment), DAY) / DAY).cast("int")
-        return [F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket"), day.alias("day")]
+    @property
+    def bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64({self.key}), {self.buckets}))")
+
+    @property
+    def day(self) -> Column:
+        return (floor_to(F.expr(self.moment), DAY) / DAY).cast("int")
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -51,22 +55,31 @@ class BatchTable:
     cells: Cells | None = None
     prune: Merge = _unchanged
 
+    @property
+    def _file_schema(self) -> str:
+        """Files name their bucket too, so that Parquet statistics can decide a filter that differs by bucket."""
+        return f"{self.schema}, in_bucket int" if self.cells else self.schema
+
+    def _as_filed(self, rows: DataFrame) -> DataFrame:
+        rows = rows.to(StructType.fromDDL(self.schema))
+        return rows.withColumn("in_bucket", self.cells.bucket) if self.cells else rows
+
     def _cell(self, folder: Folder) -> AppendTable:
-        return AppendTable(folder, self.schema)
+        return AppendTable(folder, self._file_schema)
 
-    def _load(self, cells: Sequence[Folder], before: float) -> DataFrame:
+    def _load(self, cells: Sequence[Folder], before: float, where: str = "true") -> DataFrame:
         parts = [cell / part.name for cell in cells for part in self._cell(cell).parts() if part.last < before]
-        return self._cell(self.folder).load(parts)
+        return self._cell(self.folder).load(parts).where(where).drop("in_bucket")
 
     def has_batch(self, batch_number: int) -> bool:
         """Whether adding that batch again would do nothing, not even compute its rows."""
         return self._cell(self.folder).has_part(f"batch-{batch_number:09d}")
 
     def add(self, batch_number: int, rows: DataFrame) -> None:
-        rows, table = rows.to(StructType.fromDDL(self.schema)), self._cell(self.folder)
+        rows, table = self._as_filed(rows), self._cell(self.folder)
         if self.cells:
-            rows = rows.select("*", *self.cells.columns())
-            table = AppendTable(self.folder, f"{self.schema}, bucket int, day int", ["bucket", "day"])
+            rows = rows.withColumns({"bucket": F.col("in_bucket"), "day": self.cells.day})
+            table = AppendTable(self.folder, f"{self._file_schema}, bucket int, day int", ["bucket", "day"])
         written = map(self._cell, table.append(rows, f"batch-{batch_number:09d}"))
         earlier = {cell: [part for part in cell.parts() if part.last < batch_number] for cell in written}
         fullest = max(earlier, key=lambda cell: _count_unfolded(earlier[cell]), default=None)
@@ -83,7 +96,7 @@ class BatchTable:
         while kept and sizes[kept - 1] <= sum(sizes[kept:]):
             kept -= 1
         rows = self.merge(cell.read_parts(parts[kept:]))
-        cell.combine(parts[kept:], (rows if kept else self.prune(rows)).hint("rebalance"))
+        cell.combine(parts[kept:], self._as_filed(rows if kept else self.prune(rows)).hint("rebalance"))
 
     def unmerged_before(self, batch_number: float) -> DataFrame:
         """The stored rows of all earlier batches, for callers who merge the few that they need themselves."""
@@ -97,16 +110,16 @@ class BatchTable:
         Only their cells are opened, and in each bucket a filter on the moment reaches the files. The result also has
         the other keys of these buckets.
         """
-        moment, rows = F.expr(self.cells.moment), self._load([], before)
-        reach = wanted.select(moment, *self.cells.columns()).groupBy("bucket")
-        for bucket, first, last, days in reach.agg(F.min(moment), F.max(moment), F.collect_set("day")).collect():
+        moment, cells, ranges = self.cells.moment, [], ["false"]
+        reach = wanted.groupBy(self.cells.bucket).agg(F.min(moment), F.max(moment), F.collect_set(self.cells.day))
+        for bucket, first, last, days in reach.collect():
             folder = self.folder / f"bucket={bucket}"
             if onward:
                 stored = [int(name.removeprefix("day=")) for name in folder.children("day=")]
-                days = [day for day in stored if day >= min(days)]
-            found = self._load([folder / f"day={day}" for day in days], before)
-            rows = rows.union(found.where(moment >= first if onward else moment.between(first, last)))
-        return self.merge(rows)
+                days, last = [day for day in stored if day >= min(days)], NEVER
+            cells += [folder / f"day={day}" for day in days]
+            ranges.append(f"in_bucket = {bucket} AND {moment} >= {first} AND {moment} <= {last}")
+        return self.merge(self._load(cells, before, " OR ".join(ranges)))
 
     def read(self) -> DataFrame:
         """The table as it is now. Any session can call this while the job runs; a batch shows up cell by cell."""

@@ -144,8 +144,10 @@ def test_the_greatest_value_is_carried_over_blocks(rows):
     assert_same_rows(found.select(*rows.columns, "greatest"), expected)
 
 
-@pytest.mark.parametrize("block", [1, 6, 1000])
-def test_runs_are_joined_across_blocks(rows, block):
+@pytest.mark.parametrize(("min_crowd", "slices"), [(1, 50), (100, 16), (1000, 16)])
+def test_runs_are_joined_across_blocks(rows, monkeypatch, min_crowd, slices):
+    monkeypatch.setattr(sequences, "MIN_CROWD", min_crowd)
+    monkeypatch.setattr(sequences, "SLICES_PER_TASK", slices)
     expected = []
     for key, of_key in groupby(ROWS, lambda row: row[0]):
         found = []
@@ -157,7 +159,7 @@ def test_runs_are_joined_across_blocks(rows, block):
         next_starts = [places[0] for _, places in found[1:]] + [None]
         for number, ((value, places), next_start) in enumerate(zip(found, next_starts), start=1):
             expected.append((key, number, value, len(places), places[0], next_start))
-    result = runs_in_order(rows.withColumn("size", F.lit(1)), ["key"], ["place"], "value", {"size": F.sum}, block)
+    result = runs_in_order(rows.withColumn("size", F.lit(1)), ["key"], ["place"], "value", {"size": F.sum})
     assert_same_rows(result.selectExpr("key", "run_no", "value", "size", "start.place", "next_start.place p"), expected)
 
 

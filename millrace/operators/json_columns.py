@@ -4,6 +4,9 @@ A text that has the expected layout (see ``millrace.functions.layouts``) is read
 are read again, one level at a time, so that a member of the wrong kind costs nothing but itself.
 """
 
+import json
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +24,24 @@ def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
-def _read_marked(rows: DataFrame, into: str, layout: Layout, source: Column | None) -> DataFrame:
+@cache
+def _reading(layout_json: str, exact_numbers: bool) -> tuple[Column, ...]:
+    """The two attempts, the value, ``is_json`` and ``odd_json``. Building them takes longer than reading a batch."""
+    layout, source = json.loads(layout_json), F.col("_source") if exact_numbers else None
     marked, first, second = F.col("_marked"), F.col("_first"), F.col("_second")
     is_odd = first["broken"].isNotNull() | is_doubtful(first["value"], layout, source)
-    protect = nodes.protect_long_numbers if source is None else nodes.protect_numbers
-    careful = read_at_once(protect(marked), NODE)
-    attempts = rows.withColumn("_first", read_at_once(marked, layout)).withColumn("_second", F.when(is_odd, careful))
+    protect = nodes.protect_numbers if exact_numbers else nodes.protect_long_numbers
+    careful = F.when(is_odd, read_at_once(protect(marked), NODE))
     odd_json = F.when(second["broken"].isNull(), second["value"])
-    results = {
-        into: F.when(second.isNull(), first["value"]).otherwise(take_apart(odd_json, layout)),
-        "is_json": first.isNotNull() & second["broken"].isNull(),
-        "odd_json": odd_json,
-    }
-    return compute_once(attempts, **results).drop("_marked", "_source", "_first", "_second")
+    value = F.when(second.isNull(), first["value"]).otherwise(take_apart(odd_json, layout))
+    return read_at_once(marked, layout), careful, value, first.isNotNull() & second["broken"].isNull(), odd_json
+
+
+def _read_marked(rows: DataFrame, into: str, layout: Layout, exact_numbers: bool) -> DataFrame:
+    first, second, *results = _reading(json.dumps(layout), exact_numbers)
+    attempts = rows.withColumn("_first", first).withColumn("_second", second)
+    read = compute_once(attempts, **dict(zip([into, "is_json", "odd_json"], results)))
+    return read.drop("_marked", "_source", "_first", "_second")
 
 
 def read_json(rows: DataFrame, text: str, into: str, layout: Layout, *, exact_numbers: bool = False) -> DataFrame:
@@ -43,12 +51,12 @@ def read_json(rows: DataFrame, text: str, into: str, layout: Layout, *, exact_nu
     reader respells some numbers (``0.0001`` as ``1.0E-4``) and cuts long ones; ``exact_numbers`` prevents that.
     """
     prepared = rows.withColumns({"_marked": nodes.mark(F.col(text)), "_source": nodes.without_spaces(F.col(text))})
-    return _read_marked(prepared, into, layout, F.col("_source") if exact_numbers else None)
+    return _read_marked(prepared, into, layout, exact_numbers)
 
 
 def read_node(rows: DataFrame, node: Column, into: str, layout: Layout) -> DataFrame:
     """Read a node further, as the column ``into``."""
-    return _read_marked(rows.withColumn("_marked", node), into, layout, None)
+    return _read_marked(rows.withColumn("_marked", node), into, layout, False)
 
 
 def explode_members(rows: DataFrame, members: str, *, outer: bool = False) -> DataFrame:

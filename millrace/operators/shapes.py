@@ -6,6 +6,7 @@ Formats don't shuffle, and work on streams as well as on tables.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,16 +54,21 @@ def _judge(parsed: DataFrame, dropped_as: Column, receivedtime: Column, entries:
     return compute_once(judged, entries=F.when(F.col("verdict") == ACCEPTED, entries))
 
 
-def standard_format(messages: DataFrame, route: Route) -> DataFrame:
-    """Keeps JSON as it was written, and drops true heartbeats only."""
-    data, is_device_map = F.col("data"), route.row_shape == DEVICE_MAP
+@cache
+def _standard_columns(is_device_map: bool) -> tuple[Column, Column, Column]:
+    data = F.col("data")
     if is_device_map:
-        layout, heartbeat, entries = MEMBERS, is_heartbeat(data), _device_entries(data, nodes.as_json)
+        heartbeat, entries = is_heartbeat(data), _device_entries(data, nodes.as_json)
     else:
-        layout, heartbeat, entries = NODE, is_heartbeat_node(data), F.array(_entry(F.lit(""), nodes.as_json(data)))
-    parsed = parse(messages, data=layout, receivedtime=NODE, exact_numbers=True)
-    dropped_as = rejection(F.lit(is_device_map)).when(heartbeat, HEARTBEAT)
-    return _judge(parsed, dropped_as, nodes.as_text(F.col("receivedtime")), entries)
+        heartbeat, entries = is_heartbeat_node(data), F.array(_entry(F.lit(""), nodes.as_json(data)))
+    return rejection(F.lit(is_device_map)).when(heartbeat, HEARTBEAT), nodes.as_text(F.col("receivedtime")), entries
+
+
+def standard_format(messages: DataFrame, route: Route) -> DataFrame:
+    """Keeps JSON as it was written, and drops true heartbeats only."""
+    is_device_map = route.row_shape == DEVICE_MAP
+    parsed = parse(messages, data=MEMBERS if is_device_map else NODE, receivedtime=NODE, exact_numbers=True)
+    return _judge(parsed, *_standard_columns(is_device_map))
 
 
 def _stored_member(name: str) -> Column:
@@ -70,20 +76,24 @@ def _stored_member(name: str) -> Column:
     return F.when(is_absent, "").otherwise(stored_form(F.col(name)))
 
 
-def legacy_format(messages: DataFrame, route: Route) -> DataFrame:
-    """Writes as the old loader did: texts in stored form, and a missing member as empty text.
-
-    Any data that is as long as a heartbeat's is dropped as one.
-    """
+@cache
+def _legacy_columns(is_device_map: bool) -> tuple[Column, Column, Column]:
     data = F.col("data")
     dropped_as = unreadable().when(~F.col("is_object"), "no_data")
-    if route.row_shape == DEVICE_MAP:
+    if is_device_map:
         dropped_as = dropped_as.when(data.isNull(), "no_data").when(~nodes.is_object(data), "not_object")
         entries = _device_entries(nodes.members(data), stored_form)
     else:
         entries = F.array(_entry(F.lit(""), _stored_member("data")))
-    dropped_as = dropped_as.when(has_heartbeat_length(data), HEARTBEAT)
-    return _judge(parse(messages, data=NODE, receivedtime=NODE), dropped_as, _stored_member("receivedtime"), entries)
+    return dropped_as.when(has_heartbeat_length(data), HEARTBEAT), _stored_member("receivedtime"), entries
+
+
+def legacy_format(messages: DataFrame, route: Route) -> DataFrame:
+    """Writes as the old loader did: texts in stored form, and a missing member as empty text.
+
+    Any data that is as long as a heartbeat's is dropped as one.
+    """
+    return _judge(parse(messages, data=NODE, receivedtime=NODE), *_legacy_columns(route.row_shape == DEVICE_MAP))
 
 
 def format_routes(messages: DataFrame, routes: Sequence[Route], row_format: RowFormat) -> DataFrame:

@@ -21,9 +21,9 @@ def _lines(text: str) -> Column:
 
 
 def hashed_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
-    """Each line that isn't blank: its document's ``key`` and ``site``, its ``line_no`` from 0, and its ``line_hash``.
+    """Each line that isn't blank: its ``line_no`` from 0, ``line_hash``, and its document's ``key`` and ``site``.
 
-    The texts are read once, and 8 bytes per line are kept in the shared folder.
+    ``n_lines`` counts these lines per document. The texts are read once, and 8 bytes per line are kept.
     """
 
     def hashed(line: Column) -> Column:
@@ -33,7 +33,8 @@ def hashed_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
     hashes = docs.select(row_key(doc_id, text), site_hash, F.transform(_lines(text), hashed))
     stored = materialize(hashes.toDF("key", "site", "hashes"))
-    lines = stored.select("key", "site", F.posexplode("hashes").alias("line_no", "line_hash"))
+    sized = stored.withColumn("n_lines", F.array_size(F.array_compact("hashes")))
+    lines = sized.select("key", "site", "n_lines", F.posexplode("hashes").alias("line_no", "line_hash"))
     return lines.where("line_hash IS NOT NULL")
 
 
@@ -75,6 +76,7 @@ def without_boilerplate(
     text: str = "text",
     site: str = "source",
     count_as: str | None = None,
+    spare_whole_copies: bool = False,
     sketch_bits: int = SKETCH_BITS,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
@@ -84,11 +86,16 @@ def without_boilerplate(
     lines, blank ones included, stay exactly as they are. Every row stays, even if all its lines go, and a null text
     stays null. A document without a site is cleaned, but adds to no line's spread. ``count_as`` names a column to
     add, or to replace, for the number of lines removed. Repeated rows are cleaned alike, and other columns stay.
+
+    A document that has no other lines is a widely copied text rather than a page with boilerplate. With
+    ``spare_whole_copies`` it is left as it is, so that a later removal of duplicates can keep one copy.
     """
     lines = hashed_lines(docs, doc_id, text, site)
     boilerplate = widespread_lines(lines, min_sites, sketch_bits, broadcast_bytes).select("line_hash")
     found = Lookup(boilerplate, ["line_hash"], broadcast_bytes).join_to(lines)
-    line_numbers = found.groupBy("key").agg(F.collect_set("line_no").alias("fact"))
+    line_numbers = found.groupBy("key").agg(F.collect_set("line_no").alias("fact"), F.max("n_lines").alias("n_lines"))
+    if spare_whole_copies:
+        line_numbers = line_numbers.where("size(fact) < n_lines")
 
     removed, parts = unused_name(), unused_name()
     marked = with_fact(docs, row_key(doc_id, text), line_numbers, removed, broadcast_bytes)

@@ -29,6 +29,12 @@ def test_lines_go_by_their_distinct_sites_not_by_their_copies(spark, broadcast_b
     assert_same_rows(result, [(*doc[:2], doc[3], 1, 2, doc[4]) for doc in docs])
 
 
+def test_whole_copies_can_be_spared(spark):
+    copies = [(number, site, "story\n\nmenu") for number, site in enumerate("abc")]
+    docs = frame(spark, SCHEMA, [*copies, (9, "a", "menu\nown")])
+    assert_same_rows(without_boilerplate(docs, 3, spare_whole_copies=True), [*copies, (9, "a", "own")])
+
+
 def test_rough_sketches_leave_the_lines_near_the_threshold_to_exact_counts(spark):
     spreads = [*range(80, 120), 1, 5, 400, 1000]
     lines = frame(spark, "line_hash bigint", [(spread,) for spread in spreads * 2])

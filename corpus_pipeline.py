@@ -33,8 +33,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the lines that ten or more sources have out of every document. No document goes."""
-    return _rewritten(without_boilerplate(docs.select(COLUMNS), count_as="n_removed"), "text", "n_removed > 0")
+    """Take out the lines that ten or more sources have. No document goes.
+
+    A document that has no other lines is a widely copied text. It is left to the next stage, which keeps one copy.
+    """
+    cleaned = without_boilerplate(docs.select(COLUMNS), count_as="n_removed", spare_whole_copies=True)
+    return _rewritten(cleaned, "text", "n_removed > 0")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ def corpus_dir(spark, tmp_path_factory):
     texts = {number: f"{text}\nAccept our cookies" if number < 20 else text for number, text in CLEAN.items()}
     texts |= {number: f"snarg {prose(number, 40)} blort krunk" for number in range(100, 120)}
     texts |= {200: CLEAN[3], 201: CLEAN[60] + " x", 202: "", 300: f"{ITEM}!", 301: f"{prose(301, 900)} {ITEM}"}
+    texts |= dict.fromkeys(range(400, 412), CLEAN[30])
     docs = [(number, text, "xx", f"site{number % 12}", len(text or "")) for number, text in texts.items()]
     labels = [(number, 1, int(100 <= number < 120)) for number in texts]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels, benchmark=[(1, ITEM)])
@@ -32,7 +33,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, corpus_dir, fol
     decoded = [(*row[:3], library.decode(row[3])) for row in rows_of(result)]
     assert_same_rows(decoded, [(number, len(text), True, text) for number, text in texts.items()])
     written = [spark.read.parquet(f"{folder.path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert [docs.count() for docs in written] == [67, 67, 64, 63]
+    assert [docs.count() for docs in written] == [79, 79, 64, 63]
     assert all(docs.columns == corpus_pipeline.COLUMNS for docs in written)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from millrace.llm.columns import computed, text_or_empty
-from millrace.llm.page_tree import CONTAINERS, PARAGRAPHS, Element, Page
+from millrace.llm.page_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page
 
 # Elements that show no running text; and the tags, roles, and words in classes and ids that mark page furniture.
 _UNREAD = frozenset(
@@ -28,12 +28,18 @@ _FURNITURE_WORDS = frozenset(
     "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
 )
+_CONTENT_WORDS = frozenset("article entry post story".split())
+# The headings that introduce a box of furniture.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)|related (articles|posts|stories)"
+)
+_SHORT_HEADING_PIECES = 8
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A container with several links that make up this share of its text is a menu.
 _MENU_LINK_SHARE = 0.7
-# A separate part of the article has at least this share of the main part's density sum, or else its class.
+# A separate part of the article has the main part's class or, if that lacks the headline, this share of its sum.
 _PART_SHARE = 0.5
 # The text around the headline is the article if it has this share of the greatest density sum.
 _STORY_SHARE = 0.25
@@ -50,8 +56,9 @@ def _is_declared_content(element: Element) -> bool:
 
 def _furniture_marks(element: Element) -> set[str]:
     attributes = element.attributes
-    words = _NAME_WORDS.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-    marks = _FURNITURE_WORDS.intersection(map(str.lower, words))
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    words = set(map(str.lower, _NAME_WORDS.findall(names)))
+    marks = _FURNITURE_WORDS & (words - {"header"} if words & _CONTENT_WORDS else words)
     return {*marks, *_FURNITURE_TAGS & {element.tag}, *_FURNITURE_ROLES & {attributes.get("role")}}
 
 
@@ -73,7 +80,8 @@ def _furniture(elements: list[Element]) -> list[Element]:
             wraps_page = (has_headline[number] or marks == {"form"} and not has_headline[0]) and (
                 2 * chars[number] > chars[0]
             )
-            if _is_unread(element) or marks and not is_own_header and not wraps_page:
+            is_article = has_headline[number] and _is_declared_content(element)
+            if _is_unread(element) or marks and not (is_own_header or wraps_page or is_article):
                 found.append(element)
                 number = element.end
                 continue
@@ -83,6 +91,26 @@ def _furniture(elements: list[Element]) -> list[Element]:
     return found
 
 
+def _titled_furniture(page: Page) -> list[Element]:
+    """The containers that begin with a heading such as "3 comments"."""
+    headings = (each for each in page.elements if each.tag in HEADINGS and each.number == each.parent.number + 1 > 1)
+    return [
+        heading.parent
+        for heading in headings
+        if heading.tag != "h1"
+        and heading.stop - heading.start <= _SHORT_HEADING_PIECES
+        and _FURNITURE_HEADING.fullmatch("".join(page.pieces[heading.start : heading.stop]).strip().lower())
+    ]
+
+
+def _outermost(elements: list[Element]) -> list[Element]:
+    outermost = []
+    for element in sorted(elements, key=lambda element: element.number):
+        if not outermost or not outermost[-1].holds(element):
+            outermost.append(element)
+    return outermost
+
+
 class _Densities:
     """The composite text ``density`` and the ``density_sum`` of each element, by its number."""
 
@@ -179,23 +207,22 @@ def _content(page: _Densities) -> list[Element]:
             if (is_beside or element is headline) and page.density[element.number] > 0:
                 parts.append(element)
         elif page.density[element.number] >= threshold and (peak := peaks.get(element.number)):
-            if page.weight(peak) >= _PART_SHARE * page.weight(top) or style and peak.attributes.get("class") == style:
+            is_weighty = not is_whole_story and page.weight(peak) >= _PART_SHARE * page.weight(top)
+            if is_weighty or style and peak.attributes.get("class") == style:
                 parts.append(peak)
-    return sorted(parts, key=lambda part: part.number)
+    return _outermost(parts)
 
 
 def extract(html: str) -> str:
     """The main text of one page."""
     page = Page(html)
-    furniture = _furniture(page.elements)
+    furniture = _outermost([*_furniture(page.elements), *_titled_furniture(page)])
     densities = _Densities(page.elements, furniture)
     parts = _content(densities)
     spared = {ancestor for part in parts if not densities.is_menu(part) for ancestor in part.path()}
     menus = [element for element in densities.elements if densities.is_menu(element) and element not in spared]
-    cleared = 0
-    for element in sorted([*furniture, *menus], key=lambda element: element.number):
-        if element.stop > cleared:
-            page.pieces[element.start : element.stop], cleared = [""] * (element.stop - element.start), element.stop
+    for element in _outermost([*furniture, *menus]):
+        page.pieces[element.start : element.stop] = [""] * (element.stop - element.start)
     return " ".join(" ".join("".join(page.pieces[part.start : part.stop]) for part in parts).split())
 
 

@@ -22,6 +22,10 @@ LAYOUTS = {
     "named": f'<div id="cookieNotice">{NOTICE}</div><div class="post">{STORY}</div>'
     f'<div class="comments"><article>{LONG_COMMENT}</article></div>',
     "nameless": f"<div>{LINKS}</div><div>{NOTICE}</div><div><div>{STORY}</div><div>{LINKS}<p>{NOTICE}</p></div></div>",
+    "nameless comments": f"<div>{LINKS}</div><div>{STORY}</div><div><div><b>Ann</b>{LONG_COMMENT}</div></div>",
+    "titled comments": f"<div>{LINKS}</div><div>{STORY}<div><h3>1 Comment</h3>{LONG_COMMENT}</div></div>",
+    "blog": f'<div class="post"><div class="post-header"><h1>Headline</h1></div>{BODY}</div><div>{LINKS}</div>',
+    "tagged": f'<article class="tag-ads">{STORY}</article><div id="comments">{LONG_COMMENT}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{NOTICE}</table>",
     "line breaks": f"<div>{LINKS}</div><div><b>Headline</b><br>{'<br><br>'.join(PARAGRAPHS)}</div><div>{NOTICE}</div>",
     "headline apart": f"<div>{LINKS}</div><div><h1>Headline</h1><div>{BODY}</div></div><p>{NOTICE}</p>",
@@ -53,7 +57,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         (f"<div>{NOTICE}</div><div><h1>A</h1><p>{PARAGRAPHS[3]}</div><div>Bye</div>", f"A {PARAGRAPHS[3]}"),
         ("no markup < at all", "no markup < at all"),
         ("<![broken <p>a</p><p>b &#" + "9" * 5000 + ";</div></b>", "a b �"),
-        ("<div>" * 20_000 + "deep", "deep"),
+        ("<div><h2>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
 )

@@ -25,7 +25,7 @@ from millrace.operators.hot_keys import Lookup
 FILE_TOKENS = 2**24
 
 _MANIFEST = "file string, task int, start_in_task bigint, n_tokens bigint, n_documents bigint"
-_ENCODED_AT_ONCE = 2**22
+_ENCODED_AT_ONCE = 2**23
 _DECODED_AT_ONCE = 2**20
 _POSITIONS_PER_BUCKET = 2**24
 

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from millrace.llm.arrays import lists_of, offsets_of
+from millrace.llm.arrays import binaries_of, lists_of, offsets_of
 
-_REMEMBERED_WORDS = 2**19
+_REMEMBERED_WORDS = 2**20
 _LONGEST_REMEMBERED_WORD = 40
 _WORDS_PER_CALL = 256
 
@@ -37,7 +37,7 @@ class TextEncoder:
     """Gives the library's ids for whole texts, without special tokens.
 
     A tokenizer that drops white space encodes each word on its own. Then a word is given to the library only
-    once per slice of texts, and the first half million words are remembered, which is several times faster.
+    once per slice of texts, and the first million words are remembered, which is several times faster.
     """
 
     def __init__(self, path: str) -> None:
@@ -73,16 +73,21 @@ class TextEncoder:
         ]
         return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(np.fromiter(map(len, ids), np.int64))
 
+    def _packed_ids(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as bytes. The library takes many words in a call, with the separator after each."""
+        calls = range(0, len(words), _WORDS_PER_CALL)
+        ids, _ = self._by_library(["\n".join([*words[first : first + _WORDS_PER_CALL], ""]) for first in calls])
+        ends = np.flatnonzero(ids == self._separator)
+        packed = binaries_of(np.delete(ids, ends), ids.itemsize * np.append(0, ends - np.arange(len(ends))))
+        return packed.to_numpy(zero_copy_only=False).tolist()
+
     def _ids_of_words(self, words: list[str]) -> pa.ListArray:
         packed = list(map(self._known.get, words))
         places = [place for place, ids in enumerate(packed) if ids is None]
-        unknown = [words[place] + "\n" for place in places]
-        calls = range(0, len(unknown), _WORDS_PER_CALL)
-        ids, _ = self._by_library(["".join(unknown[first : first + _WORDS_PER_CALL]) for first in calls])
-        data, start = ids.tobytes(), 0
-        for place, stop in zip(places, (4 * np.flatnonzero(ids == self._separator)).tolist(), strict=True):
-            packed[place], start = data[start:stop], stop + 4
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = packed[place]
+        for place, ids in zip(places, self._packed_ids([words[place] for place in places]), strict=True):
+            packed[place] = ids
+        if len(self._known) < _REMEMBERED_WORDS:
+            short = (place for place in places if len(words[place]) <= _LONGEST_REMEMBERED_WORD)
+            self._known.update((words[place], packed[place]) for place in short)
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return lists_of(np.frombuffer(b"".join(packed), np.uint32), offsets_of(lengths))

@@ -1,6 +1,7 @@
 """Turning rows of chat turns into training examples whose loss masks are aligned by character offsets."""
 
 from collections.abc import Collection
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,9 @@ def format_conversations(
     shared, roles = spark.sparkContext.broadcast(codec), frozenset(trained_roles)
 
     def render_and_encode(conversations: pa.Array) -> pa.Array:
-        pairs = ([(turn["role"], turn["text"]) for turn in conversation] for conversation in conversations.to_pylist())
+        fields = (conversations.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("role", "text"))
+        all_pairs = zip(*fields)
+        pairs = (list(islice(all_pairs, n_turns)) for n_turns in conversations.value_lengths().to_numpy())
         rendered = [shared.value.render(conversation, roles, train_on_end) for conversation in pairs]
         ids, masks = zip(*(shared.value.encode(formatted, spans) for formatted, spans in rendered))
         offsets = offsets_of(np.array(list(map(len, ids))))

@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 from tokenizers import AddedToken
 
-from millrace.llm.vocabularies import load_tokenizer, use_one_core
+from millrace.llm.token_offsets import offset_tokenizer
+from millrace.llm.vocabularies import load_tokenizer
 
 
 def _default_marks() -> dict[str, tuple[str, str]]:
@@ -66,12 +67,14 @@ class ChatCodec:
     """A template with a tokenizer. Reading back needs one that loses nothing, such as a byte-level BPE."""
 
     def __init__(self, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> None:
-        self._template, self._tokenizer = template, load_tokenizer(tokenizer_path)
+        tokenizer = load_tokenizer(tokenizer_path)
         # A post-processor would trim the offsets of white space away.
-        self._tokenizer.post_processor = None
-        self._tokenizer.add_special_tokens([AddedToken(control, normalized=False) for control in template.controls])
-        added = self._tokenizer.get_added_tokens_decoder()
+        tokenizer.post_processor = None
+        tokenizer.add_special_tokens([AddedToken(control, normalized=False) for control in template.controls])
+        self._template, self._tokenizer = template, offset_tokenizer(tokenizer)
+        added = tokenizer.get_added_tokens_decoder()
         self._controls = {token_id: token.content for token_id, token in added.items() if token.special}
+        self._is_control = np.isin(np.arange(1 + max(tokenizer.get_vocab().values())), list(self._controls))
         self._escaper = Escaper(list(self._controls.values()))
         self._roles = {opening: role for role, (opening, _) in template.marks.items()}
 
@@ -89,23 +92,21 @@ class ChatCodec:
 
     def encode(self, formatted: str, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of a rendered conversation, and the mask of those that overlap ``spans``."""
-        use_one_core()
-        encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        offsets = np.fromiter(encoding.offsets, (np.int64, 2), len(encoding))
-        return np.array(encoding.ids, np.int32), overlap_mask(offsets, spans)
+        ids, offsets = self._tokenizer.encode(formatted)
+        return ids, overlap_mask(offsets, spans)
 
     def _text_of(self, ids: np.ndarray) -> str:
-        return self._escaper.unescape(self._tokenizer.decode(ids.tolist(), skip_special_tokens=True))
+        return self._escaper.unescape(self._tokenizer.decode(ids))
 
     def turns_of(self, ids: np.ndarray) -> list[tuple[str, str]]:
         """The roles and texts that token ids stand for."""
         turns, role = [], None
-        for opening, closing in pairwise(np.flatnonzero(np.isin(ids, list(self._controls)))):
-            mark, text = self._controls[ids[opening]], self._text_of(ids[opening + 1 : closing])
+        for opening, closing in pairwise(np.flatnonzero(self._is_control.take(ids)).tolist()):
+            mark, content = self._controls[ids[opening]], ids[opening + 1 : closing]
             if mark == self._template.other_marks[0]:
-                role = text
+                role = self._text_of(content)
             elif mark == self._template.other_marks[1] or mark in self._roles:
-                turns.append((self._roles.get(mark, role), text))
+                turns.append((self._roles.get(mark, role), self._text_of(content)))
         return turns
 
     def masked_texts(self, ids: np.ndarray, mask: np.ndarray) -> list[str]:

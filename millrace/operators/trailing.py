@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_to
+from millrace.operators.json_columns import compute_once
 from millrace.operators.running import Running, with_running
 
 # A kind of running aggregate, and the column that it is taken of.
@@ -49,4 +50,5 @@ class TrailingWindow:
         in_order = events.withColumn("is_exit", ~is_entry)
         parts = with_running(in_order, ["slot", *self.keys], ["moment", "is_exit"], entered, leaving).where(is_entry)
         whole = {name: running.joined(F.col(name), F.col(f"_old_{name}")) for name, running in entered.items()}
-        return parts.withColumns(whole).drop("is_exit", *leaving)
+        # Copied into each condition of a later filter, these expressions would grow too large to be compiled.
+        return compute_once(parts, **whole).drop("is_exit", *leaving)

@@ -119,6 +119,13 @@ def test_cutting_crowded_blocks_changes_no_result(spark, monkeypatch):
         assert_same_rows(sliced, expected)
 
 
+def test_the_work_on_crowded_blocks_is_small_enough_to_be_compiled(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.fallback", "false")
+    monkeypatch.setattr(sequences, "MIN_CROWD", 20)
+    assert rows_of(_burst(session)["spikes"]())
+
+
 def test_a_burst_of_one_sensor_is_spread_over_all_tasks(uncoalesced):
     uncoalesced.conf.set("spark.sql.shuffle.partitions", 32)
     burst = uncoalesced.range(300_000).selectExpr("'A' address", "timestamp_millis(id) reading_time", "id level")

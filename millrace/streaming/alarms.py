@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import cached
+from millrace.execution import cached, run_together
 from millrace.folders import Folder
 from millrace.functions.times import NEVER
 from millrace.operators.devices import sightings, with_levels
@@ -56,11 +56,13 @@ class VibrationAlarms(EachOnceJob):
         return samples.select(*MESSAGE_KEY, "moment", "member_name", "address", "level")
 
     def add(self, new: DataFrame, batch: Batch) -> None:
-        self._samples.add(batch.number, new)
-        if batch.number == 0:
-            self._alarms.upsert(batch.number, self._find_alarms(_as_steps(new)))
-        else:
-            self._revise(new, batch.number)
+        def update_alarms() -> None:
+            if batch.number == 0:
+                self._alarms.upsert(batch.number, self._find_alarms(_as_steps(new)))
+            else:
+                self._revise(new, batch.number)
+
+        run_together(new.sparkSession, lambda: self._samples.add(batch.number, new), update_alarms)
 
     def _find_alarms(self, steps: DataFrame) -> DataFrame:
         level = F.col("level")
@@ -84,10 +86,10 @@ class VibrationAlarms(EachOnceJob):
             starts = earliest.facts.union(disturbed).groupBy("address").agg(F.min("earliest").alias("resume_at"))
             resume = Lookup(starts, ["address"])
             horizons = resume.facts.select("address", "resume_at.moment")
-            kept = self._samples.around(horizons, batch_number + 1, onward=True)
+            kept = self._samples.around(horizons, batch_number, onward=True)
             replayed = resume.join_to(kept).where(place >= F.col("resume_at"))
             carried = unsettled.where("last < earliest").select("address", "start.*", "level", "samples", "last")
-            found = self._find_alarms(_as_steps(replayed).unionByName(carried))
+            found = self._find_alarms(_as_steps(new).union(_as_steps(replayed)).unionByName(carried))
             self._alarms.upsert(batch_number, found, replacing=unsettled)
 
     def read(self) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
-from millrace.llm.columns import text_or_empty, unused_name, with_fact, with_fields
+from millrace.llm.columns import computed, text_or_empty, unused_name, with_fact, with_fields
 from millrace.llm.license_templates import TEMPLATES
 from millrace.operators.hot_keys import BROADCAST_BYTES, Lookup
 
@@ -16,20 +19,21 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_.][^/]*)?$"
 _SOURCE_CODE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|kt|php|py|rb|rs|scala|sh|ts)$"
 _LEADING_COMMENTS = r"\A(?:\s*+(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|(?:#|//|--|;)[^\n]*+))++"
 _WORD = r"\d++(?:\.\d++)*+|\p{L}++"
-# Every template has one of these. Passages without any are too far from all of them to be worth weighing.
-_CUES = ("licen", "rights reserved", "released", "permission", "redistribut", "cc by", "cc0")
+# Cosines are rounded, so a bound has to fall short by more than this to rule one out.
+_ROUNDING = 1e-8
+_BOUNDS_AT_ONCE = 2**10
 # Where passages of a file match different licences, the wider one counts.
 _LINE, _TITLE, _HEADER, _WHOLE_FILE = range(4)
 
 
-def _has_cue(text: Column, cues: Sequence[str]) -> Column:
-    return text.rlike("(?i)" + "|".join(rf"\Q{cue}\E" for cue in cues))
+def _words(text: str) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelled, F.lit(_WORD), 0)
 
 
 def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
     """Each word and pair of words of ``text`` as a ``term``, with its logarithmic frequency ``tf``."""
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = texts.select(*keys, F.regexp_extract_all(spelled, F.lit(_WORD), 0).alias("words"))
+    words = texts.select(*keys, _words("text").alias("words"))
     pairs = "transform(slice(words, 2, size(words)), (word, place) -> concat(words[place], ' ', word))"
     terms = words.selectExpr(*keys, f"explode(concat(words, {pairs})) AS term")
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -63,7 +67,45 @@ def closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
     return cosines.groupBy("key").agg(closest.alias("closest")).select("key", "closest.*")
 
 
-def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
+class _CosineBound:
+    """Rules out the texts of which no passage can reach ``min_similarity`` with any template.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the length of the template's unit vector over the shared
+    terms. A passage shares only terms whose words are all in its text, so a text's bound holds for all its passages.
+    """
+
+    def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], min_similarity: float) -> None:
+        terms = _postings(spark, templates).select(F.split("term", " "), "postings").collect()
+        self.vocabulary = sorted({word for words, _ in terms for word in words})
+        codes = {word: code for code, word in enumerate(self.vocabulary)}
+        self._firsts, self._lasts = (np.array([codes[words[end]] for words, _ in terms], int) for end in (0, -1))
+        self._squares = np.zeros((len(terms), len(templates)))
+        for term, (_, postings) in enumerate(terms):
+            for posting in postings:
+                self._squares[term, posting.template] = posting.weight**2
+        self._min_similarity = min_similarity
+
+    def _of(self, shared_words: pa.Array) -> np.ndarray:
+        has_word = np.zeros((len(shared_words), len(self.vocabulary)), bool)
+        texts = np.repeat(np.arange(len(shared_words)), pc.list_value_length(shared_words).fill_null(0).to_numpy())
+        has_word[texts, pc.index_in(shared_words.flatten(), pa.array(self.vocabulary, pa.string())).to_numpy()] = True
+        has_term = has_word[:, self._firsts] & has_word[:, self._lasts]
+        occurs = has_term.any(axis=0)
+        return np.sqrt((has_term[:, occurs].astype(float) @ self._squares[occurs]).max(axis=1, initial=0))
+
+    def within_reach(self, texts: DataFrame) -> DataFrame:
+        """The rows whose ``text`` isn't ruled out."""
+
+        def bound_cosines(words: pa.Array) -> pa.Array:
+            starts = range(0, len(words), _BOUNDS_AT_ONCE)
+            return pa.array(np.concatenate([self._of(words.slice(start, _BOUNDS_AT_ONCE)) for start in starts]))
+
+        shared_words = F.array_intersect(_words("text"), F.split(F.lit(" ".join(self.vocabulary)), " "))
+        bounded = texts.withColumn("bound", computed(texts.sparkSession, bound_cosines, "double", shared_words))
+        return bounded.where(F.col("bound") >= self._min_similarity - _ROUNDING).drop("bound")
+
+
+def _passages(files: DataFrame, bound: _CosineBound) -> DataFrame:
     """The ``text`` and ``width`` of every passage that might state a licence."""
     text, is_license_file = F.col("text"), F.col("is_license_file")
 
@@ -76,9 +118,9 @@ def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         passage(F.when(is_license_file, F.regexp_extract(text, r"\A\s*+[^\n]*+\s*+[^\n,]*+", 0)), _TITLE),
     )
     lines = F.transform(F.split(text, "\n"), lambda line: passage(line, _LINE))
-    promising = files.where(_has_cue(text, cues))
+    promising = bound.within_reach(files)
     parts = promising.select("file", "home", "path", is_license_file, F.inline(F.concat(wide, lines)))
-    return parts.where(_has_cue(text, cues))
+    return bound.within_reach(parts.where(text != ""))
 
 
 def _inherited(homes: DataFrame, stated: DataFrame, broadcast_bytes: int) -> DataFrame:
@@ -96,15 +138,14 @@ def with_licenses(
     path: str = "path",
     text: str = "text",
     templates: Sequence[tuple[str, str]] = TEMPLATES,
-    cues: Sequence[str] = _CUES,
     min_similarity: float = MIN_SIMILARITY,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add each file's ``license``, its ``similarity``, the ``license_path`` that states it, and ``license_origin``.
 
     ``templates`` are pairs of a licence and one of its wordings. They are compared with licence files as a whole
-    and by their title, with the comments at the head of any file, and with single lines anywhere in it, provided the
-    passage has one of the ``cues``. Each distinct passage is weighed once. A file that states a licence has the origin
+    and by their title, with the comments at the head of any file, and with single lines anywhere in it. Each distinct
+    passage is weighed once, unless a bound on its cosines rules it out. A file that states a licence has the origin
     ``own``. Any other has ``inherited`` that of the nearest recognised licence file above it in its repository, or has
     ``none`` and nulls. Of several in a directory, the one with the widest and then the strongest match counts.
 
@@ -119,7 +160,8 @@ def with_licenses(
     located = files.select(file, home, place, is_license_file, text)
     located = located.toDF("file", "home", "path", "is_license_file", "text")
 
-    passages = materialize(_passages(located, cues).withColumn("key", F.unhex(F.md5("text"))))
+    bound = _CosineBound(files.sparkSession, templates, min_similarity)
+    passages = materialize(_passages(located, bound).withColumn("key", F.unhex(F.md5("text"))))
     matches = closest_templates(passages.select("key", "text").dropDuplicates(["key"]), templates)
     recognised = Lookup(matches.where(F.col("similarity") >= min_similarity), ["key"], broadcast_bytes)
     stated = recognised.join_to(passages.drop("text"))

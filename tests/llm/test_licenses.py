@@ -1,6 +1,7 @@
 """Licence scans, on repositories that are made up for these tests."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -80,5 +81,33 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark,
     assert_same_rows(result.select("path", "license", "license_path", "license_origin", "key", "row"), expected)
 
 
+def test_notices_need_no_particular_word(spark):
+    notices = {
+        "CC-BY-NC-4.0": "CC-BY-NC-4.0",
+        "CC-BY-SA 4.0": "CC-BY-SA-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "Distributed under the GNU GPLv3": "GPL-3.0",
+    }
+    files = [("LICENSE", LONGEST["MIT"], "MIT")]
+    for place, (notice, name) in enumerate(notices.items()):
+        files += [(f"{place}.txt", notice, name), (f"{place}/LICENSE", notice, name), (f"{place}/below", "", name)]
+    result = with_licenses(frame(spark, SCHEMA, [("a", path, text) for path, text, _ in files]))
+    assert_same_rows(result.select("path", "license"), [(path, name) for path, _, name in files])
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6, 1.0])
+def test_the_scan_finds_what_weighing_every_passage_finds(spark, min_similarity):
+    chance, templates = random.Random(0), [*TEMPLATES, ("LicenseRef-Open", "Für alle frei")]
+    texts = []
+    for _, template in templates:
+        words = re.findall(r"\d+(?:\.\d+)*|\w+", template)
+        texts += [" ".join(word for word in words if chance.random() < share) for share in (0.4, 0.7, 1)]
+    weighed = closest_templates(frame(spark, "key int, text string", enumerate(texts)), templates)
+    expected = {str(key): name for key, name, similarity, _ in rows_of(weighed) if similarity >= min_similarity}
+    files = frame(spark, SCHEMA, [("a", str(key), text) for key, text in enumerate(texts)])
+    found = with_licenses(files, templates=templates, min_similarity=min_similarity).where("license IS NOT NULL")
+    assert dict(rows_of(found.select("path", "license"))) == expected
+
+
 def test_no_files(spark):
     assert_same_rows(with_licenses(frame(spark, SCHEMA, [])), [])

@@ -1,5 +1,8 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
+# Stands for a reservation of rights, which grants nothing.
+PROPRIETARY = "LicenseRef-Proprietary"
+
 # What one-line notices call each licence.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPLv3"],
@@ -63,7 +66,7 @@ _PASSAGES = {
     ),
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
-    "LicenseRef-Proprietary": "All rights reserved.",
+    PROPRIETARY: "All rights reserved.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction, including without limitation "

@@ -1,39 +1,37 @@
 """The licence of every file: by TF-IDF cosine of its notices to templates, or else from the nearest licence file."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
 from millrace.llm.columns import computed, text_or_empty, unused_name, with_fact, with_fields
-from millrace.llm.license_templates import TEMPLATES
+from millrace.llm.license_templates import PROPRIETARY, TEMPLATES
+from millrace.llm.passages import BLOCK, SENTENCE, WHOLE_FILE, passages_of, spellings_in, words_of
 from millrace.operators.hot_keys import BROADCAST_BYTES, Lookup
 
 MIN_SIMILARITY = 0.6
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_.][^/]*)?$"
 _SOURCE_CODE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|kt|php|py|rb|rs|scala|sh|ts)$"
-_LEADING_COMMENTS = r"\A(?:\s*+(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|(?:#|//|--|;)[^\n]*+))++"
-_WORD = r"\d++(?:\.\d++)*+|\p{L}++"
 # Cosines are rounded, so a bound has to fall short by more than this to rule one out.
 _ROUNDING = 1e-8
-_BOUNDS_AT_ONCE = 2**10
-# Where passages of a file match different licences, the wider one counts.
-_LINE, _TITLE, _HEADER, _WHOLE_FILE = range(4)
+_REMEMBERED_BOUNDS = 2**12
+_PASSAGES = pa.list_(pa.struct({"text": pa.string(), "width": pa.int32()}))
 
 
-def _words(text: str) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_extract_all(spelled, F.lit(_WORD), 0)
+def _split_words(texts: pa.Array) -> pa.Array:
+    return pa.array(map(words_of, texts.to_pylist()), pa.list_(pa.string()))
 
 
 def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
     """Each word and pair of words of ``text`` as a ``term``, with its logarithmic frequency ``tf``."""
-    words = texts.select(*keys, _words("text").alias("words"))
+    split = computed(texts.sparkSession, _split_words, "array<string>", text_or_empty("text"))
+    words = texts.select(*keys, split.alias("words"))
     pairs = "transform(slice(words, 2, size(words)), (word, place) -> concat(words[place], ' ', word))"
     terms = words.selectExpr(*keys, f"explode(concat(words, {pairs})) AS term")
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -68,59 +66,88 @@ def closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
 
 
 class _CosineBound:
-    """Rules out the texts of which no passage can reach ``min_similarity`` with any template.
+    """Rules out the texts that can't reach ``min_similarity`` with any template.
 
-    By the Cauchy-Schwarz inequality, a cosine is at most the length of the template's unit vector over the shared
-    terms. A passage shares only terms whose words are all in its text, so a text's bound holds for all its passages.
+    By the Cauchy-Schwarz inequality, a cosine is at most the product of both unit vectors' lengths over the terms that
+    they share. A text shares only terms whose words it has.
     """
 
     def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], min_similarity: float) -> None:
-        terms = _postings(spark, templates).select(F.split("term", " "), "postings").collect()
-        self.vocabulary = sorted({word for words, _ in terms for word in words})
-        codes = {word: code for code, word in enumerate(self.vocabulary)}
-        self._firsts, self._lasts = (np.array([codes[words[end]] for words, _ in terms], int) for end in (0, -1))
-        self._squares = np.zeros((len(terms), len(templates)))
-        for term, (_, postings) in enumerate(terms):
-            for posting in postings:
-                self._squares[term, posting.template] = posting.weight**2
-        self._min_similarity = min_similarity
-
-    def _of(self, shared_words: pa.Array) -> np.ndarray:
-        has_word = np.zeros((len(shared_words), len(self.vocabulary)), bool)
-        texts = np.repeat(np.arange(len(shared_words)), pc.list_value_length(shared_words).fill_null(0).to_numpy())
-        has_word[texts, pc.index_in(shared_words.flatten(), pa.array(self.vocabulary, pa.string())).to_numpy()] = True
-        has_term = has_word[:, self._firsts] & has_word[:, self._lasts]
-        occurs = has_term.any(axis=0)
-        return np.sqrt((has_term[:, occurs].astype(float) @ self._squares[occurs]).max(axis=1, initial=0))
-
-    def within_reach(self, texts: DataFrame) -> DataFrame:
-        """The rows whose ``text`` isn't ruled out."""
-
-        def bound_cosines(words: pa.Array) -> pa.Array:
-            starts = range(0, len(words), _BOUNDS_AT_ONCE)
-            return pa.array(np.concatenate([self._of(words.slice(start, _BOUNDS_AT_ONCE)) for start in starts]))
-
-        shared_words = F.array_intersect(_words("text"), F.split(F.lit(" ".join(self.vocabulary)), " "))
-        bounded = texts.withColumn("bound", computed(texts.sparkSession, bound_cosines, "double", shared_words))
-        return bounded.where(F.col("bound") >= self._min_similarity - _ROUNDING).drop("bound")
-
-
-def _passages(files: DataFrame, bound: _CosineBound) -> DataFrame:
+        terms = _postings(spark, templates).withColumn("words", F.split("term", " ")).collect()
+        self.vocabulary = frozenset(word for term in terms for word in term.words)
+        self._codes = codes = {word: code for code, word in enumerate(self.vocabulary)}
+        self._firsts, self._lasts = (np.array([codes[term.words[end]] for term in terms], int) for end in (0, -1))
+        self._idf_squares = np.array([term.idf**2 for term in terms])
+        self._weight_squares = np.zeros((len(terms), len(templates)))
+        for number, term in enumerate(terms):
+            for posting in term.postings:
+                self._weight_squares[number, posting.template] = posting.weight**2
+        self._unknown_square = (1 + math.log(1 + len(templates))) ** 2
+        self._least_square = max(0, min_similarity - _ROUNDING) ** 2
+        self._remembered: dict[frozenset[str], tuple[float, float]] = {}
+
+    def _squares(self, shared: frozenset[str]) -> tuple[float, float]:
+        """Over the terms made of these words: the greatest squared length of a template, and that of the idfs."""
+        if shared not in self._remembered:
+            if len(self._remembered) >= _REMEMBERED_BOUNDS:
+                self._remembered.clear()
+            has_word = np.zeros(len(self._codes), bool)
+            has_word[[self._codes[word] for word in shared]] = True
+            terms = np.flatnonzero(has_word[self._firsts] & has_word[self._lasts])
+            of_template = self._weight_squares[terms].sum(axis=0).max(initial=0)
+            self._remembered[shared] = float(of_template), float(self._idf_squares[terms].sum())
+        return self._remembered[shared]
+
+    def admits_part_of(self, words: list[str]) -> bool:
+        """Whether any passage within these words might match."""
+        return self._squares(self.vocabulary.intersection(words))[0] >= self._least_square
+
+    def admits(self, words: list[str]) -> bool:
+        """Whether these words might match as a whole."""
+        shared = self.vocabulary.intersection(words)
+        of_template, of_idfs = self._squares(shared)
+        if not shared or of_template < self._least_square:
+            return False
+        n_unknown = len(set(words)) - len(shared)
+        known_at_most = of_idfs * (1 + math.log(len(words) - n_unknown)) ** 2
+        # Each distinct word of no template is a term, and begins another unless it comes last.
+        unknown_at_least = max(0, 2 * n_unknown - 1) * self._unknown_square
+        return of_template * known_at_most >= self._least_square * (known_at_most + unknown_at_least)
+
+
+def _passages(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The ``text`` and ``width`` of every passage that might state a licence."""
-    text, is_license_file = F.col("text"), F.col("is_license_file")
+    bound = _CosineBound(files.sparkSession, templates, min_similarity)
+    spellings = {word for _, template in templates for word in spellings_in(f"{template} {template.upper()}")}
 
-    def passage(part: Column, width: int) -> Column:
-        return F.struct(part.alias("text"), F.lit(width).alias("width"))
+    def is_name(word: str) -> bool:
+        """Standing alone, a name such as "MIT" differs from the German "Mit." or a shouted "MIT!" only in form."""
+        return bool(spellings_in(word) & spellings) and not word.rstrip().endswith(("!", "?"))
 
-    wide = F.array(
-        passage(F.when(is_license_file, text), _WHOLE_FILE),
-        passage(F.regexp_extract(text, _LEADING_COMMENTS, 0), _HEADER),
-        passage(F.when(is_license_file, F.regexp_extract(text, r"\A\s*+[^\n]*+\s*+[^\n,]*+", 0)), _TITLE),
-    )
-    lines = F.transform(F.split(text, "\n"), lambda line: passage(line, _LINE))
-    promising = bound.within_reach(files)
-    parts = promising.select("file", "home", "path", is_license_file, F.inline(F.concat(wide, lines)))
-    return bound.within_reach(parts.where(text != ""))
+    def promising(text: str, is_license_file: bool) -> Iterator[tuple[str, int]]:
+        if bound.admits_part_of(words_of(text)):
+            for passage, width in passages_of(text, is_license_file, bound.vocabulary):
+                words = words_of(passage)
+                if bound.admits(words) and (len(words) > 1 or width == WHOLE_FILE or is_name(passage)):
+                    yield passage, width
+
+    def cut_passages(texts: pa.Array, is_license_file: pa.Array) -> pa.Array:
+        return pa.array(map(list, map(promising, texts.to_pylist(), is_license_file.to_pylist())), _PASSAGES)
+
+    inputs = text_or_empty("text"), F.col("is_license_file")
+    passages = computed(files.sparkSession, cut_passages, "array<struct<text: string, width: int>>", *inputs)
+    place = ["file", "home", "path", "is_license_file"]
+    return files.select(*place, passages.alias("passages")).select(*place, F.inline("passages"))
+
+
+def _fact() -> Column:
+    """What a recognised passage states. Of several such facts, the greatest counts."""
+    grants = F.col("license") != PROPRIETARY
+    # Copyright lines end in "All rights reserved." also in files whose licence is stated elsewhere.
+    is_formula = ~grants & (F.col("width") == SENTENCE) & ~F.col("is_license_file")
+    width = F.greatest("width", F.lit(BLOCK)).alias("width")
+    ranks = grants.alias("grants"), (~is_formula).alias("is_firm"), width
+    return F.struct(*ranks, "evidence", "similarity", "license", "path")
 
 
 def _inherited(homes: DataFrame, stated: DataFrame, broadcast_bytes: int) -> DataFrame:
@@ -143,11 +170,16 @@ def with_licenses(
 ) -> DataFrame:
     """Add each file's ``license``, its ``similarity``, the ``license_path`` that states it, and ``license_origin``.
 
-    ``templates`` are pairs of a licence and one of its wordings. They are compared with licence files as a whole
-    and by their title, with the comments at the head of any file, and with single lines anywhere in it. Each distinct
-    passage is weighed once, unless a bound on its cosines rules it out. A file that states a licence has the origin
-    ``own``. Any other has ``inherited`` that of the nearest recognised licence file above it in its repository, or has
-    ``none`` and nulls. Of several in a directory, the one with the widest and then the strongest match counts.
+    ``templates`` are pairs of a licence and one of its wordings. They are compared with every file as a whole, with
+    the titles of licence files, and with comments, docstrings, paragraphs, runs of licence wording, lines and sentences
+    anywhere in a file. Each distinct passage is weighed once, unless a bound on its cosines rules it out. A file that
+    states a licence has the origin ``own``. Any other has ``inherited`` that of the nearest recognised licence file
+    above it in its repository, or has ``none`` and nulls.
+
+    Of several matches in a file or directory, a granted licence counts before a reservation of rights. Then come a
+    whole licence file, leading comments and a title, in that order, and then the strongest match. Outside licence
+    files, a reservation that is only one sentence of its line also yields to an inherited licence. A single word
+    counts as the whole of a licence file, or in capitals or a template's spelling unless it is exclaimed or asked.
 
     Null texts, paths and repositories are empty, so such a file lies at the top of a repository without a name. Every
     row stays, repeated ones included, and columns with the names of the new ones are replaced.
@@ -160,20 +192,20 @@ def with_licenses(
     located = files.select(file, home, place, is_license_file, text)
     located = located.toDF("file", "home", "path", "is_license_file", "text")
 
-    bound = _CosineBound(files.sparkSession, templates, min_similarity)
-    passages = materialize(_passages(located, bound).withColumn("key", F.unhex(F.md5("text"))))
+    passages = materialize(_passages(located, templates, min_similarity).withColumn("key", F.unhex(F.md5("text"))))
     matches = closest_templates(passages.select("key", "text").dropDuplicates(["key"]), templates)
     recognised = Lookup(matches.where(F.col("similarity") >= min_similarity), ["key"], broadcast_bytes)
     stated = recognised.join_to(passages.drop("text"))
-    stated = stated.withColumn("fact", F.struct("width", "evidence", "similarity", "license", "path"))
+    stated = stated.withColumn("fact", _fact())
 
     own, inherited = unused_name(), unused_name()
     by_file = stated.groupBy(F.col("file").alias("key")).agg(F.max("fact").alias("fact"))
     by_directory = _inherited(located.select("home"), stated, broadcast_bytes)
     known = with_fact(files, file, by_file, own, broadcast_bytes)
     known = with_fact(known, home, by_directory, inherited, broadcast_bytes)
-    fact = F.coalesce(own, inherited)
-    origin = F.when(F.col(own).isNotNull(), "own").when(F.col(inherited).isNotNull(), "inherited").otherwise("none")
+    is_own = F.col(own).isNotNull() & (F.col(own)["is_firm"] | F.col(inherited).isNull())
+    fact = F.when(is_own, F.col(own)).otherwise(F.col(inherited))
+    origin = F.when(is_own, "own").when(F.col(inherited).isNotNull(), "inherited").otherwise("none")
     findings = F.struct(
         fact["license"].alias("license"),
         fact["similarity"].alias("similarity"),

@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 from itertools import pairwise
-from textwrap import fill
+from textwrap import fill, indent
 
 import pytest
 
@@ -109,5 +109,44 @@ def test_the_scan_finds_what_weighing_every_passage_finds(spark, min_similarity)
     assert dict(rows_of(found.select("path", "license"))) == expected
 
 
+def test_wrapped_headers_are_found_wherever_they_stand(spark):
+    before, after, rows = fill(prose(5, 900)), fill(prose(6, 900)), []
+    for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MIT", "MPL-2.0"):
+        header = f"Copyright 2020 Nobody\nAll rights reserved.\n\n{fill(LONGEST[name])}"
+        in_paragraphs = "\n\n".join(map(fill, re.split(r"(?<=[a-z][.:]) (?=[A-Z])", LONGEST[name])))
+        layouts = {
+            "alone.txt": header,
+            "unbroken.txt": f"{before}\n{fill(LONGEST[name])}\n{after}",
+            "paragraphs.txt": f"{before}\n\nAll rights reserved.\n\n{in_paragraphs}\n\n{after}".replace("\n", "\r\n"),
+            "docstring.py": f'# All rights reserved.\n"""{header}"""\n{after}',
+            "late.py": f"{before}\n{indent(header, '# ', bool)}\n{after}",
+            "page.php": f"<?php\n/*\n{indent(in_paragraphs, ' * ', bool)}\n */\n{after}",
+            "data.xml": f'<?xml version="1.0"?>\n<!-- {header} -->\n{after}',
+        }
+        rows += [(name, *layout) for layout in layouts.items()]
+    result = with_licenses(frame(spark, SCHEMA, rows)).select("repository", "path", "license")
+    assert_same_rows(result, [(name, path, name) for name, path, _ in rows])
+
+
+def test_sentences_are_weighed_and_a_copyright_formula_hides_no_licence(spark):
+    formula = "Copyright 2020 The Authors of Nothing Much and Nobody Else. All rights reserved."
+    pointer = "Licensed under the MIT License. See LICENSE in the project root for license information."
+    wrapped = "This work is licensed under the Creative Commons\nAttribution-NonCommercial 4.0 International License."
+    files = [
+        ("a", "LICENSE", LONGEST["ISC"], "ISC", "own"),
+        ("a", "pointer.cs", f"// {formula}\n// {pointer}", "MIT", "own"),
+        ("a", "story.txt", f"{prose(7, 90)}. Licensed under CC BY-SA 4.0. {prose(8, 90)}", "CC-BY-SA-4.0", "own"),
+        ("a", "wrapped.txt", f"{prose(7, 90)}.\n{wrapped} {prose(8, 90)}", "CC-BY-NC-4.0", "own"),
+        ("a", "README.md", f"{prose(7, 90)}\n\n## License\n\nMIT\n", "MIT", "own"),
+        ("a", "german.txt", "Mit oder ohne? Mit. MIT! Dann komm doch\nmit.", "ISC", "inherited"),
+        ("a", "formula.go", f"// {formula}", "ISC", "inherited"),
+        ("a", "reserved.txt", f"{prose(9, 90)}\nAll rights reserved.", "LicenseRef-Proprietary", "own"),
+        ("a", "closed/LICENSE", formula, "LicenseRef-Proprietary", "own"),
+        ("b", "alone.go", f"// {formula}", "LicenseRef-Proprietary", "own"),
+    ]
+    result = with_licenses(frame(spark, SCHEMA, [file[:3] for file in files]))
+    assert_same_rows(result.select("path", "license", "license_origin"), [(file[1], *file[3:]) for file in files])
+
+
 def test_no_files(spark):
     assert_same_rows(with_licenses(frame(spark, SCHEMA, [])), [])

@@ -1,16 +1,19 @@
 """Finding passages of test items in training documents, and taking them out."""
 
-from collections.abc import Iterator
+import pickle
+import uuid
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import importable_in_tasks, materialize
+from millrace.folders import workspace
 from millrace.llm.arrays import AT_PUNCTUATION, Words, lists_of, records_of
 from millrace.llm.automaton import WindowFinder
 from millrace.llm.columns import computed, row_key, text_or_empty, unused_name, with_fact, with_fields
@@ -37,25 +40,44 @@ class Limits:
     coverage: Fraction = Fraction(1, 20)
 
 
-def _finders(items: DataFrame, window: int, shard_chars: int) -> Iterator[Broadcast]:
-    """At least one automaton, each for at most ``shard_chars`` of the items or else for a single item."""
-    context, item_ids, texts, chars = items.sparkSession.sparkContext, [], [], 0
-    for item_id, text in items.toLocalIterator():
-        if texts and chars + len(item_id) + len(text) > shard_chars:
-            yield context.broadcast(WindowFinder(item_ids, texts, window))
-            item_ids, texts, chars = [], [], 0
-        item_ids.append(item_id)
-        texts.append(text)
-        chars += len(item_id) + len(text)
-    yield context.broadcast(WindowFinder(item_ids, texts, window))
+def _stored_finders(items: DataFrame, window: int, shard_chars: int) -> list[str]:
+    """Deal the items to shards of about ``shard_chars``, and give the addresses of the automata that tasks build."""
+    importable_in_tasks(items.sparkSession)
+    folder = workspace(items.sparkSession, None)
+    folder.create()
+    folder_uri = folder.uri
 
+    def build_finder(shard: pa.Table) -> pa.Table:
+        finder = WindowFinder(shard["item_id"].to_pylist(), shard["text"].to_pylist(), window)
+        # Each attempt of a task writes a file of its own, so none is read half written.
+        uri = f"{folder_uri}/automaton-{uuid.uuid4().hex}"
+        files, path = FileSystem.from_uri(uri)
+        with files.open_output_stream(path) as sink:
+            pickle.dump(finder, sink)
+        return pa.table({"uri": [uri]})
 
-def _hits(docs: DataFrame, finder: Broadcast, doc_id: str, text: str) -> DataFrame:
+    distinct = materialize(items.distinct())
+    chars = distinct.agg(F.sum(F.length("item_id") + F.length("text"))).first()[0] or 1
+    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-chars // shard_chars))))
+    return [row.uri for row in dealt.groupBy("shard").applyInArrow(build_finder, "uri string").collect()]
+
+
+@lru_cache(maxsize=1)
+def _loaded_finder(uri: str | None) -> WindowFinder:
+    """The automaton at that address, or one of no items. A Python worker keeps only the latest."""
+    if uri is None:
+        return WindowFinder([], [], 1)
+    files, path = FileSystem.from_uri(uri)
+    with files.open_input_stream(path) as source:
+        return pickle.loads(source.read())
+
+
+def _hits(docs: DataFrame, finder_uri: str, doc_id: str, text: str) -> DataFrame:
     """The ``key`` and ``hits`` of the few documents in which one automaton finds anything."""
 
     def find_windows(texts: pa.Array) -> pa.Array:
         words = Words.split(texts, AT_PUNCTUATION)
-        is_hit, items, longest = finder.value.find(words)
+        is_hit, items, longest = _loaded_finder(finder_uri).find(words)
         hit = np.flatnonzero(is_hit)
         in_text = (hit - words.bounds[words.text_of(hit)]).astype(np.int32)
         return records_of(
@@ -120,10 +142,11 @@ def with_contamination(
     Every row stays, repeated ones included, and columns with the names of the new ones are replaced.
 
     Documents aren't shuffled as long as the items fit one automaton. Each further ``shard_chars`` of items cost one
-    more pass, whose hits are joined in; the results are the same.
+    more pass, whose hits are joined in; the results are the same. Tasks build the automata and pass them on through
+    the shared folder, which must be on a file system that pyarrow supports.
     """
-    named = items.select(text_or_empty(F.col("item_id").cast("string")), text_or_empty("text").alias("text"))
-    *others, finder = _finders(named.where("text <> ''"), limits.window, shard_chars)
+    named = items.select(text_or_empty(F.col("item_id").cast("string")), text_or_empty("text")).toDF("item_id", "text")
+    *others, finder_uri = _stored_finders(named.where("text <> ''"), limits.window, shard_chars) or [None]
     other_hits = unused_name()
     if others:
         hits = reduce(DataFrame.union, (_hits(docs, other, doc_id, text) for other in others))
@@ -133,7 +156,7 @@ def with_contamination(
         docs = docs.withColumn(other_hits, F.lit(None).cast(f"array<{_HITS}>"))
 
     def match_items(texts: pa.Array, hits_elsewhere: pa.Array) -> pa.Array:
-        return _findings(texts, hits_elsewhere, finder.value, limits)
+        return _findings(texts, hits_elsewhere, _loaded_finder(finder_uri), limits)
 
     findings = computed(docs.sparkSession, match_items, _FINDINGS, text_or_empty(text), F.col(other_hits))
     return with_fields(docs, findings).withColumn("clean_text", F.coalesce("clean_text", text)).drop(other_hits)

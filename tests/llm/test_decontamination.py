@@ -62,6 +62,15 @@ def test_hits_equal_a_search_for_every_window_however_items_are_sharded(spark, s
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
 
 
+def test_automata_are_built_in_tasks_and_not_broadcast(spark, monkeypatch):
+    texts = [prose(number, 20) for number in range(6)]
+    docs, items = documents(spark, texts), frame(spark, ITEMS, enumerate(texts))
+    monkeypatch.setattr(SuffixAutomaton, "add", lambda *_: pytest.fail("built outside a task"))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda *_: pytest.fail("broadcast"))
+    found = with_contamination(docs, items, shard_chars=300).select("doc_id", "n_hit", "item_ids")
+    assert_same_rows(found, [(number, 20, [str(number)]) for number in range(6)])
+
+
 def test_long_spans_are_cut_and_documents_go_at_a_twentieth(spark):
     item = " ".join(f"w{number}" for number in range(30))
     window, filler, long_filler = item.upper()[: item.index(" w13")], "é " * 247, "é " * 1_000_000

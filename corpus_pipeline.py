@@ -33,11 +33,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more sources have. No document goes.
+    """Take out the lines that ten or more sources have, in ten or more distinct texts. No document goes.
 
-    A document that has no other lines is a widely copied text. It is left to the next stage, which keeps one copy.
+    Exact copies count as one text, so a widely copied text keeps its own lines, and the next stage keeps one copy.
     """
-    cleaned = without_boilerplate(docs.select(COLUMNS), count_as="n_removed", spare_whole_copies=True)
+    cleaned = without_boilerplate(docs.select(COLUMNS), count_as="n_removed", count_copies_once=True)
     return _rewritten(cleaned, "text", "n_removed > 0")
 
 

@@ -79,6 +79,7 @@ def without_boilerplate(
     spare_whole_copies: bool = False,
     sketch_bits: int = SKETCH_BITS,
     broadcast_bytes: int = BROADCAST_BYTES,
+    count_copies_once: bool = False,
 ) -> DataFrame:
     """``docs`` with every line that is on at least ``min_sites`` distinct sites taken out of ``text``.
 
@@ -89,10 +90,16 @@ def without_boilerplate(
 
     A document that has no other lines is a widely copied text rather than a page with boilerplate. With
     ``spare_whole_copies`` it is left as it is, so that a later removal of duplicates can keep one copy.
+    ``count_copies_once`` exempts no document. Instead, a line must also be in ``min_sites`` distinct texts, so copying
+    a text doesn't turn its lines into boilerplate, and exact and near copies lose the same lines.
     """
     lines = hashed_lines(docs, doc_id, text, site)
     boilerplate = widespread_lines(lines, min_sites, sketch_bits, broadcast_bytes).select("line_hash")
     found = Lookup(boilerplate, ["line_hash"], broadcast_bytes).join_to(lines)
+    if count_copies_once:
+        by_text = found.withColumn("site", F.col("key.of_text"))
+        boilerplate = widespread_lines(by_text, min_sites, sketch_bits, broadcast_bytes).select("line_hash")
+        found = Lookup(boilerplate, ["line_hash"], broadcast_bytes).join_to(lines)
     line_numbers = found.groupBy("key").agg(F.collect_set("line_no").alias("fact"), F.max("n_lines").alias("n_lines"))
     if spare_whole_copies:
         line_numbers = line_numbers.where("size(fact) < n_lines")

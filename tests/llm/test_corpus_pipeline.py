@@ -37,6 +37,16 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, corpus_dir, fol
     assert all(docs.columns == corpus_pipeline.COLUMNS for docs in written)
 
 
+def test_copies_lose_the_same_lines_and_boilerplate_goes_from_all(spark, corpus_dir):
+    story, footer = f"{prose(500, 40)}\n{prose(501, 40)}", "All rights reserved."
+    kept = {number: prose(number, 20) for number in range(10)} | dict.fromkeys(range(10, 22), story)
+    kept[22] = f"{story}\nOne more line."
+    texts = {number: f"{text}\n{footer}" for number, text in kept.items()} | {23: footer}
+    docs = [(number, text, "xx", f"site{number % 12}", len(text)) for number, text in texts.items()]
+    result = corpus_pipeline.remove_boilerplate(spark, frame(spark, SCHEMAS["documents"], docs), corpus_dir)
+    assert_same_rows(result.select("doc_id", "text"), [*kept.items(), (23, "")])
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_takes_nulls_repeats_and_clashing_columns(side_by_side, corpus_dir, stage):
     def check(spark, stage):

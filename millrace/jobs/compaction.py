@@ -4,14 +4,18 @@ A combined part replaces its sources by one rename, so ``AppendTable.read`` give
 compaction can be stopped anywhere and run again. Run only one compaction of a folder at a time.
 """
 
+import math
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
+from pyspark.sql import functions as F
+
 from millrace.execution import run_together
 from millrace.folders import Folder
+from millrace.operators.hot_keys import measured_bytes
 from millrace.operators.messages import MESSAGE_KEY
 from millrace.sinks.quarantine import Quarantine
 from millrace.sinks.reports import BatchReports, queue_reports
@@ -25,14 +29,20 @@ class Compaction:
 
     Replaced parts stay for ``grace_seconds``, so that queries that are already running can finish, and are retired
     by the first compaction after that.
+
+    A file holds one range of keys. Unpacked, that is many times the file's size, so tasks sort it in slices of about
+    ``sort_bytes`` of memory, and the file takes these whole, in the order in which they arrive.
     """
 
     file_bytes: int = 256 * 2**20
     grace_seconds: float = 600
+    sort_bytes: int = 64 * 2**20
 
     def __post_init__(self) -> None:
         if self.file_bytes < 1 or self.grace_seconds < 0:
             raise ValueError(f"files need a size, and the grace period can't be negative: {self}")
+        if self.sort_bytes < 1:
+            raise ValueError(f"sorting needs some memory: {self}")
 
     def of_folder(self, folder: Folder) -> None:
         """Compact the target tables, the quarantine and the reports that loaders keep in ``folder``."""
@@ -62,10 +72,15 @@ class Compaction:
                 parts = list(run)
                 yield parts, [size for part in parts for size in sizes[part]]
 
-    @staticmethod
-    def _rewrite(table: AppendTable, parts: list[Part], n_files: int) -> None:
+    def _rewrite(self, table: AppendTable, parts: list[Part], n_files: int) -> None:
         # The files' own columns are read, since a writer can have more than the table declares.
         reader = table.folder.spark.read.option("mergeSchema", True)
         rows = reader.parquet(*[(table.folder / part.name).path for part in parts])
         order = [name for name in (*MESSAGE_KEY, "next_offset") if name in rows.columns] or rows.columns[:1]
-        table.combine(parts, rows.repartitionByRange(n_files, *order).sortWithinPartitions(order))
+        slices_per_file = max(1, math.ceil(measured_bytes(rows) / (n_files * self.sort_bytes)))
+        rows = rows.repartitionByRange(n_files * slices_per_file, *order).sortWithinPartitions(order)
+        if slices_per_file > 1:
+            # Coalescing instead would move the sorts into the writing tasks, and join slices by host, not by key.
+            file_number = (F.spark_partition_id() / slices_per_file).cast("int")
+            rows = rows.withColumn("_file", file_number).repartitionById(n_files, "_file").drop("_file")
+        table.combine(parts, rows)

@@ -1,8 +1,11 @@
 """Compaction changes files but never rows, whenever it runs and wherever it is stopped."""
 
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.execution import repeating
 from millrace.folders import Folder
@@ -83,6 +86,39 @@ def test_files_get_the_size_asked_for_and_large_ones_are_left_alone(spark, folde
     assert large.exists() and table.read().count() == 50_000
 
 
+def test_no_task_sorts_a_whole_file_of_rows_that_pack_well(spark, folder, monkeypatch):
+    table, rows = AppendTable(folder, "id bigint, value string"), spark.range(0, 100_000, 1, 2)
+    for number in range(2):
+        table.append(rows.selectExpr(f"2 * id + {number} AS id", "repeat('x', 1000) value"), Batch("job", number).name)
+    sort, sorted_bytes = type(rows).sortWithinPartitions, []
+
+    def measure_and_sort(unsorted, *order):
+        tasks = unsorted.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("value")))
+        sorted_bytes.extend(size for _, size in rows_of(tasks))
+        return sort(unsorted, *order)
+
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", measure_and_sort)
+    AT_ONCE.of_table(table)
+    assert sum(sorted_bytes) == 200_000_000 and max(sorted_bytes) < 100_000_000
+    assert len(_files(table)) == 1
+    assert_same_rows(table.read().selectExpr("count(value)", "count(DISTINCT id)"), [(200_000, 200_000)])
+
+
+def test_a_file_holds_one_range_of_keys_in_sorted_slices(spark, folder):
+    table, numbers = AppendTable(folder, "id bigint"), spark.range(0, 1000, 1, 1)
+    for number in range(9):
+        table.append(numbers.selectExpr(f"(9 * id + {number}) * 7919 % 9000 AS id"), Batch("job", number).name)
+    file_bytes = sum(path.stat().st_size for path in _files(table)) // 3
+    # A row takes 16 bytes, so each of the three files has four slices.
+    Compaction(file_bytes, grace_seconds=0, sort_bytes=12_000).of_table(table)
+    files = [pyarrow.parquet.ParquetFile(path).read().to_pydict() for path in _files(table)]
+    assert [list(columns) for columns in files] == [["id"]] * 3
+    ranges = sorted((columns["id"] for columns in files), key=min)
+    assert [key for keys in ranges for key in sorted(keys)] == list(range(9000))
+    for keys in ranges:
+        assert 2000 < len(keys) < 4000 and sum(after != before + 1 for before, after in pairwise(keys)) < 4
+
+
 def test_tables_quarantine_and_reports_are_compacted_while_ingestion_goes_on(spark, folder, log):
     def compact_and_read() -> None:
         Compaction().of_folder(folder)
